@@ -1,9 +1,12 @@
-"""Small expressions that work on any table, whatever its columns are called."""
+"""Small expressions that work on any table, whatever its columns are called.
+
+Every operation on a ``Column`` is a round trip to the JVM, which adds up to seconds on a wide
+table. So what is repeated for each column of a table is put together as SQL text and sent once.
+"""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +14,41 @@ from pyspark.sql.types import DoubleType, FloatType
 
 
 def quoted(name: str) -> str:
-    """A column name in the form in which Spark takes dots and backticks literally."""
+    """A column name as SQL, so that dots, spaces and backticks are taken literally."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_sql(text: str) -> str:
+    """A text as a SQL literal. Anything but plain words goes as bytes, which no parser setting alters."""
+    return f"'{text}'" if text.isidentifier() else f"string(X'{text.encode().hex()}')"
+
+
+def double_sql(value: float | None) -> str:
+    """A double as a SQL literal, exactly, be it infinite, NaN or null."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def number_sql(name: str) -> str:
+    """A numeric or boolean column as a double, in SQL."""
+    return f"double({quoted(name)})"
+
+
+def missing_sql(df: DataFrame, name: str) -> str:
+    """Whether a value is null or NaN, in SQL. Empty text and the text ``NaN`` are values."""
+    if isinstance(df.schema[name].dataType, (FloatType, DoubleType)):
+        return f"({quoted(name)} IS NULL OR isnan({quoted(name)}))"
+    return f"({quoted(name)} IS NULL)"
+
+
+def records_sql(records: Iterable[Mapping[str, str]]) -> str:
+    """An array of structs in SQL; a record maps its field names to their SQL."""
+    structs = (", ".join(f"{value} AS {quoted(name)}" for name, value in record.items()) for record in records)
+    return "array(" + ", ".join(f"struct({fields})" for fields in structs) + ")"
+
+
 def column(name: str) -> Column:
     """The top-level column of exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:
@@ -25,59 +56,32 @@ def columns(names: Iterable[str]) -> list[Column]:
     return [column(name) for name in names]
 
 
-def _balanced(combine: Callable[[Column, Column], Column], terms: Sequence[Column]) -> Column:
-    """Combine terms pairwise, so that a thousand columns nest ten deep and not a thousand."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return combine(_balanced(combine, terms[:middle]), _balanced(combine, terms[middle:]))
-
+def any_missing(df: DataFrame, names: Iterable[str]) -> Column:
+    """Whether a row lacks a value in any of the columns."""
+    return F.expr(" OR ".join(missing_sql(df, name) for name in names) or "false")
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether some condition holds; false if there are none."""
-    return _balanced(operator.or_, list(conditions) or [F.lit(False)])
 
+def all_missing(df: DataFrame, names: Iterable[str]) -> Column:
+    """Whether a row lacks a value in all of the columns."""
+    return F.expr(" AND ".join(missing_sql(df, name) for name in names) or "true")
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Whether every condition holds; true if there are none."""
-    return _balanced(operator.and_, list(conditions) or [F.lit(True)])
 
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition holds, in the given order, joined by commas."""
+    choices = "".join(f", if({holds}, {text_sql(name)}, NULL)" for name, holds in conditions.items())
+    return F.expr(f"concat_ws(','{choices})")
 
-def sum_of(terms: Iterable[Column]) -> Column:
-    """The sum of the terms within a row; 0 if there are none."""
-    return _balanced(operator.add, list(terms) or [F.lit(0)])
 
-
-def is_missing(df: DataFrame, name: str) -> Column:
-    """Whether a value is null or NaN. Empty text and the text ``NaN`` are values."""
-    value = column(name)
-    if isinstance(df.schema[name].dataType, (FloatType, DoubleType)):
-        return value.isNull() | F.isnan(value)
-    return value.isNull()
+def rows_of(records: Iterable[Mapping[str, str]]) -> Column:
+    """Turn each row into one row per record; a record maps the new columns to their SQL."""
+    return F.expr(f"inline({records_sql(records)})")
 
 
 def nan_to_null(number: Column) -> Column:
     """The number, with NaN turned into null so that aggregates skip it."""
-    return F.when(~F.isnan(number), number)
-
-
-def sum_where(amount: Column | str, condition: Column) -> Column:
-    """The group's total over the rows that meet a condition; 0 if none does."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
-
-
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition holds, in the given order, joined by commas."""
-    return F.concat_ws(",", *[F.when(holds, F.lit(name)) for name, holds in conditions.items()])
+    return F.nanvl(number, F.lit(None))
 
 
 def month_start(moment: str) -> Column:
     """The first day of the month of a date or timestamp column."""
     return F.trunc(column(moment).cast("date"), "month")
-
-
-def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
-    """Turn each row into one row per record; a record maps the new columns to their values."""
-    structs = [F.struct(*[value.alias(name) for name, value in record.items()]) for record in records]
-    return F.inline(F.array(*structs))

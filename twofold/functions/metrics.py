@@ -1,4 +1,4 @@
-"""Classification metrics as expressions over the four cells of a confusion matrix.
+"""Classification metrics as SQL over the four cells of a confusion matrix, and per-row losses.
 
 The cell ``nAP`` counts the rows whose actual label is A and whose predicted label is P. A zero
 denominator always gives null.
@@ -15,67 +15,54 @@ LABELS = (0, 1)
 CELLS = ("n00", "n01", "n10", "n11")
 METRICS = ("accuracy", "auc", "precision", "recall")
 
+ALL_CELLS = "(n00 + n01 + n10 + n11)"
+
 
 class Interval(NamedTuple):
     """An estimate with the bounds of its confidence interval."""
 
-    estimate: Column
-    low: Column
-    high: Column
+    estimate: str
+    low: str
+    high: str
 
 
 class Share(NamedTuple):
     """So many rows out of so many."""
 
-    hits: Column
-    out_of: Column
+    hits: str
+    out_of: str
 
     @property
-    def fraction(self) -> Column:
-        return F.try_divide(self.hits, self.out_of)
+    def fraction(self) -> str:
+        return f"try_divide({self.hits}, {self.out_of})"
 
     def interval(self, z: float) -> Interval:
         """Wilson's score interval, which stays within 0 to 1 and has width even at either end."""
-        p = self.fraction
-        pull = F.try_divide(F.lit(z * z), self.out_of)
-        reach = F.sqrt(pull * p * (1 - p) + pull * pull / 4)
-        low = F.when(p == 0, 0.0).otherwise((p + pull / 2 - reach) / (1 + pull))
-        high = F.when(p == 1, 1.0).otherwise((p + pull / 2 + reach) / (1 + pull))
+        p, pull = self.fraction, f"try_divide({z * z!r}D, {self.out_of})"
+        reach = f"sqrt({pull} * {p} * (1 - {p}) + {pull} * {pull} / 4)"
+        low = f"if({p} = 0, 0D, ({p} + {pull} / 2 - {reach}) / (1 + {pull}))"
+        high = f"if({p} = 1, 1D, ({p} + {pull} / 2 + {reach}) / (1 + {pull}))"
         return Interval(p, low, high)
 
 
-def cell(actual: int, predicted: int) -> Column:
-    """One cell of the confusion matrix."""
-    return F.col(f"n{actual}{predicted}")
-
-
-def count_cells(label: Column, prediction: Column) -> list[Column]:
-    """The aggregates ``n00`` to ``n11``. Rows with any value but 0 or 1 fall into no cell."""
-    return [
-        F.count_if((label == actual) & (prediction == predicted)).alias(f"n{actual}{predicted}")
-        for actual in LABELS
-        for predicted in LABELS
-    ]
-
-
-def total() -> Column:
-    """All rows of the matrix."""
-    return cell(0, 0) + cell(0, 1) + cell(1, 0) + cell(1, 1)
+def count_cells() -> list[Column]:
+    """Aggregate ``label`` and ``prediction`` to cells. Any value but 0 or 1 falls into no cell."""
+    return [F.expr(f"count_if(label = {a} AND prediction = {p}) AS n{a}{p}") for a in LABELS for p in LABELS]
 
 
 def accuracy() -> Share:
     """Right predictions among all."""
-    return Share(cell(0, 0) + cell(1, 1), total())
+    return Share("(n00 + n11)", ALL_CELLS)
 
 
 def precision(label: int) -> Share:
     """Right predictions among those of this label."""
-    return Share(cell(label, label), cell(0, label) + cell(1, label))
+    return Share(f"n{label}{label}", f"(n0{label} + n1{label})")
 
 
 def recall(label: int) -> Share:
     """Right predictions among the rows that have this label."""
-    return Share(cell(label, label), cell(label, 0) + cell(label, 1))
+    return Share(f"n{label}{label}", f"(n{label}0 + n{label}1)")
 
 
 def headline_metrics(positive_label: int = 0, decimals: int | None = None) -> dict[str, Column]:
@@ -87,10 +74,10 @@ def headline_metrics(positive_label: int = 0, decimals: int | None = None) -> di
     if positive_label not in LABELS:
         raise ValueError("positive_label must be 0 or 1.")
     percents = {
-        "accuracy": 100 * accuracy().fraction,
-        "auc": 50 * (recall(0).fraction + recall(1).fraction),
-        "precision": 100 * precision(positive_label).fraction,
-        "recall": 100 * recall(positive_label).fraction,
+        "accuracy": F.expr(f"100 * {accuracy().fraction}"),
+        "auc": F.expr(f"50 * ({recall(0).fraction} + {recall(1).fraction})"),
+        "precision": F.expr(f"100 * {precision(positive_label).fraction}"),
+        "recall": F.expr(f"100 * {recall(positive_label).fraction}"),
     }
     if decimals is None:
         return percents
@@ -99,10 +86,10 @@ def headline_metrics(positive_label: int = 0, decimals: int | None = None) -> di
 
 def mean_interval(first: Interval, second: Interval) -> Interval:
     """The interval of the mean of two independent estimates, by Newcombe's square-and-add rule."""
-    mean = (first.estimate + second.estimate) / 2
-    below = F.hypot(first.estimate - first.low, second.estimate - second.low) / 2
-    above = F.hypot(first.high - first.estimate, second.high - second.estimate) / 2
-    return Interval(mean, mean - below, mean + above)
+    mean = f"(({first.estimate} + {second.estimate}) / 2)"
+    below = f"hypot({first.estimate} - {first.low}, {second.estimate} - {second.low}) / 2"
+    above = f"hypot({first.high} - {first.estimate}, {second.high} - {second.estimate}) / 2"
+    return Interval(mean, f"({mean} - {below})", f"({mean} + {above})")
 
 
 def sigmoid(margin: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Spark's sketch functions, sized by the error that the caller accepts."""
+"""Spark's sketch functions as SQL, sized by the error that the caller accepts."""
 
 from __future__ import annotations
 
@@ -26,31 +26,31 @@ def shard() -> Column:
     return F.floor(F.spark_partition_id() / PARTITIONS_PER_SHARD)
 
 
-def distinct_sketch(value: Column) -> Column:
+def distinct_sketch(value: str) -> str:
     """Aggregate the non-null values of any type. Hashing them first makes empty text count too."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_DISTINCT_PRECISION})"
 
 
-def distinct_estimate(sketch: Column) -> Column:
+def distinct_estimate(sketch: str) -> str:
     """The number of distinct values in a sketch.
 
     A sketch that was never merged is estimated from the order in which its values came. Merging
     it with itself makes the estimate depend on the set of values alone.
     """
-    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"
 
 
-def quantile_sketch(number: Column, rank_error: float) -> Column:
+def quantile_sketch(number: str, rank_error: float) -> str:
     """Aggregate doubles so that a quantile's rank is off by at most ``rank_error`` of them."""
     if not _KLL_ERROR_TIMES_SIZE / _KLL_MAX_SIZE <= rank_error <= 1:
         raise ValueError(f"No sketch has a rank error of {rank_error}; use the exact profile for less.")
-    return F.kll_sketch_agg_double(number, math.ceil(_KLL_ERROR_TIMES_SIZE / rank_error))
+    return f"kll_sketch_agg_double({number}, {math.ceil(_KLL_ERROR_TIMES_SIZE / rank_error)})"
 
 
-def quantiles(sketch: Column, ranks: Sequence[float]) -> Column:
+def quantiles(sketch: str, ranks: Sequence[float]) -> str:
     """The values at the given ranks, from 0 to 1, in a sketch that is not empty."""
     literals = ", ".join(f"{rank!r}D" for rank in ranks)
-    return F.kll_sketch_get_quantile_double(sketch, F.expr(f"array({literals})"))
+    return f"kll_sketch_get_quantile_double({sketch}, array({literals}))"
 
 
 def items_to_track(error: float) -> int:

@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twofold.functions.columns import double_sql
 from twofold.operators.profiling import exact_quantiles
 from twofold.operators.splitting import Split
 from twofold.runtime import checkpointed, shared_folder
@@ -66,7 +67,7 @@ def merge_binned_rows(train: DataFrame, max_bins: int) -> DataFrame:
         grids: dict[str, list[float]] = {name: [] for name in names}
         for row in exact_quantiles(parts, names, range(0, 101, 5)).dropna().collect():
             grids[row.column_name].append(row.quantile)
-        parts = parts.withColumns({name: _nearest(F.col(name), bin_centres(grids[name], max_bins)) for name in names})
+        parts = parts.withColumns({name: _nearest(name, bin_centres(grids[name], max_bins)) for name in names})
         if n_indicators:
             parts, names = _slice(parts, "indicators", range(n_indicators)), ["indicators", *names]
         binned = VectorAssembler(inputCols=names, outputCol="features").transform(parts.drop("features"))
@@ -147,6 +148,8 @@ def _slice(frame: DataFrame, output: str, slots: range) -> DataFrame:
     return VectorSlicer(inputCol="features", outputCol=output, indices=list(slots)).transform(frame)
 
 
-def _nearest(number: Column, centres: Sequence[float]) -> Column:
-    below_a_border = [F.when(number <= (low + high) / 2, low) for low, high in pairwise(centres)]
-    return F.coalesce(*below_a_border, F.lit(max(centres, default=0.0)))
+def _nearest(number: str, centres: Sequence[float]) -> Column:
+    nearest = double_sql(max(centres, default=0.0))
+    for low, high in reversed(list(pairwise(centres))):
+        nearest = f"if({number} <= {double_sql((low + high) / 2)}, {double_sql(low)}, {nearest})"
+    return F.expr(nearest)

@@ -19,7 +19,6 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import sum_of
 from twofold.functions.metrics import LABELS
 from twofold.runtime import shared_folder, side_by_side
 from twofold.settings import ModelSettings
@@ -37,7 +36,7 @@ class VoteCounter(Transformer, HasInputCols, DefaultParamsReadable, DefaultParam
     def _transform(self, dataset: DataFrame) -> DataFrame:
         names = self.getInputCols()
         tallies = dataset.withColumns({name: vector_to_array(F.col(name)) for name in names})
-        for_0, for_1 = (sum_of(F.col(name)[label] for name in names) for label in LABELS)
+        for_0, for_1 = (F.expr(" + ".join(f"{name}[{label}]" for name in names)) for label in LABELS)
         return tallies.withColumns(
             {
                 "rawPrediction": array_to_vector(F.array(for_0, for_1)),

@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, columns, sum_of
+from twofold.functions.columns import column, columns
 from twofold.functions.metrics import log_loss, sigmoid
 from twofold.operators.reshaping import join_on_groups
 from twofold.runtime import checkpointed, fits_broadcast
@@ -59,7 +59,9 @@ def fit_logistic_by_group(
     )
     fits = checkpointed(_starting_points(rows, keys, inputs, settings, max(min_rows_per_label, 1)))
     can_broadcast = fits_broadcast(fits)
-    sums, advance = _pass_sums(inputs), _advance(settings)
+    design = ["1", *inputs]
+    margin = F.expr(" + ".join(f"{x} * trial[{index}]" for index, x in enumerate(design)))
+    sums, advance = _pass_sums(design), _advance(settings)
 
     for _ in range(settings.max_iter + 1):
         trials = fits.where(F.col("trial").isNotNull()).select(*keys, "trial")
@@ -67,7 +69,7 @@ def fit_logistic_by_group(
             break
         measured = (
             join_on_groups(rows, F.broadcast(trials) if can_broadcast else trials, keys)
-            .withColumn("margin", sum_of(x * F.col("trial")[index] for index, x in enumerate(_design(inputs))))
+            .withColumn("margin", margin)
             .withColumn("p", sigmoid(F.col("margin")))
             .groupBy(*keys)
             .agg(sums.alias("sums"))
@@ -86,10 +88,6 @@ def fit_logistic_by_group(
     )
 
 
-def _design(inputs: Sequence[str]) -> list[Column]:
-    return [F.lit(1.0), *map(F.col, inputs)]
-
-
 def _starting_points(
     rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], settings: ModelSettings, min_rows_per_label: int
 ) -> DataFrame:
@@ -110,15 +108,12 @@ def _starting_points(
     return groups.withColumns({"best": start, "objective": F.when(is_large_enough, math.inf), "trial": start})
 
 
-def _pass_sums(inputs: Sequence[str]) -> Column:
+def _pass_sums(design: Sequence[str]) -> Column:
     """The aggregate of one pass: the loss, the gradient and the upper triangle of the Hessian."""
-    design, p, label = _design(inputs), F.col("p"), F.col("label")
-    residual, curvature = p - label, p * (1 - p)
-    return F.array(
-        F.sum(log_loss(F.col("margin"), label)),
-        *[F.sum(residual * x) for x in design],
-        *[F.sum(curvature * x * y) for x, y in combinations_with_replacement(design, 2)],
-    )
+    gradient = [f"sum((p - label) * {x})" for x in design]
+    hessian = [f"sum(p * (1 - p) * {x} * {y})" for x, y in combinations_with_replacement(design, 2)]
+    loss = F.sum(log_loss(F.col("margin"), F.col("label")))
+    return F.concat(F.array(loss), F.expr(f"array({', '.join(gradient + hessian)})"))
 
 
 def _advance(settings: ModelSettings) -> Column:

@@ -6,12 +6,14 @@ which gathers the rows of all classes that are not listed, the null class includ
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import any_of, column
+from twofold.functions.columns import column
 from twofold.operators.ordering import SortedGroups
 from twofold.operators.reshaping import aggregate_numbers, long_texts, with_every_column
 from twofold.runtime import collect_bounded
@@ -66,8 +68,8 @@ def class_means(df: DataFrame, target: str, continuous: Sequence[str]) -> DataFr
     Nulls are skipped. A NaN counts as observed and makes its own class's average NaN.
     """
 
-    def figures(number: Column) -> dict[str, Column]:
-        return {"n_rows": F.count("*"), "total_obs": F.count(number), "average": F.avg(number)}
+    def figures(number: str) -> dict[str, str]:
+        return {"n_rows": "count(*)", "total_obs": f"count({number})", "average": f"avg({number})"}
 
     return aggregate_numbers(df, continuous, figures, by=[target])
 
@@ -112,4 +114,4 @@ def _with_other(conditions: dict[str, Column]) -> dict[str, Column]:
     rest = "other"
     while rest in (name.lower() for name in conditions):
         rest += "_"
-    return {**conditions, rest: ~any_of(conditions.values())}
+    return {**conditions, rest: ~reduce(operator.or_, conditions.values(), F.lit(False))}

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import all_of, any_of, column, columns, is_missing, names_where
+from twofold.functions.columns import all_missing, any_missing, column, columns, missing_sql, names_where, quoted
 from twofold.operators.roles import ColumnRoles
 from twofold.runtime import cached, stored
 from twofold.sources.files import publish
@@ -39,7 +39,7 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """The rows that hold at least one value other than null or NaN."""
-    return df.where(~_is_empty(df))
+    return df.where(~all_missing(df, df.columns))
 
 
 def clean(df: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def clean(df: DataFrame) -> DataFrame:
 
 def complete_rows(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """The rows without null or NaN in the ``required`` columns."""
-    return df.where(all_of(~is_missing(df, name) for name in required))
+    return df.where(~any_missing(df, required))
 
 
 def usable_rows(df: DataFrame, roles: ColumnRoles) -> DataFrame:
@@ -59,13 +59,13 @@ def usable_rows(df: DataFrame, roles: ColumnRoles) -> DataFrame:
 
 def duplicate_audit(df: DataFrame) -> DataFrame:
     """``total_before, distinct_before, total_after, distinct_after`` around :func:`clean`."""
-    return _audit(_count_copies(df), _is_empty(df))
+    return _audit(_count_copies(df), all_missing(df, df.columns))
 
 
 def clean_with_audit(df: DataFrame) -> CleanedTable:
     """Clean and audit a table with one shuffle. The result is stored, to be read many times."""
     counted = stored(_count_copies(df))
-    return CleanedTable(drop_empty_rows(counted.drop(_COPIES)), _audit(counted, _is_empty(df)))
+    return CleanedTable(drop_empty_rows(counted.drop(_COPIES)), _audit(counted, all_missing(df, df.columns)))
 
 
 def id_conflicts(cleaned: DataFrame, id_column: str, target: str) -> DataFrame:
@@ -75,10 +75,10 @@ def id_conflicts(cleaned: DataFrame, id_column: str, target: str) -> DataFrame:
     aggregates combine before the shuffle, so a placeholder id costs no more than any other.
     """
 
-    def differs(value: Column) -> Column:
-        return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
+    def differs(value: str) -> str:
+        return f"min({value}) != max({value}) OR count({value}) NOT IN (0, count(*))"
 
-    differing = names_where({name: differs(column(name)) for name in cleaned.columns if name != id_column})
+    differing = names_where({name: differs(quoted(name)) for name in cleaned.columns if name != id_column})
     return (
         cleaned.where(column(id_column).isNotNull())
         .groupBy(column(id_column))
@@ -93,9 +93,9 @@ def id_conflicts(cleaned: DataFrame, id_column: str, target: str) -> DataFrame:
 
 def unusable_rows(df: DataFrame, roles: ColumnRoles) -> DataFrame:
     """The rows that encoding would reject, with their ``missing_columns`` and a ``reason``."""
-    gaps = {name: is_missing(df, name) for name in df.columns if name in roles.required}
-    reason = F.when(gaps[roles.target], "missing_target").otherwise("missing_predictor")
-    return df.where(any_of(gaps.values())).withColumns({"missing_columns": names_where(gaps), "reason": reason})
+    gaps = names_where({name: missing_sql(df, name) for name in df.columns if name in roles.required})
+    reason = F.when(any_missing(df, [roles.target]), "missing_target").otherwise("missing_predictor")
+    return df.where(any_missing(df, roles.required)).withColumns({"missing_columns": gaps, "reason": reason})
 
 
 def quarantine_unusable(df: DataFrame, roles: ColumnRoles, table: str, quarantine: str) -> ScreenedRows:
@@ -105,10 +105,6 @@ def quarantine_unusable(df: DataFrame, roles: ColumnRoles, table: str, quarantin
         return ScreenedRows(usable, publish(unusable_rows(df, roles), quarantine))
 
 
-def _is_empty(df: DataFrame) -> Column:
-    return all_of(is_missing(df, name) for name in df.columns)
-
-
 def _count_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*columns(df.columns)).agg(F.count("*").alias(_COPIES))
 

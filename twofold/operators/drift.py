@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, nan_to_null
+from twofold.functions.columns import double_sql, number_sql, quoted
 from twofold.operators.profiling import numeric_profile
 from twofold.operators.reshaping import aggregate_columns, long_texts
 from twofold.runtime import checkpointed
@@ -21,20 +21,20 @@ def numeric_drift(base: DataFrame, feed: DataFrame, continuous: Sequence[str], b
     """
     if not continuous:
         raise ValueError("There is no continuous column to compare.")
-    numbers = {name: nan_to_null(column(name).cast("double")) for name in continuous}
-    profile = numeric_profile(base.select([number.alias(name) for name, number in numbers.items()]), continuous)
+    numbers = {name: f"nanvl({number_sql(name)}, NULL)" for name in continuous}
+    without_nan = base.selectExpr(*[f"{number} AS {quoted(name)}" for name, number in numbers.items()])
+    profile = numeric_profile(without_nan, continuous)
     one_row_per_column = profile.select("column_name", "average", "pct_5", "pct_95").collect()
 
-    def figures(baseline: Row) -> dict[str, Column]:
+    def figures(baseline: Row) -> dict[str, str]:
         value = numbers[baseline.column_name]
-        mean, low, high = (F.lit(baseline[name]).cast("double") for name in ("average", "pct_5", "pct_95"))
         return {
-            "n_values": F.count(value),
-            "n_missing": F.count_if(value.isNull()),
-            "base_mean": mean,
-            "feed_mean": F.avg(value),
-            "share_below": F.avg((value < low).cast("int")),
-            "share_above": F.avg((value > high).cast("int")),
+            "n_values": f"count({value})",
+            "n_missing": f"count_if({value} IS NULL)",
+            "base_mean": double_sql(baseline.average),
+            "feed_mean": f"avg({value})",
+            "share_below": f"avg(int({value} < {double_sql(baseline.pct_5)}))",
+            "share_above": f"avg(int({value} > {double_sql(baseline.pct_95)}))",
         }
 
     return aggregate_columns(feed, {row.column_name: figures(row) for row in one_row_per_column}, by)

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import any_of, column, columns, is_missing
+from twofold.functions.columns import any_missing, column, columns, number_sql
 from twofold.operators.reshaping import aggregate_numbers
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.vocabulary import (
@@ -88,11 +88,11 @@ class Encoding:
             rows = self.vocabularies[name].with_index(rows, name, index)
 
         status = (
-            F.when(any_of(is_missing(df, name) for name in self.roles.predictors), "missing")
-            .when(any_of(F.col(index).isNull() for index in indexes.values()), "unseen")
+            F.when(any_missing(df, self.roles.predictors), "missing")
+            .when(any_missing(rows, indexes.values()), "unseen")
             .otherwise("ok")
         )
-        numbers = {f"_number_{position}": column(name).cast("double") for position, name in enumerate(continuous)}
+        numbers = {f"_number_{position}": F.expr(number_sql(name)) for position, name in enumerate(continuous)}
         sizes = {index: self.vocabularies[name].size for name, index in indexes.items() if self.slot_ranges[name]}
         assembled = _assemble(rows.withColumns({**numbers, STATUS: status}), sizes, list(numbers))
         return assembled.select(*columns(keep), STATUS, F.col("_features").alias("features"))
@@ -175,7 +175,7 @@ def label_index(df: DataFrame, target: str, output: str = "label") -> DataFrame:
 def slot_usage(df: DataFrame, encoding: Encoding) -> DataFrame:
     """The slots of an encoding fitted on ``df``, each with the ``n_nonzero`` rows that use it."""
     one_row_per_column = aggregate_numbers(
-        df, encoding.roles.continuous, lambda number: {"n_nonzero": F.count_if(number != 0)}
+        df, encoding.roles.continuous, lambda number: {"n_nonzero": f"count_if({number} != 0)"}
     )
     return (
         encoding.slots(df.sparkSession)

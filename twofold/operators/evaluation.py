@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions import metrics
-from twofold.functions.columns import column, columns, rows_of
+from twofold.functions.columns import column, columns, rows_of, text_sql
 from twofold.functions.metrics import CELLS, LABELS
 from twofold.operators.ordering import latest_per_key
 from twofold.runtime import collect_bounded
@@ -24,13 +24,13 @@ MAX_COMPARED_MODELS = 64
 
 def decided_rows(scored: DataFrame) -> DataFrame:
     """The rows whose label and prediction are each 0 or 1."""
-    return scored.where(F.col("label").isin(*LABELS) & F.col("prediction").isin(*LABELS))
+    return scored.where("label IN (0, 1) AND prediction IN (0, 1)")
 
 
 def confusion_cells(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's ``n_rows`` and its cells ``n00, n01, n10, n11``."""
-    cells = scored.groupBy(*columns(by)).agg(*metrics.count_cells(F.col("label"), F.col("prediction")))
-    return cells.select(*columns(by), metrics.total().alias("n_rows"), *CELLS)
+    cells = scored.groupBy(*columns(by)).agg(*metrics.count_cells())
+    return cells.select(*columns(by), F.expr(metrics.ALL_CELLS).alias("n_rows"), *CELLS)
 
 
 def cells_as_matrix(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -38,7 +38,7 @@ def cells_as_matrix(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cells.select(
         *columns(by),
         rows_of(
-            {"label": F.lit(float(actual)), "prediction": F.lit(float(said)), "n_rows": metrics.cell(actual, said)}
+            {"label": f"{actual}D", "prediction": f"{said}D", "n_rows": f"n{actual}{said}"}
             for actual in LABELS
             for said in LABELS
         ),
@@ -65,16 +65,16 @@ def model_stats(
 def per_class_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 in percent for each of the two labels."""
 
-    def figures(label: int) -> dict:
+    def figures(label: int) -> dict[str, str]:
         precision, recall = metrics.precision(label), metrics.recall(label)
         return {
-            "label": F.lit(float(label)),
+            "label": f"{label}D",
             "n_actual": recall.out_of,
             "n_predicted": precision.out_of,
             "n_correct": recall.hits,
-            "precision": 100 * precision.fraction,
-            "recall": 100 * recall.fraction,
-            "f1": 200 * F.try_divide(recall.hits, recall.out_of + precision.out_of),
+            "precision": f"100 * {precision.fraction}",
+            "recall": f"100 * {recall.fraction}",
+            "f1": f"200 * try_divide({recall.hits}, {recall.out_of} + {precision.out_of})",
         }
 
     return confusion_cells(scored, by).select(*columns(by), rows_of(map(figures, LABELS)))
@@ -97,7 +97,7 @@ def metric_intervals(
     return confusion_cells(decided_rows(scored), by).select(
         *columns(by),
         rows_of(
-            {"metric": F.lit(name), **{part: 100 * value for part, value in interval._asdict().items()}}
+            {"metric": text_sql(name), **{part: f"100 * {value}" for part, value in interval._asdict().items()}}
             for name, interval in intervals.items()
         ),
     )

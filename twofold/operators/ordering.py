@@ -12,15 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, columns
+from twofold.functions.columns import columns, quoted
 from twofold.operators.reshaping import join_on_groups
 from twofold.runtime import broadcast_if_small, checkpointed
 
 _SLICE = "_slice"
 _SEQUENCE = "_sequence"
 
-Span = Callable[[Column, Column, Column], Column]
-
 
 class SortedGroups:
     """A table sorted by group and order, and cut into consecutive slices of similar size.
@@ -43,64 +41,47 @@ class SortedGroups:
         )
         self.rows = self._sliced.drop(_SLICE, _SEQUENCE)
 
-    def with_positions(self, position: str = "position", group_size: str = "group_size") -> DataFrame:
-        """The rows, each with its position from 1 within its group and the size of the group."""
-        slices = self._slices().agg(F.count("*").alias("_rows"), F.min(_SEQUENCE).alias("_first"))
-        rows_before = F.sum("_rows").over(self._up_to_slice()) - F.col("_rows")
-        offsets = slices.select(
-            *columns(self._keys),
-            _SLICE,
-            (rows_before - F.col("_first") + 1).alias("_shift"),
-            F.sum("_rows").over(self._all_slices()).alias(group_size),
-        )
-        return (
-            self._join(offsets)
-            .withColumn(position, F.col(_SEQUENCE) + F.col("_shift"))
-            .drop(_SLICE, _SEQUENCE, "_shift")
+        self._slice_key = [*map(quoted, keys), _SLICE]
+        in_group = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+        from_first_slice = f"{in_group} ORDER BY {_SLICE} ROWS BETWEEN UNBOUNDED PRECEDING"
+        self._earlier_slices = f"{from_first_slice} AND 1 PRECEDING"
+        self._all_slices = f"{from_first_slice} AND UNBOUNDED FOLLOWING"
+
+    def with_positions(self) -> DataFrame:
+        """The rows, each with its ``position`` from 1 within its group and the ``group_size``."""
+        slices = self._per_slice("count(*) AS _rows", f"min({_SEQUENCE}) AS _first").selectExpr(
+            *self._slice_key,
+            f"coalesce(sum(_rows) OVER ({self._earlier_slices}), 0) + 1 - _first AS _shift",
+            f"sum(_rows) OVER ({self._all_slices}) AS group_size",
         )
+        return self._join(slices).withColumn("position", F.expr(f"{_SEQUENCE} + _shift")).drop(_SLICE, _SEQUENCE, "_shift")
 
-    def with_running_totals(self, counts: Sequence[str], only: Span | None = None) -> DataFrame:
+    def with_running_totals(self, counts: Sequence[str], only: Callable[[str, str], str] | None = None) -> DataFrame:
         """The rows, with ``<count>_through`` (up to and including the row) and ``<count>_total``.
 
-        ``only(before, through, total)`` keeps the rows whose stretch of the first count's running
-        total is of interest. It must hold for every stretch that contains one for which it holds;
-        slices for which it fails are then never shuffled.
+        ``only(before, through)`` gives the SQL condition that a stretch of the first count's running
+        total is of interest, and keeps just the rows that cover one. It must hold for every stretch
+        that contains one for which it holds; slices for which it fails are then never shuffled.
         """
-        slices = self._slices().agg(*[F.sum(name).alias(name) for name in counts])
-        for name in counts:
-            slices = slices.withColumns(
-                {
-                    f"_{name}_before": F.sum(name).over(self._up_to_slice()) - F.col(name),
-                    f"{name}_total": F.sum(name).over(self._all_slices()),
-                }
-            )
-        lead, total = F.col(counts[0]), F.col(f"{counts[0]}_total")
+        lead = counts[0]
+        slices = self._per_slice(*[f"sum({name}) AS {name}" for name in counts]).selectExpr(
+            "*",
+            *[f"coalesce(sum({name}) OVER ({self._earlier_slices}), 0) AS _{name}_before" for name in counts],
+            *[f"sum({name}) OVER ({self._all_slices}) AS {name}_total" for name in counts],
+        )
         if only is not None:
-            before = F.col(f"_{counts[0]}_before")
-            slices = slices.where(only(before, before + lead, total))
+            slices = slices.where(only(f"_{lead}_before", f"(_{lead}_before + {lead})"))
 
-        up_to_row = (
-            Window.partitionBy(*columns(self._keys), _SLICE)
-            .orderBy(_SEQUENCE)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        rows = self._join(slices.drop(*counts)).withColumns(
-            {f"{name}_through": F.col(f"_{name}_before") + F.sum(name).over(up_to_row) for name in counts}
+        up_to_row = f"PARTITION BY {', '.join(self._slice_key)} ORDER BY {_SEQUENCE} ROWS UNBOUNDED PRECEDING"
+        rows = self._join(slices.drop(*counts)).selectExpr(
+            "*", *[f"_{name}_before + sum({name}) OVER ({up_to_row}) AS {name}_through" for name in counts]
         )
         if only is not None:
-            through = F.col(f"{counts[0]}_through")
-            rows = rows.where(only(through - lead, through, total))
+            rows = rows.where(only(f"({lead}_through - {lead})", f"{lead}_through"))
         return rows.drop(_SLICE, _SEQUENCE, *[f"_{name}_before" for name in counts])
 
-    def _slices(self):
-        return self._sliced.groupBy(*columns(self._keys), _SLICE)
-
-    def _up_to_slice(self):
-        by_slice = Window.partitionBy(*columns(self._keys)).orderBy(_SLICE)
-        return by_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def _all_slices(self):
-        return self._up_to_slice().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def _per_slice(self, *aggregates: str) -> DataFrame:
+        return self._sliced.groupBy(*self._slice_key).agg(*map(F.expr, aggregates))
 
     def _join(self, per_slice: DataFrame) -> DataFrame:
         return join_on_groups(self._sliced, broadcast_if_small(per_slice), [*self._keys, _SLICE])
@@ -114,8 +95,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str])
     """
     others = [name for name in df.columns if name not in keys]
     newest = F.max_by(F.struct(*columns(others)), F.struct(*columns(newest_by))).alias("_newest")
-    restored = [column(name) if name in keys else F.col("_newest")[name].alias(name) for name in df.columns]
-    return df.groupBy(*columns(keys)).agg(newest).select(restored)
+    return df.groupBy(*columns(keys)).agg(newest).select(*columns(keys), "_newest.*").select(columns(df.columns))
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:

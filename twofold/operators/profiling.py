@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
-from twofold.functions.columns import any_of, column, columns, is_missing, nan_to_null, rows_of, sum_where
+from twofold.functions.columns import columns, missing_sql, nan_to_null, number_sql, quoted, rows_of, text_sql
 from twofold.operators.ordering import SortedGroups
 from twofold.operators.reshaping import join_on_groups, long_form, with_every_column
 
@@ -53,27 +53,23 @@ def column_counts(df: DataFrame, names: Sequence[str] | None = None) -> DataFram
     NaN is both observed and missing. Null and NaN each count as a distinct value. Values are
     compared in their own type: columns of one type share a grouping slot, and nothing is cast.
     """
-    fields = [df.schema[name] for name in (df.columns if names is None else names)]
-    types = list(dict.fromkeys(field.dataType for field in fields))
-    blanks = {f"slot_{slot}": F.lit(None).cast(data_type) for slot, data_type in enumerate(types)}
+    names = df.columns if names is None else names
+    types = list(dict.fromkeys(df.schema[name].dataType for name in names))
     cells = df.select(
         rows_of(
             {
-                "column_name": F.lit(field.name),
-                "is_observed": column(field.name).isNotNull(),
-                "is_missing": is_missing(df, field.name),
-                **blanks,
-                f"slot_{types.index(field.dataType)}": column(field.name),
+                "column_name": text_sql(name),
+                "is_observed": f"{quoted(name)} IS NOT NULL",
+                "is_missing": missing_sql(df, name),
+                **{f"slot_{slot}": "NULL" for slot in range(len(types))},
+                f"slot_{types.index(df.schema[name].dataType)}": quoted(name),
             }
-            for field in fields
+            for name in names
         )
     )
     per_value = cells.groupBy(cells.columns).agg(F.count("*").alias("n"))
-    return (
-        with_every_column(per_value, [field.name for field in fields])
-        .groupBy("column_name")
-        .agg(*_observation_counts(F.col("is_observed"), F.col("is_missing")))
-    )
+    per_column = with_every_column(per_value, names).groupBy("column_name")
+    return per_column.agg(*_observation_counts("is_observed", "is_missing"))
 
 
 def numeric_profile(
@@ -92,17 +88,17 @@ def numeric_profile(
     groups = [f"_group_{position}" for position in range(len(by))]
     keys = [*groups, "column_name"]
     values = _sorted_value_counts(df, continuous, dict(zip(groups, columns(by))), list(extra_means.values()))
-    value = F.col("value")
 
-    def mean(weight: str) -> Column:
-        counted = value.isNotNull() & (F.col(weight) > 0)
-        return F.try_divide(F.sum(F.when(counted, value * F.col(weight))), sum_where(weight, counted))
+    def mean(count: str) -> Column:
+        counted = f"FILTER (WHERE value IS NOT NULL AND {count} > 0)"
+        return F.expr(f"sum(value * {count}) {counted} / sum({count}) {counted}")
 
-    summary = (values.rows if by else with_every_column(values.rows, continuous)).groupBy(keys).agg(
-        *_observation_counts(value.isNotNull(), F.col("n_values") == 0),
-        F.min(value).alias("min"),
+    counts = values.rows if by else with_every_column(values.rows, continuous)
+    summary = counts.groupBy(keys).agg(
+        *_observation_counts("value IS NOT NULL", "n_values = 0"),
+        F.min("value").alias("min"),
         mean("n").alias("average"),
-        F.max(value).alias("max"),
+        F.max("value").alias("max"),
         *[mean(f"n_{subset}").alias(name) for subset, name in enumerate(extra_means)],
     )
     return join_on_groups(summary, _percentile_table(values, keys, PERCENTILES), keys, "left").select(
@@ -122,17 +118,13 @@ def exact_quantiles(df: DataFrame, continuous: Sequence[str], percentiles: Seque
     """
     if not percentiles or any(percentile not in range(101) for percentile in percentiles):
         raise ValueError("Percentiles must be whole numbers from 0 to 100.")
-    percentiles = sorted(set(percentiles))
+    percentiles = sorted(set(map(int, percentiles)))
     table = _percentile_table(_sorted_value_counts(df, continuous), ["column_name"], percentiles, continuous)
     return table.select(
         "column_name",
         rows_of(
-            {
-                "percentile": F.lit(percentile),
-                "n_values": F.coalesce("n_values", F.lit(0)),
-                "quantile": F.col(percentile_name(percentile)),
-            }
-            for percentile in percentiles
+            {"percentile": str(p), "n_values": "coalesce(n_values, 0)", "quantile": percentile_name(p)}
+            for p in percentiles
         ),
     )
 
@@ -163,24 +155,24 @@ def percentile_bands(df: DataFrame, continuous: Sequence[str], counts: Mapping[s
     )
 
 
-def _observation_counts(is_observed: Column, missing: Column) -> list[Column]:
+def _observation_counts(is_observed: str, is_missing: str) -> list[Column]:
     """The three counts of a profile, from one row per distinct value with its ``n`` rows."""
     return [
-        sum_where("n", is_observed).alias("total_obs"),
-        F.count("n").alias("unique_no_obs"),
-        sum_where("n", missing).alias("missing_no_obs"),
+        F.expr(f"sum(if({is_observed}, n, 0)) AS total_obs"),
+        F.expr("count(n) AS unique_no_obs"),
+        F.expr(f"sum(if({is_missing}, n, 0)) AS missing_no_obs"),
     ]
 
 
-def _exact_number(df: DataFrame, name: str) -> Column:
+def _exact_number(df: DataFrame, name: str) -> str:
     """A number as a double, with its digits wherever the double alone could merge two values."""
-    number, data_type = column(name), df.schema[name].dataType
-    digits = F.lit(None)
+    number, data_type = quoted(name), df.schema[name].dataType
+    digits = "NULL"
     if isinstance(data_type, LongType):
-        digits = F.when(~number.between(-_EXACT_INTEGERS, _EXACT_INTEGERS), number)
+        digits = f"if({number} < -{_EXACT_INTEGERS} OR {number} > {_EXACT_INTEGERS}, {number}, NULL)"
     elif isinstance(data_type, DecimalType) and data_type.precision > _EXACT_DIGITS:
         digits = number
-    return F.struct(number.cast("double").alias("value"), digits.cast("string").alias("digits"))
+    return f"struct({number_sql(name)} AS value, string({digits}) AS digits)"
 
 
 def _sorted_value_counts(
@@ -204,8 +196,7 @@ def _sorted_value_counts(
         cells.select(*keys, *flags, "value.*")
         .groupBy(*keys, "value", "digits")
         .agg(F.count("*").alias("n"), *[F.count_if(flag).alias(flag) for flag in flags])
-        .withColumn("n_values", F.when(nan_to_null(F.col("value")).isNull(), 0).otherwise(F.col("n")))
-        .drop("digits")
+        .selectExpr(*keys, "value", "n", *flags, "if(value IS NULL OR isnan(value), 0, n) AS n_values")
     )
     return SortedGroups(counts, keys, [F.col("value")])
 
@@ -215,17 +206,12 @@ def _percentile_table(
 ) -> DataFrame:
     """One row per group that has values, with its ``n_values`` and a column per percentile."""
 
-    def reaches(percentile: int, through: Column, total: Column) -> Column:
-        return through * 100 >= total * percentile if percentile else through > 0
+    def reaches(percentile: int, rank: str) -> str:
+        return f"100 * {rank} >= greatest({percentile} * n_values_total, 1)"
 
-    def holds_a_percentile(before: Column, through: Column, total: Column) -> Column:
-        return any_of(reaches(p, through, total) & ~reaches(p, before, total) for p in percentiles)
+    def holds_a_percentile(before: str, through: str) -> str:
+        return " OR ".join(f"{reaches(p, through)} AND NOT {reaches(p, before)}" for p in percentiles)
 
-    picked = values.with_running_totals(["n_values"], only=holds_a_percentile)
-    if always_list:
-        picked = with_every_column(picked, always_list)
-    through, total = F.col("n_values_through"), F.col("n_values_total")
-    return picked.groupBy(*keys).agg(
-        F.max(total).alias("n_values"),
-        *[F.min(F.when(reaches(p, through, total), F.col("value"))).alias(percentile_name(p)) for p in percentiles],
-    )
+    picks = [f"min(if({reaches(p, 'n_values_through')}, value, NULL)) AS {percentile_name(p)}" for p in percentiles]
+    picked = with_every_column(values.with_running_totals(["n_values"], only=holds_a_percentile), always_list)
+    return picked.groupBy(*keys).agg(F.max("n_values_total").alias("n_values"), *map(F.expr, picks))

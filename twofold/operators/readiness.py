@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, is_missing
+from twofold.functions.columns import missing_sql, quoted
 from twofold.operators.profiling import column_counts
 from twofold.operators.roles import CATEGORICAL, IGNORED, natural_role
 
@@ -24,12 +24,9 @@ def encoding_readiness(df: DataFrame, id_column: str, target: str, max_categorie
     unsupported = [name for name, role in roles.items() if role == IGNORED]
 
     # Of the other columns only the gaps matter, so their values are never shuffled.
-    reduced = df.select(
-        [
-            F.when(~is_missing(df, name), column(name) if name in (target, *texts) else F.lit(True)).alias(name)
-            for name in roles
-        ]
-    )
+    kept = {name: quoted(name) if name in (target, *texts) else "true" for name in roles}
+    reduced = df.selectExpr(*[f"if({missing_sql(df, name)}, NULL, {kept[name]}) AS {quoted(name)}" for name in roles])
+
     name, n_missing = F.col("column_name"), F.col("missing_no_obs")
     n_values = F.col("unique_no_obs") - (n_missing > 0).cast("int")
     verdict = (

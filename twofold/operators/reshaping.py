@@ -7,59 +7,56 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import all_of, column, columns
+from twofold.functions.columns import column, columns, number_sql, quoted, records_sql, text_sql
 
 
-def long_form(
-    df: DataFrame, cells: Mapping[str, Column], value_type: str, keep: Sequence[Column | str] = ()
-) -> DataFrame:
-    """One row per input row and cell: the ``keep`` columns, ``column_name`` and ``value``."""
+def long_form(df: DataFrame, cells: Mapping[str, str], value_type: str, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per input row and cell: the ``keep`` columns, ``column_name`` and ``value``.
+
+    ``cells`` maps each name to the SQL of its value.
+    """
     kept = [column(entry) if isinstance(entry, str) else entry for entry in keep]
     if not cells:
-        nothing = [F.lit("").alias("column_name"), F.lit(None).cast(value_type).alias("value")]
-        return df.select(*kept, *nothing).where(F.lit(False))
-    values = [cell.cast(value_type).alias(name) for name, cell in cells.items()]
+        return long_form(df, {"nothing": "NULL"}, value_type, kept).where("false")
+    values = [F.expr(f"CAST({cell} AS {value_type}) AS {quoted(name)}") for name, cell in cells.items()]
     return df.unpivot(kept, values, "column_name", "value")
 
 
 def long_texts(df: DataFrame, names: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """:func:`long_form` of categorical columns, as text."""
-    return long_form(df, {name: column(name) for name in names}, "string", keep)
+    return long_form(df, {name: quoted(name) for name in names}, "string", keep)
 
 
-def aggregate_columns(
-    df: DataFrame, figures: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group and ``column_name``; ``figures`` holds each column's named aggregates.
+def aggregate_columns(df: DataFrame, figures: Mapping[str, Mapping[str, str]], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and ``column_name``; ``figures`` holds each column's named SQL aggregates.
 
     All columns are aggregated side by side and only the result is turned into rows, which is
     several times cheaper than aggregating the long form.
     """
-    records = [
-        F.struct(F.lit(name).alias("column_name"), *[figure.alias(alias) for alias, figure in own.items()])
-        for name, own in figures.items()
-    ]
-    wide = df.groupBy(*columns(by)).agg(F.array(*records).alias("_records"))
+    records = records_sql({"column_name": text_sql(name), **own} for name, own in figures.items())
+    wide = df.groupBy(*columns(by)).agg(F.expr(f"{records} AS _records"))
     return wide.select(*columns(by), F.inline("_records"))
 
 
 def aggregate_numbers(
-    df: DataFrame, names: Sequence[str], figures: Callable[[Column], Mapping[str, Column]], by: Sequence[str] = ()
+    df: DataFrame, names: Sequence[str], figures: Callable[[str], Mapping[str, str]], by: Sequence[str] = ()
 ) -> DataFrame:
     """:func:`aggregate_columns` with the same figures of each numeric column, read as a double."""
     if not names:
-        return aggregate_columns(df, {"": figures(F.lit(None).cast("double"))}, by).where(F.lit(False))
-    return aggregate_columns(df, {name: figures(column(name).cast("double")) for name in names}, by)
+        return aggregate_columns(df, {"nothing": figures("double(NULL)")}, by).where("false")
+    return aggregate_columns(df, {name: figures(number_sql(name)) for name in names}, by)
 
 
 def with_every_column(long: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add an all-null row per ``column_name``, so that a report on no rows still lists its columns."""
-    listed = F.explode(F.array(*map(F.lit, names)).cast("array<string>")).alias("column_name")
-    return long.unionByName(long.sparkSession.range(1, numPartitions=1).select(listed), True)
+    if not names:
+        return long
+    listed = long.sparkSession.sql(f"VALUES {', '.join(map(text_sql, names))} AS listed(column_name)")
+    return long.unionByName(listed.coalesce(1), allowMissingColumns=True)
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which null keys match each other, as they do in ``groupBy``."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
-    same_group = all_of(column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+    same_group = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same_group or "true"), how).drop(*aliases.values())

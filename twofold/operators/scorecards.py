@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, columns, nan_to_null, rows_of, sum_of
+from twofold.functions.columns import columns, double_sql, nan_to_null, number_sql, quoted, rows_of, text_sql
 from twofold.functions.metrics import sigmoid
 from twofold.operators.roles import ColumnRoles
 from twofold.runtime import collect_bounded
@@ -51,12 +51,9 @@ class Scorecards:
         A model gives nulls if a number that it uses is missing. A null or unlisted category adds
         nothing, and nor does a term whose column is not a predictor.
         """
-        margins = [
-            {"model_name": F.lit(name), "_margin": sum_of(_contribution(term, roles) for term in terms)}
-            for name, terms in self.terms.items()
-        ]
+        margins = [{"model_name": text_sql(name), "_margin": _margin(terms, roles)} for name, terms in self.terms.items()]
         if not margins:
-            df, margins = df.where(F.lit(False)), [{"model_name": F.lit(""), "_margin": F.lit(0.0)}]
+            df, margins = df.where("false"), [{"model_name": "''", "_margin": "0D"}]
         margin = nan_to_null(F.col("_margin"))
         return df.select(*columns(keep), rows_of(margins)).select(
             *columns(keep),
@@ -66,11 +63,16 @@ class Scorecards:
         )
 
 
-def _contribution(term: Term, roles: ColumnRoles) -> Column:
-    if term.column_name is None:
-        return F.lit(term.weight)
-    if term.column_name in roles.continuous:
-        return nan_to_null(column(term.column_name).cast("double")) * term.weight
-    if term.column_name in roles.categorical:
-        return F.when(column(term.column_name).cast("string") == F.lit(term.category), term.weight).otherwise(0.0)
-    return F.lit(0.0)
+def _margin(terms: Sequence[Term], roles: ColumnRoles) -> str:
+    """The sum of the terms in SQL, bracketed in halves so that a long model does not nest deeply."""
+    if len(terms) > 1:
+        middle = len(terms) // 2
+        return f"({_margin(terms[:middle], roles)} + {_margin(terms[middle:], roles)})"
+    name, category, weight = terms[0]
+    if name is None:
+        return double_sql(weight)
+    if name in roles.continuous:
+        return f"{number_sql(name)} * {double_sql(weight)}"
+    if name in roles.categorical and category is not None:
+        return f"if(string({quoted(name)}) = {text_sql(category)}, {double_sql(weight)}, 0D)"
+    return "0D"

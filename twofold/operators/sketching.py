@@ -10,12 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from twofold.functions import sketches
-from twofold.functions.columns import column, columns, nan_to_null
+from twofold.functions.columns import columns, quoted
 from twofold.operators.profiling import PERCENTILES, PROFILE_FIGURES, percentile_name
 from twofold.operators.reshaping import aggregate_columns, aggregate_numbers, long_texts, with_every_column
 
@@ -30,15 +30,15 @@ def summarize_numbers(
     are off by at most ``rank_error`` of the values.
     """
 
-    def figures(number: Column) -> dict[str, Column]:
-        value = nan_to_null(number)
+    def figures(number: str) -> dict[str, str]:
+        value = f"nanvl({number}, NULL)"
         return {
-            "n_values": F.count(value),
-            "n_null": F.count_if(number.isNull()),
-            "n_nan": F.count_if(F.isnan(number)),
-            "min": F.min(value),
-            "sum": F.sum(value),
-            "max": F.max(value),
+            "n_values": f"count({value})",
+            "n_null": f"count_if({number} IS NULL)",
+            "n_nan": f"count_if(isnan({number}))",
+            "min": f"min({value})",
+            "sum": f"sum({value})",
+            "max": f"max({value})",
             "distinct_sketch": sketches.distinct_sketch(value),
             "quantile_sketch": sketches.quantile_sketch(value, rank_error),
         }
@@ -64,20 +64,19 @@ def describe_summaries(
     summaries: DataFrame, by: Sequence[str] = (), percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
     """Read ``n_values, n_null, n_nan, n_missing, n_distinct, min, average, max`` and percentiles."""
-    has_values = F.col("n_values") > 0
-    quantiles = sketches.quantiles(F.col("quantile_sketch"), [percentile / 100 for percentile in percentiles])
-    return summaries.withColumn("_quantiles", F.when(has_values, quantiles)).select(
-        *columns(by),
+    quantiles = sketches.quantiles("quantile_sketch", [percentile / 100 for percentile in percentiles])
+    return summaries.withColumn("_quantiles", F.expr(f"if(n_values > 0, {quantiles}, NULL)")).selectExpr(
+        *map(quoted, by),
         "column_name",
         "n_values",
         "n_null",
         "n_nan",
-        (F.col("n_null") + F.col("n_nan")).alias("n_missing"),
-        F.when(has_values, sketches.distinct_estimate(F.col("distinct_sketch"))).otherwise(0).alias("n_distinct"),
+        "n_null + n_nan AS n_missing",
+        f"if(n_values > 0, {sketches.distinct_estimate('distinct_sketch')}, 0) AS n_distinct",
         "min",
-        F.try_divide("sum", "n_values").alias("average"),
+        "try_divide(sum, n_values) AS average",
         "max",
-        *[F.col("_quantiles")[index].alias(percentile_name(p)) for index, p in enumerate(percentiles)],
+        *[f"_quantiles[{index}] AS {percentile_name(p)}" for index, p in enumerate(percentiles)],
     )
 
 
@@ -105,7 +104,7 @@ def approx_cardinality(df: DataFrame, names: Sequence[str] | None = None) -> Dat
     if not names:
         raise ValueError("There is no column whose categories could be counted.")
     figures = {
-        name: {"n_filled": F.count(column(name)), "sketch": sketches.distinct_sketch(column(name))} for name in names
+        name: {"n_filled": f"count({quoted(name)})", "sketch": sketches.distinct_sketch(quoted(name))} for name in names
     }
     per_shard = aggregate_columns(df.withColumn("_shard", sketches.shard()), figures, by=["_shard"])
     return (
@@ -113,7 +112,7 @@ def approx_cardinality(df: DataFrame, names: Sequence[str] | None = None) -> Dat
         .groupBy("column_name")
         .agg(
             F.coalesce(F.sum("n_filled"), F.lit(0)).alias("n_filled"),
-            sketches.distinct_estimate(F.hll_union_agg("sketch")).alias("n_categories"),
+            F.expr(sketches.distinct_estimate("hll_union_agg(sketch)")).alias("n_categories"),
         )
     )
 

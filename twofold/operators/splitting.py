@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from twofold.functions.columns import column, rows_of
+from twofold.functions.columns import column, rows_of, text_sql
 from twofold.runtime import stored
 from twofold.settings import SplitSettings
 
@@ -51,9 +51,9 @@ class Split:
             .groupBy("_class")
             .agg(*[F.sum(side).alias(side) for side in sides])
         )
-        both = F.col(TRAIN) + F.col(TEST)
+        both = " + ".join(sides)
         return totals.select(
-            rows_of({SIDE: F.lit(side), by: F.col("_class"), "n_rows": F.col(side), "n_both": both} for side in sides)
+            rows_of({SIDE: text_sql(side), by: "_class", "n_rows": side, "n_both": both} for side in sides)
         )
 
 

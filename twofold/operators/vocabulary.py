@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column
+from twofold.functions.columns import column, quoted, text_sql
 from twofold.operators.ordering import SortedGroups, top_per_group
 from twofold.operators.reshaping import long_texts
 from twofold.operators.splitting import row_hash
@@ -58,12 +58,13 @@ class Vocabulary:
         Every value frequent enough to overload a task is among the common ones. Their rows need
         nothing from the join with the rare values and pass through it under scattered keys.
         """
-        text = column(name).cast("string")
-        position = F.array_position(F.lit(list(self.common)).cast("array<string>"), text)
-        indexed = df.withColumn(output, (F.nullif(position, F.lit(0)) - 1).cast("double"))
+        common = f"CAST(array({', '.join(map(text_sql, self.common))}) AS array<string>)"
+        position = f"array_position({common}, string({quoted(name)}))"
+        indexed = df.withColumn(output, F.expr(f"double(nullif({position}, 0) - 1)"))
         if self.rare is None:
             return indexed
 
+        text = column(name).cast("string")
         is_open = F.col(output).isNull() & text.isNotNull()
         key = F.when(is_open, F.concat(F.lit("="), text)).otherwise(row_hash(df, seed=0).cast("string"))
         return (

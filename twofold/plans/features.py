@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import rows_of
+from twofold.functions.columns import rows_of, text_sql
 from twofold.operators import encoding, vocabulary
 from twofold.operators.cleaning import complete_rows
 from twofold.operators.encoding import Encoding
@@ -69,15 +69,16 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each offer's categories as sparse indicator vectors, and give their sizes and set slots."""
     rows = stored(offers(spark, data_dir, *OFFER_CATEGORIES))
     encoded = vocabulary.one_hot(rows, vocabulary.fit_vocabularies(rows, OFFER_CATEGORIES))
-    vectors = rows_of({"column_name": F.lit(name), "vector": F.unwrap_udt(f"{name}_vector")} for name in OFFER_CATEGORIES)
+    vectors = rows_of({"column_name": text_sql(name), "vector": f"{name}_vector"} for name in OFFER_CATEGORIES)
     return (
         encoded.select(OFFER_ID, vectors)
-        .where(F.col("vector").isNotNull())
+        .where("vector IS NOT NULL")
+        .withColumn("parts", F.unwrap_udt("vector"))
         .select(
             OFFER_ID,
             "column_name",
-            F.coalesce("vector.size", F.size("vector.values")).alias("vector_size"),
-            F.get("vector.indices", 0).alias("hot_slot"),
+            F.coalesce("parts.size", F.size("parts.values")).alias("vector_size"),
+            F.get("parts.indices", 0).alias("hot_slot"),
         )
     )
 

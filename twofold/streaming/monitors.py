@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, columns, nan_to_null
+from twofold.functions.columns import column, columns
 from twofold.functions.metrics import CELLS
 from twofold.operators.classes import count_classes
 from twofold.operators.evaluation import confusion_cells, decided_rows, with_metrics
@@ -26,13 +26,13 @@ from twofold.streaming.sources import first_deliveries
 def numeric_monitor(feed: DataFrame, record_id: str, roles: ColumnRoles, folder: str) -> LiveTable:
     """Counts, range and mean of each continuous predictor in each class, as in the numeric profile."""
 
-    def figures(number: Column) -> dict[str, Column]:
+    def figures(number: str) -> dict[str, str]:
         return {
-            "total_obs": F.count(number),
-            "missing_no_obs": F.count_if(nan_to_null(number).isNull()),
-            "min": F.min(number),
-            "average": F.avg(number),
-            "max": F.max(number),
+            "total_obs": f"count({number})",
+            "missing_no_obs": f"count_if({number} IS NULL OR isnan({number}))",
+            "min": f"min({number})",
+            "average": f"avg({number})",
+            "max": f"max({number})",
         }
 
     records = _records(feed, record_id, [roles.target, *roles.continuous])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from twofold.functions.columns import all_of, columns, is_missing
+from twofold.functions.columns import all_missing, columns
 from twofold.sources import filesystem
 from twofold.sources.csv_lines import source_file_name
 
@@ -26,7 +26,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = N
 def csv_stream(spark: SparkSession, folder: str, schema: StructType, **options: object) -> DataFrame:
     """The non-empty rows of the CSV files that land in a folder, each with its ``file_name``."""
     rows = spark.readStream.schema(schema).options(header=True, **_with_batch_limit(options)).csv(folder)
-    is_empty = all_of(is_missing(rows, name) for name in schema.names)
+    is_empty = all_missing(rows, schema.names)
     return rows.select(source_file_name().alias("file_name"), *columns(schema.names)).where(~is_empty)
 
 

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import rows_of
+from twofold.functions.columns import rows_of, text_sql
 from twofold.operators.classes import categorical_profile, class_means_report, list_classes, target_rate
 from twofold.operators.cleaning import clean_with_audit
 from twofold.operators.profiling import PROFILE_FIGURES, numeric_profile
@@ -71,37 +71,35 @@ class Exploration:
         Its columns are ``report, column_name, value``, the target, ``statistic`` and ``figure``.
         """
         reports = self.reports()
-        name, value = F.col("column_name"), F.col("value")
         rates = reports["target_rate"].toDF("position", "class", "count", "count_pct")
         parts = [
             self._stack("audit", self.audit, _by_statistic(self.audit.columns)),
-            self._stack("numeric", reports["numeric_profile"], _by_statistic(PROFILE_FIGURES), name),
-            self._stack_classes("class_means", reports["class_means_report"], "average", name),
-            self._stack_classes("categorical", reports["categorical_profile"], "count", name, value),
-            self._stack("target_rate", rates, _by_statistic(["count", "count_pct"], F.col("class"))),
+            self._stack("numeric", reports["numeric_profile"], _by_statistic(PROFILE_FIGURES)),
+            self._stack_classes("class_means", reports["class_means_report"], "average", ["column_name"]),
+            self._stack_classes("categorical", reports["categorical_profile"], "count", ["column_name", "value"]),
+            self._stack("target_rate", rates, _by_statistic(["count", "count_pct"], "class")),
         ]
         return union_all(parts).withColumnRenamed("class", self.roles.target)
 
-    def _stack_classes(self, report: str, wide: DataFrame, statistic: str, *keys: Column) -> DataFrame:
+    def _stack_classes(self, report: str, wide: DataFrame, statistic: str, keys: Sequence[str]) -> DataFrame:
         """Stack a report whose columns after the keys follow ``classes``; the last holds null."""
-        headings = [f"class_{position}" for position in range(len(wide.columns) - len(keys))]
-        cells = [(F.lit(value), statistic, F.col(heading)) for value, heading in zip(self.classes, headings)]
-        numbered = wide.toDF(*wide.columns[: len(keys)], *headings)
+        headings = [f"figure_{position}" for position in range(len(wide.columns) - len(keys))]
+        numbered = wide.toDF(*keys, *headings).withColumn("classes", F.lit(self.classes))
+        cells = [(f"classes[{position}]", statistic, headings[position]) for position in range(len(self.classes))]
         if not cells:
-            numbered, cells = numbered.where(F.lit(False)), _by_statistic(headings)
-        return self._stack(report, numbered, cells, *keys)
+            numbered, cells = numbered.where("false"), _by_statistic(headings)
+        return self._stack(report, numbered, cells)
 
-    def _stack(self, report: str, wide: DataFrame, cells: Sequence[tuple[Column, str, Column]], *keys: Column) -> DataFrame:
-        """One row per cell, which is a class, the name of a statistic, and its figure."""
-        class_type = self.cleaned.schema[self.roles.target].dataType
-        column_name, value = (*keys, F.lit(None), F.lit(None))[:2]
+    def _stack(self, report: str, wide: DataFrame, cells: Sequence[tuple[str, str, str]]) -> DataFrame:
+        """One row per cell: the SQL of a class, the name of a statistic, and the SQL of its figure."""
+        class_type = self.cleaned.schema[self.roles.target].dataType.simpleString()
+        keys = [key if key in wide.columns else F.expr(f"string(NULL) AS {key}") for key in ("column_name", "value")]
         return wide.select(
             F.lit(report).alias("report"),
-            column_name.cast("string").alias("column_name"),
-            value.cast("string").alias("value"),
+            *keys,
             rows_of(
-                {"class": group.cast(class_type), "statistic": F.lit(statistic), "figure": figure.cast("double")}
-                for group, statistic, figure in cells
+                {"class": f"CAST({group} AS {class_type})", "statistic": text_sql(name), "figure": f"double({figure})"}
+                for group, name, figure in cells
             ),
         )
 
@@ -113,5 +111,5 @@ def explore(df: DataFrame, id_column: str, target: str, role_overrides: Mapping[
     return Exploration(roles, cleaned.rows, cleaned.audit)
 
 
-def _by_statistic(names: Sequence[str], group: Column | None = None) -> list[tuple[Column, str, Column]]:
-    return [(F.lit(None) if group is None else group, name, F.col(name)) for name in names]
+def _by_statistic(names: Sequence[str], group: str = "NULL") -> list[tuple[str, str, str]]:
+    return [(group, name, name) for name in names]
