@@ -40,6 +40,11 @@ def missing_sql(df: DataFrame, name: str) -> str:
     return f"({quoted(name)} IS NULL)"
 
 
+def array_sql(items: Iterable[str], item_type: str) -> str:
+    """An array in SQL that has the given item type even when it is empty."""
+    return f"CAST(array({', '.join(items)}) AS array<{item_type}>)"
+
+
 def records_sql(records: Iterable[Mapping[str, str]]) -> str:
     """An array of structs in SQL; a record maps its field names to their SQL."""
     structs = (", ".join(f"{value} AS {quoted(name)}" for name, value in record.items()) for record in records)

@@ -12,7 +12,11 @@ import math
 import random
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param.shared import HasInputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -26,6 +30,19 @@ from twofold.settings import ModelSettings
 TREES_PER_GROVE = 125
 
 
+class _Grove(RandomForestClassificationModel):
+    """Wraps its trees for Python only on request. The base class does so at once, at 80 JVM calls each."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Grove:
+        return _Grove(java_model)
+
+
 class VoteCounter(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces the groves' vote columns by ``rawPrediction``, ``probability`` and ``prediction``."""
 
@@ -56,7 +73,7 @@ def fit_forest(
     seeds = random.Random(seed).sample(range(2**48), n_groves)
 
     def grow(grove: int) -> RandomForestClassificationModel:
-        model = RandomForestClassifier(
+        model = _GroveClassifier(
             numTrees=len(range(grove, settings.n_trees, n_groves)),
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
@@ -68,6 +85,6 @@ def fit_forest(
         ).fit(train)
         return model.setRawPredictionCol(f"_votes_{grove}").setProbabilityCol("").setPredictionCol("")
 
-    enough_to_fill_the_cluster = math.ceil(2 * spark.sparkContext.defaultParallelism / max(train.rdd.getNumPartitions(), 1))
-    groves = side_by_side(spark, grow, range(n_groves), at_once=min(enough_to_fill_the_cluster, 8))
+    cores_per_partition = spark.sparkContext.defaultParallelism / max(train.rdd.getNumPartitions(), 1)
+    groves = side_by_side(spark, grow, range(n_groves), at_once=min(math.ceil(2 * cores_per_partition), 8))
     return PipelineModel([*groves, VoteCounter([grove.getRawPredictionCol() for grove in groves])])

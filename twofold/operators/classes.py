@@ -53,7 +53,7 @@ def target_rate(df: DataFrame, target: str, id_column: str) -> DataFrame:
     counts = df.groupBy(column(target).alias(_CLASS)).agg(
         F.count("*").alias("count"), F.count(column(id_column)).alias("ids"), F.lit(1).alias("classes")
     )
-    ordered = SortedGroups(counts.withColumn("target", F.lit(target)), ["target"], [F.desc(_CLASS)])
+    ordered = SortedGroups(counts.withColumn("column_name", F.lit(target)), ["column_name"], [F.desc(_CLASS)])
     return ordered.with_running_totals(["classes", "ids"]).select(
         F.col("classes_through").cast("int").alias("position"),
         F.col(_CLASS).alias(target),
@@ -82,8 +82,8 @@ def class_means_report(
     conditions = _with_other(class_conditions(column(target), classes))
     heading = F.coalesce(*[F.when(holds, F.lit(name)) for name, holds in conditions.items()])
     means = class_means(df.withColumn(_CLASS, heading), _CLASS, continuous)
-    side_by_side = [F.max(F.when(F.col(_CLASS) == name, F.col("average"))).alias(f"mean_{name}") for name in conditions]
-    return with_every_column(means, continuous).groupBy("column_name").agg(*side_by_side)
+    headings = [F.max(F.when(F.col(_CLASS) == name, F.col("average"))).alias(f"mean_{name}") for name in conditions]
+    return with_every_column(means, continuous).groupBy("column_name").agg(*headings)
 
 
 def crosstab(df: DataFrame, target: str, category: str, classes: Sequence | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import all_missing, any_missing, column, columns, missing_sql, names_where, quoted
 from twofold.operators.roles import ColumnRoles
-from twofold.runtime import cached, stored
+from twofold.operators.skew import join_per_key
+from twofold.runtime import cached, checkpointed, stored
 from twofold.sources.files import publish
 
 _COPIES = "_copies"
@@ -68,26 +69,29 @@ def clean_with_audit(df: DataFrame) -> CleanedTable:
     return CleanedTable(drop_empty_rows(counted.drop(_COPIES)), _audit(counted, all_missing(df, df.columns)))
 
 
-def id_conflicts(cleaned: DataFrame, id_column: str, target: str) -> DataFrame:
-    """The ids that have several rows, with ``n_rows``, ``n_classes`` and ``differing_columns``.
+def id_conflicts(df: DataFrame, id_column: str, target: str) -> DataFrame:
+    """The ids that have several rows after cleaning: ``n_rows, n_classes, differing_columns``.
 
-    A column differs if its least and greatest values do, or if only some rows fill it. Those
-    aggregates combine before the shuffle, so a placeholder id costs no more than any other.
+    The id column alone shows which ids repeat at all, and only their rows are cleaned and compared.
+    A column differs if its least and greatest values do, or if only some of the rows fill it.
     """
 
     def differs(value: str) -> str:
         return f"min({value}) != max({value}) OR count({value}) NOT IN (0, count(*))"
 
-    differing = names_where({name: differs(quoted(name)) for name in cleaned.columns if name != id_column})
+    identified = df.where(column(id_column).isNotNull())
+    repeated = identified.groupBy(column(id_column)).agg(F.count("*").alias(_COPIES)).where(f"{_COPIES} > 1")
+    suspects = join_per_key(identified, checkpointed(repeated), id_column, _COPIES).drop(_COPIES)
+    differing = names_where({name: differs(quoted(name)) for name in df.columns if name != id_column})
     return (
-        cleaned.where(column(id_column).isNotNull())
+        clean(suspects)
         .groupBy(column(id_column))
         .agg(
             F.count("*").alias("n_rows"),
             F.count_distinct(column(target)).alias("n_classes"),
             differing.alias("differing_columns"),
         )
-        .where(F.col("n_rows") > 1)
+        .where("n_rows > 1")
     )
 
 

@@ -8,11 +8,11 @@ from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import any_missing, column, columns, number_sql
+from twofold.functions.columns import any_missing, array_sql, column, columns, number_sql
 from twofold.operators.reshaping import aggregate_numbers
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.vocabulary import (
@@ -28,6 +28,9 @@ from twofold.sources import filesystem
 
 STATUS = "_status"
 
+# Vectors with more indicators than this are stored sparsely.
+MAX_DENSE_INDICATORS = 64
+
 _SPECIFICATION = "encoding.json"
 
 
@@ -74,15 +77,15 @@ class Encoding:
         first, second = classes.common
         return first, second
 
-    def vectorize(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def vectorize(self, df: DataFrame, keep: Sequence[str] = (), as_array: bool = False) -> DataFrame:
         """The ``keep`` columns, :data:`STATUS` and ``features`` of every row. Needs no target.
 
         The status is ``missing`` if a predictor is null or NaN, else ``unseen`` if a category is
-        not in its vocabulary, else ``ok``. Every row gets a vector all the same: such categories
-        are all zeros, like the rarest one, and missing numbers are NaN.
+        not in its vocabulary, else ``ok``. Every row gets features all the same: such categories
+        are all zeros, like the rarest one, and missing numbers are NaN. The features are a vector
+        for ``pyspark.ml``, or with ``as_array`` a plain array that any other reader understands.
         """
-        categorical, continuous = self.roles.categorical, self.roles.continuous
-        indexes = {name: f"_index_{position}" for position, name in enumerate(categorical)}
+        indexes = {name: f"_index_{position}" for position, name in enumerate(self.roles.categorical)}
         rows = df.select(columns(dict.fromkeys([*keep, *self.roles.predictors])))
         for name, index in indexes.items():
             rows = self.vocabularies[name].with_index(rows, name, index)
@@ -92,14 +95,15 @@ class Encoding:
             .when(any_missing(rows, indexes.values()), "unseen")
             .otherwise("ok")
         )
-        numbers = {f"_number_{position}": F.expr(number_sql(name)) for position, name in enumerate(continuous)}
-        sizes = {index: self.vocabularies[name].size for name, index in indexes.items() if self.slot_ranges[name]}
-        assembled = _assemble(rows.withColumns({**numbers, STATUS: status}), sizes, list(numbers))
-        return assembled.select(*columns(keep), STATUS, F.col("_features").alias("features"))
+        widths = {index: self.vocabularies[name].n_slots for name, index in indexes.items()}
+        numbers = [f"coalesce({number_sql(name)}, double('NaN'))" for name in self.roles.continuous]
+        assemble = _dense_features if sum(widths.values()) <= MAX_DENSE_INDICATORS else _sparse_features
+        rows, features = assemble(rows, widths, numbers, as_array)
+        return rows.select(*columns(keep), status.alias(STATUS), features)
 
-    def encode(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    def encode(self, df: DataFrame, keep: Sequence[str] = (), as_array: bool = False) -> DataFrame:
         """The ``keep`` columns and ``status`` of every row, and ``features`` of those that are ok."""
-        vectors = self.vectorize(df, keep)
+        vectors = self.vectorize(df, keep, as_array)
         features = F.when(F.col(STATUS) == "ok", F.col("features"))
         return vectors.select(
             *columns(keep),
@@ -107,7 +111,9 @@ class Encoding:
             features.alias("features", metadata=vectors.schema["features"].metadata),
         )
 
-    def model_frame(self, df: DataFrame, keep: Sequence[str] = (), on_invalid: str = "error") -> DataFrame:
+    def model_frame(
+        self, df: DataFrame, keep: Sequence[str] = (), on_invalid: str = "error", as_array: bool = False
+    ) -> DataFrame:
         """The id, ``label``, ``features`` and the ``keep`` columns of every row.
 
         Nothing is filled in. A row with a missing or unseen value fails the job that reaches it,
@@ -116,8 +122,9 @@ class Encoding:
         if on_invalid not in ("error", "skip"):
             raise ValueError('on_invalid must be "error" or "skip".')
         classes = self.vocabularies[self.roles.target]
-        vectors = self.vectorize(classes.with_index(df, self.roles.target, "_label"), [self.roles.id, "_label", *keep])
-        is_valid = (F.col(STATUS) == "ok") & F.col("_label").isNotNull()
+        labelled = classes.with_index(df, self.roles.target, "_label")
+        vectors = self.vectorize(labelled, [self.roles.id, "_label", *keep], as_array)
+        is_valid = F.expr(f"{STATUS} = 'ok' AND _label IS NOT NULL")
         if on_invalid == "skip":
             vectors = vectors.where(is_valid)
 
@@ -184,10 +191,27 @@ def slot_usage(df: DataFrame, encoding: Encoding) -> DataFrame:
     )
 
 
-def _assemble(df: DataFrame, sizes: Mapping[str, int], numbers: Sequence[str]) -> DataFrame:
-    """Add ``_features``: the indicators of the index columns, then the numbers."""
-    parts = [*(f"{index}_vector" for index in sizes), *numbers]
-    if not parts:
-        return df.withColumn("_features", array_to_vector(F.array().cast("array<double>")))
+def _dense_features(
+    rows: DataFrame, widths: Mapping[str, int], numbers: Sequence[str], as_array: bool
+) -> tuple[DataFrame, Column]:
+    """Write out every slot in one expression, which for short vectors is much the faster way."""
+    indicators = [f"double({index} <=> {slot}D)" for index, width in widths.items() for slot in range(width)]
+    values = F.expr(array_sql([*indicators, *numbers], "double"))
+    if as_array:
+        return rows, values.alias("features")
+    binary = [{"idx": slot} for slot in range(len(indicators))]
+    described = {"ml_attr": {"num_attrs": len(indicators) + len(numbers), "attrs": {"binary": binary}}}
+    return rows, array_to_vector(values).alias("features", metadata=described)
+
+
+def _sparse_features(
+    rows: DataFrame, widths: Mapping[str, int], numbers: Sequence[str], as_array: bool
+) -> tuple[DataFrame, Column]:
+    """Assemble sparse vectors, whose cost does not grow with the vocabularies."""
+    sizes = {index: width + 1 for index, width in widths.items() if width}
+    named = {f"_number_{position}": F.expr(number) for position, number in enumerate(numbers)}
+    parts = [*(f"{index}_vector" for index in sizes), *named]
     assembler = VectorAssembler(inputCols=parts, outputCol="_features", handleInvalid="keep")
-    return assembler.transform(with_indicators(df, sizes, "_vector"))
+    assembled = assembler.transform(with_indicators(rows.withColumns(named), sizes, "_vector"))
+    vector = F.col("_features")
+    return assembled, (vector_to_array(vector) if as_array else vector).alias("features")

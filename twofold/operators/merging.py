@@ -9,18 +9,14 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import column, columns
 from twofold.operators.ordering import latest_per_key
-from twofold.runtime import broadcast_if_small, checkpointed
+from twofold.operators.skew import join_per_key
+from twofold.runtime import checkpointed
 from twofold.sources.stages import StageFolder
 
 ORIGIN = "origin"
 
-# A key with more stored rows than this is settled without shuffling its rows.
-HOT_KEY_ROWS = 100_000
 
-
-def merge_latest(
-    table: DataFrame, feed: DataFrame, key: str, newest_by: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def merge_latest(table: DataFrame, feed: DataFrame, key: str, newest_by: Sequence[str]) -> DataFrame:
     """Let each key's latest feed record replace all of the table's rows with that key.
 
     The result has the feed's ``newest_by`` columns and an ``origin``: ``kept``, ``updated`` or
@@ -38,18 +34,12 @@ def merge_latest(
     originals = table.where(F.col(ORIGIN) == "kept")
     records = feed.where(has_key).select(values).unionByName(table.where(F.col(ORIGIN) != "kept").select(values))
 
-    keys = _key_census(table.where(has_key), records, key)
-    origins = keys.where("_in_feed").select(
-        column(key), F.when(F.col("_n_stored") > 0, "updated").otherwise("inserted").alias(ORIGIN)
-    )
-    merged = latest_per_key(records, [key], newest_by).join(origins, key)
-
-    # Hot and null keys stay where they are; only the evenly spread rest goes through a shuffle.
-    hot = keys.where(F.col("_n_stored") > hot_key_rows).select(column(key), "_in_feed")
-    marked = originals.join(broadcast_if_small(hot), key, "left")
-    settled = marked.where(~has_key | ~F.col("_in_feed"))
-    ordinary = marked.where(has_key & F.col("_in_feed").isNull()).join(origins, key, "left_anti")
-    return settled.unionByName(ordinary).drop("_in_feed").unionByName(merged).select(*values, ORIGIN)
+    census = _key_census(table.where(has_key), records, key)
+    origins = census.where("_in_feed").select(column(key), F.expr(f"if(_n_stored > 0, 'updated', 'inserted') AS {ORIGIN}"))
+    merged = latest_per_key(records, [key], newest_by).join(origins, [key])
+    replaced = census.where("_in_feed AND _n_stored > 0")
+    kept = join_per_key(originals, replaced, key, "_n_stored", "left").where("_in_feed IS NULL")
+    return kept.select(*values, ORIGIN).unionByName(merged)
 
 
 class MergedTable:

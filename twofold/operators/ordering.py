@@ -84,7 +84,9 @@ class SortedGroups:
         return self._sliced.groupBy(*self._slice_key).agg(*map(F.expr, aggregates))
 
     def _join(self, per_slice: DataFrame) -> DataFrame:
-        return join_on_groups(self._sliced, broadcast_if_small(per_slice), [*self._keys, _SLICE])
+        # With a group per column, there are at most as many rows as columns and slices together.
+        side = F.broadcast(per_slice) if self._keys == ["column_name"] else broadcast_if_small(per_slice)
+        return join_on_groups(self._sliced, side, [*self._keys, _SLICE])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

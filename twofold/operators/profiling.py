@@ -13,9 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
-from twofold.functions.columns import columns, missing_sql, nan_to_null, number_sql, quoted, rows_of, text_sql
+from twofold.functions.columns import (
+    array_sql,
+    columns,
+    missing_sql,
+    nan_to_null,
+    number_sql,
+    quoted,
+    rows_of,
+    text_sql,
+)
 from twofold.operators.ordering import SortedGroups
-from twofold.operators.reshaping import join_on_groups, long_form, with_every_column
+from twofold.operators.reshaping import join_on_groups, with_every_column
 
 PERCENTILES = (1, 5, 10, 25, 50, 75, 85, 95, 99)
 
@@ -164,15 +173,14 @@ def _observation_counts(is_observed: str, is_missing: str) -> list[Column]:
     ]
 
 
-def _exact_number(df: DataFrame, name: str) -> str:
-    """A number as a double, with its digits wherever the double alone could merge two values."""
+def _extra_digits(df: DataFrame, name: str) -> str | None:
+    """A number as text wherever its double could stand for two values; ``None`` if it never can."""
     number, data_type = quoted(name), df.schema[name].dataType
-    digits = "NULL"
     if isinstance(data_type, LongType):
-        digits = f"if({number} < -{_EXACT_INTEGERS} OR {number} > {_EXACT_INTEGERS}, {number}, NULL)"
-    elif isinstance(data_type, DecimalType) and data_type.precision > _EXACT_DIGITS:
-        digits = number
-    return f"struct({number_sql(name)} AS value, string({digits}) AS digits)"
+        return f"if({number} < -{_EXACT_INTEGERS} OR {number} > {_EXACT_INTEGERS}, string({number}), NULL)"
+    if isinstance(data_type, DecimalType) and data_type.precision > _EXACT_DIGITS:
+        return f"string({number})"
+    return None
 
 
 def _sorted_value_counts(
@@ -185,20 +193,23 @@ def _sorted_value_counts(
     """
     groups = groups or {}
     flags = {f"n_{subset}": holds for subset, holds in enumerate(subsets)}
-    cells = long_form(
-        df,
-        {name: _exact_number(df, name) for name in names},
-        "struct<value: double, digits: string>",
-        keep=[expression.alias(name) for name, expression in {**groups, **flags}.items()],
-    )
-    keys = [*groups, "column_name"]
+    digits = {offset: text for offset, name in enumerate(names) if (text := _extra_digits(df, name))}
+    own_digits = "".join(f"if(offset = {offset}, digits_{offset}, NULL), " for offset in digits)
+    cells = df.select(
+        *[expression.alias(name) for name, expression in {**groups, **flags}.items()],
+        *[F.expr(f"{text} AS digits_{offset}") for offset, text in digits.items()],
+        F.expr(f"{array_sql(map(number_sql, names), 'double')} AS numbers"),
+    ).selectExpr("* EXCEPT (numbers)", "posexplode(numbers) AS (offset, value)")
     counts = (
-        cells.select(*keys, *flags, "value.*")
-        .groupBy(*keys, "value", "digits")
+        cells.groupBy(*groups, "offset", "value", F.expr(f"coalesce({own_digits}'') AS digits"))
         .agg(F.count("*").alias("n"), *[F.count_if(flag).alias(flag) for flag in flags])
-        .selectExpr(*keys, "value", "n", *flags, "if(value IS NULL OR isnan(value), 0, n) AS n_values")
+        .selectExpr(
+            f"{array_sql(map(text_sql, names), 'string')}[offset] AS column_name",
+            "* EXCEPT (offset, digits)",
+            "if(value IS NULL OR isnan(value), 0, n) AS n_values",
+        )
     )
-    return SortedGroups(counts, keys, [F.col("value")])
+    return SortedGroups(counts, [*groups, "column_name"], [F.col("value")])
 
 
 def _percentile_table(

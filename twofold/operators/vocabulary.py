@@ -15,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, quoted, text_sql
+from twofold.functions.columns import array_sql, column, quoted, text_sql
 from twofold.operators.ordering import SortedGroups, top_per_group
 from twofold.operators.reshaping import long_texts
 from twofold.operators.splitting import row_hash
@@ -58,9 +58,9 @@ class Vocabulary:
         Every value frequent enough to overload a task is among the common ones. Their rows need
         nothing from the join with the rare values and pass through it under scattered keys.
         """
-        common = f"CAST(array({', '.join(map(text_sql, self.common))}) AS array<string>)"
-        position = f"array_position({common}, string({quoted(name)}))"
-        indexed = df.withColumn(output, F.expr(f"double(nullif({position}, 0) - 1)"))
+        indexes = array_sql(map(str, range(len(self.common))), "double")
+        position = f"array_position({array_sql(map(text_sql, self.common), 'string')}, string({quoted(name)}))"
+        indexed = df.withColumn(output, F.expr(f"get({indexes}, int({position}) - 1)"))
         if self.rare is None:
             return indexed
 

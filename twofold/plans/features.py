@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +39,9 @@ MIXED_NUMBERS = ("discount_pct", "offer_value", "prior_offers", "autopay")
 def feature_engineering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the usable subscribers into the model frame: number, label and features."""
     rows = stored(usable_subscribers(spark, data_dir))
-    frame = Encoding.fit(rows, subscriber_roles()).model_frame(rows)
+    frame = Encoding.fit(rows, subscriber_roles()).model_frame(rows, as_array=True)
     log.info("The model frame's schema is %s", frame.schema.simpleString())
-    return _with_plain_features(frame)
+    return frame
 
 
 _SUBSCRIBER_VOCABULARY = f"{sql.USABLE}, {sql.vocabulary('usable', [*sql.TEXTS, CHURN])}"
@@ -123,7 +122,7 @@ def mixed_type_features(spark: SparkSession, data_dir: str) -> DataFrame:
     table = offers(spark, data_dir, *MIXED_CATEGORIES, *MIXED_NUMBERS, ACCEPTED)
     roles = assign_roles(table.schema, OFFER_ID, ACCEPTED, overrides={"offer_code": CATEGORICAL})
     rows = stored(complete_rows(table, roles.required))
-    return _with_plain_features(Encoding.fit(rows, roles).model_frame(rows))
+    return Encoding.fit(rows, roles).model_frame(rows, as_array=True)
 
 
 MIXED_TYPE_FEATURES_SQL = f"""
@@ -139,7 +138,7 @@ def encode_new_rows(spark: SparkSession, data_dir: str, work_dir: str | None = N
     folder = f"{work_dir or new_work_folder(spark, 'release')}/encoding"
     Encoding.fit(usable_subscribers(spark, data_dir), subscriber_roles()).save(spark, folder)
     loaded = Encoding.load(spark, folder)
-    return _with_plain_features(loaded.encode(feed_records(spark, data_dir, *loaded.roles.predictors), [RECORD_ID]))
+    return loaded.encode(feed_records(spark, data_dir, *loaded.roles.predictors), [RECORD_ID], as_array=True)
 
 
 ENCODE_NEW_ROWS_SQL = f"""
@@ -176,9 +175,3 @@ STABLE_ID_SPLIT_SQL = """
            CASE WHEN md5('1234:' || coalesce(phone_number, ''))[1:8] < 'cccccccc' THEN 'train' ELSE 'test' END AS split
     FROM subscriber_feed
 """
-
-
-def _with_plain_features(frame: DataFrame) -> DataFrame:
-    """Replace the feature vector by an array, which any reader of the result understands."""
-    features = F.col("features")
-    return frame.withColumn("features", F.when(features.isNotNull(), vector_to_array(features)))

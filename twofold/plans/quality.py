@@ -74,7 +74,7 @@ DUPLICATE_AUDIT_SQL = " UNION ALL ".join(
 
 def id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the numbers that keep several rows after cleaning, and so could straddle a split."""
-    return cleaning.id_conflicts(cleaned_subscribers(spark, data_dir), LINE_ID, CHURN)
+    return cleaning.id_conflicts(read_table(spark, data_dir, "subscribers"), LINE_ID, CHURN)
 
 
 ID_CONFLICTS_SQL = f"""

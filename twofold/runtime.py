@@ -83,6 +83,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few partitions for the costly work that follows."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table is small enough to send to every executor.
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructType
 
 from twofold.functions import csv_fields
 from twofold.functions.columns import columns
-from twofold.runtime import broadcast_if_small, cached, checkpointed
+from twofold.runtime import broadcast_if_small, cached, checkpointed, on_all_cores
 from twofold.sources.files import publish
 
 LINES_PER_BLOCK = 1_000_000
@@ -168,7 +168,7 @@ def _split_lines(lines: DataFrame, lines_per_block: int) -> DataFrame:
         "width", F.size(csv_fields.split_fields(F.col("header")))
     )
     return (
-        _body(lines, lines_per_block)
+        on_all_cores(_body(lines, lines_per_block))
         .join(broadcast_if_small(headers), ["file_name", "block"], "left")
         .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
     )

@@ -33,6 +33,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in file_system.globStatus(hadoop_path) or ())
 
 
+def require_new_folder(spark: SparkSession, folder: str) -> None:
+    """Fail now, and not after hours of work, if a folder for results already holds something."""
+    if find(spark, folder, "*"):
+        raise FileExistsError(f"{folder} is not empty, and results are never overwritten.")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, hadoop_path = _locate(spark, path)
