@@ -34,11 +34,6 @@ def list_classes(df: DataFrame, target: str) -> list:
     return [row[0] for row in collect_bounded(ordered, MAX_CLASSES, f"classes of {target}")]
 
 
-def class_conditions(target: Column, classes: Sequence) -> dict[str, Column]:
-    """For each class that is not null, its name and the condition that a row belongs to it."""
-    return {str(value): target.eqNullSafe(F.lit(value)) for value in classes if value is not None}
-
-
 def class_counts(df: DataFrame, target: str) -> DataFrame:
     """The ``count`` of rows per class, by descending class."""
     return df.groupBy(column(target)).count().orderBy(column(target).desc())
@@ -79,7 +74,7 @@ def class_means_report(
 ) -> DataFrame:
     """One row per ``column_name`` with ``mean_<class>`` for each class, by default all that occur."""
     classes = list_classes(df, target) if classes is None else classes
-    conditions = _with_other(class_conditions(column(target), classes))
+    conditions = _class_conditions(column(target), classes)
     heading = F.coalesce(*[F.when(holds, F.lit(name)) for name, holds in conditions.items()])
     means = class_means(df.withColumn(_CLASS, heading), _CLASS, continuous)
     headings = [F.max(F.when(F.col(_CLASS) == name, F.col("average"))).alias(f"mean_{name}") for name in conditions]
@@ -106,12 +101,20 @@ def categorical_profile(
 
 def count_classes(target: Column, classes: Sequence) -> list[Column]:
     """The aggregates ``n_<class>`` and ``n_other``."""
-    conditions = _with_other(class_conditions(target, classes))
+    conditions = _class_conditions(target, classes)
     return [F.count_if(holds).alias(f"n_{name}") for name, holds in conditions.items()]
 
 
-def _with_other(conditions: dict[str, Column]) -> dict[str, Column]:
-    rest = "other"
-    while rest in (name.lower() for name in conditions):
-        rest += "_"
-    return {**conditions, rest: ~reduce(operator.or_, conditions.values(), F.lit(False))}
+def _class_conditions(target: Column, classes: Sequence) -> dict[str, Column]:
+    """The heading of each class that is not null, and of the rest, with the test for its rows.
+
+    Spark ignores case in column names, so a heading that would repeat one gets an underscore added.
+    """
+    listed = [(str(value), target.eqNullSafe(F.lit(value))) for value in classes if value is not None]
+    unlisted = ~reduce(operator.or_, (holds for _, holds in listed), F.lit(False))
+    conditions: dict[str, Column] = {}
+    for heading, holds in [*listed, ("other", unlisted)]:
+        while heading.lower() in map(str.lower, conditions):
+            heading += "_"
+        conditions[heading] = holds
+    return conditions

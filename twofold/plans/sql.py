@@ -47,8 +47,8 @@ def complete(names: Iterable[str]) -> str:
 
 
 def long_numbers(table: str, names: Iterable[str], keep: str = "") -> str:
-    """``column_name`` and the number ``x`` for each row and column; ``keep`` ends with a comma."""
-    return stacked(f"SELECT {keep} '@' AS column_name, @::DOUBLE AS x FROM {table}", names)
+    """``column_name``, the number ``x`` and its ``digits`` for each row and column; ``keep`` ends with a comma."""
+    return stacked(f"SELECT {keep} '@' AS column_name, @::DOUBLE AS x, @::VARCHAR AS digits FROM {table}", names)
 
 
 def long_texts(table: str, names: Iterable[str], keep: str = "") -> str:
@@ -67,7 +67,7 @@ def _percentiles(chosen: Iterable[int]) -> str:
 
 
 PROFILE = f"""
-    count(x) AS total_obs, count(DISTINCT [x]) AS unique_no_obs,
+    count(x) AS total_obs, count(DISTINCT [digits]) AS unique_no_obs,
     count(*) FILTER (WHERE x IS NULL OR isnan(x)) AS missing_no_obs,
     min(x) AS min, {_percentiles(p for p in PERCENTILES if p <= 50)}, avg(x) AS average,
     {_percentiles(p for p in PERCENTILES if p > 50)}, max(x) AS max
