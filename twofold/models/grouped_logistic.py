@@ -55,7 +55,7 @@ def fit_logistic_by_group(
             *[column(name).alias(key) for name, key in zip(by, keys)],
             F.when(is_positive, 1.0).otherwise(0.0).alias("label"),
             *[column(name).cast("double").alias(alias) for name, alias in zip(continuous, inputs)],
-        )
+        ).fillna(math.nan, inputs)
     )
     fits = checkpointed(_starting_points(rows, keys, inputs, settings, max(min_rows_per_label, 1)))
     can_broadcast = fits_broadcast(fits)

@@ -10,16 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions import metrics
-from twofold.functions.columns import column, columns, rows_of, text_sql
+from twofold.functions.columns import column, columns, quoted, rows_of, text_sql
 from twofold.functions.metrics import CELLS, LABELS
 from twofold.operators.ordering import latest_per_key
-from twofold.runtime import collect_bounded
-
-MAX_COMPARED_MODELS = 64
 
 
 def decided_rows(scored: DataFrame) -> DataFrame:
@@ -106,48 +103,30 @@ def metric_intervals(
 def paired_comparison(scored: DataFrame, model: str, case: str, newest_by: Sequence[str]) -> DataFrame:
     """Compare every two models on the cases that both scored, using each one's newest row.
 
-    The log is never joined with itself. A case is reduced to three bit sets with a bit per model:
-    who scored it, who was right and who said 1. Equal cases are counted together, and only the
-    few distinct combinations are then read pair by pair.
+    The log is never joined with itself. A case is reduced to its outcome: which models scored it,
+    what each said and whether it was right. Cases with equal outcomes are counted together, and
+    only the distinct outcomes, whose number does not grow with the log, are read model by model.
     """
-    decided = decided_rows(scored).where(column(model).isNotNull())
-    listed = decided.select(column(model)).distinct().orderBy(column(model))
-    names = F.lit([row[0] for row in collect_bounded(listed, MAX_COMPARED_MODELS, "models")])
-    names = names.cast(f"array<{scored.schema[model].dataType.simpleString()}>")
-
     needed = dict.fromkeys([model, case, *newest_by, "label", "prediction"])
-    newest = latest_per_key(decided.select(columns(needed)), [model, case], newest_by)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.array_position(names, column(model)) - 1).cast("int"))
-    combinations = (
-        newest.groupBy(column(case))
-        .agg(
-            F.bit_or(bit).alias("scored"),
-            F.bit_or(F.when(F.col("label") == F.col("prediction"), bit).otherwise(0)).alias("right"),
-            F.bit_or(F.when(F.col("prediction") == 1, bit).otherwise(0)).alias("said_1"),
-        )
-        .groupBy("scored", "right", "said_1")
-        .agg(F.count("*").alias("n"))
-    )
-
-    def has(models: str, side: str):
-        return F.bit_get(models, side) == 1
+    newest = latest_per_key(decided_rows(scored).select(columns(needed)), [model, case], newest_by)
+    verdict = f"struct({quoted(model)} AS model, prediction = 1 AS said_1, prediction = label AS is_right)"
+    one_verdict_per_model = F.expr(f"sort_array(collect_list({verdict})) AS verdicts")
+    outcomes = newest.groupBy(column(case)).agg(one_verdict_per_model).groupBy("verdicts").count()
 
-    def cases(condition):
-        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+    def cases(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, count, 0))")
 
-    a_right, b_right = has("right", "a"), has("right", "b")
     return (
-        combinations.select("*", F.posexplode(names).alias("a", "model_a"))
-        .where(has("scored", "a"))
-        .select("*", F.posexplode(names).alias("b", "model_b"))
-        .where(has("scored", "b") & (F.col("a") < F.col("b")))
-        .groupBy("model_a", "model_b")
+        outcomes.withColumn("a", F.explode("verdicts"))
+        .withColumn("b", F.explode("verdicts"))
+        .where("a.model < b.model")
+        .groupBy(F.expr("a.model AS model_a"), F.expr("b.model AS model_b"))
         .agg(
-            F.sum("n").alias("n_cases"),
-            cases(a_right & b_right).alias("both_right"),
-            cases(a_right & ~b_right).alias("only_a_right"),
-            cases(~a_right & b_right).alias("only_b_right"),
-            cases(~a_right & ~b_right).alias("both_wrong"),
-            (cases(has("said_1", "a") == has("said_1", "b")) / F.sum("n")).alias("agreement"),
+            F.sum("count").alias("n_cases"),
+            cases("a.is_right AND b.is_right").alias("both_right"),
+            cases("a.is_right AND NOT b.is_right").alias("only_a_right"),
+            cases("NOT a.is_right AND b.is_right").alias("only_b_right"),
+            cases("NOT a.is_right AND NOT b.is_right").alias("both_wrong"),
+            (cases("a.said_1 = b.said_1") / F.sum("count")).alias("agreement"),
         )
     )

@@ -11,6 +11,7 @@ from twofold.functions.columns import column, columns
 from twofold.operators.ordering import latest_per_key
 from twofold.operators.skew import join_per_key
 from twofold.runtime import checkpointed
+from twofold.sources.filesystem import read_parquet
 from twofold.sources.stages import StageFolder
 
 ORIGIN = "origin"
@@ -69,7 +70,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The current version."""
         _, path = self._current()
-        return self._spark.read.parquet(path)
+        return read_parquet(self._spark, [path])
 
     def _current(self) -> tuple[int, str]:
         finished = self._versions.finished("version-*")

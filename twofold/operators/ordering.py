@@ -51,10 +51,10 @@ class SortedGroups:
         """The rows, each with its ``position`` from 1 within its group and the ``group_size``."""
         slices = self._per_slice("count(*) AS _rows", f"min({_SEQUENCE}) AS _first").selectExpr(
             *self._slice_key,
-            f"coalesce(sum(_rows) OVER ({self._earlier_slices}), 0) + 1 - _first AS _shift",
+            f"coalesce(sum(_rows) OVER ({self._earlier_slices}), 0) + 1 - _first AS position",
             f"sum(_rows) OVER ({self._all_slices}) AS group_size",
         )
-        return self._join(slices).withColumn("position", F.expr(f"{_SEQUENCE} + _shift")).drop(_SLICE, _SEQUENCE, "_shift")
+        return self._join(slices).withColumn("position", F.expr(f"position + {_SEQUENCE}")).drop(_SLICE, _SEQUENCE)
 
     def with_running_totals(self, counts: Sequence[str], only: Callable[[str, str], str] | None = None) -> DataFrame:
         """The rows, with ``<count>_through`` (up to and including the row) and ``<count>_total``.

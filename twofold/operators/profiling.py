@@ -46,8 +46,7 @@ PROFILE_FIGURES = (
     "max",
 )
 
-# A double tells apart all integers up to this size, and all decimals of up to so many digits.
-_EXACT_INTEGERS = 2**53
+# A double tells apart all decimals of up to so many digits.
 _EXACT_DIGITS = 15
 
 
@@ -173,14 +172,14 @@ def _observation_counts(is_observed: str, is_missing: str) -> list[Column]:
     ]
 
 
-def _extra_digits(df: DataFrame, name: str) -> str | None:
-    """A number as text wherever its double could stand for two values; ``None`` if it never can."""
+def _rounded_off(df: DataFrame, name: str) -> str:
+    """What tells apart values that share a double: the low bits of a long, a hash of a wide decimal."""
     number, data_type = quoted(name), df.schema[name].dataType
     if isinstance(data_type, LongType):
-        return f"if({number} < -{_EXACT_INTEGERS} OR {number} > {_EXACT_INTEGERS}, string({number}), NULL)"
+        return f"{number} & 4095"
     if isinstance(data_type, DecimalType) and data_type.precision > _EXACT_DIGITS:
-        return f"string({number})"
-    return None
+        return f"xxhash64({number})"
+    return "0"
 
 
 def _sorted_value_counts(
@@ -193,19 +192,17 @@ def _sorted_value_counts(
     """
     groups = groups or {}
     flags = {f"n_{subset}": holds for subset, holds in enumerate(subsets)}
-    digits = {offset: text for offset, name in enumerate(names) if (text := _extra_digits(df, name))}
-    own_digits = "".join(f"if(offset = {offset}, digits_{offset}, NULL), " for offset in digits)
     cells = df.select(
         *[expression.alias(name) for name, expression in {**groups, **flags}.items()],
-        *[F.expr(f"{text} AS digits_{offset}") for offset, text in digits.items()],
-        F.expr(f"{array_sql(map(number_sql, names), 'double')} AS numbers"),
+        F.expr(array_sql(map(number_sql, names), "double")).alias("numbers"),
+        F.expr(array_sql((_rounded_off(df, name) for name in names), "bigint")).alias("rests"),
     ).selectExpr("* EXCEPT (numbers)", "posexplode(numbers) AS (offset, value)")
     counts = (
-        cells.groupBy(*groups, "offset", "value", F.expr(f"coalesce({own_digits}'') AS digits"))
+        cells.groupBy(*groups, "offset", "value", F.expr("rests[offset] AS rest"))
         .agg(F.count("*").alias("n"), *[F.count_if(flag).alias(flag) for flag in flags])
         .selectExpr(
             f"{array_sql(map(text_sql, names), 'string')}[offset] AS column_name",
-            "* EXCEPT (offset, digits)",
+            "* EXCEPT (offset, rest)",
             "if(value IS NULL OR isnan(value), 0, n) AS n_values",
         )
     )

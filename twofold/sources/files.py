@@ -68,7 +68,7 @@ def publish(df: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet table to a new folder and return what was stored."""
     save(df, folder)
     log.info("Wrote %s", folder)
-    return load(df.sparkSession, folder, "parquet", df.schema)
+    return filesystem.read_parquet(df.sparkSession, [folder], df.schema)
 
 
 def publish_each(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

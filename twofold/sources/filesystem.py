@@ -7,8 +7,10 @@ Nothing here replaces or removes a file.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +23,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read exactly these folders. Spark's reader would take brackets or stars in them as a pattern."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*map(escape_glob, paths))
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names an existing file, as opposed to a folder or nothing."""
     file_system, hadoop_path = _locate(spark, path)

@@ -74,7 +74,7 @@ class KeyedTable:
         parts = snapshot + changes
         if not parts:
             return small_frame(self._spark, [], self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*parts)
+        rows = filesystem.read_parquet(self._spark, parts, self._schema)
         return rows if len(parts) == 1 else latest_per_key(rows, self._keys, [*self._newest_by, _VERSION])
 
     def _versions(self, kind: str) -> dict[int, str]:

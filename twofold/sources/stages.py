@@ -60,4 +60,4 @@ class StageFolder:
 
     def ensure(self, stage: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """The stored stage, computed first if no earlier run finished it."""
-        return self.spark.read.parquet(self.write_once(stage, compute))
+        return filesystem.read_parquet(self.spark, [self.write_once(stage, compute)])

@@ -16,6 +16,7 @@ from twofold.models.linear import fit_logistic, logistic_objective
 from twofold.operators.cleaning import complete_rows
 from twofold.runtime import small_frame
 from twofold.settings import ModelSettings
+from twofold.sources.filesystem import read_parquet
 from twofold.sources.stages import StageFolder
 from twofold.streaming.sinks import LiveTable, replay_safe
 from twofold.streaming.sources import first_deliveries
@@ -75,7 +76,7 @@ class RefreshedModel:
         refits = self._refits.finished()
         if not refits:
             return small_frame(self._spark, [(0, 0, None, None, None, None)], MODEL_SCHEMA)
-        return self._spark.read.schema(MODEL_SCHEMA).parquet(refits[max(refits)])
+        return read_parquet(self._spark, [refits[max(refits)]], MODEL_SCHEMA)
 
     def load_model(self) -> LogisticRegressionModel | None:
         """The newest saved model, if there is one."""
@@ -95,7 +96,7 @@ class RefreshedModel:
         return is_new
 
     def _examples(self) -> DataFrame:
-        stored = self._spark.read.schema("label double, numbers array<double>").parquet(*self._history.finished().values())
+        stored = read_parquet(self._spark, self._history.finished().values(), "label double, numbers array<double>")
         return stored.select("label", array_to_vector(F.col("numbers")).alias("features"))
 
     def _refit(self) -> None:
