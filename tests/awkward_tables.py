@@ -38,7 +38,9 @@ VALUES_BY_NAME = {
     "currency": ["XTS"],
     "legacy_rating": [None],
     "addons": [[], ["a", "b"], ["b", "a"], [None]],
-    "handset": [{"maker": None, "age_months": None}, {"maker": "m", "age_months": None}, {"maker": "m", "age_months": 3}],
+    "handset": [
+        {"maker": None, "age_months": None}, {"maker": "m", "age_months": None}, {"maker": "m", "age_months": 3}
+    ],
     "model_name": ["Logistic Regression", "Random Forest", "random forest", "～", "\U0001f600"],
     "case_id": list(range(40)),
     "label": [0.0, 0.0, 0.0, 1.0, 1.0, 2.0, NAN],
@@ -119,7 +121,9 @@ def write_awkward_tables(folder: Path, like: str) -> str:
         "retention_offers": with_copies(rows("retention_offers", 100, "offer_id")),
         "usage_history": with_copies(rows("usage_history", 12)) + [{}],
         "lineitem": with_copies(rows("lineitem", 40)),
-        "extract_lines": _lines({"big.csv": [header, *exported], "_é 100%+*.csv": [header, *exported[:9]], "bare.csv": [header]}),
+        "extract_lines": _lines(
+            {"big.csv": [header, *exported], "_é 100%+*.csv": [header, *exported[:9]], "bare.csv": [header]}
+        ),
         "upload_lines": _lines(
             {
                 "edited.csv": [header, *EDITED_LINES, header],
@@ -127,10 +131,14 @@ def write_awkward_tables(folder: Path, like: str) -> str:
                 "bare.csv": [header],
             }
         ),
-        "scorecards": [dict(zip(schema("scorecards").names, (term, *values))) for term, values in enumerate(SCORECARD_TERMS)],
+        "scorecards": [
+            dict(zip(schema("scorecards").names, (term, *values))) for term, values in enumerate(SCORECARD_TERMS)
+        ],
     }
     for table, records in tables.items():
-        pq.write_table(pa.Table.from_pylist(records, schema(table)), folder / f"{table}.parquet", write_statistics=False)
+        pq.write_table(
+            pa.Table.from_pylist(records, schema(table)), folder / f"{table}.parquet", write_statistics=False
+        )
     return str(folder)
 
 

@@ -34,7 +34,9 @@ def test_impossible_overrides_are_refused(spark, overrides):
 def test_schema_and_roles_of_the_modelling_tables(spark, small_tables):
     report = {(row[0], row[2]): row for row in quality.schema_and_roles(spark, small_tables).collect()}
     assert len(report) == 15 + 122 + 17
-    assert report["retention_offers", "handset"][1:] == (15, "handset", "struct<maker:string,age_months:int>", True, "ignored")
+    assert report["retention_offers", "handset"][1:] == (
+        15, "handset", "struct<maker:string,age_months:int>", True, "ignored"
+    )
     assert report["retention_offers", "offer_value"].data_type == "decimal(10,2)"
     roles = [report["retention_offers", name].role for name in ("offer_id", "agent_note", "autopay", "accepted")]
     assert roles == ["id", "categorical", "continuous", "target"]
@@ -55,7 +57,9 @@ def test_only_rows_wholly_null_or_nan_are_empty(spark):
 
 
 def test_copies_are_no_conflict_but_null_against_nan_is(spark):
-    rows = [("same", 1.0, "no")] * 3 + [("gap", None, "no"), ("gap", NAN, "no"), ("both", 1.0, "no"), ("both", 2.0, "yes")]
+    rows = [("same", 1.0, "no")] * 3 + [
+        ("gap", None, "no"), ("gap", NAN, "no"), ("both", 1.0, "no"), ("both", 2.0, "yes")
+    ]
     df = spark.createDataFrame([*rows, (None, 1.0, "no"), (None, 2.0, "no")], "`the.id` string, x double, y string")
     assert_same_rows(cleaning.id_conflicts(df, "the.id", "y"), [("gap", 2, 1, "x"), ("both", 2, 2, "x,y")])
 

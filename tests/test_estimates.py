@@ -49,12 +49,16 @@ def test_small_and_odd_columns_come_out_exact(spark):
     rows = [(None, NAN, 1.0), (None, NAN, NAN), (None, None, -0.0), (None, NAN, 0.0), (None, NAN, None)]
     df = spark.createDataFrame(rows, "nulls double, nans double, mixed double")
     for table in (df, df.where("mixed = 7")):
-        assert_same_rows(sketching.approx_numeric_profile(table, df.columns), profiling.numeric_profile(table, df.columns))
+        assert_same_rows(
+            sketching.approx_numeric_profile(table, df.columns), profiling.numeric_profile(table, df.columns)
+        )
 
 
 def test_cardinality_check(spark, medium_tables):
     report = estimates.approx_cardinality_check(spark, medium_tables).collect()
-    tables = {name: read_table(spark, medium_tables, name).collect() for name in ("retention_offers", "subscriber_feed")}
+    tables = {
+        name: read_table(spark, medium_tables, name).collect() for name in ("retention_offers", "subscriber_feed")
+    }
     assert len(report) == 4 + 7
     for table, name, n_filled, n_categories, too_many in report:
         values = [row[name] for row in tables[table] if row[name] is not None]
@@ -104,7 +108,9 @@ def test_periods_are_answered_from_the_stored_days(spark, medium_tables, tmp_pat
     for row in rows:
         values = present(record[row.column_name] for record in periods[row.period])
         n = len(values)
-        assert (row.n_values, row.n_missing, row.min, row.max) == (n, len(periods[row.period]) - n, values[0], values[-1])
+        assert (row.n_values, row.n_missing, row.min, row.max) == (
+            n, len(periods[row.period]) - n, values[0], values[-1]
+        )
         assert row.average == pytest.approx(sum(values) / n)
         assert row.n_distinct == pytest.approx(len(set(values)), rel=0.05)
         for name, p in (("pct_5", 0.05), ("median", 0.5), ("pct_95", 0.95)):

@@ -47,7 +47,9 @@ def test_headline_metrics_describe_label_0(spark):
 def test_metrics_of_label_1_agree_with_sparks_evaluators(spark):
     scored = evaluation.decided_rows(log_of(spark, {"mixed": MATRICES["mixed"]}))
     ours = evaluation.model_stats(scored, positive_label=1, decimals=None).first()
-    assert ours.auc == pytest.approx(100 * BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored))
+    assert ours.auc == pytest.approx(
+        100 * BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored)
+    )
     for name, theirs in (("accuracy", "accuracy"), ("precision", "precisionByLabel"), ("recall", "recallByLabel")):
         evaluator = MulticlassClassificationEvaluator(metricName=theirs, metricLabel=1.0)
         assert ours[name] == pytest.approx(100 * evaluator.evaluate(scored))
@@ -76,7 +78,9 @@ def test_intervals_are_about_two_standard_errors_wide(spark):
 
 def test_intervals_stay_in_range_or_are_null(spark, small_tables):
     rows = evaluation.metric_intervals(log_of(spark, MATRICES), ["model"]).collect()
-    assert {row[:2] for row in rows if row[2:] == (None, None, None)} == {("always 1", "precision"), ("one class", "auc")}
+    assert {row[:2] for row in rows if row[2:] == (None, None, None)} == {
+        ("always 1", "precision"), ("one class", "auc")
+    }
     for row in rows + jobs.metric_confidence_intervals(spark, small_tables).collect():
         assert row.estimate is None or (0 <= row.low <= row.estimate <= row.high <= 100 and row.low < row.high)
 
@@ -127,11 +131,18 @@ def test_the_best_threshold_is_the_lowest_among_equals(spark):
 
 def test_scorecards_need_no_shuffle_and_may_be_long_or_absent(accounts, account_roles):
     unused = [Term("plan", f"plan {number}", 9.0) for number in range(300)]
-    cards = Scorecards({"long": [Term(None, None, -1.0), Term("plan", "plus", 1.0), *unused], "steep": [Term("mins", None, -99.0)]})
+    cards = Scorecards(
+        {"long": [Term(None, None, -1.0), Term("plan", "plus", 1.0), *unused], "steep": [Term("mins", None, -99.0)]}
+    )
     scores = cards.score(accounts.where("id IN ('a3', 'a6')"), account_roles, keep=["id"])
     assert "Exchange" not in physical_plan(scores)
     assert_same_rows(
         scores,
-        [("a3", "long", 0.5, 0), ("a6", "long", 1 / (1 + math.e), 0), ("a3", "steep", 0.0, 0), ("a6", "steep", None, None)],
+        [
+            ("a3", "long", 0.5, 0),
+            ("a6", "long", 1 / (1 + math.e), 0),
+            ("a3", "steep", 0.0, 0),
+            ("a6", "steep", None, None),
+        ],
     )
     assert Scorecards({}).score(accounts, account_roles).isEmpty()

@@ -32,11 +32,15 @@ def rebuild(weights, subscribers):
 
 
 def test_settings_reach_the_estimators(churn_data):
-    settings = ModelSettings(2, fit_intercept=False, lr_standardize=True, svm_standardize=False, reg_param=0.2, aggregation_depth=3)
+    settings = ModelSettings(
+        2, fit_intercept=False, lr_standardize=True, svm_standardize=False, reg_param=0.2, aggregation_depth=3
+    )
     logistic, svm = (fit(churn_data.split.train, settings) for fit in (fit_logistic, fit_svm))
     for model in (logistic, svm):
         assert (model.getMaxIter(), model.getRegParam(), model.intercept, model.getAggregationDepth()) == (2, 0.2, 0, 3)
-    assert (logistic.getStandardization(), logistic.getElasticNetParam(), svm.getStandardization()) == (True, 0.8, False)
+    assert (logistic.getStandardization(), logistic.getElasticNetParam(), svm.getStandardization()) == (
+        True, 0.8, False
+    )
 
 
 def test_logistic_coefficients(spark, medium_tables, subscribers, all_rows):
@@ -49,7 +53,9 @@ def test_logistic_coefficients(spark, medium_tables, subscribers, all_rows):
 def test_the_standardized_logistic_objective(churn_data, all_rows):
     settings = ModelSettings(lr_standardize=True, reg_param=0.02)
     model = fit_logistic(churn_data.split.rows, settings)
-    least, *_ = elastic_net_minimum(*all_rows, settings.l1_penalty, settings.l2_penalty, all_rows[0].std(axis=0, ddof=1))
+    least, *_ = elastic_net_minimum(
+        *all_rows, settings.l1_penalty, settings.l2_penalty, all_rows[0].std(axis=0, ddof=1)
+    )
     assert logistic_objective(model, churn_data.split.rows, settings).value == pytest.approx(least, rel=1e-4)
 
 
@@ -85,7 +91,9 @@ def test_each_market_gets_its_own_minimum(spark, medium_tables, subscribers):
     assert {fit.status for fit in fits} == {"fitted", "too_small"}
     for fit in fits:
         own = [row for row in rows if row.market == fit.market]
-        x, y = np.array([[row[name] for name in names] for row in own]), np.array([row.churn == "yes" for row in own], float)
+        x, y = np.array([[row[name] for name in names] for row in own]), np.array(
+            [row.churn == "yes" for row in own], float
+        )
         assert (fit.n_rows, fit.n_yes) == (len(y), y.sum())
         if min(y.sum(), len(y) - y.sum()) < 20:
             assert fit[3:] == ("too_small", None, None, None)

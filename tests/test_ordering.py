@@ -19,7 +19,9 @@ SIZES = {"hot": 2000, None: 40, "one": 1}
 @pytest.fixture(scope="module")
 def groups():
     chance = random.Random(2)
-    return {key: [(key, x, chance.randrange(4)) for x in sorted(chance.sample(range(10**6), n))] for key, n in SIZES.items()}
+    return {
+        key: [(key, x, chance.randrange(4)) for x in sorted(chance.sample(range(10**6), n))] for key, n in SIZES.items()
+    }
 
 
 @pytest.fixture

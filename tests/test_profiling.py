@@ -67,7 +67,9 @@ def test_quantiles_of_any_doubles(spark, as_on_a_cluster, values):
 
 def test_percentiles_within_very_unequal_groups(spark, as_on_a_cluster):
     chance = random.Random(1)
-    groups = {"huge": [chance.choice([0.0, chance.gauss(0, 1)]) for _ in range(3000)], None: [2.0, 1.0], "blank": [None, NAN]}
+    groups = {
+        "huge": [chance.choice([0.0, chance.gauss(0, 1)]) for _ in range(3000)], None: [2.0, 1.0], "blank": [None, NAN]
+    }
     df = small_frame(spark, [(group, x) for group, values in groups.items() for x in values], "value string, n double")
     names = [profiling.percentile_name(p) for p in profiling.PERCENTILES]
     assert_same_rows(

@@ -29,7 +29,9 @@ def test_a_cluster_must_name_a_shared_folder():
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("100000", True), ("100", False)])
 def test_a_side_is_broadcast_only_if_it_was_measured_to_fit(spark, limit, is_broadcast):
-    with session_settings(spark, {runtime.BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(
+        spark, {runtime.BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    ):
         joined = spark.range(1000).join(runtime.broadcast_if_small(spark.range(100)), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
         assert joined.count() == 100
@@ -53,5 +55,7 @@ def test_a_cache_is_released_by_whoever_made_it(spark):
 def test_side_by_side_keeps_order_and_the_job_group(spark):
     context = spark.sparkContext
     context.setJobGroup("outer", "")
-    results = runtime.side_by_side(spark, lambda item: (item, context.getLocalProperty("spark.jobGroup.id")), range(5), 2)
+    results = runtime.side_by_side(
+        spark, lambda item: (item, context.getLocalProperty("spark.jobGroup.id")), range(5), 2
+    )
     assert results == [(item, "outer") for item in range(5)]

@@ -38,7 +38,9 @@ def test_json_from_elsewhere_is_inferred(spark, tmp_path):
 
 def test_a_long_file_is_restored_in_ordered_blocks_that_each_have_the_header(spark, tmp_path):
     texts = ["n", *map(str, range(1, 25))]
-    lines = small_frame(spark, [("a.csv", *line) for line in enumerate(texts)][::-1], "file_name string, line_no long, line_text string")
+    lines = small_frame(
+        spark, [("a.csv", *line) for line in enumerate(texts)][::-1], "file_name string, line_no long, line_text string"
+    )
     csv_lines.restore_files(lines, f"{tmp_path}/files", lines_per_block=10)
     blocks = [path.read_text().split() for path in sorted(tmp_path.glob("files/origin=a.csv/block=*/part-*"))]
     assert blocks == [texts[:10], ["n", *texts[10:20]], ["n", *texts[20:]]]
@@ -46,14 +48,18 @@ def test_a_long_file_is_restored_in_ordered_blocks_that_each_have_the_header(spa
 
 def test_block_size_does_not_change_what_is_found(spark, small_tables, as_on_a_cluster):
     lines, schema = read_table(spark, small_tables, "upload_lines"), subscriber_schema()
-    assert_same_rows(csv_lines.validate_lines(lines, schema, lines_per_block=7), csv_lines.validate_lines(lines, schema))
+    assert_same_rows(
+        csv_lines.validate_lines(lines, schema, lines_per_block=7), csv_lines.validate_lines(lines, schema)
+    )
     assert_same_rows(csv_lines.infer_file_types(lines, lines_per_block=7), csv_lines.infer_file_types(lines))
 
 
 def test_the_quarantine_keeps_the_text_and_the_reason(spark, tmp_path):
     # These lines are made up for the test, and all but the first two are damaged on purpose.
     texts = ["n,flag,day", "1,TRUE,2025-01-31", "x,true,", "1,yes,", "1,,soon", '1,"true']
-    lines = small_frame(spark, [("a", *line) for line in enumerate(texts)], "file_name string, line_no long, line_text string")
+    lines = small_frame(
+        spark, [("a", *line) for line in enumerate(texts)], "file_name string, line_no long, line_text string"
+    )
     schema = StructType.fromDDL("n int, flag boolean, day date")
     result = csv_lines.load_validated(lines, schema, f"{tmp_path}/table", f"{tmp_path}/quarantine")
     assert_same_rows(result.loaded.selectExpr("line_no", "n", "flag", "string(day)"), [(1, 1, True, "2025-01-31")])

@@ -38,7 +38,9 @@ def test_the_side_depends_on_the_row_and_the_seed_alone(rows):
 
 def test_the_random_method_gives_the_sides_of_sparks_random_split(rows):
     shuffled = rows.repartition(3, "id")
-    assert_same_rows(split_rows(shuffled, SplitSettings(method="random")).train, shuffled.randomSplit([0.8, 0.2], 1234)[0])
+    assert_same_rows(
+        split_rows(shuffled, SplitSettings(method="random")).train, shuffled.randomSplit([0.8, 0.2], 1234)[0]
+    )
 
 
 def test_a_split_by_id_keeps_an_ids_rows_together(rows):
@@ -66,7 +68,9 @@ def test_the_share_must_leave_both_sides_a_chance(share):
 
 def test_the_summary_shows_empty_sides(spark):
     one = split_rows(spark.range(1).selectExpr("'a' AS y"), SplitSettings(train_share=0.999999))
-    assert_same_rows(one.summary("y"), [("train", "a", 1, 1), ("test", "a", 0, 1), ("train", None, 1, 1), ("test", None, 0, 1)])
+    assert_same_rows(
+        one.summary("y"), [("train", "a", 1, 1), ("test", "a", 0, 1), ("train", None, 1, 1), ("test", None, 0, 1)]
+    )
     assert_same_rows(split_rows(spark.range(0)).summary("id"), [("train", None, 0, 0), ("test", None, 0, 0)])
 
 

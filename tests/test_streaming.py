@@ -4,7 +4,6 @@ import random
 import shutil
 from pathlib import Path
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -90,7 +89,9 @@ def test_a_running_job_follows_new_files(spark, tmp_path):
 
 
 def test_the_refreshed_model_covers_every_record_once(spark, small_tables, tmp_path):
-    (model,) = run_in_two_deliveries(spark, live.stream_model_refresh, small_tables, "subscriber_feed", tmp_path).collect()
+    (model,) = run_in_two_deliveries(
+        spark, live.stream_model_refresh, small_tables, "subscriber_feed", tmp_path
+    ).collect()
     names = list(subscriber_roles().continuous)
     rows = read_table(spark, small_tables, "subscriber_feed").distinct().dropna(subset=[*names, "churn"]).toPandas()
     x, y = rows[names].to_numpy(float), (rows.churn == "yes").to_numpy(float)

@@ -96,11 +96,15 @@ def test_spare_bins_go_to_the_values_beside_a_dominant_one():
 def test_the_stage_curve_agrees_with_sparks_own_losses(churn_data, boosted):
     split = churn_data.split
     curve = sorted(stage_curve(boosted, split).collect())
-    assert [(stage.n_trees, stage.n_rows) for stage in curve] == [(n + 1, split.rows.count()) for n in range(QUICK.max_iter)]
+    assert [(stage.n_trees, stage.n_rows) for stage in curve] == [
+        (n + 1, split.rows.count()) for n in range(QUICK.max_iter)
+    ]
     for name, side in (("train_loss", split.train), ("test_loss", split.test)):
         twice_the_log_loss = boosted.evaluateEachIteration(side.withColumn("weight", F.lit(1.0)))
         assert [2 * stage[name] for stage in curve] == pytest.approx(twice_the_log_loss)
-    assert curve[-1].test_accuracy == pytest.approx(model_stats(boosted.transform(split.test), decimals=None).first().accuracy)
+    assert curve[-1].test_accuracy == pytest.approx(
+        model_stats(boosted.transform(split.test), decimals=None).first().accuracy
+    )
     assert [stage.n_trees for stage in curve if stage.is_best] == [np.argmin([stage.test_loss for stage in curve]) + 1]
 
 

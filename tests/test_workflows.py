@@ -80,7 +80,9 @@ def test_the_whole_run_from_csv_files(spark, medium_tables, tmp_path):
 
 def test_the_whole_run_on_offers(spark, medium_tables):
     needed = [*training.OFFER_PREDICTORS, "accepted"]
-    usable = run_sql(medium_tables, f"SELECT DISTINCT offer_id FROM retention_offers WHERE {sql.complete(needed)}").fetchall()
+    usable = run_sql(
+        medium_tables, f"SELECT DISTINCT offer_id FROM retention_offers WHERE {sql.complete(needed)}"
+    ).fetchall()
     table = training.catalog_table_comparison(spark, medium_tables, QUICK).collect()
     assert [(row.model_name, row.class_0) for row in table] == [(name, 1) for name in NAMES]
     for result in table:
@@ -113,7 +115,9 @@ def test_holdout_predictions(spark, medium_tables, subscribers):
     assert all(row.label == (row.churn == "yes") for row in rows)
     assert {row[-4:] for row in rows if row.split == "train"} == {(None,) * 4}
     for name, floor in (("lr", 0.62), ("rf", 0.62), ("svm", 0.53), ("gbm", 0.62)):
-        said = [[row[f"{name}_prediction"] for row in rows if (row.split, row.label) == ("test", label)] for label in (0, 1)]
+        said = [
+            [row[f"{name}_prediction"] for row in rows if (row.split, row.label) == ("test", label)] for label in (0, 1)
+        ]
         assert (1 - np.mean(said[0]) + np.mean(said[1])) / 2 >= floor
 
 
@@ -121,7 +125,9 @@ def test_a_saved_model_scores_the_feed_like_the_true_minimizer(spark, medium_tab
     _, intercept, weights = elastic_net_minimum(*as_arrays(churn_data.split.rows))
     encoded = {record: rest for record, *rest in run_sql(medium_tables, features.ENCODE_NEW_ROWS_SQL).fetchall()}
     scores = scoring.saved_model_scoring(spark, medium_tables).collect()
-    assert sorted((row.record_id, row.status) for row in scores) == sorted((record, rest[0]) for record, rest in encoded.items())
+    assert sorted((row.record_id, row.status) for row in scores) == sorted(
+        (record, rest[0]) for record, rest in encoded.items()
+    )
     for row in scores:
         if row.status == "ok":
             assert abs(row.probability - 1 / (1 + np.exp(-intercept - weights @ encoded[row.record_id][1]))) < 0.01
@@ -142,7 +148,9 @@ def test_cross_validation_tests_every_row_once(spark, medium_tables, subscribers
 
 def test_the_backtest_matches_a_local_replay(spark, medium_tables):
     roles = subscriber_roles()
-    rows = read_table(spark, medium_tables, "subscriber_feed").distinct().dropna(subset=["observed_at", *roles.required])
+    rows = read_table(spark, medium_tables, "subscriber_feed").distinct().dropna(
+        subset=["observed_at", *roles.required]
+    )
     rows = rows.toPandas()
     months, y = rows.observed_at.dt.to_period("M").dt.start_time.dt.date, (rows.churn == "yes").to_numpy(float)
     table = sorted(training.monthly_backtest(spark, medium_tables).collect())
@@ -156,7 +164,9 @@ def test_the_backtest_matches_a_local_replay(spark, medium_tables):
         x = np.column_stack([*indicators, rows[list(roles.continuous)]]).astype(float)
         least, intercept, weights = elastic_net_minimum(x[past], y[past])
         assert result[1:4] == (past.sum(), present.sum(), pytest.approx(least, rel=1e-4))
-        assert result.accuracy == pytest.approx(100 * np.mean((intercept + x[present] @ weights > 0) == y[present]), abs=0.5)
+        assert result.accuracy == pytest.approx(
+            100 * np.mean((intercept + x[present] @ weights > 0) == y[present]), abs=0.5
+        )
 
 
 def test_the_backtest_waits_for_both_labels_and_copes_with_new_categories(spark):
@@ -175,7 +185,9 @@ def test_the_analysts_sweep(spark, medium_tables, subscribers):
         results = [row for row in table if row.run_id == request.run_id]
         assert sorted(row.model_name for row in results) == sorted(NAMES)
         if 0 < request.train_split < 1 and request.max_bins >= 2 and request.n_trees >= 1 and request.reg_param >= 0:
-            assert {(row.status, row.n_train + sum(row[cell] for cell in CELLS)) for row in results} == {("done", subscribers.count())}
+            assert {(row.status, row.n_train + sum(row[cell] for cell in CELLS)) for row in results} == {
+                ("done", subscribers.count())
+            }
             assert results[0].n_train / results[0].n_rows == pytest.approx(request.train_split, abs=0.03)
             assert max(row.auc for row in results) >= 62
         else:
@@ -189,7 +201,9 @@ def test_a_stopped_sweep_fits_only_what_is_missing_or_changed(spark, subscribers
         return replace(classifier, fit=lambda *args: fitted.append(classifier.short_name) or classifier.fit(*args))
 
     def sweep(max_iter, *classifiers):
-        requests = spark.createDataFrame([(1, 0.8, 1, max_iter), (2, 0.8, 1, 0)], "run_id long, train_split double, random_state int, max_iter int")
+        requests = spark.createDataFrame(
+            [(1, 0.8, 1, max_iter), (2, 0.8, 1, 0)], "run_id long, train_split double, random_state int, max_iter int"
+        )
         return sweep_settings(subscribers, subscriber_roles(), requests, str(tmp_path), classifiers)
 
     with pytest.raises(Stopped):
@@ -230,7 +244,9 @@ def test_the_command_line_from_profile_to_scores(spark, small_tables, tmp_path,
     assert ReleasedModel.load(spark, f"{tmp_path}/run/models/lr").model.intercept == 0
 
     main(["score", *source, "--model", f"{tmp_path}/run/models/lr", "--output", f"{tmp_path}/scored"])
-    assert spark.read.parquet(f"{tmp_path}/scored/scores").count() == read_table(spark, small_tables, "subscribers").count()
+    assert spark.read.parquet(f"{tmp_path}/scored/scores").count() == read_table(
+        spark, small_tables, "subscribers"
+    ).count()
 
     for arguments in (["--output", f"{tmp_path}/run"], ["--output", f"{tmp_path}/new", "--train-share", "80"]):
         with pytest.raises(SystemExit, match="2"):

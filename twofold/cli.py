@@ -44,7 +44,9 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, Data
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
     split = _settings(SplitSettings, args)
-    return prepare_in_stages(spark, lambda: _load(spark, args), args.id, args.target, args.output, split, dict(args.role))
+    return prepare_in_stages(
+        spark, lambda: _load(spark, args), args.id, args.target, args.output, split, dict(args.role)
+    )
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:
@@ -89,7 +91,9 @@ def _add_settings(parser: argparse.ArgumentParser, title: str, kind: type) -> No
             parsing = {"action": argparse.BooleanOptionalAction}
         else:
             parsing = {"type": int if field.default is None else type(field.default)}
-        group.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **parsing)
+        group.add_argument(
+            f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **parsing
+        )
 
 
 def _pair(text: str) -> tuple[str, str]:

@@ -1,6 +1,6 @@
 """Small expressions that work on any table, whatever its columns are called.
 
-Every operation on a ``Column`` is a round trip to the JVM, which adds up to seconds on a wide
+Every operation on a ``Column`` takes several calls to the JVM, which adds up to seconds on a wide
 table. So what is repeated for each column of a table is put together as SQL text and sent once.
 """
 

@@ -148,7 +148,9 @@ class Encoding:
         for name in self.roles.categorical:
             entries = self.vocabularies[name].entries(spark).where(F.col("category_index") < len(ranges[name]))
             slot = (F.col("category_index") + ranges[name].start).cast("int").alias("slot")
-            blocks.append(entries.select(slot, F.lit(name).alias("column_name"), F.col("value").alias("category"), "n_rows"))
+            blocks.append(
+                entries.select(slot, F.lit(name).alias("column_name"), F.col("value").alias("category"), "n_rows")
+            )
         return union_all(blocks)
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -36,7 +36,9 @@ def merge_latest(table: DataFrame, feed: DataFrame, key: str, newest_by: Sequenc
     records = feed.where(has_key).select(values).unionByName(table.where(F.col(ORIGIN) != "kept").select(values))
 
     census = _key_census(table.where(has_key), records, key)
-    origins = census.where("_in_feed").select(column(key), F.expr(f"if(_n_stored > 0, 'updated', 'inserted') AS {ORIGIN}"))
+    origins = census.where("_in_feed").select(
+        column(key), F.expr(f"if(_n_stored > 0, 'updated', 'inserted') AS {ORIGIN}")
+    )
     merged = latest_per_key(records, [key], newest_by).join(origins, [key])
     replaced = census.where("_in_feed AND _n_stored > 0")
     kept = join_per_key(originals, replaced, key, "_n_stored", "left").where("_in_feed IS NULL")

@@ -51,7 +51,9 @@ class Scorecards:
         A model gives nulls if a number that it uses is missing. A null or unlisted category adds
         nothing, and nor does a term whose column is not a predictor.
         """
-        margins = [{"model_name": text_sql(name), "_margin": _margin(terms, roles)} for name, terms in self.terms.items()]
+        margins = [
+            {"model_name": text_sql(name), "_margin": _margin(terms, roles)} for name, terms in self.terms.items()
+        ]
         if not margins:
             df, margins = df.where("false"), [{"model_name": "''", "_margin": "0D"}]
         margin = nan_to_null(F.col("_margin"))

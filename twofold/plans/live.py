@@ -100,7 +100,9 @@ def stream_category_monitor(spark: SparkSession, data_dir: str, work_dir: str |
     """Keep a live crosstab of the categorical predictors, flagging values that no subscriber has."""
     feed, base = _feed(spark, data_dir), read_table(spark, data_dir, "subscribers")
     folder = _folder(spark, work_dir)
-    return monitors.category_monitor(feed, RECORD_ID, subscriber_roles(), CHURN_CLASSES, SENT_AT, base, folder).catch_up()
+    return monitors.category_monitor(
+        feed, RECORD_ID, subscriber_roles(), CHURN_CLASSES, SENT_AT, base, folder
+    ).catch_up()
 
 
 STREAM_CATEGORY_MONITOR_SQL = f"""

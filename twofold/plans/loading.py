@@ -131,7 +131,8 @@ STAGED_PREPARATION_SQL = f"""
     UNION ALL SELECT 2, 'cleaned', count(*) FROM cleaned
     UNION ALL SELECT 3, 'numeric_profile', {len(sql.NUMBERS)}
     UNION ALL SELECT 4, 'class_means_report', {len(sql.NUMBERS)}
-    UNION ALL SELECT 5, 'categorical_profile', count(*) FROM (SELECT DISTINCT * FROM {sql.long_texts("cleaned", sql.TEXTS)})
+    UNION ALL SELECT 5, 'categorical_profile', count(*)
+              FROM (SELECT DISTINCT * FROM {sql.long_texts("cleaned", sql.TEXTS)})
     UNION ALL SELECT 6, 'target_rate', count(DISTINCT [churn]) FROM cleaned
     UNION ALL SELECT 7, 'model_frame', count(*) FROM cleaned WHERE {sql.complete(sql.REQUIRED)}
 """

@@ -82,7 +82,8 @@ def exploratory_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _AUDIT_FIGURES = sql.stacked(
-    "SELECT 'audit' AS report, NULL AS column_name, NULL AS value, NULL AS churn, '@' AS statistic, @::DOUBLE AS figure FROM audit",
+    """SELECT 'audit' AS report, NULL AS column_name, NULL AS value, NULL AS churn, '@' AS statistic,
+              @::DOUBLE AS figure FROM audit""",
     ("total_before", "distinct_before", "total_after", "distinct_after"),
 )
 
@@ -208,14 +209,16 @@ PERCENTILE_BAND_RATES_SQL = f"""
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month of the feed with the subscribers' numbers, to see when to retrain."""
     continuous = subscriber_roles().continuous
-    records = feed_records(spark, data_dir, OBSERVED_AT, *continuous).withColumn("month_start", month_start(OBSERVED_AT))
-    return drift.numeric_drift(cleaned_subscribers(spark, data_dir), records, continuous, by=["month_start"])
+    records = feed_records(spark, data_dir, OBSERVED_AT, *continuous)
+    dated = records.withColumn("month_start", month_start(OBSERVED_AT))
+    return drift.numeric_drift(cleaned_subscribers(spark, data_dir), dated, continuous, by=["month_start"])
 
 
 NUMERIC_DRIFT_SQL = f"""
     WITH {sql.CLEANED}, {sql.RECORDS},
     base AS (
-        SELECT column_name, avg(if(isnan(x), NULL, x)) AS base_mean, {sql.percentile(5)} AS low, {sql.percentile(95)} AS high
+        SELECT column_name, avg(if(isnan(x), NULL, x)) AS base_mean,
+               {sql.percentile(5)} AS low, {sql.percentile(95)} AS high
         FROM {_SUBSCRIBER_NUMBERS} GROUP BY ALL),
     feed AS (
         SELECT date_trunc('month', observed_at)::DATE AS month_start, column_name, if(isnan(x), NULL, x) AS value

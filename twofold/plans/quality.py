@@ -80,7 +80,8 @@ def id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 ID_CONFLICTS_SQL = f"""
     WITH {sql.CLEANED}
     SELECT phone_number, count(*) AS n_rows, count(DISTINCT churn) AS n_classes,
-           concat_ws(',', {sql.each("CASE WHEN count(DISTINCT [@]) > 1 THEN '@' END", sql.REQUIRED)}) AS differing_columns
+           concat_ws(',', {sql.each("CASE WHEN count(DISTINCT [@]) > 1 THEN '@' END", sql.REQUIRED)})
+           AS differing_columns
     FROM cleaned WHERE phone_number IS NOT NULL GROUP BY phone_number HAVING count(*) > 1
 """
 

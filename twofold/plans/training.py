@@ -57,7 +57,9 @@ def classifier_comparison(
     The reports of all steps, elapsed minutes included, are written under ``work_dir``.
     """
     extracts = restore_extracts(spark, data_dir)
-    run = compare_classifiers(spark, extracts, "csv", LINE_ID, CHURN, settings=settings, read_options=RESTORED_FOLDER_OPTIONS)
+    run = compare_classifiers(
+        spark, extracts, "csv", LINE_ID, CHURN, settings=settings, read_options=RESTORED_FOLDER_OPTIONS
+    )
     reports = run.publish_reports(work_dir or new_work_folder(spark, "reports"))
     return reports["comparison"].drop("minutes").orderBy("position")
 
@@ -70,7 +72,9 @@ def catalog_table_comparison(
     overrides = only_these_offer_predictors(table, OFFER_PREDICTORS)
     table.createTempView(name)
     try:
-        run = compare_classifiers(spark, name, CATALOG_TABLE, OFFER_ID, ACCEPTED, settings=settings, role_overrides=overrides)
+        run = compare_classifiers(
+            spark, name, CATALOG_TABLE, OFFER_ID, ACCEPTED, settings=settings, role_overrides=overrides
+        )
     finally:
         spark.catalog.dropTempView(name)
 
@@ -85,7 +89,9 @@ def churn_training_data(spark: SparkSession, data_dir: str) -> TrainingData:
     return prepare(stored(usable_subscribers(spark, data_dir)), subscriber_roles())
 
 
-def train_churn_model(spark: SparkSession, data_dir: str, classifier: Classifier, settings: ModelSettings) -> ModelResult:
+def train_churn_model(
+    spark: SparkSession, data_dir: str, classifier: Classifier, settings: ModelSettings
+) -> ModelResult:
     """Fit and test one classifier on the subscribers; the result holds the model and its timing."""
     return train_and_test(classifier, churn_training_data(spark, data_dir).split, settings)
 

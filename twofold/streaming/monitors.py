@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import column, columns
@@ -49,8 +49,12 @@ def category_monitor(
     """
     keys = ["column_name", "value"]
     records = _records(feed, record_id, [roles.target, sent_at, *roles.categorical])
-    cells = long_texts(records, roles.categorical, [column(roles.target).alias("_class"), column(sent_at).alias("_sent")])
-    running = cells.groupBy(keys).agg(*count_classes(F.col("_class"), classes), F.min("_sent").alias(f"first_{sent_at}"))
+    cells = long_texts(
+        records, roles.categorical, [column(roles.target).alias("_class"), column(sent_at).alias("_sent")]
+    )
+    running = cells.groupBy(keys).agg(
+        *count_classes(F.col("_class"), classes), F.min("_sent").alias(f"first_{sent_at}")
+    )
 
     def flag_unseen(counts: DataFrame) -> DataFrame:
         known = long_texts(base, roles.categorical).distinct().withColumn("_known", F.lit(True))
