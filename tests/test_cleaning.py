@@ -70,7 +70,6 @@ def test_every_row_is_stored_as_usable_or_quarantined(spark, accounts, account_r
     usable, quarantined = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("usable", "quarantine"))
     assert_same_rows(quarantined.select("id", "missing_columns"), [("a5", "mins"), ("a6", "plan,mins")])
     assert_same_rows(usable.union(quarantined.select(cleaned.columns)), cleaned)
-    assert not cleaned.storageLevel.useMemory
 
 
 def test_readiness_gives_every_verdict(spark):

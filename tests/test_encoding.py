@@ -85,6 +85,12 @@ def test_training_needs_exactly_two_classes(spark, n_classes):
         Encoding.fit_binary(df, ColumnRoles("id", "y", continuous=["x"]))
 
 
+def test_training_names_a_predictor_with_too_many_categories(spark):
+    df = spark.range(9).selectExpr("id", "string(id) AS note", "id % 2 AS y")
+    with pytest.raises(ValueError, match="note: over 8 categories"):
+        Encoding.fit_binary(df, ColumnRoles("id", "y", ["note"]), max_categories=8)
+
+
 def test_awkward_names_and_a_boolean_target(spark, either_storage):
     rows = [(1, "u", "same", 2.5, True), (2, "u", "same", 3.5, True), (3, "v", "same", 0.0, False)]
     df = spark.createDataFrame(rows, "`the.id` int, `a.b` string, status string, features double, label boolean")

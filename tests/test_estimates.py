@@ -88,7 +88,7 @@ def test_frequent_categories(spark, medium_tables):
 
 
 def test_a_value_just_frequent_enough_is_found_among_unique_ones(spark, many_shards):
-    value = "CASE WHEN id % 100 = 0 THEN '' WHEN id % 250 = 1 THEN 'rare' WHEN id % 3 = 0 THEN 'hot' ELSE string(id) END"
+    value = "if(id % 100 = 0, '', if(id % 250 = 1, 'rare', if(id % 3 = 0, 'hot', string(id))))"
     df = spark.range(600_000, numPartitions=12).selectExpr(f"{value} AS v", "string(NULL) AS nulls")
     found = {row.value: row.n_estimate for row in sketching.frequent_values(df, ["v", "nulls"]).collect()}
     assert found == {"": pytest.approx(6000, abs=600), "hot": pytest.approx(197_200, abs=600)}

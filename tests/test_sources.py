@@ -28,6 +28,8 @@ def test_csv_types_are_inferred_from_all_files_unless_declared(spark, tmp_path):
     (tmp_path / "b.csv").write_text(header + "2;3000000000;NaN;false;555-0100;\n")
     inferred = load(spark, str(tmp_path), sep=";")
     assert [kind for _, kind in inferred.dtypes] == ["int", "bigint", "double", "boolean", "string", "string"]
+    as_written = load(spark, str(tmp_path), infer_only_numbers=True, sep=";")
+    assert_same_rows(as_written.select("small", "flag"), [(1, "True"), (2, "false")])
     assert_same_rows(load(spark, str(tmp_path), schema="small string", sep=";"), [("1",), ("2",)])
 
 

@@ -56,7 +56,9 @@ def test_each_classifier_learns_churn(spark, medium_tables, subscribers, job):
 
 def test_the_whole_run_from_csv_files(spark, medium_tables, tmp_path):
     table = training.classifier_comparison(spark, medium_tables, QUICK, str(tmp_path)).collect()
-    usable = f"WITH {sql.EXTRACTED} SELECT DISTINCT * EXCLUDE (file_name) FROM extracted WHERE {sql.complete(sql.REQUIRED)}"
+    usable = f"""
+        WITH {sql.EXTRACTED} SELECT DISTINCT * EXCLUDE (file_name) FROM extracted WHERE {sql.complete(sql.REQUIRED)}
+    """
     assert [row[:2] for row in table] == list(enumerate(NAMES, start=1))
     assert len({(row.n_train, row.n00 + row.n01) for row in table}) == 1
     for result in table:

@@ -30,6 +30,9 @@ MAX_BINS_FOR_MERGING = 10
 # Each tree's residuals depend on all earlier trees until they are checkpointed.
 _TREES_PER_CHECKPOINT = 2
 
+_MIN_ROWS_PER_TASK = 8_000
+_MAX_ROWS_PER_TASK = 1_000_000
+
 
 def fit_boosted_trees(train: DataFrame, settings: ModelSettings, seed: int) -> GBTClassificationModel:
     """Fit ``max_iter`` trees under logistic loss with step 0.1, each on all rows and features."""
@@ -47,7 +50,7 @@ def fit_boosted_trees(train: DataFrame, settings: ModelSettings, seed: int) -> G
     )
     if settings.max_bins > MAX_BINS_FOR_MERGING:
         return estimator.fit(train)
-    return estimator.setWeightCol("weight").fit(merge_binned_rows(train, settings.max_bins))
+    return estimator.setWeightCol("weight").fit(_sized_for_passes(merge_binned_rows(train, settings.max_bins)))
 
 
 def merge_binned_rows(train: DataFrame, max_bins: int) -> DataFrame:
@@ -107,7 +110,7 @@ def stage_curve(model: GBTClassificationModel, split: Split) -> DataFrame:
         )
     )
     best = one_row_per_tree.orderBy("test_loss", "n_trees").first().n_trees
-    return one_row_per_tree.withColumn("is_best", F.col("n_trees") == best)
+    return one_row_per_tree.withColumn("is_best", F.col("n_trees") == best).orderBy("n_trees")
 
 
 def _stage_sums(model: GBTClassificationModel, frame: DataFrame) -> DataFrame:
@@ -136,6 +139,13 @@ def _stage_sums(model: GBTClassificationModel, frame: DataFrame) -> DataFrame:
     return per_batch.groupBy("n_trees").agg(*[F.sum(name).alias(name) for name in ("n_rows", "loss", "n_right")])
 
 
+def _sized_for_passes(merged: DataFrame) -> DataFrame:
+    """Partition by row count. Binned rows compress so well that sizing by bytes gives too few tasks."""
+    n_rows, cores = merged.count(), merged.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_rows // _MIN_ROWS_PER_TASK, cores), n_rows // _MAX_ROWS_PER_TASK + 1)
+    return checkpointed(merged.repartition(n_tasks, "features"))
+
+
 def _layout(frame: DataFrame) -> tuple[int, int]:
     """How many indicators the feature vector starts with, and its length."""
     described = frame.schema["features"].metadata.get("ml_attr", {})

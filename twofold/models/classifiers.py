@@ -17,7 +17,7 @@ from twofold.models.forest import fit_forest
 from twofold.models.linear import fit_logistic, fit_svm
 from twofold.operators.evaluation import cells_as_matrix, confusion_cells, with_metrics
 from twofold.operators.splitting import SIDE, TEST, Split
-from twofold.runtime import side_by_side, small_frame, union_all
+from twofold.runtime import fits_at_once, side_by_side, small_frame, union_all
 from twofold.settings import DEFAULT_SEED, ModelSettings
 
 log = logging.getLogger(__name__)
@@ -97,7 +97,9 @@ def fit_each(
     seed: int = DEFAULT_SEED,
 ) -> dict[Classifier, Model]:
     """Fit several classifiers on the same rows, side by side."""
-    models = side_by_side(train.sparkSession, lambda classifier: classifier.fit(train, settings, seed), classifiers)
+    models = side_by_side(
+        train.sparkSession, lambda classifier: classifier.fit(train, settings, seed), classifiers, fits_at_once(train)
+    )
     return dict(zip(classifiers, models))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.metrics import LABELS
-from twofold.runtime import shared_folder, side_by_side
+from twofold.runtime import fits_at_once, shared_folder, side_by_side
 from twofold.settings import ModelSettings
 
 TREES_PER_GROVE = 125
@@ -85,6 +85,5 @@ def fit_forest(
         ).fit(train)
         return model.setRawPredictionCol(f"_votes_{grove}").setProbabilityCol("").setPredictionCol("")
 
-    cores_per_partition = spark.sparkContext.defaultParallelism / max(train.rdd.getNumPartitions(), 1)
-    groves = side_by_side(spark, grow, range(n_groves), at_once=min(math.ceil(2 * cores_per_partition), 8))
+    groves = side_by_side(spark, grow, range(n_groves), fits_at_once(train))
     return PipelineModel([*groves, VoteCounter([grove.getRawPredictionCol() for grove in groves])])

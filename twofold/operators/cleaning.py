@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from twofold.functions.columns import all_missing, any_missing, column, columns, missing_sql, names_where, quoted
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.skew import join_per_key
-from twofold.runtime import cached, checkpointed, stored
+from twofold.runtime import checkpointed, stored
 from twofold.sources.files import publish
 
 _COPIES = "_copies"
@@ -103,10 +103,12 @@ def unusable_rows(df: DataFrame, roles: ColumnRoles) -> DataFrame:
 
 
 def quarantine_unusable(df: DataFrame, roles: ColumnRoles, table: str, quarantine: str) -> ScreenedRows:
-    """Write the rows that can be encoded to ``table``, and all others to ``quarantine``."""
-    with cached(df):
-        usable = publish(complete_rows(df, roles.required), table)
-        return ScreenedRows(usable, publish(unusable_rows(df, roles), quarantine))
+    """Write the rows that can be encoded to ``table``, and all others to ``quarantine``.
+
+    Nothing is cached: each filter sinks below a pending clean-up, so every row is shuffled only once.
+    """
+    usable = publish(complete_rows(df, roles.required), table)
+    return ScreenedRows(usable, publish(unusable_rows(df, roles), quarantine))
 
 
 def _count_copies(df: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ STATUS = "_status"
 # Vectors with more indicators than this are stored sparsely.
 MAX_DENSE_INDICATORS = 64
 
+MAX_TRAINING_CATEGORIES = 1_000_000
+
 _SPECIFICATION = "encoding.json"
 
 
@@ -56,10 +58,16 @@ class Encoding:
         return cls(roles, fit_vocabularies(df, [*roles.categorical, roles.target], max_common))
 
     @classmethod
-    def fit_binary(cls, df: DataFrame, roles: ColumnRoles) -> Encoding:
-        """:meth:`fit` for training, which stops unless the target has exactly two classes."""
+    def fit_binary(cls, df: DataFrame, roles: ColumnRoles, max_categories: int = MAX_TRAINING_CATEGORIES) -> Encoding:
+        """:meth:`fit` for training, which stops unless the target has exactly two classes.
+
+        It also stops at a predictor such as free text, which would give a model a weight per row.
+        """
         encoding = cls.fit(df, roles)
         encoding.binary_classes()
+        too_varied = [name for name in roles.categorical if encoding.vocabularies[name].size > max_categories]
+        if too_varied:
+            raise ValueError(f"{', '.join(too_varied)}: over {max_categories} categories; use the role 'ignored'.")
         return encoding
 
     @property

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, columns, number_sql, quoted, records_sql, text_sql
+from twofold.functions.columns import array_sql, column, columns, number_sql, quoted, records_sql, text_sql
 
 
 def long_form(df: DataFrame, cells: Mapping[str, str], value_type: str, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -49,10 +49,8 @@ def aggregate_numbers(
 
 def with_every_column(long: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add an all-null row per ``column_name``, so that a report on no rows still lists its columns."""
-    if not names:
-        return long
-    listed = long.sparkSession.sql(f"VALUES {', '.join(map(text_sql, names))} AS listed(column_name)")
-    return long.unionByName(listed.coalesce(1), allowMissingColumns=True)
+    listed = long.sparkSession.sql(f"SELECT explode({array_sql(map(text_sql, names), 'string')}) AS column_name")
+    return long.unionByName(listed, allowMissingColumns=True) if names else long
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -13,6 +13,7 @@ from twofold.sources.files import publish
 
 VARIED_COLUMNS = {"subscriber_feed": [LINE_ID], "retention_offers": ["dealer_code", "agent_note"]}
 DAILY_RANK_ERROR = 0.01
+PERIOD_FIGURES = ("n_values", "n_missing", "n_distinct", "min", "pct_5", "median", "average", "pct_95", "max")
 
 
 def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,5 @@ def mergeable_profile_rollup(spark: SparkSession, data_dir: str, work_dir: str |
 
     its_periods = F.explode(F.array(F.date_format("day", "yyyy-MM"), F.lit("all")))
     periods = sketching.merge_summaries(days.withColumn("period", its_periods), ["period"])
-    return sketching.describe_summaries(periods, ["period"], percentiles=(5, 50, 95)).select(
-        "period", "column_name", "n_values", "n_missing", "n_distinct", "min", "pct_5", "median", "average", "pct_95", "max"
-    )
+    described = sketching.describe_summaries(periods, ["period"], percentiles=(5, 50, 95))
+    return described.select("period", "column_name", *PERIOD_FIGURES)

@@ -43,7 +43,10 @@ def _folder(spark: SparkSession, work_dir: str | None) -> str:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Restore the billing exports into a landing folder, and append each file to a typed table once."""
+    """Restore the billing exports into a landing folder, and append each file to a typed table once.
+
+    The archive is restored by the first run only; later runs load what else has landed since.
+    """
     folder, lines = _folder(spark, work_dir), read_table(spark, data_dir, "extract_lines")
     landing = StageFolder(spark, folder).run_once("landing", lambda path: restore_files(lines, path))
     return records.ingested_csv(spark, landing, subscriber_schema(), folder, **RESTORED_FOLDER_OPTIONS).catch_up()

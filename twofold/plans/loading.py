@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.plans import sql
-from twofold.plans.tables import CHURN, LINE_ID, SUBSCRIBER_COLUMNS, read_table, restore_extracts, subscriber_schema
+from twofold.plans.tables import (
+    CHURN,
+    EXTRACT_OPTIONS,
+    LINE_ID,
+    SUBSCRIBER_COLUMNS,
+    read_table,
+    restore_extracts,
+    subscriber_schema,
+)
 from twofold.runtime import new_work_folder, side_by_side, union_all
-from twofold.sources.csv_lines import RESTORED_FOLDER_OPTIONS, infer_file_types, load_validated
+from twofold.sources.csv_lines import infer_file_types, load_validated
 from twofold.sources.files import conform, load, save
 from twofold.workflows.preparation import prepare_in_stages
 
@@ -17,7 +25,7 @@ EXCHANGE_FORMATS = ("parquet", "orc", "json")
 
 def csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder of billing exports, taking names from the header and types from the data."""
-    inferred = load(spark, restore_extracts(spark, data_dir), "csv", **RESTORED_FOLDER_OPTIONS)
+    inferred = load(spark, restore_extracts(spark, data_dir), "csv", **EXTRACT_OPTIONS)
     return conform(inferred, subscriber_schema())
 
 
@@ -92,10 +100,13 @@ def csv_validated_load(spark: SparkSession, data_dir: str, work_dir: str | None
 
 _DECLARED = [(f"fields[{position}]", *entry) for position, entry in enumerate(SUBSCRIBER_COLUMNS.items(), start=1)]
 _FIRST_UNFIT = " ".join(
-    f"WHEN {field} <> '' AND NOT {_fits(field, kind)} THEN '{name}'" for field, name, kind in _DECLARED if kind != "string"
+    f"WHEN {field} <> '' AND NOT {_fits(field, kind)} THEN '{name}'"
+    for field, name, kind in _DECLARED
+    if kind != "string"
 )
 _TYPED_VALUES = ", ".join(
-    f"CASE WHEN status = 'ok' THEN try_cast(nullif({field}, '') AS {kind}) END AS {name}" for field, name, kind in _DECLARED
+    f"CASE WHEN status = 'ok' THEN try_cast(nullif({field}, '') AS {kind}) END AS {name}"
+    for field, name, kind in _DECLARED
 )
 
 CSV_VALIDATED_LOAD_SQL = f"""

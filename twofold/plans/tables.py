@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from twofold.operators.cleaning import clean, usable_rows
 from twofold.operators.roles import IGNORED, ColumnRoles, assign_roles
 from twofold.runtime import new_work_folder
-from twofold.sources.csv_lines import restore_files
+from twofold.sources.csv_lines import RESTORED_FOLDER_OPTIONS, restore_files
 from twofold.sources.files import load
 
 LINE_ID, CHURN = "phone_number", "churn"
@@ -23,6 +23,9 @@ OFFER_ID, ACCEPTED = "offer_id", "accepted"
 RECORD_ID, OBSERVED_AT, SENT_AT = "record_id", "observed_at", "sent_at"
 RECORD_ORDER = (OBSERVED_AT, RECORD_ID)
 
+# How to load the folder that restore_extracts returns.
+EXTRACT_OPTIONS = {**RESTORED_FOLDER_OPTIONS, "infer_only_numbers": True}
+
 SUBSCRIBER_COLUMNS = {
     "phone_number": "string",
     "market": "string",

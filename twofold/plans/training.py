@@ -18,6 +18,7 @@ from twofold.operators.roles import CATEGORICAL, CONTINUOUS
 from twofold.plans.tables import (
     ACCEPTED,
     CHURN,
+    EXTRACT_OPTIONS,
     LEAVER,
     LINE_ID,
     OBSERVED_AT,
@@ -31,7 +32,6 @@ from twofold.plans.tables import (
 )
 from twofold.runtime import new_work_folder, stored
 from twofold.settings import ModelSettings
-from twofold.sources.csv_lines import RESTORED_FOLDER_OPTIONS
 from twofold.sources.files import CATALOG_TABLE
 from twofold.workflows import validation
 from twofold.workflows.comparison import compare_classifiers
@@ -58,7 +58,7 @@ def classifier_comparison(
     """
     extracts = restore_extracts(spark, data_dir)
     run = compare_classifiers(
-        spark, extracts, "csv", LINE_ID, CHURN, settings=settings, read_options=RESTORED_FOLDER_OPTIONS
+        spark, extracts, "csv", LINE_ID, CHURN, settings=settings, read_options=EXTRACT_OPTIONS
     )
     reports = run.publish_reports(work_dir or new_work_folder(spark, "reports"))
     return reports["comparison"].drop("minutes").orderBy("position")

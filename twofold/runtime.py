@@ -7,6 +7,7 @@ are used only inside ``with cached(...)`` blocks, so no job leaves one behind.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -15,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -28,6 +30,7 @@ Result = TypeVar("Result")
 
 BROADCAST_LIMIT_SETTING = "twofold.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+MAX_THREADS = 8
 
 _folder_lock = threading.Lock()
 
@@ -36,19 +39,26 @@ class TooManyRowsError(ValueError):
     """A table that is meant to be small, such as a list of classes, is not."""
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's own folder under ``spark.checkpoint.dir``.
 
     A single-machine session without that setting gets a temporary folder. On a cluster no local
     folder can stand in for a shared one, so the setting is required.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and not context.master.startswith("local"):
+        in_use = context.getCheckpointDir()
+        if configured and urlparse(configured).path.rstrip("/") + "/" not in (in_use or ""):
+            context.setCheckpointDir(configured)
+        elif in_use is None:
+            if not is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="twofold-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="twofold-"))
         return context.getCheckpointDir()
 
 
@@ -125,8 +135,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def fits_at_once(train: DataFrame) -> int:
+    """How many fits on these rows keep all cores busy. More would only multiply their caches."""
+    cores_per_partition = train.sparkSession.sparkContext.defaultParallelism / max(train.rdd.getNumPartitions(), 1)
+    return min(math.ceil(2 * cores_per_partition), MAX_THREADS)
+
+
 def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_THREADS
 ) -> list[Result]:
     """Run ``job`` on each item from its own thread and return the results in the items' order.
 

@@ -7,7 +7,7 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from twofold.functions.columns import column
 from twofold.runtime import side_by_side
@@ -26,13 +26,15 @@ def load(
     source: str,
     source_format: str = "csv",
     schema: StructType | str | None = None,
+    infer_only_numbers: bool = False,
     **options: object,
 ) -> DataFrame:
     """Load a file, a folder or, with the format ``"table"``, a table of the session's catalog.
 
     CSV files name their columns in a header row, and their types are inferred from all their
-    values. That costs a pass over the files, which a declared ``schema`` saves. JSON written by
-    :func:`save` brings its schema along. ``options`` go to Spark's reader and override these rules.
+    values. That costs a pass over the files, which a declared ``schema`` saves. With
+    ``infer_only_numbers``, columns that look like flags or dates stay text, spelled as they were.
+    JSON written by :func:`save` brings its schema along. ``options`` go to Spark's reader.
     """
     source_format = source_format.lower()
     if source_format == CATALOG_TABLE:
@@ -46,7 +48,10 @@ def load(
         schema = _saved_schema(spark, source)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.options(**options).load(source)
+    loaded = reader.options(**options).load(source)
+    if infer_only_numbers and source_format == "csv" and schema is None:
+        return reader.schema(_numbers_or_text(loaded.schema)).load(source)
+    return loaded
 
 
 def save(df: DataFrame, folder: str, file_format: str = "parquet", **options: object) -> None:
@@ -84,6 +89,15 @@ def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     return df.select([column(field.name).cast(field.dataType).alias(field.name) for field in fields])
 
 
+def _numbers_or_text(schema: StructType) -> StructType:
+    return StructType(
+        [
+            field if isinstance(field.dataType, NumericType) else StructField(field.name, StringType())
+            for field in schema
+        ]
+    )
+
+
 def _saved_schema(spark: SparkSession, folder: str) -> StructType | None:
     path = f"{folder}/{_SCHEMA_FILE}"
     if not filesystem.is_file(spark, path):

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from twofold.runtime import is_single_machine
 from twofold.sources.keyed_table import KeyedTable
 
 # State that grows with the records belongs on disk, and only its changes should be uploaded.
@@ -88,10 +89,14 @@ def replay_safe(write: Callable[[DataFrame, int], bool]) -> Callable[[DataFrame,
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the defaults that the session leaves open; a query copies them when it starts."""
+    defaults = dict(STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Each shuffle partition opens its own state store, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        open_settings = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in open_settings:
-            spark.conf.set(name, STATE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:

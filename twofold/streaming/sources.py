@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -31,8 +35,18 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType, **options:
 
 
 def first_deliveries(stream: DataFrame, record_id: str) -> DataFrame:
-    """Each record once, however often and however late it is delivered. Only ids are kept as state."""
-    return stream.dropDuplicates([record_id])
+    """Each record once, however often and however late it is delivered. Only ids are kept as state.
+
+    On a stream Spark sends every copy of a record to the one task that holds its id. So that a
+    flood of copies cannot swamp that task, each block of input rows sheds its own copies first.
+    """
+
+    def without_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            ids = block[record_id]
+            yield block.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([record_id])
 
 
 def _with_batch_limit(options: dict) -> dict:

@@ -13,7 +13,7 @@ from twofold.models.release import ReleasedModel
 from twofold.operators.cleaning import complete_rows
 from twofold.operators.evaluation import cells_as_matrix
 from twofold.operators.roles import schema_report
-from twofold.runtime import side_by_side
+from twofold.runtime import fits_at_once, side_by_side
 from twofold.settings import ModelSettings, SplitSettings
 from twofold.sources.files import load, publish_each
 from twofold.workflows.exploration import Exploration, explore
@@ -93,4 +93,4 @@ def compare_classifiers(
     def run(classifier: Classifier) -> ModelResult:
         return train_and_test(classifier, data.split, settings, split.seed, positive_label)
 
-    return Comparison(exploration, data, side_by_side(spark, run, classifiers))
+    return Comparison(exploration, data, side_by_side(spark, run, classifiers, fits_at_once(data.split.train)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,6 +17,8 @@ from twofold.operators.profiling import PROFILE_FIGURES, numeric_profile
 from twofold.operators.roles import ColumnRoles, assign_roles, schema_report
 from twofold.runtime import side_by_side, union_all
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Exploration:
@@ -107,6 +110,7 @@ class Exploration:
 def explore(df: DataFrame, id_column: str, target: str, role_overrides: Mapping[str, str] | None = None) -> Exploration:
     """Assign roles and clean the table. The source is read once; all reports use the stored result."""
     roles = assign_roles(df.schema, id_column, target, role_overrides)
+    log.info("The table has the schema %s and the roles %s", df.schema.simpleString(), roles)
     cleaned = clean_with_audit(df)
     return Exploration(roles, cleaned.rows, cleaned.audit)
 

@@ -14,7 +14,7 @@ from twofold.models.classifiers import CLASSIFIERS, Classifier, train_and_test
 from twofold.operators.encoding import Encoding
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.splitting import Split
-from twofold.runtime import checkpointed, collect_bounded, side_by_side, small_frame
+from twofold.runtime import checkpointed, collect_bounded, fits_at_once, side_by_side, small_frame
 from twofold.settings import InvalidSettingsError, ModelSettings, SplitSettings
 from twofold.sources.keyed_table import KeyedTable
 from twofold.workflows.preparation import split_model_frame
@@ -41,7 +41,6 @@ def sweep_settings(
     requests: DataFrame,
     folder: str,
     classifiers: Sequence[Classifier] = CLASSIFIERS,
-    runs_at_once: int = 3,
 ) -> DataFrame:
     """Fit and test every classifier under each ``run_id`` of ``requests``; return the results table.
 
@@ -78,7 +77,9 @@ def sweep_settings(
         def fit(classifier: Classifier) -> None:
             record(train_and_test(classifier, split, settings, split_settings.seed).stats, "done")
 
-        side_by_side(spark, fit, pending)
+        side_by_side(spark, fit, pending, fits_at_once(split.train))
 
-    side_by_side(spark, run, collect_bounded(requests.orderBy("run_id"), MAX_RUNS, "requested runs"), runs_at_once)
+    side_by_side(
+        spark, run, collect_bounded(requests.orderBy("run_id"), MAX_RUNS, "requested runs"), fits_at_once(rows)
+    )
     return table.read()

@@ -20,7 +20,7 @@ from twofold.operators.encoding import Encoding
 from twofold.operators.evaluation import confusion_cells, with_metrics
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.splitting import fold_of_row
-from twofold.runtime import checkpointed, collect_bounded, side_by_side, small_frame, stored
+from twofold.runtime import checkpointed, collect_bounded, fits_at_once, side_by_side, small_frame, stored
 from twofold.settings import DEFAULT_SEED, ModelSettings
 
 MAX_MONTHS = 1200
@@ -54,7 +54,7 @@ def cross_validate(
 
     trials = [(classifier, fold) for classifier in classifiers for fold in range(1, n_folds + 1)]
     schema = f"model_name string, fold int, n_rows bigint, n_label_1 bigint, {_CELLS_SCHEMA}"
-    results = side_by_side(rows.sparkSession, hold_out, trials)
+    results = side_by_side(rows.sparkSession, hold_out, trials, fits_at_once(frame))
     return with_metrics(small_frame(rows.sparkSession, results, schema), decimals=2)
 
 
@@ -74,13 +74,17 @@ def regularization_path(
         objective = logistic_objective(model, frame, penalized)
         return position, reg_param, objective.value, objective.mean_loss, int(model.coefficients.numNonzeros())
 
-    results = side_by_side(rows.sparkSession, fit, enumerate(reg_params, start=1))
+    results = side_by_side(rows.sparkSession, fit, enumerate(reg_params, start=1), fits_at_once(frame))
     schema = "position int, reg_param double, objective double, log_loss double, n_nonzero int"
     return small_frame(rows.sparkSession, results, schema)
 
 
 def monthly_backtest(
-    rows: DataFrame, roles: ColumnRoles, time_column: str, is_positive: Column, settings: ModelSettings = ModelSettings()
+    rows: DataFrame,
+    roles: ColumnRoles,
+    time_column: str,
+    is_positive: Column,
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Test each month with a logistic regression fitted on all earlier months.
 
@@ -110,7 +114,7 @@ def monthly_backtest(
         objective = logistic_objective(model, train, settings).value
         return (month, n_train, objective, *confusion_cells(model.transform(test)).first())
 
-    results = side_by_side(rows.sparkSession, replay, _testable_months(dated))
+    results = side_by_side(rows.sparkSession, replay, _testable_months(dated), fits_at_once(dated))
     schema = f"month_start date, n_train bigint, objective double, n_test bigint, {_CELLS_SCHEMA}"
     measured = with_metrics(small_frame(rows.sparkSession, results, schema), decimals=2)
     return measured.select("month_start", "n_train", "n_test", "objective", *METRICS)
