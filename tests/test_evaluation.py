@@ -129,6 +129,13 @@ def test_the_best_threshold_is_the_lowest_among_equals(spark):
     )
 
 
+def test_calibration_covers_both_ends_and_leaves_out_margins(spark):
+    rows = [("p", 0.0, 0.0), ("p", 1.0, 1.0), ("p", 0.0, 0.9), ("p", 1.0, NAN), ("m", 1.0, 0.5), ("m", 0.0, -math.inf)]
+    log = small_frame(spark, rows, "model string, label double, score double")
+    expected = [("p", 1, 1, 0.0, 0.0, 0.27), ("p", 10, 2, 0.95, 0.5, 0.27)]
+    assert_same_rows(ranking.calibration_table(log, ["model"]), expected)
+
+
 def test_scorecards_need_no_shuffle_and_may_be_long_or_absent(accounts, account_roles):
     unused = [Term("plan", f"plan {number}", 9.0) for number in range(300)]
     cards = Scorecards(

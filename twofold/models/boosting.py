@@ -8,10 +8,10 @@ row with a weight. With few bins the number of such rows stops growing long befo
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import double_sql
 from twofold.operators.profiling import exact_quantiles
-from twofold.operators.splitting import Split
+from twofold.operators.splitting import SIDE, TEST, TRAIN, Split
 from twofold.runtime import checkpointed, shared_folder
 from twofold.settings import ModelSettings
 
@@ -97,46 +97,50 @@ def stage_curve(model: GBTClassificationModel, split: Split) -> DataFrame:
 
     ``is_best`` marks the lowest test loss, and among equals the fewest trees.
     """
-    train, test = (_stage_sums(model, side) for side in (split.train, split.test))
     one_row_per_tree = checkpointed(
-        train.alias("train")
-        .join(test.alias("test"), "n_trees", "left")
-        .select(
-            "n_trees",
-            (F.col("train.n_rows") + F.coalesce("test.n_rows", F.lit(0))).alias("n_rows"),
-            F.try_divide("train.loss", "train.n_rows").alias("train_loss"),
-            F.try_divide("test.loss", "test.n_rows").alias("test_loss"),
-            (100 * F.try_divide("test.n_right", "test.n_rows")).alias("test_accuracy"),
+        _stage_sums(model, split.rows)
+        .groupBy("n_trees")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            _mean_on(TRAIN, "loss").alias("train_loss"),
+            _mean_on(TEST, "loss").alias("test_loss"),
+            (100 * _mean_on(TEST, "n_right")).alias("test_accuracy"),
         )
     )
     best = one_row_per_tree.orderBy("test_loss", "n_trees").first().n_trees
     return one_row_per_tree.withColumn("is_best", F.col("n_trees") == best).orderBy("n_trees")
 
 
-def _stage_sums(model: GBTClassificationModel, frame: DataFrame) -> DataFrame:
-    """``n_trees, n_rows, loss, n_right``, from one pass in which each tree scores each row once."""
+def _mean_on(side: str, total: str) -> Column:
+    on_side = f"FILTER (WHERE {SIDE} = '{side}')"
+    return F.expr(f"try_divide(sum({total}) {on_side}, sum(n_rows) {on_side})")
+
+
+def _stage_sums(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+    """Partial sums per side and number of trees, from one pass in which each tree scores each row once."""
     outputs = [f"tree_{index}" for index in range(model.getNumTrees)]
     weights = np.array(model.treeWeights)
-    scored = frame.select("label", "features")
+    scored = rows.select(SIDE, "label", "features")
     for tree, output in zip(model.trees, outputs):
-        scored = tree.transform(scored, {tree.predictionCol: output})
+        scored = tree.transform(scored).withColumnRenamed("prediction", output)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            is_1 = batch["label"].to_numpy()[:, None] == 1
+    def add_up(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for side, block in chain.from_iterable(block.groupby(SIDE) for block in blocks):
+            is_1 = block[["label"]].to_numpy() == 1
             # Spark's boosted trees add up to half the log odds.
-            log_odds = 2 * np.cumsum(np.column_stack([batch[name] for name in outputs]) * weights, axis=1)
-            yield pa.record_batch(
+            log_odds = 2 * np.cumsum(block[outputs].to_numpy() * weights, axis=1)
+            yield pd.DataFrame(
                 {
-                    "n_trees": np.arange(1, len(outputs) + 1, dtype=np.int32),
-                    "n_rows": np.full(len(outputs), batch.num_rows),
+                    SIDE: side,
+                    "n_trees": np.arange(1, len(outputs) + 1),
+                    "n_rows": len(block),
                     "loss": np.logaddexp(0, np.where(is_1, -log_odds, log_odds)).sum(axis=0),
                     "n_right": ((log_odds > 0) == is_1).sum(axis=0),
                 }
             )
 
-    per_batch = scored.drop("features").mapInArrow(add_up, "n_trees int, n_rows bigint, loss double, n_right bigint")
-    return per_batch.groupBy("n_trees").agg(*[F.sum(name).alias(name) for name in ("n_rows", "loss", "n_right")])
+    schema = f"{SIDE} string, n_trees int, n_rows bigint, loss double, n_right bigint"
+    return scored.drop("features").mapInPandas(add_up, schema)
 
 
 def _sized_for_passes(merged: DataFrame) -> DataFrame:

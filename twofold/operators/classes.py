@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import column
 from twofold.operators.ordering import SortedGroups
+from twofold.operators.profiling import percentile_bands
 from twofold.operators.reshaping import aggregate_numbers, long_texts, with_every_column
+from twofold.operators.roles import ColumnRoles
 from twofold.runtime import collect_bounded
 
 MAX_CLASSES = 1000
@@ -99,6 +101,30 @@ def categorical_profile(
     return long.groupBy("column_name", "value").agg(*count_classes(F.col(_CLASS), classes))
 
 
+def information_value(df: DataFrame, roles: ColumnRoles, classes: Sequence) -> DataFrame:
+    """How well each predictor alone separates two classes: ``column_name, n_groups, information_value``.
+
+    The groups are a predictor's categories or percentile bands, missing values being one of them.
+    The value sums ``(p - q) * ln(p / q)`` over the groups' shares of the two classes. Half a row is
+    added to each count, so that a group with one class only stays finite.
+    """
+    first, second = classes
+    rows = df.where(column(roles.target).isin(first, second)).withColumn(_CLASS, column(roles.target) == second)
+    sides = {"n_first": ~F.col(_CLASS), "n_second": F.col(_CLASS)}
+    categories = (
+        long_texts(rows, roles.categorical, keep=[_CLASS])
+        .groupBy("column_name", "value")
+        .agg(*[F.count_if(holds).alias(name) for name, holds in sides.items()])
+    )
+    groups = categories.unionByName(percentile_bands(rows, roles.continuous, sides), allowMissingColumns=True)
+
+    # The class totals cancel inside the logarithm, so one aggregation is enough.
+    p, q = (F.col(name) + 0.5 for name in sides)
+    evidence = F.log(p / q)
+    value = F.sum(p * evidence) / F.sum(p) - F.sum(q * evidence) / F.sum(q)
+    return groups.groupBy("column_name").agg(F.count("*").alias("n_groups"), value.alias("information_value"))
+
+
 def count_classes(target: Column, classes: Sequence) -> list[Column]:
     """The aggregates ``n_<class>`` and ``n_other``."""
     conditions = _class_conditions(target, classes)

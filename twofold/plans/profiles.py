@@ -22,6 +22,7 @@ from twofold.plans.tables import (
     read_table,
     subscriber_roles,
 )
+from twofold.runtime import stored
 from twofold.workflows.exploration import explore
 
 ORDER_LINE_NUMBERS = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
@@ -206,6 +207,25 @@ PERCENTILE_BAND_RATES_SQL = f"""
 """
 
 
+def information_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all predictors on one scale of how well each alone tells leavers from stayers."""
+    return classes.information_value(stored(cleaned_subscribers(spark, data_dir)), subscriber_roles(), CHURN_CLASSES)
+
+
+INFORMATION_VALUE_SQL = f"""
+    WITH counts AS (
+        SELECT column_name, n_no, n_yes FROM ({CATEGORICAL_PROFILE_SQL})
+        UNION ALL SELECT column_name, n_no, n_yes FROM (
+            WITH subscribers AS (FROM main.subscribers WHERE churn IN ('no', 'yes'))
+            FROM ({PERCENTILE_BAND_RATES_SQL}))),
+    shares AS (
+        SELECT column_name, (n_no + 0.5) / sum(n_no + 0.5) OVER predictor AS p,
+               (n_yes + 0.5) / sum(n_yes + 0.5) OVER predictor AS q
+        FROM counts WHERE n_no + n_yes > 0 WINDOW predictor AS (PARTITION BY column_name))
+    SELECT column_name, count(*) AS n_groups, sum((p - q) * ln(p / q)) AS information_value FROM shares GROUP BY ALL
+"""
+
+
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each month of the feed with the subscribers' numbers, to see when to retrain."""
     continuous = subscriber_roles().continuous
