@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from twofold.functions import csv_fields
-from twofold.functions.columns import columns
 from twofold.runtime import broadcast_if_small, cached, checkpointed, on_all_cores
 from twofold.sources.files import publish
 
@@ -130,16 +129,9 @@ def validate_lines(lines: DataFrame, schema: StructType, lines_per_block: int =
 def load_validated(lines: DataFrame, schema: StructType, table: str, quarantine: str) -> ValidatedLoad:
     """Write sound lines to ``table`` as typed rows, and the others to ``quarantine`` with reasons."""
     is_ok = F.col("status") == "ok"
-    judged = validate_lines(lines, schema).select(
-        "file_name",
-        "line_no",
-        F.when(~is_ok, F.col("line_text")).alias("line_text"),
-        "status",
-        "bad_column",
-        "record.*",
-    )
+    judged = validate_lines(lines, schema).withColumn("line_text", F.when(~is_ok, F.col("line_text")))
     with cached(judged):
-        sound = judged.where(is_ok).select("file_name", "line_no", *columns(schema.names))
+        sound = judged.where(is_ok).select("file_name", "line_no", "record.*")
         damaged = judged.where(~is_ok).select("file_name", "line_no", "line_text", "status", "bad_column")
         return ValidatedLoad(publish(sound, table), publish(damaged, quarantine))
 
