@@ -112,7 +112,7 @@ def test_the_number_of_jobs_does_not_grow_with_the_columns(spark):
     def jobs(width: int) -> int:
         df = spark.range(50).selectExpr(*[f"id * {factor} AS c{factor}" for factor in range(width)])
         spark.sparkContext.setJobGroup(f"profile of {width}", "")
-        profiling.numeric_profile(df, df.columns).collect()
+        profiling.numeric_profile(clean(df), df.columns).collect()
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"profile of {width}"))
 
     assert jobs(60) <= jobs(2) + 1

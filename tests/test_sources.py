@@ -78,7 +78,7 @@ def test_the_quarantine_keeps_the_text_and_the_reason(spark, tmp_path):
 
 def test_a_keyed_table_keeps_the_newest_row_through_snapshots(spark, tmp_path):
     schema, folder = StructType.fromDDL("key string, age int, note string"), tmp_path / "a [table]"
-    table = KeyedTable(spark, str(folder), schema, ["key"], newest_by=["age"], min_changes_per_snapshot=2)
+    table = KeyedTable(spark, str(folder), schema, ["key"], newest_by=["age"], changes_between_checks=2)
     assert table.read().isEmpty()
     assert table.upsert(small_frame(spark, [("a", 1, "old"), ("a", 2, "new"), (None, 1, "first")], schema))
     assert table.upsert(small_frame(spark, [("a", None, "late"), ("b", 1, "only")], schema))

@@ -28,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("twofold").setLevel(logging.INFO)
     try:
-        tables = args.run(build_session(f"twofold {args.command}", args.master), args)
+        tables = args.run(build_session(f"twofold {args.command}", args.master, dict(args.conf)), args)
     except (InvalidSettingsError, NotBinaryError, FileExistsError) as error:
         parser.exit(2, f"twofold: {error}\n")
     for name, table in tables.items():
@@ -112,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--output", required=True, help="the folder for the results")
     source.add_argument("--preview", type=int, default=40, help="rows to print of each result")
     source.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    source.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **pairs)
 
     modelling = argparse.ArgumentParser(add_help=False, parents=[source])
     modelling.add_argument("--id", required=True, help="the column that identifies a row")

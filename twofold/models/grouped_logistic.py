@@ -3,8 +3,8 @@
 Fitting groups one after another costs dozens of passes each, and fitting each inside a task
 fails on the first large group. Here every pass is one aggregation that gives each group its loss,
 gradient and curvature; from those a small solve per group proposes the next weights. This is the
-proximal Newton method (Lee, Sun and Saunders, 2014), which needs about six passes. Rows are never
-shuffled by group, and the weights stay in a table, so neither group size nor count is limited.
+proximal Newton method (Lee, Sun and Saunders, 2014), which needs about six passes. No task
+holds a whole group, and the weights stay in a table, so neither group size nor count is limited.
 The work per row grows with the square of the number of predictors, so it suits a few dozen.
 """
 
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from twofold.functions.columns import column
 from twofold.functions.metrics import log_loss, sigmoid
 from twofold.operators.reshaping import join_on_groups
+from twofold.operators.skew import join_per_key
 from twofold.runtime import checkpointed, fits_broadcast
 from twofold.settings import ModelSettings
 
@@ -64,11 +65,11 @@ def fit_logistic_by_group(
     sums, advance = _pass_sums(design), _advance(settings)
 
     for _ in range(settings.max_iter + 1):
-        trials = fits.where(F.col("trial").isNotNull()).select(*keys, "trial")
+        trials = fits.where(F.col("trial").isNotNull()).select(*keys, "n_rows", "trial")
         if trials.isEmpty():
             break
         measured = (
-            join_on_groups(rows, F.broadcast(trials) if can_broadcast else trials, keys)
+            _with_trials(rows, trials, keys, can_broadcast)
             .withColumn("margin", margin)
             .withColumn("p", sigmoid(F.col("margin")))
             .groupBy(*keys)
@@ -108,6 +109,16 @@ def _starting_points(
     return groups.withColumns({"best": start, "objective": F.when(is_large_enough, math.inf), "trial": start})
 
 
+def _with_trials(rows: DataFrame, trials: DataFrame, keys: Sequence[str], can_broadcast: bool) -> DataFrame:
+    """Give each row its group's trial weights: by broadcast, or by a join that spreads large groups."""
+    if can_broadcast:
+        return join_on_groups(rows, F.broadcast(trials), keys)
+    group = F.struct(*keys)
+    return join_per_key(
+        rows.withColumn("group", group), trials.withColumn("group", group).drop(*keys), "group", "n_rows"
+    )
+
+
 def _pass_sums(design: Sequence[str]) -> Column:
     """The aggregate of one pass: the loss, the gradient and the upper triangle of the Hessian."""
     gradient = [f"sum((p - label) * {x})" for x in design]

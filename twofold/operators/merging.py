@@ -60,13 +60,13 @@ class MergedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first version, unless the table exists."""
-        self._versions.write_once(_version_name(0), lambda: rows)
+        self._versions.write_once("version-0", lambda: rows)
 
     def merge(self, feed: DataFrame) -> None:
         """Store the next version: :func:`merge_latest` of the current one and the feed."""
         version, _ = self._current()
         self._versions.write_once(
-            _version_name(version + 1), lambda: merge_latest(self.read(), feed, self._key, self._newest_by)
+            f"version-{version + 1}", lambda: merge_latest(self.read(), feed, self._key, self._newest_by)
         )
 
     def read(self) -> DataFrame:
@@ -75,11 +75,10 @@ class MergedTable:
         return read_parquet(self._spark, [path])
 
     def _current(self) -> tuple[int, str]:
-        finished = self._versions.finished("version-*")
+        finished = self._versions.numbered("version")
         if not finished:
             raise FileNotFoundError(f"No table has been created in {self._versions.folder}.")
-        name = max(finished)
-        return int(name.removeprefix("version-")), finished[name]
+        return max(finished.items())
 
 
 def _key_census(table: DataFrame, records: DataFrame, key: str) -> DataFrame:
@@ -93,7 +92,3 @@ def _key_census(table: DataFrame, records: DataFrame, key: str) -> DataFrame:
         .groupBy(column(key))
         .agg(F.count_if("_stored").alias("_n_stored"), F.bool_or("_fed").alias("_in_feed"))
     )
-
-
-def _version_name(version: int) -> str:
-    return f"version-{version:08d}"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import columns, quoted
 from twofold.operators.reshaping import join_on_groups
-from twofold.runtime import broadcast_if_small, checkpointed
+from twofold.runtime import broadcast_if_small, stored
 
 _SLICE = "_slice"
 _SEQUENCE = "_sequence"
@@ -25,7 +25,7 @@ class SortedGroups:
 
     A row's running total is its total within its slice plus the totals of the group's earlier
     slices. So the only window that spans a group sees one row per slice. The slices are
-    checkpointed: their borders come from a sample, and must not move between two readings.
+    stored: their borders come from a sample, and must not move between two readings.
 
     Attributes:
         rows: the sorted table, which can be read again at no cost to its source.
@@ -34,7 +34,7 @@ class SortedGroups:
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> None:
         self._keys = list(keys)
         sort = [*columns(keys), *order]
-        self._sliced = checkpointed(
+        self._sliced = stored(
             df.repartitionByRange(*sort)
             .sortWithinPartitions(*sort)
             .withColumns({_SLICE: F.spark_partition_id(), _SEQUENCE: F.monotonically_increasing_id()})

@@ -191,15 +191,15 @@ def _sorted_value_counts(
     value is missing.
     """
     groups = groups or {}
-    flags = {f"n_{subset}": holds for subset, holds in enumerate(subsets)}
-    cells = df.select(
-        *[expression.alias(name) for name, expression in {**groups, **flags}.items()],
-        F.expr(array_sql(map(number_sql, names), "double")).alias("numbers"),
-        F.expr(array_sql((_rounded_off(df, name) for name in names), "bigint")).alias("rests"),
-    ).selectExpr("* EXCEPT (numbers)", "posexplode(numbers) AS (offset, value)")
+    flags = {f"_subset_{subset}": holds for subset, holds in enumerate(subsets)}
+    kept = {**groups, **flags, "_rests": F.expr(array_sql((_rounded_off(df, name) for name in names), "bigint"))}
+    # The array is exploded unnamed, or Spark would push a filter on all its columns down the whole plan.
+    numbers = f"posexplode({array_sql(map(number_sql, names), 'double')}) AS (offset, value)"
     counts = (
-        cells.groupBy(*groups, "offset", "value", F.expr("rests[offset] AS rest"))
-        .agg(F.count("*").alias("n"), *[F.count_if(flag).alias(flag) for flag in flags])
+        df.withColumns(kept)
+        .selectExpr(*kept, numbers)
+        .groupBy(*groups, "offset", "value", F.expr("_rests[offset] AS rest"))
+        .agg(F.count("*").alias("n"), *[F.count_if(flag).alias(f"n_{subset}") for subset, flag in enumerate(flags)])
         .selectExpr(
             f"{array_sql(map(text_sql, names), 'string')}[offset] AS column_name",
             "* EXCEPT (offset, rest)",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,24 @@ from twofold.sources.stages import StageFolder
 _VERSION = "_version"
 
 
+class _Generation(NamedTuple):
+    """The newest snapshot, if there is one, and the changes written after it."""
+
+    snapshot: list[str]
+    changes: list[str]
+    changes_folder: StageFolder
+    version: int
+
+
 class KeyedTable:
     """Holds one row per key. An upsert writes only the rows it brings; reading merges them.
 
     Of a key's rows, the one with the greatest ``newest_by`` values wins, and among equals the one
     upserted last; without ``newest_by``, an upsert must bring each key at most once. Changes are
     folded into a snapshot once they outweigh the previous snapshot, which keeps both reading and
-    total writing proportional to the data. A table has one writing application at a time; its
-    threads may share it.
+    total writing proportional to the data. Only the newest ``snapshot-<n>`` and its ``after-<n>``
+    are read, so a retention rule may expire older ones. A table has one writing application at a
+    time; its threads may share it.
     """
 
     def __init__(
@@ -34,35 +45,35 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
-        min_changes_per_snapshot: int = 32,
+        changes_between_checks: int = 32,
     ) -> None:
         self._spark = spark
-        self._parts = StageFolder(spark, folder)
+        self._snapshots = StageFolder(spark, folder)
         self._schema = StructType([*schema.fields, StructField(_VERSION, LongType())])
         self._keys = list(keys)
         self._newest_by = list(newest_by)
-        self._min_changes = min_changes_per_snapshot
+        self._changes_between_checks = changes_between_checks
         self._writing = threading.Lock()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Merge rows into the table as the next version, or as the given one.
 
-        Returns false, and changes nothing, if that version is already there.
+        Returns false, and changes nothing, if the table is at that version already.
         """
         with self._writing:
-            versions = self._versions("changes")
-            if version in versions:
+            current = self._generation()
+            version = current.version + 1 if version is None else version
+            if version == current.version:
                 return False
-            if version is None:
-                version = max(versions, default=-1) + 1
-            if version < max(versions, default=-1):
-                raise ValueError(f"Version {version} comes too late: the table is at {max(versions)}.")
+            if version < current.version:
+                raise ValueError(f"Version {version} comes too late: the table is at {current.version}.")
+
             if self._newest_by:
                 rows = latest_per_key(rows, self._keys, self._newest_by)
             stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-            self._parts.write_once(f"changes-{version:012d}", lambda: stamped)
-            if self._snapshot_is_due():
-                self._parts.write_once(f"snapshot-{version:012d}", self._merged)
+            written = current.changes_folder.write_once(f"changes-{version}", lambda: stamped)
+            if self._is_snapshot_due(current.snapshot, [*current.changes, written]):
+                self._snapshots.write_once(f"snapshot-{version}", self._merged)
             return True
 
     def read(self) -> DataFrame:
@@ -70,27 +81,23 @@ class KeyedTable:
         return self._merged().drop(_VERSION)
 
     def _merged(self) -> DataFrame:
-        snapshot, changes = self._live_parts()
-        parts = snapshot + changes
+        current = self._generation()
+        parts = current.snapshot + current.changes
         if not parts:
             return small_frame(self._spark, [], self._schema)
         rows = filesystem.read_parquet(self._spark, parts, self._schema)
         return rows if len(parts) == 1 else latest_per_key(rows, self._keys, [*self._newest_by, _VERSION])
 
-    def _versions(self, kind: str) -> dict[int, str]:
-        parts = self._parts.finished(f"{kind}-*")
-        return {int(name.removeprefix(f"{kind}-")): path for name, path in parts.items()}
-
-    def _live_parts(self) -> tuple[list[str], list[str]]:
-        """The path of the newest snapshot, if there is one, and those of the changes after it."""
-        snapshots = self._versions("snapshot")
+    def _generation(self) -> _Generation:
+        snapshots = self._snapshots.numbered("snapshot")
         covered = max(snapshots, default=-1)
-        changes = [path for version, path in self._versions("changes").items() if version > covered]
-        return [snapshots[covered]] if snapshots else [], changes
+        changes_folder = StageFolder(self._spark, f"{self._snapshots.folder}/after-{covered if snapshots else 'start'}")
+        changes = changes_folder.numbered("changes")
+        snapshot = [snapshots[covered]] if snapshots else []
+        return _Generation(snapshot, list(changes.values()), changes_folder, max(changes, default=covered))
 
-    def _snapshot_is_due(self) -> bool:
-        snapshot, changes = self._live_parts()
-        return len(changes) >= self._min_changes and self._size(changes) >= self._size(snapshot)
+    def _is_snapshot_due(self, snapshot: Sequence[str], changes: Sequence[str]) -> bool:
+        def size(paths: Sequence[str]) -> int:
+            return sum(filesystem.size_in_bytes(self._spark, path) for path in paths)
 
-    def _size(self, paths: Sequence[str]) -> int:
-        return sum(filesystem.size_in_bytes(self._spark, path) for path in paths)
+        return len(changes) % self._changes_between_checks == 0 and size(changes) >= size(snapshot)

@@ -44,6 +44,10 @@ class StageFolder:
             paths.setdefault(attempt.split("/")[-2], attempt)
         return paths
 
+    def numbered(self, prefix: str) -> dict[int, str]:
+        """The paths of the finished stages named ``<prefix>-<number>``, by number."""
+        return {int(name.removeprefix(f"{prefix}-")): path for name, path in self.finished(f"{prefix}-*").items()}
+
     def run_once(self, stage: str, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new folder for the stage, unless it is finished. Returns its path."""
         path = self.finished(stage).get(stage)

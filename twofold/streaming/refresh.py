@@ -73,7 +73,7 @@ class RefreshedModel:
 
     def read(self) -> DataFrame:
         """The newest model as one row. Its weights are null while a label has not occurred."""
-        refits = self._refits.finished()
+        refits = self._refits.numbered("batch")
         if not refits:
             return small_frame(self._spark, [(0, 0, None, None, None, None)], MODEL_SCHEMA)
         return read_parquet(self._spark, [refits[max(refits)]], MODEL_SCHEMA)
@@ -87,23 +87,24 @@ class RefreshedModel:
         return self.read().first()
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> bool:
-        name = f"batch-{batch_id:012d}"
-        is_new = not self._history.finished(name)
-        self._history.write_once(name, lambda: batch)
-        newest = self._newest()
-        if newest.weights is None or self._examples().count() >= (1 + self._min_growth) * newest.n_rows:
+        is_new = not self._history.finished(f"batch-{batch_id}")
+        self._history.write_once(f"batch-{batch_id}", lambda: batch)
+        newest, unfitted = self._newest(), self._examples(after=max(self._refits.numbered("batch"), default=-1))
+        if newest.weights is None or unfitted.count() >= self._min_growth * newest.n_rows:
             self._refit()
         return is_new
 
-    def _examples(self) -> DataFrame:
-        stored = read_parquet(self._spark, self._history.finished().values(), "label double, numbers array<double>")
+    def _examples(self, after: int = -1) -> DataFrame:
+        """The model frame of the stored batches with a greater number."""
+        paths = [path for number, path in self._history.numbered("batch").items() if number > after]
+        stored = read_parquet(self._spark, paths, "label double, numbers array<double>")
         return stored.select("label", array_to_vector(F.col("numbers")).alias("features"))
 
     def _refit(self) -> None:
         """Fit on the history up to its last batch, unless that has been done."""
-        batches = self._history.finished()
-        if batches:
-            self._refits.write_once(max(batches), lambda: small_frame(self._spark, [self._fit()], MODEL_SCHEMA))
+        last = max(self._history.numbered("batch"), default=None)
+        if last is not None:
+            self._refits.write_once(f"batch-{last}", lambda: small_frame(self._spark, [self._fit()], MODEL_SCHEMA))
 
     def _fit(self) -> tuple:
         examples = self._examples()
