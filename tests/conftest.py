@@ -16,9 +16,10 @@ from twofold.workflows.preparation import prepare
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which, as on a cluster, a failed task is tried again."""
     session = build_session(
         "twofold tests",
-        master="local[*]",
+        master="local[*,2]",
         config={
             "spark.driver.memory": "4g",
             "spark.sql.codegen.cache.maxEntries": "2000",

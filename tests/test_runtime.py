@@ -4,9 +4,11 @@ from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.ml.functions import vector_to_array
 
-from tests.support import physical_plan, session_settings
-from twofold import runtime
+from tests.support import assert_same_rows, physical_plan, session_settings
+from twofold import explore, prepare, runtime
 
 
 def session_without_a_folder(master: str, settings: dict):
@@ -59,3 +61,22 @@ def test_side_by_side_keeps_order_and_the_job_group(spark):
         spark, lambda item: (item, context.getLocalProperty("spark.jobGroup.id")), range(5), 2
     )
     assert results == [(item, "outer") for item in range(5)]
+
+
+def test_tasks_that_fail_halfway_and_rerun_in_another_order_change_nothing(spark):
+    steady = spark.range(3000, numPartitions=3).selectExpr("id", "string(id % 7) AS c", "id % 101 AS x", "id % 2 AS y")
+
+    def unreliable(blocks):
+        for block in blocks:
+            if TaskContext.get().attemptNumber() == 0:
+                yield block.slice(0, 10)
+                raise OSError("This failure is staged by the test.")
+            yield block.sort_by([("id", "descending")])
+
+    def results(rows):
+        exploration = explore(rows, "id", "y")
+        frame = prepare(rows, exploration.roles).split.rows
+        return exploration.figures(), frame.withColumn("features", vector_to_array(frame.features))
+
+    for retried, expected in zip(results(steady.mapInArrow(unreliable, steady.schema)), results(steady)):
+        assert_same_rows(retried, expected)

@@ -33,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(2, f"twofold: {error}\n")
     for name, table in tables.items():
         print(name)
-        table.show(args.preview, truncate=40)
+        ordered = table.orderBy("position") if "position" in table.columns else table
+        ordered.show(args.preview, truncate=40)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, DataFrame]:

@@ -105,7 +105,7 @@ def fit_each(
 
 def comparison_table(results: Sequence[ModelResult]) -> DataFrame:
     """The results' rows of stats in one table. It names no winner."""
-    return union_all(result.stats for result in results)
+    return union_all(result.stats for result in results).orderBy("position")
 
 
 def predict(model: Model, frame: DataFrame, output: str = "prediction") -> DataFrame:

@@ -80,6 +80,8 @@ class Encoding:
     def binary_classes(self) -> tuple[str, str]:
         """The target's values, as text, for labels 0 and 1. Fails unless there are exactly two."""
         classes = self.vocabularies[self.roles.target]
+        if classes.size == 0:
+            raise NotBinaryError(f"The target {self.roles.target} has 0 classes. Is a predictor missing in every row?")
         if classes.size != 2:
             raise NotBinaryError(f"The target {self.roles.target} must have two classes, but has {classes.size}.")
         first, second = classes.common

@@ -44,11 +44,12 @@ class Comparison:
 
     def reports(self) -> dict[str, DataFrame]:
         """The reports of every step by name, from the source's schema to the comparison."""
+        matrices = cells_as_matrix(self.table, ["model_name"])
         return {
             **self.exploration.reports(),
             "model_frame_schema": schema_report(self.data.split.train),
-            "split_summary": self.data.split.summary("label"),
-            "confusion_matrices": cells_as_matrix(self.table, ["model_name"]),
+            "split_summary": self.data.split.summary("label").orderBy("split", "label"),
+            "confusion_matrices": matrices.orderBy("model_name", "label", "prediction"),
             "comparison": self.table,
         }
 
