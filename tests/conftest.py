@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import NAN, session_settings
+from tests.support import AS_ON_A_CLUSTER, NAN, session_settings
 from twofold import ColumnRoles, build_session
 from twofold.plans.tables import subscriber_roles, usable_subscribers
-from twofold.runtime import BROADCAST_LIMIT_SETTING, stored
+from twofold.runtime import stored
 from twofold.workflows.preparation import prepare
 
 
@@ -49,12 +49,7 @@ def medium_tables() -> str:
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Treat small tables as large ones are treated: many partitions, and nothing fits a broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_LIMIT_SETTING: "0",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

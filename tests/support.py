@@ -11,11 +11,18 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from twofold import ModelSettings
+from twofold.runtime import BROADCAST_LIMIT_SETTING
 
 NAN = math.nan
 
 QUICK = ModelSettings(max_iter=8, max_depth=4, n_trees=24)
 
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_LIMIT_SETTING: "0",
+}
+
 
 def _sort_key(value):
     if value is None:

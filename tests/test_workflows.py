@@ -18,8 +18,10 @@ from twofold import (
     ReleasedModel,
     SplitSettings,
     compare_classifiers,
+    load_prepared,
     prepare_in_stages,
     save,
+    train_and_test,
 )
 from twofold.cli import main
 from twofold.functions.metrics import CELLS
@@ -226,6 +228,8 @@ def test_stopped_preparation_resumes_to_the_same_rows(spark, accounts, tmp_path,
         patch.setattr(preparation, "split_model_frame", stop)
         prepare_in_stages(spark, lambda: accounts, "id", "churn", folder)
     accounts.limit(1).write.parquet(f"{folder}/model_frame/attempt-0-half-written")
+    with pytest.raises(FileNotFoundError):
+        load_prepared(spark, folder)
     resumed = prepare_in_stages(spark, stop, "id", "churn", folder)
 
     assert list(resumed) == list(unbroken) and len(list(Path(folder, "cleaned").glob("attempt-*"))) == 1
@@ -235,6 +239,14 @@ def test_stopped_preparation_resumes_to_the_same_rows(spark, accounts, tmp_path,
         prepare_in_stages(spark, stop, "id", "churn", folder, SplitSettings(seed=1))
 
 
+def test_a_later_run_trains_from_the_stored_stages(spark, subscribers, churn_data, tmp_path):
+    prepare_in_stages(spark, lambda: subscribers, "phone_number", "churn", str(tmp_path))
+    loaded = load_prepared(spark, str(tmp_path))
+    assert loaded.encoding == churn_data.encoding
+    later, direct = (train_and_test(LOGISTIC_REGRESSION, data.split, QUICK).stats for data in (loaded, churn_data))
+    assert_same_rows(later.drop("minutes"), direct.drop("minutes"))
+
+
 def test_the_command_line_from_profile_to_scores(spark, small_tables, tmp_path, capsys):
     source = [f"{small_tables}/subscribers.parquet", "--format", "parquet"]
     table = [*source, "--id", "phone_number", "--target", "churn", "--role", "area_code=categorical"]

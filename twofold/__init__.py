@@ -18,7 +18,7 @@ from twofold.settings import InvalidSettingsError, ModelSettings, SplitSettings
 from twofold.sources.files import load, save
 from twofold.workflows.comparison import Comparison, compare_classifiers
 from twofold.workflows.exploration import Exploration, explore
-from twofold.workflows.preparation import prepare, prepare_in_stages
+from twofold.workflows.preparation import load_prepared, prepare, prepare_in_stages
 
 __all__ = [
     "CLASSIFIERS",
@@ -42,6 +42,7 @@ __all__ = [
     "compare_classifiers",
     "explore",
     "load",
+    "load_prepared",
     "prepare",
     "prepare_in_stages",
     "save",

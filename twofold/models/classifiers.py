@@ -37,6 +37,7 @@ def _needs_no_seed(fit: Callable[[DataFrame, ModelSettings], Model]):
     return lambda train, settings, seed: fit(train, settings)
 
 
+# The classifiers' names in reports, and the order in which comparisons list them.
 LOGISTIC_REGRESSION = Classifier(1, "Logistic Regression", "lr", _needs_no_seed(fit_logistic))
 RANDOM_FOREST = Classifier(2, "Random Forest", "rf", fit_forest)
 LINEAR_SVM = Classifier(3, "Support Vector Machine", "svm", _needs_no_seed(fit_svm))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from twofold.functions.metrics import hinge_loss, log_loss
 from twofold.operators.encoding import Encoding
-from twofold.runtime import small_frame
+from twofold.runtime import partition_count, small_frame
 from twofold.settings import ModelSettings
 
 # The most partial gradients that one task should have to add up.
@@ -73,7 +73,7 @@ def coefficient_table(
 def _shared_params(train: DataFrame, settings: ModelSettings) -> dict:
     depth = settings.aggregation_depth
     if depth is None:
-        depth = max(2, math.ceil(math.log(max(train.rdd.getNumPartitions(), 1), _GRADIENT_FAN_IN)))
+        depth = max(2, math.ceil(math.log(partition_count(train), _GRADIENT_FAN_IN)))
     return {
         "maxIter": settings.max_iter,
         "regParam": settings.reg_param,

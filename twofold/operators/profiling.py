@@ -26,6 +26,7 @@ from twofold.functions.columns import (
 from twofold.operators.ordering import SortedGroups
 from twofold.operators.reshaping import join_on_groups, with_every_column
 
+# The percentiles that a numeric profile lists, and below them all its figures in order.
 PERCENTILES = (1, 5, 10, 25, 50, 75, 85, 95, 99)
 
 PROFILE_FIGURES = (

@@ -57,4 +57,4 @@ def join_on_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     """An inner or left join in which null keys match each other, as they do in ``groupBy``."""
     aliases = {key: f"_right_{position}" for position, key in enumerate(keys)}
     same_group = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(same_group or "true"), how).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())

@@ -93,10 +93,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def partition_count(df: DataFrame) -> int:
+    """The number of tasks that read a stored or checkpointed table; at least 1."""
+    return max(df.rdd.getNumPartitions(), 1)
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few partitions for the costly work that follows."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+    return df.repartition(cores) if 2 * partition_count(df) <= cores else df
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -137,7 +142,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def fits_at_once(train: DataFrame) -> int:
     """How many fits on these rows keep all cores busy. More would only multiply their caches."""
-    cores_per_partition = train.sparkSession.sparkContext.defaultParallelism / max(train.rdd.getNumPartitions(), 1)
+    cores_per_partition = train.sparkSession.sparkContext.defaultParallelism / partition_count(train)
     return min(math.ceil(2 * cores_per_partition), MAX_THREADS)
 
 

@@ -16,12 +16,13 @@ from twofold.operators.roles import ColumnRoles, assign_roles
 from twofold.operators.splitting import SIDE, Split, split_rows
 from twofold.runtime import checkpointed, side_by_side
 from twofold.settings import SplitSettings
+from twofold.sources.filesystem import read_parquet
 from twofold.sources.stages import StageFolder
 
 
 @dataclass(frozen=True)
 class TrainingData:
-    """A checkpointed model frame, divided into its two sides, and the encoding that made it."""
+    """A stored model frame, divided into its two sides, and the encoding that made it."""
 
     encoding: Encoding
     split: Split
@@ -68,12 +69,26 @@ def prepare_in_stages(
     cleaned = stages.ensure("cleaned", lambda: clean(imported))
     usable = complete_rows(cleaned, roles.required)
 
+    def model_frame() -> DataFrame:
+        saved = stages.run_once("encoding", lambda path: Encoding.fit(usable, roles).save(spark, path))
+        return split_model_frame(usable, Encoding.load(spark, saved), settings)
+
     later_stages = {
         "numeric_profile": lambda: numeric_profile(cleaned, roles.continuous),
         "class_means_report": lambda: class_means_report(cleaned, target, roles.continuous),
         "categorical_profile": lambda: categorical_profile(cleaned, target, roles.categorical),
         "target_rate": lambda: target_rate(cleaned, target, id_column),
-        "model_frame": lambda: split_model_frame(usable, Encoding.fit(usable, roles), settings),
+        "model_frame": model_frame,
     }
     finished = side_by_side(spark, lambda name: stages.ensure(name, later_stages[name]), later_stages)
     return {"imported": imported, "cleaned": cleaned, **dict(zip(later_stages, finished))}
+
+
+def load_prepared(spark: SparkSession, folder: str) -> TrainingData:
+    """What :func:`prepare_in_stages` stored, ready for training. Stops unless there are two classes."""
+    stages = StageFolder(spark, folder).finished()
+    if "model_frame" not in stages:
+        raise FileNotFoundError(f"{folder} holds no finished model frame.")
+    encoding = Encoding.load(spark, stages["encoding"])
+    encoding.binary_classes()
+    return TrainingData(encoding, Split(read_parquet(spark, [stages["model_frame"]])))
