@@ -120,3 +120,10 @@ def test_a_dominant_value_does_not_overload_the_vocabulary_join(spark, as_on_a_c
     assert by_value[None] == (None, None)
     assert by_value["big"] == (0, SparseVector(2000, {0: 1}))
     assert by_value["997"] == (2000, SparseVector(2000, {}))
+
+
+def test_copies_of_one_row_do_not_overload_the_vocabulary_join(spark, as_on_a_cluster):
+    df = spark.range(6400, numPartitions=64).selectExpr("if(id % 2 = 0, 'big', string(id)) AS dealer")
+    indexed = fit_vocabularies(df, ["dealer"])["dealer"].with_index(df, "dealer", "index")
+    tasks = indexed.groupBy(F.spark_partition_id()).agg(F.count("index")).collect()
+    assert sum(task[1] for task in tasks) == 6400 and max(task[1] for task in tasks) < 1600

@@ -56,7 +56,8 @@ class Vocabulary:
         """Add the index of column ``name``; it is null for nulls and for unknown values.
 
         Every value frequent enough to overload a task is among the common ones. Their rows need
-        nothing from the join with the rare values and pass through it under scattered keys.
+        nothing from the join with the rare values and pass through it under scattered keys, which
+        differ between input partitions even for copies of one row.
         """
         indexes = array_sql(map(str, range(len(self.common))), "double")
         position = f"array_position({array_sql(map(text_sql, self.common), 'string')}, string({quoted(name)}))"
@@ -66,9 +67,10 @@ class Vocabulary:
 
         text = column(name).cast("string")
         is_open = F.col(output).isNull() & text.isNotNull()
-        key = F.when(is_open, F.concat(F.lit("="), text)).otherwise(row_hash(df, seed=0).cast("string"))
+        scattered = F.xxhash64(row_hash(df, seed=0), F.spark_partition_id()).cast("string")
         return (
-            indexed.join(self._rare_lookup, key == F.col("_rare_key"), "left")
+            indexed.withColumn("_rare_key", F.when(is_open, F.concat(F.lit("="), text)).otherwise(scattered))
+            .join(self._rare_lookup, "_rare_key", "left")
             .withColumn(output, F.coalesce(output, "_rare_index"))
             .drop("_rare_key", "_rare_index")
         )
