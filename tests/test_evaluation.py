@@ -7,12 +7,13 @@ from collections import defaultdict
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
+from tests.awkward_tables import SCORECARD_TERMS
 from tests.support import NAN, assert_same_rows, pairwise_auc, physical_plan
 from twofold.functions.metrics import METRICS
 from twofold.operators import evaluation, ranking
 from twofold.operators.scorecards import Scorecards, Term
 from twofold.plans import evaluation as jobs
-from twofold.plans.tables import read_table
+from twofold.plans.tables import read_table, subscriber_roles
 from twofold.runtime import small_frame
 
 MATRICES = {
@@ -138,10 +139,8 @@ def test_calibration_covers_both_ends_and_leaves_out_margins(spark):
 
 def test_scorecards_need_no_shuffle_and_may_be_long_or_absent(accounts, account_roles):
     unused = [Term("plan", f"plan {number}", 9.0) for number in range(300)]
-    cards = Scorecards(
-        {"long": [Term(None, None, -1.0), Term("plan", "plus", 1.0), *unused], "steep": [Term("mins", None, -99.0)]}
-    )
-    scores = cards.score(accounts.where("id IN ('a3', 'a6')"), account_roles, keep=["id"])
+    terms = {"long": [Term(None, None, -1.0), Term("plan", "plus", 1.0), *unused], "steep": [Term("mins", None, -99.0)]}
+    scores = Scorecards(account_roles, terms).score(accounts.where("id IN ('a3', 'a6')"), keep=["id"])
     assert "Exchange" not in physical_plan(scores)
     assert_same_rows(
         scores,
@@ -152,4 +151,13 @@ def test_scorecards_need_no_shuffle_and_may_be_long_or_absent(accounts, account_
             ("a6", "steep", None, None),
         ],
     )
-    assert Scorecards({}).score(accounts, account_roles).isEmpty()
+    assert Scorecards(account_roles, {}).score(accounts).isEmpty()
+
+
+def test_scorecards_too_long_for_the_plan_score_the_same_by_joins(spark, small_tables, as_on_a_cluster):
+    given = read_table(spark, small_tables, "scorecards").drop("term_id")
+    table = given.union(spark.createDataFrame(2 * SCORECARD_TERMS, given.schema))
+    inline, joined = (Scorecards.from_table(table, subscriber_roles(), max_inline) for max_inline in (500, 3))
+    assert joined.lookups and not inline.lookups
+    rows = read_table(spark, small_tables, "subscribers")
+    assert_same_rows(joined.score(rows, ["phone_number"]), inline.score(rows, ["phone_number"]))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, elastic_net_minimum, elastic_net_objective
+from twofold.operators.scorecards import Scorecards
 from twofold.plans import live
 from twofold.plans.tables import read_table, subscriber_roles
 from twofold.streaming import records
@@ -58,6 +59,14 @@ def test_a_crashed_job_resumes_to_the_batch_result(spark, small_tables, tmp_path
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
+def test_a_stream_can_be_scored_with_weights_that_are_joined(spark, small_tables, tmp_path):
+    scorecards = Scorecards.from_table(read_table(spark, small_tables, "scorecards"), subscriber_roles(), max_inline=0)
+    feed = parquet_stream(spark, f"{small_tables}/subscriber_feed.parquet")
+    scores = records.scored(feed, "record_id", scorecards, str(tmp_path)).catch_up()
+    ordered = scores.select("record_id", "model_name", "phone_number", "probability", "prediction")
+    assert_matches_sql(ordered, small_tables, live.STREAM_SCORING_SQL)
+
+
 def test_each_landed_file_is_loaded_once(spark, accounts, tmp_path):
     landing, work_dir = tmp_path / "landing", tmp_path / "work"
     landing.mkdir()

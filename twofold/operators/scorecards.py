@@ -4,18 +4,22 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import columns, double_sql, nan_to_null, number_sql, quoted, rows_of, text_sql
+from twofold.functions.columns import column, columns, double_sql, nan_to_null, number_sql, quoted, rows_of, text_sql
 from twofold.functions.metrics import sigmoid
 from twofold.operators.roles import ColumnRoles
-from twofold.runtime import collect_bounded
+from twofold.runtime import broadcast_if_small, collect_bounded
 
-MAX_TERMS = 20_000
+# Up to so many terms, the weights of categories go into the query plan like all others.
+MAX_INLINE_TERMS = 500
+
+# The intercepts and the weights of numbers always do; there is one per model and predictor.
+MAX_NUMERIC_TERMS = 100_000
 
 
 class Term(NamedTuple):
@@ -28,32 +32,47 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class Scorecards:
-    """Hand-set linear models by name.
+    """Hand-set linear models. Each row is scored on its own, so this works on streams as on tables.
 
-    Their weights become part of the query plan, so scoring needs no join or shuffle and works on
-    a stream just as on a table.
+    Attributes:
+        terms: per model, the weights that are part of the query plan and need no join.
+        lookups: for long scorecards, a table per categorical predictor with each value's weights.
     """
 
+    roles: ColumnRoles
     terms: Mapping[str, Sequence[Term]]
+    lookups: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Scorecards:
+    def from_table(cls, table: DataFrame, roles: ColumnRoles, max_inline: int = MAX_INLINE_TERMS) -> Scorecards:
         """Read the models from ``model_name, column_name, category, weight``."""
-        fields = ["model_name", *Term._fields]
+        layout = ["model_name", *Term._fields]
+        inline, lookups = table.select(layout).orderBy(layout).limit(max_inline + 1).collect(), {}
+        if len(inline) > max_inline:
+            lookups = {name: _weights_by_category(table, name) for name in roles.categorical}
+            inline = collect_bounded(_other_terms(table, roles).orderBy(layout), MAX_NUMERIC_TERMS, "numeric terms")
+
         terms = defaultdict(list)
-        for model_name, *term in collect_bounded(table.select(fields).orderBy(fields), MAX_TERMS, "scorecard terms"):
+        for model_name, *term in inline:
             terms[model_name].append(Term(*term))
-        return cls(dict(terms))
+        return cls(roles, dict(terms), lookups)
 
-    def score(self, df: DataFrame, roles: ColumnRoles, keep: Sequence[str] = ()) -> DataFrame:
+    def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns with ``model_name, probability, prediction`` per row and model.
 
         A model gives nulls if a number that it uses is missing. A null or unlisted category adds
         nothing, and nor does a term whose column is not a predictor.
         """
-        margins = [
-            {"model_name": text_sql(name), "_margin": _margin(terms, roles)} for name, terms in self.terms.items()
-        ]
+        looked_up = [f"_weights_{position}" for position in range(len(self.lookups))]
+        for (name, lookup), weights in zip(self.lookups.items(), looked_up):
+            same_value = column(name).cast("string") == F.col("_category")
+            df = df.join(lookup.toDF("_category", weights), same_value, "left").drop("_category")
+
+        def margin_of(model: str) -> str:
+            parts = [self._contribution(term) for term in self.terms[model]]
+            return _sum(parts + [f"coalesce({weights}[{text_sql(model)}], 0D)" for weights in looked_up])
+
+        margins = [{"model_name": text_sql(model), "_margin": margin_of(model)} for model in self.terms]
         if not margins:
             df, margins = df.where("false"), [{"model_name": "''", "_margin": "0D"}]
         margin = nan_to_null(F.col("_margin"))
@@ -64,17 +83,36 @@ class Scorecards:
             (margin > 0).cast("double").alias("prediction"),
         )
 
-
-def _margin(terms: Sequence[Term], roles: ColumnRoles) -> str:
-    """The sum of the terms in SQL, bracketed in halves so that a long model does not nest deeply."""
-    if len(terms) > 1:
-        middle = len(terms) // 2
-        return f"({_margin(terms[:middle], roles)} + {_margin(terms[middle:], roles)})"
-    name, category, weight = terms[0]
-    if name is None:
-        return double_sql(weight)
-    if name in roles.continuous:
-        return f"{number_sql(name)} * {double_sql(weight)}"
-    if name in roles.categorical and category is not None:
-        return f"if(string({quoted(name)}) = {text_sql(category)}, {double_sql(weight)}, 0D)"
-    return "0D"
+    def _contribution(self, term: Term) -> str:
+        name, category, weight = term
+        if name is None:
+            return double_sql(weight)
+        if name in self.roles.continuous:
+            return f"{number_sql(name)} * {double_sql(weight)}"
+        if name in self.roles.categorical and category is not None:
+            return f"if(string({quoted(name)}) = {text_sql(category)}, {double_sql(weight)}, 0D)"
+        return "0D"
+
+
+def _weights_by_category(table: DataFrame, name: str) -> DataFrame:
+    """One row per listed value of a predictor, with a map from model to weight."""
+    own = table.where((F.col("column_name") == name) & F.col("category").isNotNull())
+    totals = own.groupBy("category", "model_name").agg(F.sum("weight").alias("weight"))
+    one_entry_per_model = F.map_from_entries(F.collect_list(F.struct("model_name", "weight")))
+    return broadcast_if_small(totals.groupBy("category").agg(one_entry_per_model.alias("weights")))
+
+
+def _other_terms(table: DataFrame, roles: ColumnRoles) -> DataFrame:
+    """Each model's total weight per continuous predictor, and its intercept even if that is 0."""
+    name = F.col("column_name")
+    is_number = name.isin(*roles.continuous)
+    return table.groupBy("model_name", F.when(is_number, name).alias("column_name")).agg(
+        F.lit(None).cast("string").alias("category"),
+        F.sum(F.when(name.isNull() | is_number, F.col("weight")).otherwise(0.0)).alias("weight"),
+    )
+
+
+def _sum(parts: Sequence[str]) -> str:
+    """A sum in SQL, bracketed in halves so that a long one does not nest deeply."""
+    middle = len(parts) // 2
+    return f"({_sum(parts[:middle])} + {_sum(parts[middle:])})" if middle else parts[0]

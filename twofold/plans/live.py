@@ -73,8 +73,8 @@ STREAM_LATEST_SNAPSHOT_SQL = sql.LATEST_RECORDS
 
 def stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score each arriving record with every scorecard, and append its scores once."""
-    scorecards = Scorecards.from_table(read_table(spark, data_dir, "scorecards"))
-    table = records.scored(_feed(spark, data_dir), RECORD_ID, subscriber_roles(), scorecards, _folder(spark, work_dir))
+    scorecards = Scorecards.from_table(read_table(spark, data_dir, "scorecards"), subscriber_roles())
+    table = records.scored(_feed(spark, data_dir), RECORD_ID, scorecards, _folder(spark, work_dir))
     return table.catch_up().select(RECORD_ID, "model_name", LINE_ID, "probability", "prediction")
 
 

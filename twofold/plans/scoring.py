@@ -36,8 +36,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def scorecard_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each of the analysts' scorecards to every cleaned subscriber."""
-    scorecards = Scorecards.from_table(read_table(spark, data_dir, "scorecards"))
-    return scorecards.score(cleaned_subscribers(spark, data_dir), subscriber_roles(), keep=[LINE_ID, CHURN])
+    scorecards = Scorecards.from_table(read_table(spark, data_dir, "scorecards"), subscriber_roles())
+    return scorecards.score(cleaned_subscribers(spark, data_dir), keep=[LINE_ID, CHURN])
 
 
 SCORECARD_SCORING_SQL = f"WITH {sql.CLEANED} {sql.scorecard_scores('cleaned', keep='phone_number, churn')}"

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from twofold.functions.columns import column, columns
-from twofold.operators.roles import ColumnRoles
 from twofold.operators.scorecards import Scorecards
 from twofold.streaming.sinks import LiveTable, appended_table, upserted_table
 from twofold.streaming.sources import csv_stream, first_deliveries
@@ -33,7 +32,8 @@ def latest_snapshot(feed: DataFrame, key: str, newest_by: Sequence[str], folder:
     return upserted_table(feed.where(column(key).isNotNull()), folder, [key], newest_by)
 
 
-def scored(feed: DataFrame, record_id: str, roles: ColumnRoles, scorecards: Scorecards, folder: str) -> LiveTable:
+def scored(feed: DataFrame, record_id: str, scorecards: Scorecards, folder: str) -> LiveTable:
     """One row per record and scorecard, with its probability and prediction."""
+    roles = scorecards.roles
     records = first_deliveries(feed.select(columns([record_id, roles.id, *roles.predictors])), record_id)
-    return appended_table(scorecards.score(records, roles, keep=[record_id, roles.id]), folder)
+    return appended_table(scorecards.score(records, keep=[record_id, roles.id]), folder)
