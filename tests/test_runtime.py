@@ -1,7 +1,9 @@
 """The rules on shared storage, caches, broadcasts and collected rows."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
@@ -21,10 +23,27 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(configured in path for path in runtime.stored(spark.range(3)).inputFiles())
 
 
-def test_a_cluster_must_name_a_shared_folder():
+def test_a_block_deletes_its_own_tables_and_no_others(spark):
+    def folder_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    earlier = folder_of(runtime.stored(spark.range(1)))
+    with runtime.temporary_tables(spark) as keep:
+        (from_a_thread,) = runtime.side_by_side(spark, lambda n: folder_of(runtime.stored(spark.range(n))), [2])
+        with runtime.temporary_tables(spark) as keep_for_outer_block:
+            inner = folder_of(runtime.stored(spark.range(3)))
+            handed_up = keep_for_outer_block(spark.range(4))
+        assert not inner.exists() and from_a_thread.exists()
+        result = keep(handed_up)
+    assert not from_a_thread.exists() and not folder_of(handed_up).exists()
+    assert earlier.exists() and result.count() == 4
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(session_without_a_folder("yarn", {}))
-    session = session_without_a_folder("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+        runtime.shared_folder(session_without_a_folder(master, {}))
+    session = session_without_a_folder(master, {"spark.checkpoint.dir": "hdfs:///shared"})
     runtime.shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 

@@ -2,7 +2,8 @@
 
 Whatever a job reads more than once is written to the shared folder named by
 ``spark.checkpoint.dir``, so losing an executor costs a task and never a result. Executor caches
-are used only inside ``with cached(...)`` blocks, so no job leaves one behind.
+are used only inside ``with cached(...)`` blocks, so no job leaves one behind. Stored tables last
+until the end of the enclosing ``with temporary_tables(...)`` block, if there is one.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from twofold.sources.filesystem import read_parquet, temporary_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -32,6 +35,9 @@ BROADCAST_LIMIT_SETTING = "twofold.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 MAX_THREADS = 8
 
+# A property of the calling thread, which the threads of side_by_side inherit.
+_SCOPE_PROPERTY = "twofold.temporaryFolder"
+
 _folder_lock = threading.Lock()
 
 
@@ -41,7 +47,7 @@ class TooManyRowsError(ValueError):
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,14 +70,43 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return _unused_path(_current_folder(spark), purpose)
 
 
 def stored(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once, into Parquet. For wide rows, whose readers need only some columns."""
-    folder = new_work_folder(df.sparkSession, "table")
+    return _write_table(df, _current_folder(df.sparkSession), partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete, at the end of the block, the tables and work folders that were made during it.
+
+    They go to a new folder of the block's own, and nothing else is deleted. The block receives a
+    function like :func:`stored` for the results that must outlive it. Blocks can be nested.
+    """
+    context, outside = spark.sparkContext, _current_folder(spark)
+    enclosing = context.getLocalProperty(_SCOPE_PROPERTY)
+    with temporary_folder(spark, outside) as own:
+        context.setLocalProperty(_SCOPE_PROPERTY, own)
+        try:
+            yield lambda result: _write_table(result, outside)
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, enclosing)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+
+
+def _unused_path(parent: str, purpose: str) -> str:
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _write_table(df: DataFrame, parent: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    folder = _unused_path(parent, "table")
     df.write.parquet(folder, partitionBy=list(partition_by))
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return read_parquet(df.sparkSession, [folder], df.schema)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through the session's Hadoop file system, so they work on whatever storage Spark reads.
-Nothing here replaces or removes a file.
+Nothing here replaces a file, and only a temporary folder is ever removed, by the block that made it.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,6 +49,18 @@ def require_new_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} is not empty, and results are never overwritten.")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name below ``parent``, and remove it at the end of the block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _locate(spark, folder)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
     file_system, hadoop_path = _locate(spark, path)
