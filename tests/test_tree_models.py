@@ -8,19 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import QUICK, as_arrays, assert_same_rows
-from twofold import ColumnRoles, ModelSettings, prepare
-from twofold.models.boosting import bin_centres, fit_boosted_trees, merge_binned_rows, stage_curve
+from tests.support import QUICK, assert_same_rows
+from twofold import RANDOM_FOREST, ColumnRoles, ModelSettings, prepare
+from twofold.models.boosting import fit_boosted_trees, stage_curve
 from twofold.models.forest import fit_forest
 from twofold.models.trees import column_importances, node_table
 from twofold.operators.evaluation import model_stats
-from twofold.plans import inspection
+from twofold.plans import inspection, training
 from twofold.plans.tables import subscriber_roles
 
 
 @pytest.fixture(scope="module")
 def forest(churn_data):
-    return fit_forest(churn_data.split.train, QUICK, seed=1, trees_per_grove=10)
+    return fit_forest(churn_data.split.train, QUICK, seed=1)
 
 
 @pytest.fixture(scope="module")
@@ -44,18 +44,28 @@ def test_the_defaults_are_the_full_size_models():
     assert ModelSettings() == ModelSettings(100, 10, 5, 1000, True, False, True, 0.8, 0.4)
 
 
-def test_groves_make_one_forest_of_different_trees(churn_data):
-    settings = replace(QUICK, n_trees=7)
-    first, again = (fit_forest(churn_data.split.train, settings, seed=2, trees_per_grove=3) for _ in range(2))
+def test_a_seed_repeats_a_forest_of_different_trees(churn_data):
+    first, again = (fit_forest(churn_data.split.train, replace(QUICK, n_trees=7), seed=2) for _ in range(2))
 
     def shapes(model):
-        return [tree.toDebugString.split("\n", 1)[1] for grove in model.stages[:-1] for tree in grove.trees]
+        return [tree.toDebugString.split("\n", 1)[1] for tree in model.trees]
 
-    assert [grove.getNumTrees for grove in first.stages[:-1]] == [3, 2, 2]
     assert len(set(shapes(first))) == 7
     assert shapes(first) == shapes(again)
 
 
+def test_all_trees_share_the_borders_of_their_bins(spark):
+    rows = spark.range(30_000).selectExpr("id", "randn(1) AS x").withColumn("y", F.expr("x > randn(99)"))
+    data = prepare(rows, ColumnRoles("id", "y", continuous=["x"]))
+    model = fit_forest(data.split.train, ModelSettings(n_trees=130, max_depth=3, max_bins=5), seed=1)
+    assert node_table(spark, model, data.encoding).select("threshold").dropna().distinct().count() <= 5
+
+
+def test_the_forest_at_its_full_size(spark, small_tables):
+    result = training.train_churn_model(spark, small_tables, RANDOM_FOREST, ModelSettings())
+    assert result.model.getNumTrees == 1000 and result.stats.first().auc > 55
+
+
 @pytest.mark.parametrize("kind", ["forest", "boosted"])
 def test_held_out_accuracy(request, churn_data, kind):
     assert model_stats(request.getfixturevalue(kind).transform(churn_data.split.test)).first().auc > 62
@@ -74,23 +84,12 @@ def test_exported_nodes_reproduce_the_models_probabilities(request, spark, churn
         assert row.prediction == (row.probability[1] > 0.5)
 
 
-def test_binned_rows_are_merged_without_changing_any_prediction(spark):
-    df = spark.range(20_000).selectExpr("id", "string(id % 3) AS c", "randn(1) AS x", "int(rand(2) < 0.004) AS rare")
-    rows = df.withColumn("y", F.expr("x + randn(3) + 9 * rare > 0.5"))
-    train = prepare(rows, ColumnRoles("id", "y", ["c"], ["x", "rare"])).split.train
-    merged = merge_binned_rows(train, max_bins=5)
-    assert merged.count() <= 3 * 5 * 2 * 2
-    assert set(as_arrays(merged)[0][:, 3]) == {0, 1}
-
-    model = fit_boosted_trees(train, replace(QUICK, max_iter=3), seed=1)
-    on_merged = model.transform(merged).groupBy("label", "prediction").agg(F.sum("weight"))
-    assert_same_rows(on_merged, model.transform(train).groupBy("label", "prediction").count())
-
-
-def test_spare_bins_go_to_the_values_beside_a_dominant_one():
-    assert bin_centres(range(0, 101, 5), 5) == [10, 30, 50, 70, 90]
-    assert bin_centres([0] + [1] * 20, 5) == [0, 1]
-    assert len(bin_centres([0] * 14 + [1, 2, 3, 4, 5, 6, 7], 5)) == 5
+def test_boosting_finds_a_sparse_predictor_with_a_long_tail(spark):
+    x = "CASE WHEN id < 10 THEN 9999.9D WHEN id % 25 = 0 THEN 1 + id % 301 ELSE 0 END AS x"
+    rows = spark.range(20_000).selectExpr("id", "string(id % 3) AS noise", x).withColumn("y", F.expr("x > 0"))
+    split = prepare(rows, ColumnRoles("id", "y", ["noise"], ["x"])).split
+    model = fit_boosted_trees(split.train, ModelSettings(max_iter=3, max_depth=3, max_bins=5), seed=1)
+    assert model_stats(model.transform(split.test)).first().auc >= 99
 
 
 def test_the_stage_curve_agrees_with_sparks_own_losses(churn_data, boosted):

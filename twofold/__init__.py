@@ -11,8 +11,10 @@ from twofold.models.classifiers import (
 )
 from twofold.models.release import ReleasedModel
 from twofold.operators.encoding import Encoding, NotBinaryError
+from twofold.operators.imputation import FillValues
 from twofold.operators.roles import ColumnRoles, assign_roles
 from twofold.operators.splitting import Split, split_rows
+from twofold.runtime import temporary_tables
 from twofold.session import build_session
 from twofold.settings import InvalidSettingsError, ModelSettings, SplitSettings
 from twofold.sources.files import load, save
@@ -30,6 +32,7 @@ __all__ = [
     "Comparison",
     "Encoding",
     "Exploration",
+    "FillValues",
     "InvalidSettingsError",
     "ModelResult",
     "ModelSettings",
@@ -47,5 +50,6 @@ __all__ = [
     "prepare_in_stages",
     "save",
     "split_rows",
+    "temporary_tables",
     "train_and_test",
 ]

@@ -68,6 +68,7 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> Mapping[str, Data
     reports = run.publish_reports(f"{args.output}/reports")
     for result in run.results:
         run.release(result.classifier.name).save(spark, f"{args.output}/models/{result.classifier.short_name}")
+    run.save_champion(f"{args.output}/models/champion")
     return reports
 
 

@@ -1,43 +1,28 @@
-"""Gradient-boosted trees, fitted on distinct binned rows.
-
-Boosting makes one pass per level of every tree, a thousand with the default settings. But a tree
-sees only which bin a number falls in, so rows that agree in all bins and in the label can be one
-row with a weight. With few bins the number of such rows stops growing long before the table does.
-"""
+"""Gradient-boosted trees, and the course of their losses from tree to tree."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import chain, count, pairwise
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import double_sql
-from twofold.operators.profiling import exact_quantiles
 from twofold.operators.splitting import SIDE, TEST, TRAIN, Split
 from twofold.runtime import checkpointed, shared_folder
 from twofold.settings import ModelSettings
 
-# With more bins than this, binned rows repeat too seldom for merging them to pay.
-MAX_BINS_FOR_MERGING = 10
-
 # Each tree's residuals depend on all earlier trees until they are checkpointed.
 _TREES_PER_CHECKPOINT = 2
 
-_MIN_ROWS_PER_TASK = 8_000
-_MAX_ROWS_PER_TASK = 1_000_000
-
 
 def fit_boosted_trees(train: DataFrame, settings: ModelSettings, seed: int) -> GBTClassificationModel:
     """Fit ``max_iter`` trees under logistic loss with step 0.1, each on all rows and features."""
     shared_folder(train.sparkSession)
-    estimator = GBTClassifier(
+    return GBTClassifier(
         maxIter=settings.max_iter,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
@@ -47,49 +32,7 @@ def fit_boosted_trees(train: DataFrame, settings: ModelSettings, seed: int) -> G
         featureSubsetStrategy="all",
         checkpointInterval=_TREES_PER_CHECKPOINT,
         seed=seed,
-    )
-    if settings.max_bins > MAX_BINS_FOR_MERGING:
-        return estimator.fit(train)
-    return estimator.setWeightCol("weight").fit(_sized_for_passes(merge_binned_rows(train, settings.max_bins)))
-
-
-def merge_binned_rows(train: DataFrame, max_bins: int) -> DataFrame:
-    """``label, features, weight`` with every number moved to the nearest of its bin centres.
-
-    Spark puts a tree's thresholds halfway between neighbouring values, which are then the borders
-    of these bins. So a model fitted on the result applies to unbinned rows as it is.
-    """
-    n_indicators, n_features = _layout(train)
-    names = [f"number_{slot}" for slot in range(n_indicators, n_features)]
-    binned = train.select("label", "features")
-    if names:
-        parts = _slice(binned, "numbers", range(n_indicators, n_features))
-        parts = parts.withColumn("numbers", vector_to_array(F.col("numbers")))
-        parts = parts.withColumns({name: F.col("numbers")[offset] for offset, name in enumerate(names)})
-
-        grids: dict[str, list[float]] = {name: [] for name in names}
-        for row in exact_quantiles(parts, names, range(0, 101, 5)).dropna().collect():
-            grids[row.column_name].append(row.quantile)
-        parts = parts.withColumns({name: _nearest(name, bin_centres(grids[name], max_bins)) for name in names})
-        if n_indicators:
-            parts, names = _slice(parts, "indicators", range(n_indicators)), ["indicators", *names]
-        binned = VectorAssembler(inputCols=names, outputCol="features").transform(parts.drop("features"))
-    return checkpointed(binned.groupBy("label", "features").agg(F.count("*").cast("double").alias("weight")))
-
-
-def bin_centres(quantiles: Sequence[float], max_bins: int) -> list[float]:
-    """Up to ``max_bins`` distinct values, evenly spaced by rank.
-
-    Where one value is so frequent that it would be picked several times, the spare picks are
-    spread over the other values.
-    """
-    centres: set[float] = set()
-    rest = sorted(quantiles)
-    while rest and len(centres) < max_bins:
-        spare = max_bins - len(centres)
-        centres.update(rest[len(rest) * (2 * pick + 1) // (2 * spare)] for pick in range(spare))
-        rest = [value for value in rest if value not in centres]
-    return sorted(centres)
+    ).fit(train)
 
 
 def stage_curve(model: GBTClassificationModel, split: Split) -> DataFrame:
@@ -141,29 +84,3 @@ def _stage_sums(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
 
     schema = f"{SIDE} string, n_trees int, n_rows bigint, loss double, n_right bigint"
     return scored.drop("features").mapInPandas(add_up, schema)
-
-
-def _sized_for_passes(merged: DataFrame) -> DataFrame:
-    """Partition by row count. Binned rows compress so well that sizing by bytes gives too few tasks."""
-    n_rows, cores = merged.count(), merged.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_rows // _MIN_ROWS_PER_TASK, cores), n_rows // _MAX_ROWS_PER_TASK + 1)
-    return checkpointed(merged.repartition(n_tasks, "features"))
-
-
-def _layout(frame: DataFrame) -> tuple[int, int]:
-    """How many indicators the feature vector starts with, and its length."""
-    described = frame.schema["features"].metadata.get("ml_attr", {})
-    indicators = {attribute["idx"] for attribute in described.get("attrs", {}).get("binary", [])}
-    n_features = described["num_attrs"] if "num_attrs" in described else len(frame.first().features)
-    return next(slot for slot in count() if slot not in indicators), n_features
-
-
-def _slice(frame: DataFrame, output: str, slots: range) -> DataFrame:
-    return VectorSlicer(inputCol="features", outputCol=output, indices=list(slots)).transform(frame)
-
-
-def _nearest(number: str, centres: Sequence[float]) -> Column:
-    nearest = double_sql(max(centres, default=0.0))
-    for low, high in reversed(list(pairwise(centres))):
-        nearest = f"if({number} <= {double_sql((low + high) / 2)}, {double_sql(low)}, {nearest})"
-    return F.expr(nearest)

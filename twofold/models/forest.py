@@ -1,36 +1,19 @@
-"""A random forest, grown as several groves that vote together.
-
-While Spark grows a forest it keeps, for every row, a sample count and a current node per tree:
-some 10 kB per row for a thousand trees. The trees are independent, so growing them in groves,
-each on all the rows, gives the same kind of forest with a fraction of that memory. It also lets
-groves grow side by side when one alone would leave cores idle.
-"""
+"""A random forest."""
 
 from __future__ import annotations
 
-import math
-import random
-
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.param.shared import HasInputCols
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from twofold.functions.metrics import LABELS
-from twofold.runtime import fits_at_once, shared_folder, side_by_side
+from twofold.runtime import shared_folder
 from twofold.settings import ModelSettings
 
-TREES_PER_GROVE = 125
-
 
-class _Grove(RandomForestClassificationModel):
+class _Forest(RandomForestClassificationModel):
     """Wraps its trees for Python only on request. The base class does so at once, at 80 JVM calls each."""
 
     @property
@@ -38,52 +21,25 @@ class _Grove(RandomForestClassificationModel):
         return super().trees
 
 
-class _GroveClassifier(RandomForestClassifier):
-    def _create_model(self, java_model: object) -> _Grove:
-        return _Grove(java_model)
-
-
-class VoteCounter(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces the groves' vote columns by ``rawPrediction``, ``probability`` and ``prediction``."""
-
-    def __init__(self, vote_columns: list[str] | None = None) -> None:
-        super().__init__()
-        self._set(inputCols=vote_columns or [])
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        names = self.getInputCols()
-        tallies = dataset.withColumns({name: vector_to_array(F.col(name)) for name in names})
-        for_0, for_1 = (F.expr(" + ".join(f"{name}[{label}]" for name in names)) for label in LABELS)
-        return tallies.withColumns(
-            {
-                "rawPrediction": array_to_vector(F.array(for_0, for_1)),
-                "probability": array_to_vector(F.array(for_0 / (for_0 + for_1), for_1 / (for_0 + for_1))),
-                "prediction": (for_1 > for_0).cast("double"),
-            }
-        ).drop(*names)
-
-
-def fit_forest(
-    train: DataFrame, settings: ModelSettings, seed: int, trees_per_grove: int = TREES_PER_GROVE
-) -> PipelineModel:
-    """Fit Gini trees on bootstrapped rows, trying the square root of the features at each node."""
-    spark = train.sparkSession
-    shared_folder(spark)
-    n_groves = math.ceil(settings.n_trees / trees_per_grove)
-    seeds = random.Random(seed).sample(range(2**48), n_groves)
-
-    def grow(grove: int) -> RandomForestClassificationModel:
-        model = _GroveClassifier(
-            numTrees=len(range(grove, settings.n_trees, n_groves)),
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            impurity="gini",
-            bootstrap=True,
-            featureSubsetStrategy="auto",
-            cacheNodeIds=True,
-            seed=seeds[grove],
-        ).fit(train)
-        return model.setRawPredictionCol(f"_votes_{grove}").setProbabilityCol("").setPredictionCol("")
-
-    groves = side_by_side(spark, grow, range(n_groves), fits_at_once(train))
-    return PipelineModel([*groves, VoteCounter([grove.getRawPredictionCol() for grove in groves])])
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Forest:
+        return _Forest(java_model)
+
+
+def fit_forest(train: DataFrame, settings: ModelSettings, seed: int) -> RandomForestClassificationModel:
+    """Fit Gini trees on bootstrapped rows, trying the square root of the features at each node.
+
+    Each row remembers its node in every tree, so the growing forest is never sent to the tasks.
+    That takes some 8 bytes per row and tree on the executors, in memory or else on disk.
+    """
+    shared_folder(train.sparkSession)
+    return _ForestClassifier(
+        numTrees=settings.n_trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        impurity="gini",
+        bootstrap=True,
+        featureSubsetStrategy="auto",
+        cacheNodeIds=True,
+        seed=seed,
+    ).fit(train)

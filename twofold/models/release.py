@@ -36,7 +36,7 @@ class ReleasedModel:
         seed: int = DEFAULT_SEED,
     ) -> ReleasedModel:
         """Fit the encoding and a classifier on all the given usable rows, holding none out."""
-        encoding = Encoding.fit_binary(rows, roles)
+        encoding = Encoding.fit_binary(rows, roles, settings.max_categories)
         return cls(encoding, classifier.fit(checkpointed(encoding.model_frame(rows)), settings, seed))
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
-
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.operators.encoding import Encoding
-from twofold.runtime import broadcast_if_small, new_work_folder, side_by_side, small_frame, union_all
+from twofold.runtime import broadcast_if_small, new_work_folder, small_frame
 
-TreeModel = PipelineModel | GBTClassificationModel | RandomForestClassificationModel
+TreeModel = GBTClassificationModel | RandomForestClassificationModel
 
 
 def column_importances(spark: SparkSession, model: TreeModel, encoding: Encoding) -> DataFrame:
@@ -21,8 +18,7 @@ def column_importances(spark: SparkSession, model: TreeModel, encoding: Encoding
 
     The indicators of a categorical predictor are added together.
     """
-    per_slot = sum(part.featureImportances.toArray() * part.getNumTrees for part in _ensembles(model))
-    shares = per_slot / (per_slot.sum() or 1.0)
+    shares = model.featureImportances.toArray()
     importances = {name: float(np.sum(shares[slots])) for name, slots in encoding.slot_ranges.items()}
     ranked = sorted(importances, key=lambda name: (-importances[name], name))
     rows = [(name, importances[name], position) for position, name in enumerate(ranked, start=1)]
@@ -40,25 +36,19 @@ def node_table(spark: SparkSession, model: TreeModel, encoding: Encoding) -> Dat
 
     The nodes are read from the model's saved Parquet form, so they are never walked in Python.
     """
-    parts = _ensembles(model)
-    first_trees = list(accumulate((part.getNumTrees for part in parts), initial=0))
     folder = new_work_folder(spark, "trees")
+    model.save(folder)
+    counts = F.col("impurityStats")
+    if isinstance(model, GBTClassificationModel):
+        weight = 2 * F.lit(model.treeWeights)[F.col("tree_id")]
+        n_rows, value = counts[0], F.col("prediction")
+    else:
+        weight = F.lit(1 / model.getNumTrees)
+        n_rows = counts[0] + F.coalesce(F.get(counts, 1), F.lit(0.0))
+        value = 1 - F.try_divide(counts[0], n_rows)
+    saved = spark.read.parquet(f"{folder}/data").select(F.col("treeID").alias("tree_id"), "nodeData.*")
+    nodes = saved.withColumns({"tree_weight": weight, "n_rows": n_rows, "value": value})
 
-    def saved_nodes(index: int) -> DataFrame:
-        parts[index].save(f"{folder}/{index}")
-        nodes = spark.read.parquet(f"{folder}/{index}/data").select("treeID", "nodeData.*")
-        counts = F.col("impurityStats")
-        if isinstance(parts[index], GBTClassificationModel):
-            weight = 2 * F.lit(parts[index].treeWeights)[F.col("treeID")]
-            n_rows, value = counts[0], F.col("prediction")
-        else:
-            weight = F.lit(1 / first_trees[-1])
-            n_rows = counts[0] + F.coalesce(F.get(counts, 1), F.lit(0.0))
-            value = 1 - F.try_divide(counts[0], n_rows)
-        tree_id = F.col("treeID") + first_trees[index]
-        return nodes.withColumns({"tree_id": tree_id, "tree_weight": weight, "n_rows": n_rows, "value": value})
-
-    nodes = union_all(side_by_side(spark, saved_nodes, range(len(parts))))
     is_split = F.col("leftChild") >= 0
     on_indicator = F.col("split.numCategories") > 0
     border = F.get("split.leftCategoriesOrThreshold", 0)
@@ -83,9 +73,3 @@ def node_table(spark: SparkSession, model: TreeModel, encoding: Encoding) -> Dat
         "impurity",
         F.when(is_split, F.col("gain")).alias("gain"),
     )
-
-
-def _ensembles(model: TreeModel) -> list[GBTClassificationModel | RandomForestClassificationModel]:
-    if isinstance(model, PipelineModel):
-        return [stage for stage in model.stages if isinstance(stage, RandomForestClassificationModel)]
-    return [model]

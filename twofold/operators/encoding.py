@@ -24,6 +24,7 @@ from twofold.operators.vocabulary import (
     with_indicators,
 )
 from twofold.runtime import small_frame, union_all
+from twofold.settings import DEFAULT_MAX_CATEGORIES, InvalidSettingsError
 from twofold.sources import filesystem
 
 STATUS = "_status"
@@ -31,8 +32,6 @@ STATUS = "_status"
 # Vectors with more indicators than this are stored sparsely.
 MAX_DENSE_INDICATORS = 64
 
-MAX_TRAINING_CATEGORIES = 1_000_000
-
 _SPECIFICATION = "encoding.json"
 
 
@@ -58,7 +57,7 @@ class Encoding:
         return cls(roles, fit_vocabularies(df, [*roles.categorical, roles.target], max_common))
 
     @classmethod
-    def fit_binary(cls, df: DataFrame, roles: ColumnRoles, max_categories: int = MAX_TRAINING_CATEGORIES) -> Encoding:
+    def fit_binary(cls, df: DataFrame, roles: ColumnRoles, max_categories: int = DEFAULT_MAX_CATEGORIES) -> Encoding:
         """:meth:`fit` for training, which stops unless the target has exactly two classes.
 
         It also stops at a predictor such as free text, which would give a model a weight per row.
@@ -67,7 +66,8 @@ class Encoding:
         encoding.binary_classes()
         too_varied = [name for name in roles.categorical if encoding.vocabularies[name].size > max_categories]
         if too_varied:
-            raise ValueError(f"{', '.join(too_varied)}: over {max_categories} categories; use the role 'ignored'.")
+            advice = "raise max_categories or use the role 'ignored'"
+            raise InvalidSettingsError(f"{', '.join(too_varied)}: over {max_categories} categories; {advice}.")
         return encoding
 
     @property
@@ -211,9 +211,10 @@ def _dense_features(
     values = F.expr(array_sql([*indicators, *numbers], "double"))
     if as_array:
         return rows, values.alias("features")
-    binary = [{"idx": slot} for slot in range(len(indicators))]
-    described = {"ml_attr": {"num_attrs": len(indicators) + len(numbers), "attrs": {"binary": binary}}}
-    return rows, array_to_vector(values).alias("features", metadata=described)
+    described = {"num_attrs": len(indicators) + len(numbers)}
+    if indicators:
+        described["attrs"] = {"binary": [{"idx": slot} for slot in range(len(indicators))]}
+    return rows, array_to_vector(values).alias("features", metadata={"ml_attr": described})
 
 
 def _sparse_features(

@@ -43,7 +43,7 @@ def tree_model_export(
 
 def boosting_stage_curve(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Follow the training and test loss tree by tree, to see where boosting starts to overfit."""
-    split = churn_training_data(spark, data_dir).split
+    split = churn_training_data(spark, data_dir, settings).split
     return stage_curve(fit_boosted_trees(split.train, settings, DEFAULT_SEED), split)
 
 
@@ -51,7 +51,7 @@ def _weights_on_all_rows(
     spark: SparkSession, data_dir: str, fit: Callable, measure: Callable[..., linear.Objective], settings: ModelSettings
 ) -> DataFrame:
     rows = stored(usable_subscribers(spark, data_dir))
-    encoding = Encoding.fit_binary(rows, subscriber_roles())
+    encoding = Encoding.fit_binary(rows, subscriber_roles(), settings.max_categories)
     frame = checkpointed(encoding.model_frame(rows))
     model = fit(frame, settings)
     objective = measure(model, frame, settings).value
@@ -61,7 +61,7 @@ def _weights_on_all_rows(
 def _describe_tree_models(
     spark: SparkSession, data_dir: str, describe: Callable[..., DataFrame], settings: ModelSettings
 ) -> DataFrame:
-    data = churn_training_data(spark, data_dir)
+    data = churn_training_data(spark, data_dir, settings)
 
     def fit_and_describe(classifier: Classifier) -> DataFrame:
         model = classifier.fit(data.split.train, settings, DEFAULT_SEED)

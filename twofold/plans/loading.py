@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from twofold.plans import sql
 from twofold.plans.tables import (
     CHURN,
+    CHURN_CLASSES,
     EXTRACT_OPTIONS,
     LINE_ID,
     SUBSCRIBER_COLUMNS,
@@ -128,7 +129,9 @@ def staged_preparation(spark: SparkSession, data_dir: str, work_dir: str | None
     Given the ``work_dir`` of a run that was stopped, it does only what that run left undone.
     """
     work_dir = work_dir or new_work_folder(spark, "stages")
-    datasets = prepare_in_stages(spark, lambda: csv_import(spark, data_dir), LINE_ID, CHURN, work_dir)
+    datasets = prepare_in_stages(
+        spark, lambda: csv_import(spark, data_dir), LINE_ID, CHURN, work_dir, classes=CHURN_CLASSES
+    )
     return union_all(
         rows.agg(F.lit(position).alias("position"), F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
         for position, (name, rows) in enumerate(datasets.items(), start=1)

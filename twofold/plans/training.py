@@ -14,7 +14,8 @@ from twofold.models import classifiers
 from twofold.models.classifiers import CLASSIFIERS, Classifier, ModelResult, fit_each, train_and_test
 from twofold.models.grouped_logistic import fit_logistic_by_group
 from twofold.operators.cleaning import complete_rows
-from twofold.operators.roles import CATEGORICAL, CONTINUOUS
+from twofold.operators.imputation import FillValues
+from twofold.operators.roles import CATEGORICAL, CONTINUOUS, assign_roles
 from twofold.plans.tables import (
     ACCEPTED,
     CHURN,
@@ -28,6 +29,7 @@ from twofold.plans.tables import (
     read_table,
     restore_extracts,
     subscriber_roles,
+    table_path,
     usable_subscribers,
 )
 from twofold.runtime import new_work_folder, stored
@@ -84,16 +86,28 @@ def catalog_table_comparison(
     return comparison.select(position, model_name, class_0.alias("class_0"), *figures).orderBy(position)
 
 
-def churn_training_data(spark: SparkSession, data_dir: str) -> TrainingData:
+def numeric_only_comparison(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(), work_dir: str | None = None
+) -> DataFrame:
+    """The same run on the wide usage history, which has only numbers, and whose gaps count as no usage."""
+    roles = assign_roles(read_table(spark, data_dir, "usage_history").schema, LINE_ID, CHURN)
+    source, zeros = table_path(data_dir, "usage_history"), FillValues.zeros(roles.continuous)
+    run = compare_classifiers(spark, source, "parquet", LINE_ID, CHURN, settings=settings, fill_values=zeros)
+    reports = run.publish_reports(work_dir or new_work_folder(spark, "reports"))
+    return reports["comparison"].drop("minutes").orderBy("position")
+
+
+def churn_training_data(spark: SparkSession, data_dir: str, settings: ModelSettings) -> TrainingData:
     """The usable subscribers, encoded and split 80:20."""
-    return prepare(stored(usable_subscribers(spark, data_dir)), subscriber_roles())
+    rows = stored(usable_subscribers(spark, data_dir))
+    return prepare(rows, subscriber_roles(), max_categories=settings.max_categories)
 
 
 def train_churn_model(
     spark: SparkSession, data_dir: str, classifier: Classifier, settings: ModelSettings
 ) -> ModelResult:
     """Fit and test one classifier on the subscribers; the result holds the model and its timing."""
-    return train_and_test(classifier, churn_training_data(spark, data_dir).split, settings)
+    return train_and_test(classifier, churn_training_data(spark, data_dir, settings).split, settings)
 
 
 def logistic_regression(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
@@ -119,7 +133,7 @@ def gradient_boosting(spark: SparkSession, data_dir: str, settings: ModelSetting
 def holdout_predictions(spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Give every usable subscriber with its label and side, and on the test side all four predictions."""
     rows, roles = stored(usable_subscribers(spark, data_dir)), subscriber_roles()
-    split = prepare(rows, roles, keep=roles.required).split
+    split = prepare(rows, roles, keep=roles.required, max_categories=settings.max_categories).split
     predicted = classifiers.holdout_predictions(split, fit_each(CLASSIFIERS, split.train, settings))
     predictions = [f"{classifier.short_name}_prediction" for classifier in CLASSIFIERS]
     return stored(predicted.select(*rows.columns, "label", "split", *predictions))

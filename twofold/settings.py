@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 DEFAULT_SEED = 1234
+DEFAULT_MAX_CATEGORIES = 1_000_000
 SPLIT_METHODS = ("row", "id", "random")
 MAX_TREE_DEPTH = 30
 
@@ -61,6 +62,8 @@ class ModelSettings:
         reg_param: penalty strength of both linear models.
         aggregation_depth: levels in which the linear models add up their gradients. It does not
             change a model; by default it follows the number of partitions.
+        max_categories: training stops before any fit if a predictor has more categories. That is
+            a sign of free text or an id, which would give a model a weight per row.
     """
 
     max_iter: int = 100
@@ -73,6 +76,7 @@ class ModelSettings:
     elasticnet_param: float = 0.8
     reg_param: float = 0.4
     aggregation_depth: int | None = None
+    max_categories: int = DEFAULT_MAX_CATEGORIES
 
     def __post_init__(self) -> None:
         depth = self.aggregation_depth
@@ -85,6 +89,7 @@ class ModelSettings:
                 "elasticnet_param must be 0 to 1": 0 <= self.elasticnet_param <= 1,
                 "reg_param must be finite and not negative": 0 <= self.reg_param < math.inf,
                 "aggregation_depth must be at least 2": depth is None or depth >= 2,
+                "max_categories must be at least 1": self.max_categories >= 1,
             }
         )
 

@@ -7,15 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twofold.models.classifiers import CLASSIFIERS, Classifier, ModelResult, comparison_table, train_and_test
 from twofold.models.release import ReleasedModel
 from twofold.operators.cleaning import complete_rows
 from twofold.operators.evaluation import cells_as_matrix
+from twofold.operators.imputation import FillValues
 from twofold.operators.roles import schema_report
 from twofold.runtime import fits_at_once, side_by_side
 from twofold.settings import ModelSettings, SplitSettings
-from twofold.sources.files import load, publish_each
+from twofold.sources.files import load, publish, publish_each
 from twofold.workflows.exploration import Exploration, explore
 from twofold.workflows.preparation import TrainingData, prepare
 
@@ -42,6 +44,17 @@ class Comparison:
         """One of the models together with the encoding, ready to be saved or to score raw rows."""
         return ReleasedModel(self.data.encoding, self.models[model_name])
 
+    @property
+    def champion(self) -> str:
+        """The name of the model with the highest ``auc``; of equals, the one that comparisons list first."""
+        return self.table.orderBy(F.desc_nulls_last("auc"), "position").first().model_name
+
+    def save_champion(self, folder: str) -> None:
+        """Save the champion as it is, and in ``<folder>/comparison`` the table that marks it ``is_champion``."""
+        champion, table = self.champion, self.table
+        publish(table.withColumn("is_champion", F.col("model_name") == champion), f"{folder}/comparison")
+        self.release(champion).save(table.sparkSession, folder)
+
     def reports(self) -> dict[str, DataFrame]:
         """The reports of every step by name, from the source's schema to the comparison."""
         matrices = cells_as_matrix(self.table, ["model_name"])
@@ -71,6 +84,7 @@ def compare_classifiers(
     read_options: Mapping[str, object] | None = None,
     classifiers: Sequence[Classifier] = CLASSIFIERS,
     positive_label: int = 0,
+    fill_values: FillValues = FillValues({}),
 ) -> Comparison:
     """Load, clean, encode and split a source, then fit and test all classifiers on that one split.
 
@@ -80,8 +94,9 @@ def compare_classifiers(
         split: the training share and the seed, which also seeds the trees.
         role_overrides: roles for columns whose type misleads, such as integer codes.
         positive_label: the label that precision and recall describe; 0 is the commonest class.
+        fill_values: what stands in for missing predictors in the models. The profiles show the gaps.
 
-    Cleaned rows that lack a predictor or the target appear in the profiles but are not modelled.
+    Cleaned rows that still lack a predictor or the target appear in the profiles but are not modelled.
 
     Raises:
         NotBinaryError: before any fitting, unless the target has exactly two classes.
@@ -89,7 +104,8 @@ def compare_classifiers(
     raw = load(spark, source, source_format, **(read_options or {}))
     exploration = explore(raw, id_column, target, role_overrides)
     roles = exploration.roles
-    data = prepare(complete_rows(exploration.cleaned, roles.required), roles, split)
+    usable = complete_rows(fill_values.apply(exploration.cleaned), roles.required)
+    data = prepare(usable, roles, split, max_categories=settings.max_categories)
 
     def run(classifier: Classifier) -> ModelResult:
         return train_and_test(classifier, data.split, settings, split.seed, positive_label)

@@ -15,7 +15,7 @@ from twofold.operators.profiling import numeric_profile
 from twofold.operators.roles import ColumnRoles, assign_roles
 from twofold.operators.splitting import SIDE, Split, split_rows
 from twofold.runtime import checkpointed, side_by_side
-from twofold.settings import SplitSettings
+from twofold.settings import DEFAULT_MAX_CATEGORIES, SplitSettings
 from twofold.sources.filesystem import read_parquet
 from twofold.sources.stages import StageFolder
 
@@ -38,13 +38,17 @@ def split_model_frame(
 
 
 def prepare(
-    rows: DataFrame, roles: ColumnRoles, settings: SplitSettings = SplitSettings(), keep: Sequence[str] = ()
+    rows: DataFrame,
+    roles: ColumnRoles,
+    settings: SplitSettings = SplitSettings(),
+    keep: Sequence[str] = (),
+    max_categories: int = DEFAULT_MAX_CATEGORIES,
 ) -> TrainingData:
     """Encode and split usable rows. Stops unless the target has exactly two classes.
 
     The encoding is fitted on both sides. ``rows`` is read twice, so it should be a stored table.
     """
-    encoding = Encoding.fit_binary(rows, roles)
+    encoding = Encoding.fit_binary(rows, roles, max_categories)
     return TrainingData(encoding, Split(checkpointed(split_model_frame(rows, encoding, settings, keep))))
 
 
@@ -56,14 +60,16 @@ def prepare_in_stages(
     folder: str,
     settings: SplitSettings = SplitSettings(),
     role_overrides: Mapping[str, str] | None = None,
+    classes: Sequence | None = None,
 ) -> dict[str, DataFrame]:
     """Import, clean, profile, encode and split, storing each data set under ``folder``.
 
     Returns the seven stored data sets by name. Called again on the same folder, say after a stop,
     it computes only those that are not finished, and does not touch the source once it is imported.
+    ``classes`` fixes which classes get a column in the reports, so that a stray value cannot alter them.
     """
     stages = StageFolder(spark, folder)
-    stages.claim(repr((id_column, target, settings, sorted((role_overrides or {}).items()))))
+    stages.claim(repr((id_column, target, settings, sorted((role_overrides or {}).items()), classes)))
     imported = stages.ensure("imported", read_source)
     roles = assign_roles(imported.schema, id_column, target, role_overrides)
     cleaned = stages.ensure("cleaned", lambda: clean(imported))
@@ -75,8 +81,8 @@ def prepare_in_stages(
 
     later_stages = {
         "numeric_profile": lambda: numeric_profile(cleaned, roles.continuous),
-        "class_means_report": lambda: class_means_report(cleaned, target, roles.continuous),
-        "categorical_profile": lambda: categorical_profile(cleaned, target, roles.categorical),
+        "class_means_report": lambda: class_means_report(cleaned, target, roles.continuous, classes),
+        "categorical_profile": lambda: categorical_profile(cleaned, target, roles.categorical, classes),
         "target_rate": lambda: target_rate(cleaned, target, id_column),
         "model_frame": model_frame,
     }

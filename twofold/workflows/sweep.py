@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import fields
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from twofold.functions.columns import columns
 from twofold.models.classifiers import CLASSIFIERS, Classifier, train_and_test
 from twofold.operators.encoding import Encoding
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.splitting import Split
-from twofold.runtime import checkpointed, collect_bounded, fits_at_once, side_by_side, small_frame
-from twofold.settings import InvalidSettingsError, ModelSettings, SplitSettings
+from twofold.runtime import checkpointed, fits_at_once, side_by_side, small_frame
+from twofold.settings import DEFAULT_MAX_CATEGORIES, InvalidSettingsError, ModelSettings, SplitSettings
 from twofold.sources.keyed_table import KeyedTable
 from twofold.workflows.preparation import split_model_frame
 
-MAX_RUNS = 100_000
+_RUNS_AT_A_TIME = 64
 
 RESULT_SCHEMA = """
     run_id bigint, model_name string, status string, n_rows bigint, n_train bigint,
@@ -41,6 +42,7 @@ def sweep_settings(
     requests: DataFrame,
     folder: str,
     classifiers: Sequence[Classifier] = CLASSIFIERS,
+    max_categories: int = DEFAULT_MAX_CATEGORIES,
 ) -> DataFrame:
     """Fit and test every classifier under each ``run_id`` of ``requests``; return the results table.
 
@@ -49,17 +51,13 @@ def sweep_settings(
     A run with settings out of range gets the status ``invalid`` and a ``problem``; the rest go on.
     """
     spark = rows.sparkSession
-    encoding = Encoding.fit_binary(rows, roles)
+    encoding = Encoding.fit_binary(rows, roles, max_categories)
     schema = StructType.fromDDL(RESULT_SCHEMA)
     table = KeyedTable(spark, folder, schema, keys=["run_id", "model_name"])
-    stored_results = table.read().select("request", "model_name")
-    finished = set(map(tuple, collect_bounded(stored_results, MAX_RUNS * len(CLASSIFIERS), "stored results")))
 
-    def run(request: Row) -> None:
-        description = json.dumps(request.asDict(), sort_keys=True, default=str)
-        pending = [classifier for classifier in classifiers if (description, classifier.name) not in finished]
-        if not pending:
-            return
+    def run(unfinished: Row) -> None:
+        description, request, model_names = unfinished
+        pending = [classifier for classifier in classifiers if classifier.name in model_names]
 
         def record(results: DataFrame, status: str) -> None:
             labels = {"run_id": request.run_id, "status": status, "request": description}
@@ -79,7 +77,18 @@ def sweep_settings(
 
         side_by_side(spark, fit, pending, fits_at_once(split.train))
 
-    side_by_side(
-        spark, run, collect_bounded(requests.orderBy("run_id"), MAX_RUNS, "requested runs"), fits_at_once(rows)
-    )
+    for runs in batched(_unfinished(requests, classifiers, table.read()).toLocalIterator(), _RUNS_AT_A_TIME):
+        side_by_side(spark, run, runs, fits_at_once(rows))
     return table.read()
+
+
+def _unfinished(requests: DataFrame, classifiers: Sequence[Classifier], results: DataFrame) -> DataFrame:
+    """Each request, as text and as a struct, with the names of the models that have no result for it."""
+    settings = F.struct(*columns(sorted(requests.columns)))
+    wanted = requests.select(
+        F.to_json(settings).alias("request"),
+        settings.alias("settings"),
+        F.explode(F.lit([classifier.name for classifier in classifiers])).alias("model_name"),
+    )
+    missing = wanted.join(results, ["request", "model_name"], "anti")
+    return missing.groupBy("request", "settings").agg(F.collect_set("model_name")).orderBy("settings.run_id")

@@ -20,11 +20,9 @@ from twofold.operators.encoding import Encoding
 from twofold.operators.evaluation import confusion_cells, with_metrics
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.splitting import fold_of_row
-from twofold.runtime import checkpointed, collect_bounded, fits_at_once, side_by_side, small_frame, stored
+from twofold.runtime import checkpointed, fits_at_once, side_by_side, small_frame, stored
 from twofold.settings import DEFAULT_SEED, ModelSettings
 
-MAX_MONTHS = 1200
-
 _CELLS_SCHEMA = ", ".join(f"{cell} bigint" for cell in CELLS)
 
 
@@ -42,7 +40,7 @@ def cross_validate(
     """
     if n_folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
-    encoding = Encoding.fit_binary(rows, roles)
+    encoding = Encoding.fit_binary(rows, roles, settings.max_categories)
     n_label_0, n_label_1 = encoding.vocabularies[roles.target].common.values()
     frame = checkpointed(encoding.model_frame(rows.withColumn("_fold", fold_of_row(rows, n_folds, seed)), ["_fold"]))
 
@@ -65,7 +63,7 @@ def regularization_path(
 
     Returns ``position, reg_param, objective``, the ``log_loss`` part of it, and ``n_nonzero`` weights.
     """
-    frame = checkpointed(Encoding.fit_binary(rows, roles).model_frame(rows))
+    frame = checkpointed(Encoding.fit_binary(rows, roles, settings.max_categories).model_frame(rows))
 
     def fit(step: tuple[int, float]) -> tuple:
         position, reg_param = step
@@ -109,7 +107,6 @@ def monthly_backtest(
             encoding.vectorize(side, ["_label"]).select(F.col("_label").alias("label"), "features")
             for side in (past, present)
         )
-        train = checkpointed(train)
         model = fit_logistic(train, settings)
         objective = logistic_objective(model, train, settings).value
         return (month, n_train, objective, *confusion_cells(model.transform(test)).first())
@@ -124,7 +121,7 @@ def _testable_months(dated: DataFrame) -> list[tuple[date, int]]:
     """The months before which both labels occur, each with the number of earlier rows."""
     per_month = dated.groupBy("_month").agg(F.count("*"), F.count_if(F.col("_label") == 1)).orderBy("_month")
     months, n_before, positive_before = [], 0, 0
-    for month, n_rows, n_positive in collect_bounded(per_month, MAX_MONTHS, "months"):
+    for month, n_rows, n_positive in per_month.toLocalIterator():
         if 0 < positive_before < n_before:
             months.append((month, n_before))
         n_before += n_rows
