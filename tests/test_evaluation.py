@@ -6,14 +6,14 @@ from collections import defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegression
 
-from tests.awkward_tables import SCORECARD_TERMS
-from tests.support import NAN, assert_same_rows, pairwise_auc, physical_plan
+from tests.support import NAN, assert_same_rows, pairwise_auc, physical_plan, session_settings
 from twofold.functions.metrics import METRICS
+from twofold.models.recalibration import ScoreMapping
 from twofold.operators import evaluation, ranking
-from twofold.operators.scorecards import Scorecards, Term
 from twofold.plans import evaluation as jobs
-from twofold.plans.tables import read_table, subscriber_roles
+from twofold.plans.tables import read_table
 from twofold.runtime import small_frame
 
 MATRICES = {
@@ -130,34 +130,35 @@ def test_the_best_threshold_is_the_lowest_among_equals(spark):
     )
 
 
-def test_calibration_covers_both_ends_and_leaves_out_margins(spark):
-    rows = [("p", 0.0, 0.0), ("p", 1.0, 1.0), ("p", 0.0, 0.9), ("p", 1.0, NAN), ("m", 1.0, 0.5), ("m", 0.0, -math.inf)]
+def test_calibration_covers_both_ends_and_reports_margins_apart(spark):
+    rows = [("p", 0.0, 0.0), ("p", 1.0, 1.0), ("p", 0.0, 0.9), ("p", 1.0, NAN), ("m", 1.0, 0.5), ("m", 0.0, -1.5)]
     log = small_frame(spark, rows, "model string, label double, score double")
-    expected = [("p", 1, 1, 0.0, 0.0, 0.27), ("p", 10, 2, 0.95, 0.5, 0.27)]
-    assert_same_rows(ranking.calibration_table(log, ["model"]), expected)
-
-
-def test_scorecards_need_no_shuffle_and_may_be_long_or_absent(accounts, account_roles):
-    unused = [Term("plan", f"plan {number}", 9.0) for number in range(300)]
-    terms = {"long": [Term(None, None, -1.0), Term("plan", "plus", 1.0), *unused], "steep": [Term("mins", None, -99.0)]}
-    scores = Scorecards(account_roles, terms).score(accounts.where("id IN ('a3', 'a6')"), keep=["id"])
-    assert "Exchange" not in physical_plan(scores)
     assert_same_rows(
-        scores,
+        ranking.calibration_table(log, ["model"]),
         [
-            ("a3", "long", 0.5, 0),
-            ("a6", "long", 1 / (1 + math.e), 0),
-            ("a3", "steep", 0.0, 0),
-            ("a6", "steep", None, None),
+            ("p", 1, 1, 0.0, 0.0, 0.27, "ok"),
+            ("p", 10, 2, 0.95, 0.5, 0.27, "ok"),
+            ("m", 6, 1, 0.5, 1.0, 1.25, "ok"),
+            ("m", None, 1, -1.5, 0.0, 1.25, "out_of_range"),
         ],
     )
-    assert Scorecards(account_roles, {}).score(accounts).isEmpty()
 
 
-def test_scorecards_too_long_for_the_plan_score_the_same_by_joins(spark, small_tables, as_on_a_cluster):
-    given = read_table(spark, small_tables, "scorecards").drop("term_id")
-    table = given.union(spark.createDataFrame(2 * SCORECARD_TERMS, given.schema))
-    inline, joined = (Scorecards.from_table(table, subscriber_roles(), max_inline) for max_inline in (500, 3))
-    assert joined.lookups and not inline.lookups
-    rows = read_table(spark, small_tables, "subscribers")
-    assert_same_rows(joined.score(rows, ["phone_number"]), inline.score(rows, ["phone_number"]))
+def test_recalibration_agrees_with_sparks_isotonic_regression(spark, medium_tables):
+    log = read_table(spark, medium_tables, "scored_cases")
+    converted = jobs.score_recalibration(spark, medium_tables).join(log.select("score_id", "label"), "score_id")
+    assert converted.count() == log.count()
+    for name in ("Support Vector Machine", "Random Forest", "Majority Baseline"):
+        own = ranking.ranked_rows(converted.where(converted.model_name == name))
+        rows = IsotonicRegression(featuresCol="score").fit(own.repartition(1)).transform(own).collect()
+        assert [row.probability for row in rows] == pytest.approx([row.prediction for row in rows])
+
+
+def test_scores_between_beyond_and_without_a_mapping(spark, as_on_a_cluster):
+    known = [(None, float(score >= border), float(score)) for score in range(300) for border in (100, 200)]
+    asked = [(None, -math.inf, 0.0), (None, 99.9, 0.0), (None, 100.0, 0.5), (None, 199.5, 0.5), (None, math.inf, 1.0)]
+    asked += [(None, NAN, None), (None, None, None), ("never labelled", 1.0, None)]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "70"}):
+        mapping = ScoreMapping.fit(small_frame(spark, known, "model string, label double, score double"), ["model"])
+    assert mapping.steps.count() == 3
+    assert_same_rows(mapping.apply(small_frame(spark, [row[:2] for row in asked], "model string, score double")), asked)

@@ -51,6 +51,14 @@ def test_class_headings_never_clash(spark):
     assert_same_rows(report, [("x", 1, 1, 1, 1)])
 
 
+def test_any_number_of_classes_is_explored(spark):
+    rows = spark.range(1100).selectExpr("id", "string(id % 2) AS c", "id AS x", "id AS y")
+    exploration = explore(rows, "id", "y")
+    sizes = dict(exploration.figures().groupBy("report").count().collect())
+    assert (sizes["class_means"], sizes["categorical"], sizes["target_rate"]) == (1100, 2200, 2200)
+    assert [sum(row[2:]) for row in exploration.categorical_profile.collect()] == [550, 550]
+
+
 def test_quantiles_agree_with_sparks_zero_error_summary(subscribers):
     ours = profiling.exact_quantiles(subscribers, ["data_bytes"]).orderBy("percentile").collect()
     theirs = subscribers.approxQuantile("data_bytes", [p / 100 for p in profiling.PERCENTILES], 0)

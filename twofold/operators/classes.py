@@ -1,7 +1,8 @@
 """Reports against the target: its classes, their rates, predictor means and crosstabs.
 
 They take any number of classes. Reports with a column per class also have one for ``other``,
-which gathers the rows of all classes that are not listed, the null class included.
+which gathers the rows of all classes that are not listed, the null class included. Reports
+with a row per class list every class, however many there are.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import column
@@ -18,9 +19,10 @@ from twofold.operators.ordering import SortedGroups
 from twofold.operators.profiling import percentile_bands
 from twofold.operators.reshaping import aggregate_numbers, long_texts, with_every_column
 from twofold.operators.roles import ColumnRoles
-from twofold.runtime import collect_bounded
+from twofold.runtime import broadcast_if_small, checkpointed, fits_broadcast
 
-MAX_CLASSES = 1000
+# Unless the caller lists the classes, so many of the commonest get a column, and the rest are ``other``.
+DEFAULT_CLASS_COLUMNS = 100
 
 _CLASS = "_class"
 
@@ -30,10 +32,11 @@ def target_classes(df: DataFrame, target: str) -> DataFrame:
     return df.select(column(target)).distinct()
 
 
-def list_classes(df: DataFrame, target: str) -> list:
-    """The classes as a list in ascending order, with ``None`` last if it occurs."""
-    ordered = target_classes(df, target).orderBy(column(target).asc_nulls_last())
-    return [row[0] for row in collect_bounded(ordered, MAX_CLASSES, f"classes of {target}")]
+def list_classes(df: DataFrame, target: str, n_commonest: int = DEFAULT_CLASS_COLUMNS) -> list:
+    """The commonest classes as a list in ascending order, with ``None`` last if it is among them."""
+    sizes = df.groupBy(column(target).alias(_CLASS)).count()
+    commonest = sizes.orderBy(F.desc("count"), _CLASS).limit(n_commonest)
+    return [row[_CLASS] for row in commonest.orderBy(F.col(_CLASS).asc_nulls_last()).collect()]
 
 
 def class_counts(df: DataFrame, target: str) -> DataFrame:
@@ -47,11 +50,18 @@ def target_rate(df: DataFrame, target: str, id_column: str) -> DataFrame:
     ``count_pct`` is the count as a fraction of all rows that have an id, so rows without one
     make the rates add up to more than 1.
     """
-    counts = df.groupBy(column(target).alias(_CLASS)).agg(
-        F.count("*").alias("count"), F.count(column(id_column)).alias("ids"), F.lit(1).alias("classes")
+    counts = checkpointed(
+        df.groupBy(F.lit(target).alias("column_name"), column(target).alias(_CLASS)).agg(
+            F.count("*").alias("count"), F.count(column(id_column)).alias("ids"), F.lit(1).alias("classes")
+        )
     )
-    ordered = SortedGroups(counts.withColumn("column_name", F.lit(target)), ["column_name"], [F.desc(_CLASS)])
-    return ordered.with_running_totals(["classes", "ids"]).select(
+    if fits_broadcast(counts):
+        few_classes = Window.partitionBy("column_name")
+        ranks = F.row_number().over(few_classes.orderBy(F.desc(_CLASS)))
+        ranked = counts.withColumns({"classes_through": ranks, "ids_total": F.sum("ids").over(few_classes)})
+    else:
+        ranked = SortedGroups(counts, ["column_name"], [F.desc(_CLASS)]).with_running_totals(["classes", "ids"])
+    return ranked.select(
         F.col("classes_through").cast("int").alias("position"),
         F.col(_CLASS).alias(target),
         "count",
@@ -101,6 +111,15 @@ def categorical_profile(
     return long.groupBy("column_name", "value").agg(*count_classes(F.col(_CLASS), classes))
 
 
+def category_counts(df: DataFrame, target: str, categorical: Sequence[str]) -> DataFrame:
+    """:func:`categorical_profile` with the classes as rows: ``column_name, value, class, count``, zeros included."""
+    long = long_texts(df, categorical, keep=[column(target).alias(_CLASS)])
+    counts = checkpointed(long.groupBy("column_name", "value", F.col(_CLASS).alias("class")).count())
+    classes = broadcast_if_small(counts.select("column_name", "class").distinct())
+    zeros = counts.select("column_name", "value").distinct().join(classes, "column_name").withColumn("count", F.lit(0))
+    return counts.unionByName(zeros).groupBy("column_name", "value", "class").agg(F.sum("count").alias("count"))
+
+
 def information_value(df: DataFrame, roles: ColumnRoles, classes: Sequence) -> DataFrame:
     """How well each predictor alone separates two classes: ``column_name, n_groups, information_value``.
 

@@ -7,8 +7,10 @@ its size calls for and still gives exact results.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,9 +86,40 @@ class SortedGroups:
         return self._sliced.groupBy(*self._slice_key).agg(*map(F.expr, aggregates))
 
     def _join(self, per_slice: DataFrame) -> DataFrame:
-        # With a group per column, there are at most as many rows as columns and slices together.
-        side = F.broadcast(per_slice) if self._keys == ["column_name"] else broadcast_if_small(per_slice)
-        return join_on_groups(self._sliced, side, [*self._keys, _SLICE])
+        return join_on_groups(self._sliced, broadcast_if_small(per_slice), [*self._keys, _SLICE])
+
+
+def number_slicer(df: DataFrame, name: str, output: str, n_slices: int | None = None) -> Bucketizer:
+    """Numbers the stretches into which the quantiles of a column cut it, by default one per shuffle partition."""
+    n_slices = n_slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    borders = df.approxQuantile(name, [part / n_slices for part in range(n_slices)], 1 / (4 * n_slices))
+    splits = sorted({-math.inf, 0.0, *borders, math.inf})
+    return Bucketizer(splits=splits, inputCol=name, outputCol=output, handleInvalid="keep")
+
+
+def running_totals(
+    df: DataFrame, keys: Sequence[str], slice_column: str, order: Sequence[Column], counts: Sequence[str]
+) -> DataFrame:
+    """:meth:`SortedGroups.with_running_totals` in one shuffle, for rows that bring their slice along.
+
+    The slice must never fall as the order rises. Totals within slices are stored, and those of a
+    group's earlier slices are added when they are read.
+    """
+    in_slice = Window.partitionBy(*columns([*keys, slice_column])).orderBy(*order)
+    up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = stored(df.withColumns({f"{name}_through": F.sum(name).over(up_to_row) for name in counts}))
+
+    up_to_slice = Window.partitionBy(*columns(keys)).orderBy(slice_column)
+    all_slices = up_to_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slices = rows.groupBy(*columns([*keys, slice_column])).agg(*(F.sum(name).alias(name) for name in counts))
+    offsets = slices.select(
+        *columns([*keys, slice_column]),
+        *((F.sum(name).over(up_to_slice) - F.col(name)).alias(f"_{name}_before") for name in counts),
+        *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in counts),
+    )
+    joined = join_on_groups(rows, broadcast_if_small(offsets), [*keys, slice_column])
+    totals = {f"{name}_through": F.col(f"_{name}_before") + F.col(f"{name}_through") for name in counts}
+    return joined.withColumns(totals).drop(*(f"_{name}_before" for name in counts))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import rows_of, text_sql
-from twofold.operators.classes import categorical_profile, class_means_report, list_classes, target_rate
+from twofold.operators.classes import (
+    categorical_profile,
+    category_counts,
+    class_means,
+    class_means_report,
+    list_classes,
+    target_rate,
+)
 from twofold.operators.cleaning import clean_with_audit
 from twofold.operators.profiling import PROFILE_FIGURES, numeric_profile
 from twofold.operators.roles import ColumnRoles, assign_roles, schema_report
@@ -19,6 +26,8 @@ from twofold.runtime import side_by_side, union_all
 
 log = logging.getLogger(__name__)
 
+_RATE_FIGURES = ("count", "count_pct")
+
 
 @dataclass(frozen=True)
 class Exploration:
@@ -35,7 +44,7 @@ class Exploration:
 
     @cached_property
     def classes(self) -> list:
-        """The target's values in ascending order, with ``None`` last if it occurs."""
+        """The classes that get a column in the reports, in ascending order and with ``None`` last."""
         return list_classes(self.cleaned, self.roles.target)
 
     @cached_property
@@ -72,39 +81,35 @@ class Exploration:
         """The audit and the four profile reports in one table, with one row per figure.
 
         Its columns are ``report, column_name, value``, the target, ``statistic`` and ``figure``.
+        The classes are rows here, so there can be any number of them.
         """
-        reports = self.reports()
-        rates = reports["target_rate"].toDF("position", "class", "count", "count_pct")
-        parts = [
-            self._stack("audit", self.audit, _by_statistic(self.audit.columns)),
-            self._stack("numeric", reports["numeric_profile"], _by_statistic(PROFILE_FIGURES)),
-            self._stack_classes("class_means", reports["class_means_report"], "average", ["column_name"]),
-            self._stack_classes("categorical", reports["categorical_profile"], "count", ["column_name", "value"]),
-            self._stack("target_rate", rates, _by_statistic(["count", "count_pct"], "class")),
-        ]
-        return union_all(parts).withColumnRenamed("class", self.roles.target)
-
-    def _stack_classes(self, report: str, wide: DataFrame, statistic: str, keys: Sequence[str]) -> DataFrame:
-        """Stack a report whose columns after the keys follow ``classes``; the last holds null."""
-        headings = [f"figure_{position}" for position in range(len(wide.columns) - len(keys))]
-        numbered = wide.toDF(*keys, *headings).withColumn("classes", F.lit(self.classes))
-        cells = [(f"classes[{position}]", statistic, headings[position]) for position in range(len(self.classes))]
-        if not cells:
-            numbered, cells = numbered.where("false"), _by_statistic(headings)
-        return self._stack(report, numbered, cells)
-
-    def _stack(self, report: str, wide: DataFrame, cells: Sequence[tuple[str, str, str]]) -> DataFrame:
-        """One row per cell: the SQL of a class, the name of a statistic, and the SQL of its figure."""
-        class_type = self.cleaned.schema[self.roles.target].dataType.simpleString()
-        keys = [key if key in wide.columns else F.expr(f"string(NULL) AS {key}") for key in ("column_name", "value")]
-        return wide.select(
-            F.lit(report).alias("report"),
-            *keys,
-            rows_of(
-                {"class": f"CAST({group} AS {class_type})", "statistic": text_sql(name), "figure": f"double({figure})"}
-                for group, name, figure in cells
-            ),
-        )
+        rows, roles = self.cleaned, self.roles
+
+        def means() -> DataFrame:
+            per_class = class_means(rows, roles.target, roles.continuous)
+            return per_class.toDF("class", *per_class.columns[1:])
+
+        reports = {
+            "audit": (lambda: self.audit, self.audit.columns),
+            "numeric": (lambda: self.numeric_profile, PROFILE_FIGURES),
+            "class_means": (means, ["average"]),
+            "categorical": (lambda: category_counts(rows, roles.target, roles.categorical), ["count"]),
+            "target_rate": (lambda: self.target_rate.toDF("position", "class", *_RATE_FIGURES), _RATE_FIGURES),
+        }
+
+        def stacked(name: str) -> DataFrame:
+            build, statistics = reports[name]
+            return self._stack(name, build(), statistics)
+
+        return union_all(side_by_side(rows.sparkSession, stacked, reports)).withColumnRenamed("class", roles.target)
+
+    def _stack(self, report: str, wide: DataFrame, statistics: Sequence[str]) -> DataFrame:
+        """One row per row and statistic of a report, with nulls for the keys that the report lacks."""
+        class_type = self.cleaned.schema[self.roles.target].dataType
+        key_types = {"column_name": "string", "value": "string", "class": class_type}
+        keys = [key if key in wide.columns else F.lit(None).cast(kind).alias(key) for key, kind in key_types.items()]
+        figures = rows_of({"statistic": text_sql(name), "figure": f"double({name})"} for name in statistics)
+        return wide.select(F.lit(report).alias("report"), *keys, figures)
 
 
 def explore(df: DataFrame, id_column: str, target: str, role_overrides: Mapping[str, str] | None = None) -> Exploration:
@@ -113,7 +118,3 @@ def explore(df: DataFrame, id_column: str, target: str, role_overrides: Mapping[
     log.info("The table has the schema %s and the roles %s", df.schema.simpleString(), roles)
     cleaned = clean_with_audit(df)
     return Exploration(roles, cleaned.rows, cleaned.audit)
-
-
-def _by_statistic(names: Sequence[str], group: str = "NULL") -> list[tuple[str, str, str]]:
-    return [(group, name, name) for name in names]
