@@ -1,4 +1,4 @@
-"""The rules on shared storage, caches, broadcasts and collected rows."""
+"""The rules on shared storage, caches and broadcasts."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -58,12 +58,6 @@ def test_a_side_is_broadcast_only_if_it_was_measured_to_fit(spark, limit, is_bro
         assert joined.count() == 100
 
 
-def test_a_table_that_should_be_small_is_never_cut(spark):
-    assert len(runtime.collect_bounded(spark.range(5), 5, "things")) == 5
-    with pytest.raises(runtime.TooManyRowsError, match="at most 4 things"):
-        runtime.collect_bounded(spark.range(5), 4, "things")
-
-
 def test_a_cache_is_released_by_whoever_made_it(spark):
     df = spark.range(17)
     with runtime.cached(df):

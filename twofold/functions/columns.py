@@ -6,7 +6,7 @@ table. So what is repeated for each column of a table is put together as SQL tex
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,12 @@ def array_sql(items: Iterable[str], item_type: str) -> str:
     return f"CAST(array({', '.join(items)}) AS array<{item_type}>)"
 
 
+def sum_sql(terms: Sequence[str]) -> str:
+    """A sum in SQL, bracketed in halves so that a long one does not nest deeply."""
+    middle = len(terms) // 2
+    return f"({sum_sql(terms[:middle])} + {sum_sql(terms[middle:])})" if middle else terms[0]
+
+
 def records_sql(records: Iterable[Mapping[str, str]]) -> str:
     """An array of structs in SQL; a record maps its field names to their SQL."""
     structs = (", ".join(f"{value} AS {quoted(name)}" for name, value in record.items()) for record in records)

@@ -1,61 +1,76 @@
-"""Scoring with linear models that are kept as a table of weights."""
+"""Scoring with linear models that are kept as a table of weights, and explaining their scores."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, columns, double_sql, nan_to_null, number_sql, quoted, rows_of, text_sql
+from twofold.functions.columns import (
+    array_sql,
+    column,
+    columns,
+    nan_to_null,
+    number_sql,
+    records_sql,
+    sum_sql,
+    text_sql,
+)
 from twofold.functions.metrics import sigmoid
+from twofold.operators.ordering import SortedGroups
 from twofold.operators.roles import ColumnRoles
-from twofold.runtime import broadcast_if_small, collect_bounded
+from twofold.operators.skew import Lookup
 
-# Up to so many terms, the weights of categories go into the query plan like all others.
-MAX_INLINE_TERMS = 500
-
-# The intercepts and the weights of numbers always do; there is one per model and predictor.
-MAX_NUMERIC_TERMS = 100_000
-
-
-class Term(NamedTuple):
-    """One weight: the intercept if it names no column, else that of a number or of a category."""
-
-    column_name: str | None
-    category: str | None
-    weight: float
+# An effect up to this size is rounding, and no reason.
+MIN_EFFECT = 1e-9
 
 
 @dataclass(frozen=True)
 class Scorecards:
-    """Hand-set linear models. Each row is scored on its own, so this works on streams as on tables.
+    """Hand-set linear models, any number of them and of any length.
+
+    The weights stay data and are joined to the rows, so the query plan depends on the predictors
+    alone. Nothing is aggregated over rows, so this works on streams as on tables.
 
     Attributes:
-        terms: per model, the weights that are part of the query plan and need no join.
-        lookups: for long scorecards, a table per categorical predictor with each value's weights.
+        models: a row per model with its number, name, intercept and the weights of the numbers.
+        categories: for each categorical predictor, a row per model and value with its weight.
     """
 
     roles: ColumnRoles
-    terms: Mapping[str, Sequence[Term]]
-    lookups: Mapping[str, DataFrame] = field(default_factory=dict)
+    n_models: int
+    models: Lookup
+    categories: Mapping[str, Lookup]
 
     @classmethod
-    def from_table(cls, table: DataFrame, roles: ColumnRoles, max_inline: int = MAX_INLINE_TERMS) -> Scorecards:
-        """Read the models from ``model_name, column_name, category, weight``."""
-        layout = ["model_name", *Term._fields]
-        inline, lookups = table.select(layout).orderBy(layout).limit(max_inline + 1).collect(), {}
-        if len(inline) > max_inline:
-            lookups = {name: _weights_by_category(table, name) for name in roles.categorical}
-            inline = collect_bounded(_other_terms(table, roles).orderBy(layout), MAX_NUMERIC_TERMS, "numeric terms")
-
-        terms = defaultdict(list)
-        for model_name, *term in inline:
-            terms[model_name].append(Term(*term))
-        return cls(roles, dict(terms), lookups)
+    def from_table(cls, table: DataFrame, roles: ColumnRoles) -> Scorecards:
+        """Read the models from ``model_name, column_name, category, weight``; a null column is the intercept."""
+
+        def weight_where(condition: str) -> str:
+            return f"sum(double(weight)) FILTER (WHERE {condition})"
+
+        slopes = array_sql((weight_where(f"column_name = {text_sql(name)}") for name in roles.continuous), "double")
+        models = table.groupBy(F.lit(0).alias("_all"), "model_name").agg(
+            F.expr(f"coalesce({weight_where('column_name IS NULL')}, 0D) AS _intercept"), F.expr(f"{slopes} AS _slopes")
+        )
+        numbered = SortedGroups(models, ["_all"], [F.col("model_name")]).with_positions()
+        models = Lookup.of(numbered.select(F.col("position").alias("_model"), "model_name", "_intercept", "_slopes"))
+
+        listed = table.where(F.col("category").isNotNull() & F.col("column_name").isin(*roles.categorical))
+        weights = models.joined_to(listed, ["model_name"], F.xxhash64("category"), "inner")
+        weights = Lookup.of(weights.groupBy("column_name", "_model", "category").agg(F.sum("weight")))
+        categories = {
+            name: Lookup(
+                weights.table.where(F.col("column_name") == name)
+                .drop("column_name")
+                .toDF("_model", "_category", f"_weight_{position}"),
+                weights.n_salts,
+            )
+            for position, name in enumerate(roles.categorical)
+        }
+        return cls(roles, models.table.count(), models, categories)
 
     def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns with ``model_name, probability, prediction`` per row and model.
@@ -63,56 +78,59 @@ class Scorecards:
         A model gives nulls if a number that it uses is missing. A null or unlisted category adds
         nothing, and nor does a term whose column is not a predictor.
         """
-        looked_up = [f"_weights_{position}" for position in range(len(self.lookups))]
-        for (name, lookup), weights in zip(self.lookups.items(), looked_up):
-            same_value = column(name).cast("string") == F.col("_category")
-            df = df.join(lookup.toDF("_category", weights), same_value, "left").drop("_category")
-
-        def margin_of(model: str) -> str:
-            parts = [self._contribution(term) for term in self.terms[model]]
-            return _sum(parts + [f"coalesce({weights}[{text_sql(model)}], 0D)" for weights in looked_up])
-
-        margins = [{"model_name": text_sql(model), "_margin": margin_of(model)} for model in self.terms]
-        if not margins:
-            df, margins = df.where("false"), [{"model_name": "''", "_margin": "0D"}]
-        margin = nan_to_null(F.col("_margin"))
-        return df.select(*columns(keep), rows_of(margins)).select(
+        return self._with_parts(df, keep).select(*columns(keep), "model_name", "probability", "prediction")
+
+    def reasons(self, df: DataFrame, base: DataFrame, keep: Sequence[str] = (), n_reasons: int = 3) -> DataFrame:
+        """For each row and model that predicts 1, the predictors that raise its margin most.
+
+        A predictor's ``effect`` is its part of the margin less the mean of that part over ``base``,
+        or less 0 if that is empty. Returns the ``keep`` columns, ``model_name``, ``position`` from
+        1, ``probability``, ``column_name`` and ``effect``. Equal effects go by the predictor's name.
+        """
+        names = self.roles.predictors
+        means = array_sql((f"coalesce(avg(_parts[{at}]), 0D)" for at in range(len(names))), "double")
+        baselines = Lookup.of(self._with_parts(base, ()).groupBy("_model").agg(F.expr(f"{means} AS _baselines")))
+        flagged = self._with_parts(df, keep).where(F.col("prediction") == 1)
+
+        shortfalls = records_sql(
+            {"shortfall": f"coalesce(_baselines[{at}], 0D) - _parts[{at}]", "name": text_sql(name)}
+            for at, name in enumerate(names)
+        )
+        raising = F.filter(F.expr(shortfalls), lambda entry: entry["shortfall"] < -MIN_EFFECT)
+        explained = baselines.joined_to(flagged, ["_model"], F.col("_scatter")).select(
+            "*", F.posexplode(F.slice(F.sort_array(raising), 1, n_reasons)).alias("_offset", "_reason")
+        )
+        return explained.select(
             *columns(keep),
             "model_name",
-            sigmoid(margin).alias("probability"),
-            (margin > 0).cast("double").alias("prediction"),
+            (F.col("_offset") + 1).alias("position"),
+            "probability",
+            F.col("_reason.name").alias("column_name"),
+            (-F.col("_reason.shortfall")).alias("effect"),
         )
 
-    def _contribution(self, term: Term) -> str:
-        name, category, weight = term
-        if name is None:
-            return double_sql(weight)
-        if name in self.roles.continuous:
-            return f"{number_sql(name)} * {double_sql(weight)}"
-        if name in self.roles.categorical and category is not None:
-            return f"if(string({quoted(name)}) = {text_sql(category)}, {double_sql(weight)}, 0D)"
-        return "0D"
-
-
-def _weights_by_category(table: DataFrame, name: str) -> DataFrame:
-    """One row per listed value of a predictor, with a map from model to weight."""
-    own = table.where((F.col("column_name") == name) & F.col("category").isNotNull())
-    totals = own.groupBy("category", "model_name").agg(F.sum("weight").alias("weight"))
-    one_entry_per_model = F.map_from_entries(F.collect_list(F.struct("model_name", "weight")))
-    return broadcast_if_small(totals.groupBy("category").agg(one_entry_per_model.alias("weights")))
-
-
-def _other_terms(table: DataFrame, roles: ColumnRoles) -> DataFrame:
-    """Each model's total weight per continuous predictor, and its intercept even if that is 0."""
-    name = F.col("column_name")
-    is_number = name.isin(*roles.continuous)
-    return table.groupBy("model_name", F.when(is_number, name).alias("column_name")).agg(
-        F.lit(None).cast("string").alias("category"),
-        F.sum(F.when(name.isNull() | is_number, F.col("weight")).otherwise(0.0)).alias("weight"),
-    )
-
-
-def _sum(parts: Sequence[str]) -> str:
-    """A sum in SQL, bracketed in halves so that a long one does not nest deeply."""
-    middle = len(parts) // 2
-    return f"({_sum(parts[:middle])} + {_sum(parts[middle:])})" if middle else parts[0]
+    def _with_parts(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """A row per row and model, with each predictor's share of the margin in ``_parts``, and the scores."""
+        roles, scatter = self.roles, F.col("_scatter")
+        rows = df.select(
+            *columns(dict.fromkeys([*keep, *roles.predictors])),
+            F.xxhash64(F.lit(0), *columns(roles.predictors)).alias("_scatter"),
+            F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(max(self.n_models, 1)))).alias("_model"),
+        )
+        for name, weights in self.categories.items():
+            keyed = rows.withColumn("_category", column(name).cast("string"))
+            rows = weights.joined_to(keyed, ["_model", "_category"], scatter)
+        rows = self.models.joined_to(rows, ["_model"], scatter, "inner")
+
+        parts = [f"coalesce(_weight_{at}, 0D)" for at in range(len(roles.categorical))] + [
+            f"if(_slopes[{at}] IS NULL, 0D, _slopes[{at}] * {number_sql(name)})"
+            for at, name in enumerate(roles.continuous)
+        ]
+        margin = nan_to_null(F.expr(sum_sql(["_intercept", *parts])))
+        return rows.withColumns(
+            {
+                "_parts": F.expr(array_sql(parts, "double")),
+                "probability": sigmoid(margin),
+                "prediction": (margin > 0).cast("double"),
+            }
+        )

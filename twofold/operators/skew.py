@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import column
-from twofold.runtime import broadcast_if_small
+from twofold.runtime import broadcast_if_small, checkpointed, fits_broadcast
 
 ROWS_PER_SALT = 250_000
+LOOKUP_SALTS = 64
 
 
 def join_per_key(
@@ -31,3 +35,29 @@ def join_per_key(
     )
     salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_facts, [key, "_salt"], how).drop("_partition", "_n_salts", "_salt")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A computed table for rows to be joined to, when nobody knows which keys are hot, as on a stream.
+
+    If it was measured to fit, it is broadcast. If not, it is copied ``n_salts`` times, and the rows
+    of every key, null included, are spread over the copies.
+    """
+
+    table: DataFrame
+    n_salts: int
+
+    @classmethod
+    def of(cls, table: DataFrame, n_salts: int = LOOKUP_SALTS) -> Lookup:
+        """Compute and measure the table."""
+        table = checkpointed(table)
+        return cls(F.broadcast(table), 1) if fits_broadcast(table) else cls(table, n_salts)
+
+    def joined_to(self, rows: DataFrame, keys: Sequence[str], scatter: Column, how: str = "left") -> DataFrame:
+        """An inner or left join. ``scatter`` is a hash that differs from row to row."""
+        if self.n_salts == 1:
+            return rows.join(self.table, list(keys), how)
+        salted = rows.withColumn("_salt", F.pmod(scatter, F.lit(self.n_salts)).cast("int"))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(self.n_salts - 1))))
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from twofold.functions.columns import array_sql, column, quoted, text_sql
 from twofold.operators.ordering import SortedGroups, top_per_group
 from twofold.operators.reshaping import long_texts
-from twofold.operators.splitting import row_hash
-from twofold.runtime import broadcast_if_small, small_frame, stored
+from twofold.operators.skew import join_per_key
+from twofold.runtime import fits_broadcast, small_frame, stored
 
 # How many values of a column are looked up in the query plan itself, without a join.
 MAX_COMMON_VALUES = 128
@@ -55,9 +55,8 @@ class Vocabulary:
     def with_index(self, df: DataFrame, name: str, output: str) -> DataFrame:
         """Add the index of column ``name``; it is null for nulls and for unknown values.
 
-        Every value frequent enough to overload a task is among the common ones. Their rows need
-        nothing from the join with the rare values and pass through it under scattered keys, which
-        differ between input partitions even for copies of one row.
+        Rows with a common value need nothing from the join with the rare ones, and pass through it
+        without a key. If the rare values cannot be broadcast, each is salted by its own frequency.
         """
         indexes = array_sql(map(str, range(len(self.common))), "double")
         position = f"array_position({array_sql(map(text_sql, self.common), 'string')}, string({quoted(name)}))"
@@ -65,20 +64,17 @@ class Vocabulary:
         if self.rare is None:
             return indexed
 
-        text = column(name).cast("string")
-        is_open = F.col(output).isNull() & text.isNotNull()
-        scattered = F.xxhash64(row_hash(df, seed=0), F.spark_partition_id()).cast("string")
-        return (
-            indexed.withColumn("_rare_key", F.when(is_open, F.concat(F.lit("="), text)).otherwise(scattered))
-            .join(self._rare_lookup, "_rare_key", "left")
-            .withColumn(output, F.coalesce(output, "_rare_index"))
-            .drop("_rare_key", "_rare_index")
-        )
+        keyed = indexed.withColumn("_rare_key", F.when(F.col(output).isNull(), column(name).cast("string")))
+        rare = self.rare.select("value", "n_rows", "category_index").toDF("_rare_key", "_rare_rows", "_rare_index")
+        if self._is_rare_small:
+            joined = keyed.join(F.broadcast(rare), "_rare_key", "left")
+        else:
+            joined = join_per_key(keyed, rare, "_rare_key", "_rare_rows", "left")
+        return joined.withColumn(output, F.coalesce(output, "_rare_index")).drop(*rare.columns)
 
     @cached_property
-    def _rare_lookup(self) -> DataFrame:
-        key = F.concat(F.lit("="), F.col("value")).alias("_rare_key")
-        return broadcast_if_small(self.rare.select(key, F.col("category_index").alias("_rare_index")))
+    def _is_rare_small(self) -> bool:
+        return fits_broadcast(self.rare)
 
 
 def category_index(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -18,9 +18,13 @@ from twofold.plans.tables import (
     feed_records,
     read_table,
     subscriber_roles,
+    table_path,
     usable_subscribers,
 )
 from twofold.runtime import new_work_folder, stored
+from twofold.settings import ModelSettings
+from twofold.sources.filesystem import read_parquet
+from twofold.workflows.comparison import compare_classifiers
 
 LINES_PER_CALL_LIST = 100
 
@@ -34,6 +38,28 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, work_dir: str | None
     return score_with_saved_model(records, f"{work_dir}/release", f"{work_dir}/scores", keep=[RECORD_ID])
 
 
+def champion_release(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = ModelSettings(), work_dir: str | None = None
+) -> DataFrame:
+    """Compare the four classifiers on the subscribers and save the best; then load it to score the whole feed."""
+    work_dir = work_dir or new_work_folder(spark, "release")
+    source, release = table_path(data_dir, "subscribers"), f"{work_dir}/release"
+    compare_classifiers(spark, source, "parquet", LINE_ID, CHURN, settings=settings).save_champion(release)
+
+    records = feed_records(spark, data_dir, LINE_ID, *subscriber_roles().predictors)
+    scored = score_with_saved_model(records, release, f"{work_dir}/scores", keep=[RECORD_ID])
+    one_row_per_model = read_parquet(spark, [f"{release}/comparison"]).orderBy("position").collect()
+    return scored.withColumnsRenamed({"probability": "score", "margin": "score"}).select(
+        RECORD_ID,
+        LINE_ID,
+        F.lit(next(model.model_name for model in one_row_per_model if model.is_champion)).alias("model_name"),
+        F.lit([model.auc for model in one_row_per_model]).cast("array<double>").alias("test_aucs"),
+        "status",
+        "score",
+        f"predicted_{CHURN}",
+    )
+
+
 def scorecard_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each of the analysts' scorecards to every cleaned subscriber."""
     scorecards = Scorecards.from_table(read_table(spark, data_dir, "scorecards"), subscriber_roles())
@@ -43,6 +69,41 @@ def scorecard_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORECARD_SCORING_SQL = f"WITH {sql.CLEANED} {sql.scorecard_scores('cleaned', keep='phone_number, churn')}"
 
 
+def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, for each feed record that a scorecard flags, the three predictors that raise its risk most."""
+    roles = subscriber_roles()
+    scorecards = Scorecards.from_table(read_table(spark, data_dir, "scorecards"), roles)
+    records = feed_records(spark, data_dir, LINE_ID, *roles.predictors)
+    reasons = scorecards.reasons(records, usable_subscribers(spark, data_dir), keep=[RECORD_ID, LINE_ID])
+    return reasons.select(RECORD_ID, "model_name", "position", LINE_ID, "probability", "column_name", "effect")
+
+
+def _parts_sql(table: str, row_id: str) -> str:
+    values = f"""
+        {sql.stacked(f"SELECT {row_id}, '@' AS column_name, @::DOUBLE AS x, NULL AS value FROM {table}", sql.NUMBERS)}
+        UNION ALL {sql.stacked(f"SELECT {row_id}, '@', NULL, @ FROM {table}", sql.TEXTS)}
+    """
+    return f"""
+        SELECT {row_id}, model_name, column_name, sum(weight * coalesce(x, (value = category)::INT, 0)) AS part
+        FROM ({values}) JOIN scorecards USING (column_name) GROUP BY ALL
+    """
+
+
+REASON_CODES_SQL = f"""
+    WITH {sql.RECORDS}, {sql.USABLE},
+    base AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM usable),
+    baselines AS (SELECT model_name, column_name, avg(part) AS mean FROM ({_parts_sql("base", "row_no")}) GROUP BY ALL),
+    effects AS (
+        SELECT record_id, model_name, column_name, part - coalesce(mean, 0) AS effect
+        FROM ({_parts_sql("records", "record_id")}) LEFT JOIN baselines USING (model_name, column_name))
+    SELECT record_id, model_name,
+           (row_number() OVER (PARTITION BY record_id, model_name ORDER BY effect DESC, column_name))::INT AS position,
+           phone_number, probability, column_name, effect
+    FROM effects JOIN ({sql.scorecard_scores("records", keep="record_id, phone_number")}) USING (record_id, model_name)
+    WHERE prediction = 1 AND effect > 1e-9 QUALIFY position <= 3
+"""
+
+
 def top_risk_by_market(spark: SparkSession, data_dir: str, limit: int = LINES_PER_CALL_LIST) -> DataFrame:
     """List, per model and market, the lines whose latest score is highest."""
     log = complete_rows(read_table(spark, data_dir, "scored_cases"), [LINE_ID, "score"])

@@ -1,4 +1,4 @@
-"""Where intermediate results live, what may be broadcast or collected, and side-by-side jobs.
+"""Where intermediate results live, what may be broadcast, and side-by-side jobs.
 
 Whatever a job reads more than once is written to the shared folder named by
 ``spark.checkpoint.dir``, so losing an executor costs a task and never a result. Executor caches
@@ -21,7 +21,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,10 +41,6 @@ _SCOPE_PROPERTY = "twofold.temporaryFolder"
 _folder_lock = threading.Lock()
 
 
-class TooManyRowsError(ValueError):
-    """A table that is meant to be small, such as a list of classes, is not."""
-
-
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -146,7 +142,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     the session setting ``twofold.broadcast.maxBytes``.
     """
     limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) < limit
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -155,14 +151,6 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(side) if fits_broadcast(side) else side
 
 
-def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
-    """All rows of a table that is small by nature. Fails, rather than cuts, if it is not."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise TooManyRowsError(f"Expected at most {max_rows} {what}, but there are more.")
-    return rows
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of rows, such as model weights, as a table that needs no Python worker to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
