@@ -8,8 +8,8 @@ from tests.support import assert_same_rows
 from twofold import load, save
 from twofold.plans.tables import read_table, subscriber_schema
 from twofold.runtime import small_frame
-from twofold.sources import csv_lines
-from twofold.sources.keyed_table import KeyedTable
+from twofold.sources import csv_lines, filesystem
+from twofold.sources.keyed_table import KeyedTable, Part, parts_to_merge
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet", "orc", "JSON"])
@@ -76,9 +76,9 @@ def test_the_quarantine_keeps_the_text_and_the_reason(spark, tmp_path):
     )
 
 
-def test_a_keyed_table_keeps_the_newest_row_through_snapshots(spark, tmp_path):
+def test_a_keyed_table_keeps_the_newest_row_through_merges(spark, tmp_path):
     schema, folder = StructType.fromDDL("key string, age int, note string"), tmp_path / "a [table]"
-    table = KeyedTable(spark, str(folder), schema, ["key"], newest_by=["age"], changes_between_checks=2)
+    table = KeyedTable(spark, str(folder), schema, ["key"], newest_by=["age"], parts_per_merge=2)
     assert table.read().isEmpty()
     assert table.upsert(small_frame(spark, [("a", 1, "old"), ("a", 2, "new"), (None, 1, "first")], schema))
     assert table.upsert(small_frame(spark, [("a", None, "late"), ("b", 1, "only")], schema))
@@ -86,5 +86,26 @@ def test_a_keyed_table_keeps_the_newest_row_through_snapshots(spark, tmp_path):
     assert not table.upsert(small_frame(spark, [("b", 9, "replayed")], schema), version=5)
     with pytest.raises(ValueError, match="too late"):
         table.upsert(small_frame(spark, [], schema), version=4)
-    assert len(list(folder.glob("snapshot-*"))) == 1
+    assert len(list(folder.glob("parts/*"))) > 3
     assert_same_rows(table.read(), [("a", 2, "new"), ("b", 1, "only"), (None, 1, "second")])
+
+
+def test_an_upsert_lists_no_folders_and_a_reader_opens_few(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(filesystem, "find")
+    schema = StructType.fromDDL("n bigint")
+    for number in range(20):
+        KeyedTable(spark, str(tmp_path), schema, parts_per_merge=3).upsert(small_frame(spark, [(number,)], schema))
+    rows = KeyedTable(spark, str(tmp_path), schema).read()
+    assert_same_rows(rows, zip(range(20)))
+    assert len({path.rsplit("/", 1)[0] for path in rows.inputFiles()}) <= 4
+
+
+def test_thousands_of_small_batches_on_a_large_table_leave_few_parts():
+    parts, rewritten = [Part("table", 10**12)], 0
+    for _ in range(5000):
+        parts.append(Part("batch", 10**8))
+        if due := parts_to_merge(parts, 16):
+            parts[-len(due) :] = [Part("merged", sum(part.n_bytes for part in due))]
+            rewritten += parts[-1].n_bytes
+        assert len(parts) < 30
+    assert rewritten < 8 * 5000 * 10**8

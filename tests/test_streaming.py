@@ -4,6 +4,7 @@ import random
 import shutil
 from pathlib import Path
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def test_a_crashed_job_resumes_to_the_batch_result(spark, small_tables, tmp_path
     assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
 
 
-def test_a_stream_can_be_scored_with_weights_that_are_joined(spark, small_tables, tmp_path):
-    scorecards = Scorecards.from_table(read_table(spark, small_tables, "scorecards"), subscriber_roles(), max_inline=0)
+def test_a_stream_can_be_scored_with_weights_too_many_to_broadcast(spark, small_tables, tmp_path, as_on_a_cluster):
+    scorecards = Scorecards.from_table(read_table(spark, small_tables, "scorecards"), subscriber_roles())
     feed = parquet_stream(spark, f"{small_tables}/subscriber_feed.parquet")
     scores = records.scored(feed, "record_id", scorecards, str(tmp_path)).catch_up()
     ordered = scores.select("record_id", "model_name", "phone_number", "probability", "prediction")
@@ -84,6 +85,38 @@ def test_each_landed_file_is_loaded_once(spark, accounts, tmp_path):
     assert_same_rows(catch_up(), [("a b+100%.csv", "x", 1.0)] * 2 + [("b.csv", "y, z", None), ("c.csv", None, 2.0)])
 
 
+def test_later_exports_are_loaded_after_a_crash_and_a_half_written_delivery(spark, small_tables, tmp_path):
+    archive, work_dir = tmp_path / "extract_lines.parquet", tmp_path / "work"
+    archive.mkdir()
+    lines = pq.read_table(f"{small_tables}/extract_lines.parquet")
+    is_early = pc.field("file_name") == lines["file_name"][0]
+    pq.write_table(lines.filter(is_early), archive / "first.parquet")
+    n_early = live.stream_csv_ingest(spark, str(tmp_path), str(work_dir)).count()
+
+    lose_last_commit(work_dir)
+    abandoned = work_dir / "landing" / "delivery-1" / "attempt-0-half-written" / "files"
+    abandoned.mkdir(parents=True)
+    (abandoned / "cut.csv").write_text("phone_number\nnever to be read")
+    pq.write_table(lines.filter(~is_early), archive / "second.parquet")
+    for _ in range(2):
+        loaded = live.stream_csv_ingest(spark, str(tmp_path), str(work_dir))
+        assert_matches_sql(loaded, small_tables, live.STREAM_CSV_INGEST_SQL)
+    assert loaded.count() > n_early
+
+
+def test_a_flood_of_copies_is_spread_over_tasks_without_python(spark, tmp_path):
+    spark.range(9000, numPartitions=8).selectExpr("if(id < 10, id, 0) AS id").write.parquet(f"{tmp_path}/feed")
+    table = records.deduplicated(parquet_stream(spark, f"{tmp_path}/feed"), "id", f"{tmp_path}/work")
+    query = table.start("0 seconds")
+    try:
+        query.processAllAvailable()
+        plan = query._jsq.explainInternal(False)
+    finally:
+        query.stop()
+    assert "_salt" in plan and "Arrow" not in plan and "Python" not in plan
+    assert_same_rows(table.read(), spark.range(10))
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/feed")
     table = records.deduplicated(parquet_stream(spark, f"{tmp_path}/feed"), "id", f"{tmp_path}/work")
@@ -110,6 +143,23 @@ def test_the_refreshed_model_covers_every_record_once(spark, small_tables, tmp_p
     assert len(list(tmp_path.glob("work/models/*"))) == 2
 
 
+def test_a_running_refresh_covers_even_a_small_batch(spark, tmp_path):
+    def deliver(start: int, end: int) -> None:
+        rows = spark.range(start, end, numPartitions=1).selectExpr("id", "id AS x", "id % 3 = 0 AS y")
+        rows.write.mode("append").parquet(f"{tmp_path}/feed")
+
+    deliver(0, 1000)
+    model = RefreshedModel(parquet_stream(spark, f"{tmp_path}/feed"), "id", F.col("y"), ["x"], f"{tmp_path}/work")
+    query = model.start("0 seconds")
+    try:
+        query.processAllAvailable()
+        deliver(1000, 1010)
+        query.processAllAvailable()
+        assert model.read().first().n_rows == 1010
+    finally:
+        query.stop()
+
+
 def test_refits_wait_for_both_labels_and_for_enough_new_records(spark, tmp_path):
     def deliver(start: int, end: int, label: str) -> None:
         rows = spark.range(start, end, numPartitions=1).selectExpr("id", "id AS x", f"{label} AS y")

@@ -27,8 +27,7 @@ from twofold.plans.tables import (
     table_path,
 )
 from twofold.runtime import new_work_folder
-from twofold.sources.csv_lines import RESTORED_FOLDER_OPTIONS, restore_files
-from twofold.sources.stages import StageFolder
+from twofold.sources.csv_lines import RESTORED_FOLDER_OPTIONS, land_new_files
 from twofold.streaming import monitors, records
 from twofold.streaming.refresh import RefreshedModel
 from twofold.streaming.sources import parquet_stream
@@ -45,10 +44,10 @@ def _folder(spark: SparkSession, work_dir: str | None) -> str:
 def stream_csv_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Restore the billing exports into a landing folder, and append each file to a typed table once.
 
-    The archive is restored by the first run only; later runs load what else has landed since.
+    Each run lands the files that have joined the archive since the run before.
     """
     folder, lines = _folder(spark, work_dir), read_table(spark, data_dir, "extract_lines")
-    landing = StageFolder(spark, folder).run_once("landing", lambda path: restore_files(lines, path))
+    landing = land_new_files(lines, f"{folder}/landing")
     return records.ingested_csv(spark, landing, subscriber_schema(), folder, **RESTORED_FOLDER_OPTIONS).catch_up()
 
 

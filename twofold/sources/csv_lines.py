@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType, StructType
 from twofold.functions import csv_fields
 from twofold.runtime import broadcast_if_small, cached, checkpointed, on_all_cores
 from twofold.sources.files import publish
+from twofold.sources.filesystem import escape_glob, read_parquet
+from twofold.sources.stages import StageFolder
 
 LINES_PER_BLOCK = 1_000_000
 
@@ -47,6 +49,30 @@ def restore_files(lines: DataFrame, folder: str, lines_per_block: int = LINES_PE
     )
 
 
+def land_new_files(lines: DataFrame, folder: str) -> str:
+    """Restore, as one more delivery in ``folder``, the archived files that no earlier delivery holds.
+
+    Returns a glob pattern for the files of the finished deliveries. One that was stopped halfway
+    is not among them, and its files are delivered again by the next call.
+    """
+    deliveries = StageFolder(lines.sparkSession, folder)
+    finished = list(deliveries.numbered("delivery").values())
+    names = lines.select("file_name").distinct()
+    if finished:
+        landed = read_parquet(lines.sparkSession, [f"{path}/names" for path in finished], names.schema)
+        names = names.join(landed, "file_name", "anti")
+    names = broadcast_if_small(names)
+
+    def deliver(path: str) -> None:
+        restore_files(lines.join(names, "file_name", "semi"), f"{path}/files")
+        names.write.parquet(f"{path}/names")
+
+    if not finished or not names.isEmpty():
+        finished.append(deliveries.run_once(f"delivery-{len(finished)}", deliver))
+    attempts = ",".join("/".join(path.split("/")[-2:]) for path in finished)
+    return f"{escape_glob(folder)}/{{{attempts}}}/files"
+
+
 def source_file_name() -> Column:
     """For rows read from files: the file's name, or the archived name if it was restored."""
     path = F.col("_metadata.file_path")

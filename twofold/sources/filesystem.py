@@ -68,13 +68,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small new file; fails if it exists."""
+    """Write a small new file, which appears whole or not at all; fails if it exists."""
     file_system, hadoop_path = _locate(spark, path)
-    stream = file_system.create(hadoop_path, False)
+    if file_system.exists(hadoop_path):
+        raise FileExistsError(f"{path} exists, and files are never overwritten.")
+    draft = hadoop_path.getParent().suffix(f"/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not file_system.rename(draft, hadoop_path):
+        raise OSError(f"{path} could not be written.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import threading
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,29 +15,28 @@ from pyspark.sql.types import LongType, StructField, StructType
 from twofold.operators.ordering import latest_per_key
 from twofold.runtime import small_frame
 from twofold.sources import filesystem
-from twofold.sources.stages import StageFolder
 
 _VERSION = "_version"
 
 
-class _Generation(NamedTuple):
-    """The newest snapshot, if there is one, and the changes written after it."""
+class Part(NamedTuple):
+    """A folder of rows below the table's own, with at most one row per key."""
 
-    snapshot: list[str]
-    changes: list[str]
-    changes_folder: StageFolder
-    version: int
+    name: str
+    n_bytes: int
 
 
 class KeyedTable:
     """Holds one row per key. An upsert writes only the rows it brings; reading merges them.
 
     Of a key's rows, the one with the greatest ``newest_by`` values wins, and among equals the one
-    upserted last; without ``newest_by``, an upsert must bring each key at most once. Changes are
-    folded into a snapshot once they outweigh the previous snapshot, which keeps both reading and
-    total writing proportional to the data. Only the newest ``snapshot-<n>`` and its ``after-<n>``
-    are read, so a retention rule may expire older ones. A table has one writing application at a
-    time; its threads may share it.
+    upserted last; without ``newest_by``, an upsert must bring each key at most once. Without
+    ``keys``, rows are just appended.
+
+    Each upsert ends with a numbered marker that names the table's parts, and small parts are merged
+    as they pile up. So the work per upsert does not grow with their number, and a retention rule
+    may expire the parts that the newest marker does not name. A table has one writing application
+    at a time; its threads may share it.
     """
 
     def __init__(
@@ -43,61 +44,83 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType,
-        keys: Sequence[str],
+        keys: Sequence[str] = (),
         newest_by: Sequence[str] = (),
-        changes_between_checks: int = 32,
+        parts_per_merge: int = 16,
     ) -> None:
         self._spark = spark
-        self._snapshots = StageFolder(spark, folder)
+        self._folder = folder
         self._schema = StructType([*schema.fields, StructField(_VERSION, LongType())])
         self._keys = list(keys)
         self._newest_by = list(newest_by)
-        self._changes_between_checks = changes_between_checks
-        self._writing = threading.Lock()
+        self._parts_per_merge = parts_per_merge
+        self._n_markers = 0
+        self._lock = threading.RLock()
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
         """Merge rows into the table as the next version, or as the given one.
 
         Returns false, and changes nothing, if the table is at that version already.
         """
-        with self._writing:
-            current = self._generation()
-            version = current.version + 1 if version is None else version
-            if version == current.version:
+        with self._lock:
+            current, parts = self._state()
+            version = current + 1 if version is None else version
+            if version == current:
                 return False
-            if version < current.version:
-                raise ValueError(f"Version {version} comes too late: the table is at {current.version}.")
+            if version < current:
+                raise ValueError(f"Version {version} comes too late: the table is at {current}.")
 
             if self._newest_by:
                 rows = latest_per_key(rows, self._keys, self._newest_by)
-            stamped = rows.withColumn(_VERSION, F.lit(version).cast("bigint"))
-            written = current.changes_folder.write_once(f"changes-{version}", lambda: stamped)
-            if self._is_snapshot_due(current.snapshot, [*current.changes, written]):
-                self._snapshots.write_once(f"snapshot-{version}", self._merged)
+            parts.append(self._write(rows.withColumn(_VERSION, F.lit(version).cast("bigint"))))
+            if due := parts_to_merge(parts, self._parts_per_merge):
+                parts[-len(due) :] = [self._write(self._merged(due))]
+            marker = json.dumps({"version": version, "parts": parts})
+            filesystem.write_text(self._spark, self._marker(self._n_markers + 1), marker)
             return True
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._merged().drop(_VERSION)
+        return self._merged(self._state()[1]).drop(_VERSION)
 
-    def _merged(self) -> DataFrame:
-        current = self._generation()
-        parts = current.snapshot + current.changes
+    def _merged(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return small_frame(self._spark, [], self._schema)
-        rows = filesystem.read_parquet(self._spark, parts, self._schema)
-        return rows if len(parts) == 1 else latest_per_key(rows, self._keys, [*self._newest_by, _VERSION])
-
-    def _generation(self) -> _Generation:
-        snapshots = self._snapshots.numbered("snapshot")
-        covered = max(snapshots, default=-1)
-        changes_folder = StageFolder(self._spark, f"{self._snapshots.folder}/after-{covered if snapshots else 'start'}")
-        changes = changes_folder.numbered("changes")
-        snapshot = [snapshots[covered]] if snapshots else []
-        return _Generation(snapshot, list(changes.values()), changes_folder, max(changes, default=covered))
-
-    def _is_snapshot_due(self, snapshot: Sequence[str], changes: Sequence[str]) -> bool:
-        def size(paths: Sequence[str]) -> int:
-            return sum(filesystem.size_in_bytes(self._spark, path) for path in paths)
-
-        return len(changes) % self._changes_between_checks == 0 and size(changes) >= size(snapshot)
+        rows = filesystem.read_parquet(self._spark, [f"{self._folder}/{part.name}" for part in parts], self._schema)
+        if len(parts) == 1 or not self._keys:
+            return rows
+        return latest_per_key(rows, self._keys, [*self._newest_by, _VERSION])
+
+    def _write(self, rows: DataFrame) -> Part:
+        name = f"parts/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder}/{name}")
+        return Part(name, filesystem.size_in_bytes(self._spark, f"{self._folder}/{name}"))
+
+    def _marker(self, number: int) -> str:
+        return f"{self._folder}/markers/{number}.json"
+
+    def _state(self) -> tuple[int, list[Part]]:
+        """The version and the parts in the newest marker. Its number is found by probing, with no listing."""
+        with self._lock:
+            step = 1
+            while step:
+                if filesystem.is_file(self._spark, self._marker(self._n_markers + step)):
+                    self._n_markers, step = self._n_markers + step, 2 * step
+                else:
+                    step //= 2
+            if not self._n_markers:
+                return -1, []
+            marker = json.loads(filesystem.read_text(self._spark, self._marker(self._n_markers)))
+        return marker["version"], [Part(*part) for part in marker["parts"]]
+
+
+def parts_to_merge(parts: Sequence[Part], at_least: int) -> Sequence[Part]:
+    """The parts from the first that its successors outweigh, if they are ``at_least`` so many.
+
+    Every earlier part outweighs all its successors together, so there are few of those. And a part
+    is only merged with as much again, so a row is rewritten a logarithmic number of times.
+    """
+    for first, part in enumerate(parts):
+        if part.n_bytes <= sum(later.n_bytes for later in parts[first + 1 :]):
+            return parts[first:] if len(parts) - first >= at_least else ()
+    return ()

@@ -10,14 +10,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from twofold.functions.columns import column
 from twofold.models.linear import fit_logistic, logistic_objective
 from twofold.operators.cleaning import complete_rows
 from twofold.runtime import small_frame
 from twofold.settings import ModelSettings
-from twofold.sources.filesystem import read_parquet
-from twofold.sources.stages import StageFolder
+from twofold.sources.keyed_table import KeyedTable
 from twofold.streaming.sinks import LiveTable, replay_safe
 from twofold.streaming.sources import first_deliveries
 
@@ -27,11 +27,11 @@ MODEL_SCHEMA = (
 
 
 class RefreshedModel:
-    """Stores each labelled record once, and refits on all of them whenever enough are new.
+    """Stores each labelled record once, and refits on all of them after every batch that brings any.
 
-    Old and new records weigh the same, so every refit reads the whole history. Waiting until the
-    history has grown by ``min_growth`` keeps the work of all refits together proportional to its
-    size, where a refit after every batch would make it quadratic. Every model is saved.
+    Old and new records weigh the same, so every refit reads the whole history, and the trigger
+    interval sets the cost. With a ``min_growth`` above 0, a running job instead waits until the
+    history has grown by that share. Every model is saved.
     """
 
     def __init__(
@@ -42,15 +42,14 @@ class RefreshedModel:
         continuous: Sequence[str],
         folder: str,
         settings: ModelSettings = ModelSettings(),
-        min_growth: float = 0.1,
+        min_growth: float = 0.0,
     ) -> None:
         """``is_positive`` is true for label 1, false for label 0 and null for unlabelled records."""
         self._spark = feed.sparkSession
         self._folder = folder
         self._settings = settings
         self._min_growth = min_growth
-        self._history = StageFolder(self._spark, f"{folder}/history")
-        self._refits = StageFolder(self._spark, f"{folder}/refits")
+        self._refits = KeyedTable(self._spark, f"{folder}/refits", StructType.fromDDL(MODEL_SCHEMA))
 
         labelled = complete_rows(feed, continuous).where(is_positive.isNotNull())
         examples = labelled.select(
@@ -58,6 +57,7 @@ class RefreshedModel:
             is_positive.cast("double").alias("label"),
             F.array(*[column(name).cast("double") for name in continuous]).alias("numbers"),
         )
+        self._history = KeyedTable(self._spark, f"{folder}/history", examples.schema)
         writer = first_deliveries(examples, "record").writeStream.option("checkpointLocation", f"{folder}/checkpoint")
         self._job = LiveTable(self._spark, writer.foreachBatch(replay_safe(self._absorb)), self.read)
 
@@ -68,15 +68,13 @@ class RefreshedModel:
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, make sure that the model covers it, and return :meth:`read`."""
         self._job.catch_up()
-        self._refit()
+        self._refit(min_growth=0)
         return self.read()
 
     def read(self) -> DataFrame:
         """The newest model as one row. Its weights are null while a label has not occurred."""
-        refits = self._refits.numbered("batch")
-        if not refits:
-            return small_frame(self._spark, [(0, 0, None, None, None, None)], MODEL_SCHEMA)
-        return read_parquet(self._spark, [refits[max(refits)]], MODEL_SCHEMA)
+        untrained = small_frame(self._spark, [(0, 0, None, None, None, None)], MODEL_SCHEMA)
+        return self._refits.read().unionByName(untrained).orderBy(F.desc("n_rows")).limit(1)
 
     def load_model(self) -> LogisticRegressionModel | None:
         """The newest saved model, if there is one."""
@@ -87,28 +85,20 @@ class RefreshedModel:
         return self.read().first()
 
     def _absorb(self, batch: DataFrame, batch_id: int) -> bool:
-        is_new = not self._history.finished(f"batch-{batch_id}")
-        self._history.write_once(f"batch-{batch_id}", lambda: batch)
-        newest, unfitted = self._newest(), self._examples(after=max(self._refits.numbered("batch"), default=-1))
-        if newest.weights is None or unfitted.count() >= self._min_growth * newest.n_rows:
-            self._refit()
+        is_new = self._history.upsert(batch, batch_id)
+        self._refit(self._min_growth)
         return is_new
 
-    def _examples(self, after: int = -1) -> DataFrame:
-        """The model frame of the stored batches with a greater number."""
-        paths = [path for number, path in self._history.numbered("batch").items() if number > after]
-        stored = read_parquet(self._spark, paths, "label double, numbers array<double>")
-        return stored.select("label", array_to_vector(F.col("numbers")).alias("features"))
-
-    def _refit(self) -> None:
-        """Fit on the history up to its last batch, unless that has been done."""
-        last = max(self._history.numbered("batch"), default=None)
-        if last is not None:
-            self._refits.write_once(f"batch-{last}", lambda: small_frame(self._spark, [self._fit()], MODEL_SCHEMA))
-
-    def _fit(self) -> tuple:
-        examples = self._examples()
-        n_rows, n_positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    def _refit(self, min_growth: float) -> None:
+        """Fit on the whole history, if it has grown enough since the newest model."""
+        newest, history = self._newest(), self._history.read()
+        n_rows, n_positive = history.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+        n_new = n_rows - newest.n_rows
+        if n_new and (newest.weights is None or n_new >= min_growth * newest.n_rows):
+            examples = history.select("label", array_to_vector(F.col("numbers")).alias("features"))
+            self._refits.upsert(small_frame(self._spark, [self._fit(examples, n_rows, n_positive)], MODEL_SCHEMA))
+
+    def _fit(self, examples: DataFrame, n_rows: int, n_positive: int) -> tuple:
         if n_positive in (0, n_rows):
             return n_rows, n_positive, None, None, None, None
         model = fit_logistic(examples, self._settings)

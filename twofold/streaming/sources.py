@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from twofold.functions.columns import all_missing, columns
@@ -16,6 +13,10 @@ from twofold.sources.csv_lines import source_file_name
 # A backlog is worked off in batches of at most this size, so a stop loses little work.
 MAX_BATCH_BYTES = 64 * 1024**3
 
+# Over how many tasks the copies of one record are spread. It is fixed once a job has a checkpoint.
+COPY_SALTS_SETTING = "twofold.stream.copySalts"
+DEFAULT_COPY_SALTS = 1024
+
 
 def parquet_stream(spark: SparkSession, path: str, schema: StructType | None = None, **options: object) -> DataFrame:
     """The rows of a Parquet file, or of the files in a folder now and later."""
@@ -38,15 +39,15 @@ def first_deliveries(stream: DataFrame, record_id: str) -> DataFrame:
     """Each record once, however often and however late it is delivered. Only ids are kept as state.
 
     On a stream Spark sends every copy of a record to the one task that holds its id. So that a
-    flood of copies cannot swamp that task, each block of input rows sheds its own copies first.
+    flood of copies cannot swamp that task, a first step spreads them by their input partition and
+    lets one through for each. That step doubles the state; a feed that is known to have no floods
+    can do without it by setting ``twofold.stream.copySalts`` to 1.
     """
-
-    def without_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            ids = block[record_id]
-            yield block.take(pc.index_in(pc.unique(ids), value_set=ids))
-
-    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([record_id])
+    n_salts = int(stream.sparkSession.conf.get(COPY_SALTS_SETTING, str(DEFAULT_COPY_SALTS)))
+    if n_salts > 1:
+        salted = stream.withColumn("_salt", F.spark_partition_id() % n_salts)
+        stream = salted.dropDuplicates([record_id, "_salt"]).drop("_salt")
+    return stream.dropDuplicates([record_id])
 
 
 def _with_batch_limit(options: dict) -> dict:
