@@ -34,16 +34,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def tables_at_scale(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """The folder of the phone company's tables with some 500 subscribers."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return tables_at_scale("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """The same with some 5,000, which is enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return tables_at_scale("sf0.01")
 
 
 @pytest.fixture

@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import write_awkward_tables
 from tests.support import QUICK, as_arrays, assert_same_rows, elastic_net_minimum, run_sql
 from twofold import (
     CLASSIFIERS,
     LINEAR_SVM,
     LOGISTIC_REGRESSION,
     ColumnRoles,
+    InvalidSettingsError,
     NotBinaryError,
     ReleasedModel,
     SplitSettings,
@@ -25,7 +27,7 @@ from twofold import (
 )
 from twofold.cli import main
 from twofold.functions.metrics import CELLS
-from twofold.plans import features, scoring, sql, training
+from twofold.plans import features, loading, scoring, sql, training
 from twofold.plans.tables import read_table, subscriber_roles
 from twofold.workflows import preparation
 from twofold.workflows.sweep import sweep_settings
@@ -112,6 +114,40 @@ def test_a_third_class_stops_the_run_before_any_fit(spark, tmp_path):
         compare_classifiers(spark, f"{tmp_path}/in", "csv", "id", "y", classifiers=[replace(LINEAR_SVM, fit=stop)])
 
 
+def test_the_limit_on_categories_is_a_setting(spark, tmp_path):
+    save(spark.range(30).selectExpr("id", "concat('v', id) AS c", "id % 2 AS y"), f"{tmp_path}/in")
+    for max_categories, outcome in ((29, InvalidSettingsError), (30, Stopped)):
+        settings, unfit = replace(QUICK, max_categories=max_categories), replace(LINEAR_SVM, fit=stop)
+        with pytest.raises(outcome):
+            compare_classifiers(spark, f"{tmp_path}/in", "parquet", "id", "y", settings=settings, classifiers=[unfit])
+
+
+def test_all_models_fit_where_no_category_has_an_indicator(spark, tmp_path):
+    save(spark.range(400).selectExpr("id", "'only' AS c", "id % 2 AS x", "id % 2 AS y"), f"{tmp_path}/in")
+    run = compare_classifiers(spark, f"{tmp_path}/in", "parquet", "id", "y", settings=replace(QUICK, reg_param=0.01))
+    assert [row.auc for row in run.table.collect()] == [100] * 4 and run.champion == NAMES[0]
+
+
+def test_the_whole_run_on_numbers_with_gaps(spark, medium_tables, tmp_path):
+    table = training.numeric_only_comparison(spark, medium_tables, QUICK, str(tmp_path)).collect()
+    n_rows = len(run_sql(medium_tables, "SELECT DISTINCT * FROM usage_history WHERE churn IS NOT NULL").fetchall())
+    assert [row[:3] for row in table] == [(position, name, n_rows) for position, name in enumerate(NAMES, start=1)]
+    assert all(row.auc >= 55 for row in table)
+    assert spark.read.parquet(f"{tmp_path}/categorical_profile").isEmpty()
+    assert not spark.read.parquet(f"{tmp_path}/numeric_profile").where("missing_no_obs > 0").isEmpty()
+
+
+def test_the_best_model_is_released_and_scores_the_feed(spark, medium_tables):
+    churn = dict(run_sql(medium_tables, "SELECT record_id, churn FROM subscriber_feed").fetchall())
+    rows = scoring.champion_release(spark, medium_tables, QUICK).collect()
+    ((name, aucs),) = {(row.model_name, tuple(row.test_aucs)) for row in rows}
+    assert name == NAMES[aucs.index(max(aucs))] and sorted(row.record_id for row in rows) == sorted(churn)
+    assert all((row.score is None) == (row.predicted_churn is None) == (row.status != "ok") for row in rows)
+    scored = [(churn[row.record_id], row.predicted_churn) for row in rows if row.status == "ok"]
+    recalls = [np.mean([said == known for actual, said in scored if actual == known]) for known in ("no", "yes")]
+    assert np.mean(recalls) >= 0.65
+
+
 def test_holdout_predictions(spark, medium_tables, subscribers):
     table = training.holdout_predictions(spark, medium_tables, QUICK)
     assert_same_rows(table.select(subscribers.columns), subscribers)
@@ -239,6 +275,18 @@ def test_stopped_preparation_resumes_to_the_same_rows(spark, accounts, tmp_path,
         prepare_in_stages(spark, stop, "id", "churn", folder, SplitSettings(seed=1))
 
 
+def test_a_stray_class_does_not_alter_the_stored_reports(spark, small_tables, tmp_path):
+    loading.staged_preparation(spark, write_awkward_tables(tmp_path, like=small_tables), f"{tmp_path}/stages")
+    cleaned, means, counts = (
+        spark.read.parquet(f"{tmp_path}/stages/{name}/*")
+        for name in ("cleaned", "class_means_report", "categorical_profile")
+    )
+    assert not cleaned.where("churn = 'Yes'").isEmpty()
+    assert means.columns[1:] + counts.columns[2:] == ["mean_no", "mean_yes", "mean_other", "n_no", "n_yes", "n_other"]
+    leavers = cleaned.where("churn = 'yes'").agg(F.avg("service_calls"))
+    assert_same_rows(means.where("column_name = 'service_calls'").select("mean_yes"), leavers)
+
+
 def test_a_later_run_trains_from_the_stored_stages(spark, subscribers, churn_data, tmp_path):
     prepare_in_stages(spark, lambda: subscribers, "phone_number", "churn", str(tmp_path))
     loaded = load_prepared(spark, str(tmp_path))

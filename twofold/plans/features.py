@@ -11,6 +11,7 @@ from twofold.functions.columns import rows_of, text_sql
 from twofold.operators import encoding, vocabulary
 from twofold.operators.cleaning import complete_rows
 from twofold.operators.encoding import Encoding
+from twofold.operators.imputation import FillValues
 from twofold.operators.roles import CATEGORICAL, assign_roles
 from twofold.operators.splitting import Split, split_rows
 from twofold.plans import sql
@@ -20,6 +21,8 @@ from twofold.plans.tables import (
     LINE_ID,
     OFFER_ID,
     RECORD_ID,
+    SUBSCRIBER_COLUMNS,
+    cleaned_subscribers,
     feed_records,
     offers,
     subscriber_roles,
@@ -175,3 +178,34 @@ STABLE_ID_SPLIT_SQL = """
            CASE WHEN md5('1234:' || coalesce(phone_number, ''))[1:8] < 'cccccccc' THEN 'train' ELSE 'test' END AS split
     FROM subscriber_feed
 """
+
+
+def missing_value_imputation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Save the subscribers' medians and commonest categories; then load them to fill their gaps and the feed's."""
+    path = f"{work_dir or new_work_folder(spark, 'imputation')}/fill_values.json"
+    subscribers = stored(cleaned_subscribers(spark, data_dir))
+    FillValues.fit(subscribers, subscriber_roles()).save(spark, path)
+
+    records = feed_records(spark, data_dir, *SUBSCRIBER_COLUMNS).selectExpr("'subscriber_feed' AS table_name", "*")
+    rows = records.unionByName(subscribers.selectExpr("'subscribers' AS table_name", "*"), allowMissingColumns=True)
+    return FillValues.load(spark, path).apply(rows, record_in="missing_columns")
+
+
+def _filled_sql(name: str) -> str:
+    if name in sql.NUMBERS:
+        fill = f"SELECT list({name} ORDER BY {name})[(count(*) + 1) // 2] FROM cleaned WHERE NOT {sql.missing(name)}"
+    else:
+        fill = f"SELECT {name} FROM cleaned WHERE {name} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1"
+    return f"CASE WHEN {sql.missing(name)} THEN ({fill}) ELSE {name} END AS {name}"
+
+
+_PREDICTORS = [name for name in sql.REQUIRED if name != CHURN]
+
+MISSING_VALUE_IMPUTATION_SQL = f"""
+    WITH {sql.CLEANED}, {sql.RECORDS}
+    SELECT * REPLACE ({", ".join(map(_filled_sql, _PREDICTORS))})
+    FROM (SELECT *, concat_ws(',', {", ".join(f"if({sql.missing(name)}, '{name}', NULL)" for name in _PREDICTORS)})
+                    AS missing_columns
+          FROM (SELECT 'subscribers' AS table_name, NULL::BIGINT AS record_id, * FROM cleaned
+                UNION ALL SELECT 'subscriber_feed', * EXCLUDE (observed_at, sent_at) FROM records))
+"""

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from twofold.functions.columns import month_start
 from twofold.operators import classes, drift, profiling
 from twofold.operators.cleaning import clean, drop_duplicates
+from twofold.operators.correlation import screen_predictors
 from twofold.operators.roles import assign_roles
 from twofold.plans import sql
 from twofold.plans.tables import (
     ACCEPTED,
     CHURN,
     CHURN_CLASSES,
+    LEAVER,
     LINE_ID,
     OBSERVED_AT,
     cleaned_subscribers,
@@ -173,6 +175,13 @@ WIDE_TABLE_PROFILE_SQL = f"""
 """
 
 
+def predictor_screening(spark: SparkSession, data_dir: str, limit: float = 0.8) -> DataFrame:
+    """Shortlist the usage history's predictors by their correlation with churn, without those that repeat another."""
+    history = drop_duplicates(read_table(spark, data_dir, "usage_history"))
+    label = F.when(F.col(CHURN).isin(*CHURN_CLASSES), F.col(CHURN) == LEAVER)
+    return screen_predictors(history, assign_roles(history.schema, LINE_ID, CHURN), label, limit).shortlist
+
+
 def segment_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the subscribers' numeric profile within each market and churn class."""
     cleaned = cleaned_subscribers(spark, data_dir)
