@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, double_sql
+from twofold.functions.columns import column, double_sql, sum_sql
 from twofold.llm.frames import spare_name
 from twofold.llm.text_statistics import STATISTICS, text_statistics
 from twofold.runtime import broadcast_if_small, cached, new_work_folder, stored, temporary_tables
@@ -107,7 +107,7 @@ class RuleEnsemble:
     def log_odds(self, statistics: str) -> Column:
         """The whole model as one expression on a struct column of :func:`text_statistics`."""
         terms = (f"if({rule.sql(statistics)}, {double_sql(weight)}, 0D)" for rule, weight in self.weights.items())
-        return F.expr(_sum_sql([double_sql(self.intercept), *terms]))
+        return F.expr(sum_sql([double_sql(self.intercept), *terms]))
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add or replace ``score``, the chance that the text is good, and ``predicted``, 1 from 0.5 on.
@@ -159,9 +159,3 @@ def _lasso(examples: DataFrame, rules: list[Rule], penalty: float) -> tuple[floa
     ).fit(stored(weighted))
     weights = zip(rules, model.coefficients.toArray().tolist())
     return model.intercept, {rule: weight for rule, weight in weights if weight}
-
-
-def _sum_sql(terms: list[str]) -> str:
-    """A sum as a balanced tree, which stays shallow however many terms it has."""
-    half = len(terms) // 2
-    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]

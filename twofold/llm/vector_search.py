@@ -135,7 +135,8 @@ def _number_type(df: DataFrame, vector_column: str) -> str:
 
 def _usable(df: DataFrame, id_column: str, vector_column: str, number_type: str) -> DataFrame:
     rows = df.select(
-        column(id_column).cast("bigint").alias("id"), column(vector_column).cast(f"array<{number_type}>").alias("vector")
+        column(id_column).cast("bigint").alias("id"),
+        column(vector_column).cast(f"array<{number_type}>").alias("vector"),
     )
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return rows.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH[number_type]))
