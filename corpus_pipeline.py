@@ -18,6 +18,8 @@ from twofold.llm.queries import quality_model, ramp_schedules, with_tokens
 from twofold.llm.simhash import drop_near_duplicates
 from twofold.plans.tables import read_table
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a rule ensemble, learned from the labels, rejects."""
@@ -47,6 +49,9 @@ def mix_by_schedule(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed token ids, with the digests of the ids and of their decoding."""
+    # Each task runs an encoder and a decoder, which must share the executor's memory with the JVM's heap.
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
     encoded = with_tokens(spark, docs)
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "lang", "source", "token_ids")
 
