@@ -16,25 +16,32 @@ LOOKUP_SALTS = 64
 
 
 def join_per_key(
-    rows: DataFrame, facts: DataFrame, key: str, n_rows: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    n_rows: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+    scatter: Column | None = None,
 ) -> DataFrame:
     """An inner or left join with a table that has one row per key, and in it the key's ``n_rows``.
 
     A key is spread over one task for each ``rows_per_salt`` of its rows, and its facts are copied
     as often, so ordinary keys pay nothing for the hot ones. Null keys match nothing and are spread
-    too. ``facts`` is read twice, so it should be checkpointed.
+    too. Rows are dealt out by the number ``scatter``, by default that of their partition.
+    ``facts`` is read twice, so it should be checkpointed.
     """
     n_salts = F.greatest(F.ceil(column(n_rows) / rows_per_salt), F.lit(1))
     hot_keys = facts.where(n_salts > 1).select(column(key), n_salts.alias("_n_salts"))
-    origin = F.col("_partition")
-    salt = F.when(column(key).isNull(), origin).otherwise(origin % F.coalesce("_n_salts", F.lit(1)))
+    origin = F.col("_origin")
+    salt = F.when(column(key).isNull(), origin).otherwise(F.pmod(origin, F.coalesce("_n_salts", F.lit(1))))
     salted_rows = (
-        rows.withColumn("_partition", F.spark_partition_id())
+        rows.withColumn("_origin", F.spark_partition_id() if scatter is None else scatter)
         .join(broadcast_if_small(hot_keys), [key], "left")
         .withColumn("_salt", salt)
     )
     salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_facts, [key, "_salt"], how).drop("_partition", "_n_salts", "_salt")
+    return salted_rows.join(salted_facts, [key, "_salt"], how).drop("_origin", "_n_salts", "_salt")
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ from twofold.functions.columns import array_sql, column, quoted, text_sql
 from twofold.operators.ordering import SortedGroups, top_per_group
 from twofold.operators.reshaping import long_texts
 from twofold.operators.skew import join_per_key
+from twofold.operators.splitting import row_hash
 from twofold.runtime import fits_broadcast, small_frame, stored
 
 # How many values of a column are looked up in the query plan itself, without a join.
@@ -69,7 +70,8 @@ class Vocabulary:
         if self._is_rare_small:
             joined = keyed.join(F.broadcast(rare), "_rare_key", "left")
         else:
-            joined = join_per_key(keyed, rare, "_rare_key", "_rare_rows", "left")
+            scatter = F.xxhash64(row_hash(df, seed=0), F.spark_partition_id())
+            joined = join_per_key(keyed, rare, "_rare_key", "_rare_rows", "left", scatter=scatter)
         return joined.withColumn(output, F.coalesce(output, "_rare_index")).drop(*rare.columns)
 
     @cached_property
