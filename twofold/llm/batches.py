@@ -16,17 +16,17 @@ SLICE_SIZE = 3 << 20
 CHUNK_ROWS = 50_000
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into consecutive slices of a few million bytes or items, plus one value."""
+def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut texts or lists into consecutive slices of at most ``size`` bytes or items, plus one value."""
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     ends = np.cumsum(lengths.fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_SIZE, prepend=-1)).tolist()
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*cuts, len(values)]))
 
 
-def sliced(batches: Iterable[pa.RecordBatch], by: str) -> Iterator[pa.RecordBatch]:
+def sliced(batches: Iterable[pa.RecordBatch], by: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold one of :func:`slices` of the column ``by``."""
-    return (batch[part] for batch in batches for part in slices(batch[by]))
+    return (batch[part] for batch in batches for part in slices(batch[by], size))
 
 
 def batch_function(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:

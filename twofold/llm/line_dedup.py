@@ -1,8 +1,9 @@
 """Removing every line that repeats, or nearly repeats, an earlier line of the corpus.
 
 Menus, licence notices and pasted passages recur with small changes, so lines are compared as sets
-of words. Equal sets are merged first. The distinct ones go through the exact similarity join of
-:mod:`twofold.llm.set_join`, and only the lines that pass its filters have their text fetched.
+of words. Equal sets are merged first, by their words' 64-bit hashes. The distinct ones go through
+the exact similarity join of :mod:`twofold.llm.set_join`, and only the lines that pass its filters
+have their text fetched.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from twofold.functions.columns import column, columns
 from twofold.llm.batches import sliced
 from twofold.llm.frames import document_key, spare_name, text_of, with_derived, working_tables
 from twofold.llm.set_join import Jaccard, filtered_postings, verified_matches
-from twofold.llm.word_sets import SET_SCHEMA, describe_sets, word_frequencies
+from twofold.llm.word_sets import SET_SCHEMA, SLICE_BYTES, describe_sets, word_frequencies
 from twofold.operators.skew import join_per_key
 from twofold.runtime import stored
 
@@ -76,32 +77,27 @@ def _line_sets(texts: DataFrame, jaccard: Jaccard, counter_bits: int, block_size
     frequencies = texts.sparkSession.sparkContext.broadcast(word_frequencies(texts.select("text"), counter_bits))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
-            lines = pc.split_pattern(batch["text"], "\n")
-            described, sets = describe_sets(lines.flatten(), frequencies.value, jaccard, block_size)
-            owners = pc.list_parent_indices(lines).to_numpy()[described]
-            line_numbers = (described - lines.offsets.to_numpy()[owners]).astype(np.int32)
-            yield pa.record_batch({"document": batch["document"].take(owners), "line_no": line_numbers, **sets})
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            owners, sets = describe_sets(batch["text"], frequencies.value, jaccard, block_size)
+            yield pa.record_batch({"document": batch["document"].take(owners), **sets})
 
-    key_type = texts.schema["document"].dataType.simpleString()
-    return texts.mapInArrow(describe, f"document {key_type}, line_no int, {SET_SCHEMA}")
+    return texts.mapInArrow(describe, f"document {texts.schema['document'].dataType.simpleString()}, {SET_SCHEMA}")
 
 
 def _first_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Each distinct set at its first place, with its ``n_lines`` and a number ``line`` that rises with the place."""
-    described = [F.first(name).alias(name) for name in occurrences.drop("digest", *_PLACE).columns]
-    sets = occurrences.groupBy("digest").agg(
-        F.min(F.struct(*_PLACE)).alias("place"), F.count("*").alias("n_lines"), *described
+    """Each distinct set with its ``first`` place and its ``n_lines``."""
+    return occurrences.groupBy("summary").agg(
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.count("*").alias("n_lines"),
+        F.first("n_rare").alias("n_rare"),
+        F.first("prefix").alias("prefix"),
     )
-    order = [F.col("document.id").asc_nulls_last(), "document.version", "line_no"]
-    ordered = sets.select("place.*", "*").drop("place").repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn("line", F.monotonically_increasing_id())
 
 
 def _equal_lines(occurrences: DataFrame, sets: DataFrame) -> DataFrame:
     """The places of all but the first line of each set."""
-    firsts = sets.where(F.col("n_lines") > 1).select("digest", "n_lines", F.struct(*_PLACE).alias("first"))
-    repeated = join_per_key(occurrences.select("digest", *_PLACE), firsts, "digest", "n_lines")
+    firsts = sets.where(F.col("n_lines") > 1).select("summary", "n_lines", "first")
+    repeated = join_per_key(occurrences.select("summary", *_PLACE), firsts, "summary", "n_lines")
     later = repeated.where(F.struct(*_PLACE) != F.col("first"))
     return later.select(*_PLACE, F.col("first.document.id").alias("matched_id"))
 
@@ -109,12 +105,20 @@ def _equal_lines(occurrences: DataFrame, sets: DataFrame) -> DataFrame:
 def _similar_lines(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, block_size: int) -> DataFrame:
     """The first places of the sets that are similar to an earlier set."""
     postings = filtered_postings(sets, jaccard, block_size)
-    places = stored(sets.select("line", *_PLACE).join(postings, "line", "semi"))
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    fetched = lines.join(places, list(_PLACE)).select("line", "text").distinct()
-    matches = verified_matches(stored(postings.join(fetched, "line")), jaccard, block_size)
-    partners = places.select(F.col("line").alias("partner"), F.col("document.id").alias("matched_id"))
-    return matches.join(places, "line").join(partners, "partner").select(*_PLACE, "matched_id")
+    per_set = postings.groupBy("summary").agg(F.collect_set(F.struct("word", "position")).alias("postings"))
+    in_order = stored(sets.join(per_set, "summary").select("first.*", "summary", "postings")).orderBy(*_PLACE)
+    candidates = stored(in_order.withColumn("line", F.monotonically_increasing_id()))
+
+    wanted = candidates.groupBy("document").agg(
+        F.collect_list(F.struct("line_no", "line", "summary", "postings")).alias("wanted")
+    )
+    split = texts.join(wanted, "document").select("wanted", F.split("text", "\n").alias("lines"))
+    found = F.transform("wanted", lambda entry: entry.withField("text", F.col("lines")[entry["line_no"]]))
+    with_texts = split.select(F.inline(found)).distinct().select("summary", "line", "text", F.inline("postings"))
+
+    matches = verified_matches(stored(with_texts), jaccard, block_size)
+    partners = candidates.select(F.col("line").alias("partner"), F.col("document.id").alias("matched_id"))
+    return matches.join(candidates, "line").join(partners, "partner").select(*_PLACE, "matched_id")
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame, id_column: str, text_column: str) -> DataFrame:

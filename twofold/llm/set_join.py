@@ -30,12 +30,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.llm.batches import ranges, run_starts, whole_groups
+from twofold.llm.texts import joined_bytes
 from twofold.runtime import broadcast_if_small, stored
 
-_POSTING = ("line", "size", "position", "sketch_low", "sketch_high")
-_FOUND_SCHEMA = "cell bigint, line bigint, size int, position int, sketch_low bigint, sketch_high bigint, partner bigint"
+# What stands for a set: the sum of its words' hashes, its parity sketch and its number of words.
+SUMMARY = np.dtype([("digest", "<u8"), ("sketch_low", "<u8"), ("sketch_high", "<u8"), ("size", "<i4")])
 
-_PAIRS_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 17
+_MIN_BLOCK_SIZE = 256
 _TEXT_BYTES_PER_POSTING = 512
 
 # A posting that passes the filters with this many others is in a group of near copies.
@@ -79,43 +81,57 @@ class Jaccard:
 
 
 def filtered_postings(sets: DataFrame, jaccard: Jaccard, block_size: int) -> DataFrame:
-    """The postings that pass the filters with some other one, found without moving any text.
+    """``word, summary, position`` of the postings that pass the filters with another, found without any text.
 
-    ``sets`` has a number ``line`` and the columns of :func:`twofold.llm.word_sets.describe_sets`.
-    Of every similar pair, both postings under the first word that it shares are returned.
+    ``sets`` holds each set of :func:`twofold.llm.word_sets.describe_sets` once. Of every similar
+    pair, both postings under the first word that it shares are returned, perhaps more than once.
     """
-    postings = sets.select("*", F.posexplode("prefix").alias("position", "word"))
-    common = postings.where((F.size("prefix") > F.col("n_rare")) & (F.col("position") >= F.col("n_rare")))
-    previous = F.coalesce(F.get("prefix", F.col("position") - 1), F.lit(0)).alias("previous")
-    long_lists = _long_lists(common, F.lit(1), block_size)
-    return _search(postings.select("word", *_POSTING, previous), long_lists, partial(_screen, jaccard=jaccard))
+
+    def postings(rows: DataFrame) -> DataFrame:
+        return rows.select("*", F.posexplode("prefix").alias("position", "word"))
+
+    common = postings(sets.where(F.size("prefix") > F.col("n_rare"))).where(F.col("position") >= F.col("n_rare"))
+    previous = F.coalesce(F.get("prefix", F.col("position") - 1), F.lit(-1)).alias("previous")
+    return _search(
+        postings(sets).select("word", "summary", "position", previous),
+        _long_lists(common, F.lit(1), F.min("summary"), block_size),
+        partial(_screen, jaccard=jaccard),
+        "position int",
+    )
 
 
 def verified_matches(postings: DataFrame, jaccard: Jaccard, block_size: int) -> DataFrame:
     """Each ``line`` that is similar to one with a lower number, and such a ``partner``.
 
-    ``postings`` are the :func:`filtered_postings`, each with its line's ``text``; they are read
-    more than once.
+    ``postings`` are the :func:`filtered_postings`, each with the number ``line`` of its set and that
+    line's ``text``. They are read more than once. No block gets more than a task's share of them.
     """
-    long_lists = _long_lists(postings, 1 + F.octet_length("text") / _TEXT_BYTES_PER_POSTING, block_size)
-    found = _search(postings.select("word", *_POSTING, "text"), long_lists, partial(_verify, jaccard=jaccard))
+    weight = 1 + F.octet_length("text") / _TEXT_BYTES_PER_POSTING
+    n_tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max((postings.agg(F.sum(weight)).first()[0] or 0) / n_tasks, _MIN_BLOCK_SIZE)
+    found = _search(
+        postings.select("word", "summary", "position", "line", "text"),
+        _long_lists(postings, weight, F.min_by("summary", "line"), min(share, block_size)),
+        partial(_verify, jaccard=jaccard),
+        "line bigint, partner bigint",
+    )
     return found.groupBy("line").agg(F.min("partner").alias("partner"))
 
 
-def _long_lists(postings: DataFrame, weight: Column, block_size: int) -> DataFrame:
-    """The lists that must be cut into ``n_blocks``, with their ``length`` and their ``first`` line."""
+def _long_lists(postings: DataFrame, weight: Column, first: Column, block_size: float) -> DataFrame:
+    """The lists that must be cut into ``n_blocks``, with their ``length`` and their ``first`` set."""
     lists = postings.groupBy("word").agg(
-        F.ceil(F.sum(weight) / block_size).alias("n_blocks"), F.count("*").alias("length"), F.min("line").alias("first")
+        F.ceil(F.sum(weight) / block_size).alias("n_blocks"), F.count("*").alias("length"), first.alias("first")
     )
     return broadcast_if_small(lists.where(F.col("n_blocks") > 1))
 
 
 def _search(
-    postings: DataFrame, long_lists: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch]
+    postings: DataFrame, long_lists: DataFrame, kernel: Callable[[pa.RecordBatch], pa.RecordBatch], results: str
 ) -> DataFrame:
     """Let every posting look for a partner in its list, with at most two blocks in any one cell.
 
-    A posting of a long list first tries its own block, to which the list's first line is added.
+    A posting of a long list first tries its own block, to which the list's first set is added.
     That settles nearly all of a group of near copies. Only the rest then visits every block.
     """
 
@@ -123,33 +139,32 @@ def _search(
         cell = (F.shiftleft(part.cast("bigint"), 32) + F.col("word")).alias("cell")
         cells = placed.select(cell, *postings.drop("word").columns, *roles).repartition("cell")
         found = cells.sortWithinPartitions("cell").mapInArrow(
-            lambda batches: map(kernel, whole_groups(batches, "cell")), _FOUND_SCHEMA
+            lambda batches: map(kernel, whole_groups(batches, "cell")), f"cell bigint, summary binary, {results}"
         )
-        return stored(found.withColumn("word", (F.col("cell") % (1 << 32)).cast("int")).drop("cell"))
+        return stored(found.withColumn("word", F.pmod("cell", F.lit(1 << 32)).cast("int")).drop("cell"))
 
     if long_lists.isEmpty():
         return run(postings, F.lit(0))
 
     def own_block(n_blocks: str) -> Column:
-        return F.coalesce(F.pmod(F.xxhash64("line"), F.col(n_blocks)), F.lit(0))
+        return F.coalesce(F.pmod(F.xxhash64("summary"), F.col(n_blocks)), F.lit(0))
 
     def all_blocks(n_blocks: str) -> Column:
         return F.sequence(F.lit(0), F.col(n_blocks) - 1)
 
-    homes = F.when(F.col("line") == F.col("first"), all_blocks("n_blocks")).otherwise(F.array(own_block("n_blocks")))
+    homes = F.when(F.col("summary") == F.col("first"), all_blocks("n_blocks")).otherwise(F.array(own_block("n_blocks")))
     at_home = run(postings.join(long_lists, "word", "left").withColumn("block", F.explode(homes)), F.col("block"))
 
     crowded = postings.join(long_lists, "word")
-    unsettled = stored(crowded.join(at_home, ["word", "line"], "anti"))
-    n_parties = F.ceil(F.sum(F.col("n_blocks") / F.col("length"))).alias("n_parties")
+    unsettled = stored(crowded.join(at_home, ["word", "summary"], "anti"))
+    n_parties = F.ceil(F.count("*") * F.max("n_blocks") / F.max("length")).alias("n_parties")
     parties = broadcast_if_small(unsettled.groupBy("word").agg(n_parties))
     visitors = unsettled.join(parties, "word").withColumns({"party": own_block("n_parties"), "seeks": F.lit(True)})
     hosts = crowded.join(parties, "word").withColumns({"block": own_block("n_blocks"), "seeks": F.lit(False)})
     meetings = visitors.withColumn("block", F.explode(all_blocks("n_blocks"))).unionByName(
         hosts.withColumn("party", F.explode(all_blocks("n_parties")))
     )
-    elsewhere = run(meetings, F.col("party") * F.col("n_blocks") + F.col("block"), "seeks")
-    return at_home.unionByName(elsewhere).groupBy("word", *_POSTING).agg(F.min("partner").alias("partner"))
+    return at_home.unionByName(run(meetings, F.col("party") * F.col("n_blocks") + F.col("block"), "seeks"))
 
 
 def _screen(cells: pa.RecordBatch, jaccard: Jaccard) -> pa.RecordBatch:
@@ -158,14 +173,14 @@ def _screen(cells: pa.RecordBatch, jaccard: Jaccard) -> pa.RecordBatch:
     A pair whose previous words are equal too also meets in that word's list, and is left to it.
     But a crowd of such pairs settles a posting all the same, or it would try the whole crowd.
     """
-    position, previous = cells["position"].to_numpy(), cells["previous"].to_numpy()
+    previous = cells["previous"].to_numpy()
     partners, evidence = np.full(len(cells), -1), np.zeros(len(cells), np.int64)
     for left, right in _filtered_pairs(cells, jaccard, partners):
-        met_before = (previous[left] == previous[right]) & (position[left] > 0) & (position[right] > 0)
+        met_before = (previous[left] == previous[right]) & (previous[left] >= 0)
         np.add.at(evidence, left, np.where(met_before, 1, _CROWD))
         enough = evidence[left] >= _CROWD
         partners[left[enough]] = right[enough]
-    return _with_partners(cells, partners)
+    return cells.select(["cell", "summary", "position"]).filter(partners >= 0)
 
 
 def _verify(cells: pa.RecordBatch, jaccard: Jaccard) -> pa.RecordBatch:
@@ -178,7 +193,7 @@ def _verify(cells: pa.RecordBatch, jaccard: Jaccard) -> pa.RecordBatch:
         for seeker, other in zip(left[earlier].tolist(), right[earlier].tolist()):
             if partners[seeker] < 0 and jaccard.holds(words(seeker), words(other)):
                 partners[seeker] = other
-    return _with_partners(cells, partners)
+    return cells.select(["cell", "summary", "line"]).append_column("partner", line[partners]).filter(partners >= 0)
 
 
 def _filtered_pairs(
@@ -189,12 +204,14 @@ def _filtered_pairs(
     A row stops seeking once the caller has entered a row for it in ``partners``. Without a
     column ``seeks``, every row both seeks and can be found.
     """
-    line, size, position = (cells[name].to_numpy().astype(np.int64) for name in ("line", "size", "position"))
-    sketches = [cells[name].to_numpy().view(np.uint64) for name in ("sketch_low", "sketch_high")]
+    summaries, position = np.frombuffer(joined_bytes(cells["summary"]), SUMMARY), cells["position"].to_numpy()
+    size = summaries["size"].astype(np.int64)
+    low, high = summaries["sketch_low"].copy(), summaries["sketch_high"].copy()
     cell = np.cumsum(run_starts(cells["cell"].to_numpy())) << 40
     greatest = jaccard.greatest_partner(size, position)
 
-    seekers = hosts = np.lexsort((line, cell | size))
+    has_lines = "line" in cells.column_names
+    seekers = hosts = np.lexsort((cells["line"].to_numpy(), cell | size)) if has_lines else np.argsort(cell | size)
     if "seeks" in cells.column_names:
         seeks = cells["seeks"].to_numpy(zero_copy_only=False)[seekers]
         seekers, hosts = seekers[seeks], hosts[~seeks]
@@ -208,14 +225,10 @@ def _filtered_pairs(
         width = min(2 * width, _PAIRS_AT_ONCE // len(seekers) + 1)
         steps = np.minimum(stop - start, width)
         left, right = np.repeat(seekers, steps), hosts[ranges(start, steps)]
-        fitting = (size[left] <= greatest[right]) & (line[left] != line[right])
+        fitting = (size[left] <= greatest[right]) & (left != right)
         left, right = left[fitting], right[fitting]
-        differing = sum(np.bitwise_count(sketch[left] ^ sketch[right]) for sketch in sketches)
-        close = differing <= jaccard.greatest_difference(size[left] + size[right])
+        differing = np.bitwise_count(low[left] ^ low[right]) + np.bitwise_count(high[left] ^ high[right])
+        close = np.flatnonzero(differing <= jaccard.greatest_difference(size[left] + size[right]))
+        close = close[summaries[left[close]] != summaries[right[close]]]
         yield left[close], right[close]
         start += steps
-
-
-def _with_partners(cells: pa.RecordBatch, partners: np.ndarray) -> pa.RecordBatch:
-    rows = np.flatnonzero(partners >= 0)
-    return cells.select(["cell", *_POSTING]).take(rows).append_column("partner", cells["line"].take(partners[rows]))

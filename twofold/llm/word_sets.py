@@ -1,4 +1,7 @@
-"""Lines as sets of lower-case words, ordered by how rare each word is in the corpus."""
+"""Lines as sets of lower-case words, ordered by how rare each word is in the corpus.
+
+Words are found and hashed to 64 bits directly on a batch's bytes, without an object per word.
+"""
 
 from __future__ import annotations
 
@@ -7,17 +10,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 
 from twofold.llm.batches import list_array, ranges, run_starts, sliced
-from twofold.llm.set_join import Jaccard
-from twofold.llm.texts import Pieces, joined_bytes, words_of
+from twofold.llm.set_join import SUMMARY, Jaccard
+from twofold.llm.texts import joined_bytes
+
+SET_SCHEMA = "line_no int, summary binary, n_rare int, prefix array<int>"
 
-SET_SCHEMA = "digest binary, size int, sketch_low bigint, sketch_high bigint, n_rare int, prefix array<int>"
+# Slices of text whose working arrays stay in the processor's cache.
+SLICE_BYTES = 1 << 19
 
 _PAGE_BITS = 10
 _PAGE_SCHEMA = "page int, counts binary"
+_SHORT_HASH = (1 << 31) - 1
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_frequencies(texts: DataFrame, counter_bits: int) -> np.ndarray:
@@ -38,24 +45,24 @@ def word_frequencies(texts: DataFrame, counter_bits: int) -> np.ndarray:
             numbers = used[start : start + 256]
             yield pa.record_batch({"page": numbers, "counts": [page.tobytes() for page in pages[numbers]]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_counters, np.int64)
-        for batch in sliced(batches, "text"):
-            words, hashes = _hashed_words(batch["text"])
-            np.add.at(counts, hashes[:, 0] % n_counters, np.bincount(words.ids, minlength=len(hashes)))
-        return counts
+        for batch in sliced(batches, "text", SLICE_BYTES):
+            _, hashes = _hashed_words(_as_lines(batch["text"])[0])
+            np.add.at(counts, hashes.view(np.int64) & (n_counters - 1), 1)
+        return as_pages(counts)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        pages = np.zeros((n_counters >> _PAGE_BITS, 1 << _PAGE_BITS), np.int64)
+    def added_up(batches: Iterator[pa.RecordBatch], kind: type) -> np.ndarray:
+        pages = np.zeros((n_counters >> _PAGE_BITS, 1 << _PAGE_BITS), kind)
         for batch in filter(len, batches):
-            received = np.frombuffer(joined_bytes(batch["counts"]), np.int64).reshape(len(batch), -1)
+            received = np.frombuffer(joined_bytes(batch["counts"]), kind).reshape(len(batch), -1)
             for number, page in zip(batch["page"].to_pylist(), received):
                 pages[number] += page
         return pages.ravel()
 
-    partial = texts.mapInArrow(lambda batches: as_pages(count(batches)), _PAGE_SCHEMA)
-    total = partial.repartition("page").mapInArrow(lambda batches: as_pages(add_up(batches)), _PAGE_SCHEMA)
-    return frequency_level(add_up(total.toArrow().to_batches()))
+    counted = texts.mapInArrow(count, _PAGE_SCHEMA).repartition("page")
+    levels = counted.mapInArrow(lambda batches: as_pages(frequency_level(added_up(batches, np.int64))), _PAGE_SCHEMA)
+    return added_up(levels.toArrow().to_batches(), np.uint8)
 
 
 def frequency_level(counts: np.ndarray) -> np.ndarray:
@@ -64,47 +71,87 @@ def frequency_level(counts: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(
-    lines: pa.Array, frequencies: np.ndarray, jaccard: Jaccard, rare_below: int
+    texts: pa.Array, frequencies: np.ndarray, jaccard: Jaccard, rare_below: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-    """The indices of the lines that have a word, and for each the columns of ``SET_SCHEMA``.
+    """For each line that has a word: the index of its text, and the columns of ``SET_SCHEMA``.
 
-    ``digest`` identifies the set in 128 bits. The sketch has one of its 128 bits flipped for each
-    word. ``prefix`` holds 31 hash bits of each of the rarest words, rarest first, and the first
-    ``n_rare`` of these are known to occur fewer than ``rare_below`` times in the corpus.
+    ``summary`` is a :data:`twofold.llm.set_join.SUMMARY`. ``prefix`` holds 31 hash bits of each of
+    the rarest words, rarest first, and the first ``n_rare`` of these are known to occur fewer than
+    ``rare_below`` times in the corpus.
     """
-    words, hashes = _hashed_words(lines)
-    levels = frequencies[hashes[:, 0] % len(frequencies)]
-    by_rarity = np.argsort(levels.astype(np.uint64) << 31 | hashes[:, 0] % (1 << 31))
-    ranks = np.empty_like(by_rarity)
-    ranks[by_rarity] = np.arange(len(ranks))
-    levels, first_hash, second_hash = levels[by_rarity], hashes[by_rarity, 0], hashes[by_rarity, 1]
-
-    ordered = np.sort(words.owners << 32 | ranks[words.ids])
-    ordered = ordered[run_starts(ordered)]
-    owners, members = ordered >> 32, ordered & 0xFFFFFFFF
-    starts = np.flatnonzero(run_starts(owners))
-    sizes = np.diff(starts, append=len(members))
-
-    def combined(per_word: np.ndarray) -> np.ndarray:
-        return np.bitwise_xor.reduceat(per_word[members], starts).view(np.int64)
-
-    bit, is_high = np.uint64(1) << second_hash % 64, second_hash >> 6 & 1
-    digests = np.column_stack([combined(first_hash), combined(second_hash)])
+    data, text_starts = _as_lines(texts)
+    word_starts, hashes = _hashed_words(data)
+    line_starts = np.flatnonzero(data == ord("\n"))
+    n_words = np.diff(np.searchsorted(word_starts, line_starts))
+    lines = np.flatnonzero(n_words)
+    owners = np.searchsorted(text_starts, line_starts[lines], "right") - 1
+
+    # One sort key holds a word's line, its frequency level and its short hash.
+    short = hashes.view(np.int64) & _SHORT_HASH
+    levels = frequencies[short & (len(frequencies) - 1)]
+    keys, hashes = _distinct((np.repeat(np.arange(len(lines)) << 8, n_words[lines]) | levels) << 31 | short, hashes)
+    starts = np.searchsorted(keys, np.arange(len(lines)) << 39)
+    sizes = np.diff(starts, append=len(keys))
+
+    summaries = np.empty(len(lines), SUMMARY)
+    bits = np.uint64(1) << (hashes >> 58)
+    summaries["digest"], summaries["size"] = np.add.reduceat(hashes, starts), sizes
+    summaries["sketch_high"] = np.bitwise_xor.reduceat(bits * (hashes >> 57 & 1), starts)
+    summaries["sketch_low"] = np.bitwise_xor.reduceat(bits, starts) ^ summaries["sketch_high"]
+    packed = pa.Array.from_buffers(pa.binary(SUMMARY.itemsize), len(lines), [None, pa.py_buffer(summaries.tobytes())])
+
     lengths = jaccard.prefix_length(sizes)
-    prefixes = members[ranges(starts, lengths)]
-    is_rare = levels[prefixes] < frequency_level(np.array(rare_below))
-    return owners[starts], {
-        "digest": pa.Array.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(digests)]).cast(pa.binary()),
-        "size": sizes.astype(np.int32),
-        "sketch_low": combined(bit * (1 - is_high)),
-        "sketch_high": combined(bit * is_high),
+    prefixes = keys[ranges(starts, lengths)]
+    is_rare = (prefixes >> 31 & 0xFF) < frequency_level(np.array(rare_below))
+    return owners, {
+        "line_no": (lines - np.searchsorted(line_starts, text_starts)[owners]).astype(np.int32),
+        "summary": packed.cast(pa.binary()),
         "n_rare": np.add.reduceat(is_rare, np.cumsum(lengths) - lengths, dtype=np.int32),
-        "prefix": list_array((first_hash[prefixes] % (1 << 31)).astype(np.int32), lengths),
+        "prefix": list_array((prefixes & _SHORT_HASH).astype(np.int32), lengths),
     }
 
 
-def _hashed_words(texts: pa.Array) -> tuple[Pieces, np.ndarray]:
-    """The lower-case words, and two 64-bit hashes of each distinct one."""
-    words = words_of(pc.utf8_lower(texts))
-    spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return words, np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, spellings)), np.uint64).reshape(-1, 2)
+def _as_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts in lower case as one run of bytes, with a line feed around every line; and where each begins."""
+    ended = pc.binary_join_element_wise(pc.utf8_lower(texts).cast(pa.binary()), b"", b"\n")
+    lengths = pc.binary_length(ended).to_numpy()
+    return np.frombuffer(b"".join([b"\n", joined_bytes(ended), b" " * 8]), np.uint8), np.cumsum(lengths) - lengths
+
+
+def _hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of :func:`_as_lines` starts, and its hash, which is taken eight bytes at a time."""
+    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def chunks(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """The scrambled bytes from ``at`` on, of a word that has so many ``left``."""
+        return _scrambled(_scrambled(eight_bytes[at] & _FIRST_BYTES[np.minimum(left, 8)]) + left.view(np.uint64))
+
+    hashes, long = chunks(starts, lengths), np.flatnonzero(lengths > 8)
+    n_further = (lengths[long] - 1) >> 3
+    words, skipped = np.repeat(long, n_further), ranges(np.ones_like(long), n_further) << 3
+    np.add.at(hashes, words, chunks(starts[words] + skipped, lengths[words] - skipped))
+    hashes[long] = _scrambled(hashes[long])
+    return starts, hashes
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """Spread every bit over all 64, in place and one to one. The constants are those of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= factor
+    values ^= values >> 31
+    return values
+
+
+def _distinct(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a key and a hash once, in order. A key almost always implies its hash."""
+    order = np.argsort(keys)
+    keys, hashes = keys[order], hashes[order]
+    is_new = run_starts(keys)
+    if (run_starts(hashes) & ~is_new).any():
+        hashes = hashes[np.lexsort((hashes, keys))]
+        is_new |= run_starts(hashes)
+    return keys[is_new], hashes[is_new]
