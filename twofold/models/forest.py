@@ -9,9 +9,12 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame
 
-from twofold.runtime import shared_folder
+from twofold.runtime import checkpointed, partition_count, shared_folder
 from twofold.settings import ModelSettings
 
+# Every task holds statistics for all open nodes, which pays only if it has rows enough to fill them.
+_MIN_ROWS_PER_TASK = 2_000
+
 
 class _Forest(RandomForestClassificationModel):
     """Wraps its trees for Python only on request. The base class does so at once, at 80 JVM calls each."""
@@ -42,4 +45,10 @@ def fit_forest(train: DataFrame, settings: ModelSettings, seed: int) -> RandomFo
         featureSubsetStrategy="auto",
         cacheNodeIds=True,
         seed=seed,
-    ).fit(train)
+    ).fit(_on_enough_cores(train))
+
+
+def _on_enough_cores(train: DataFrame) -> DataFrame:
+    """Partitions are sized by bytes, but a row costs a thousand trees' work, so a small table needs more."""
+    n_tasks = min(train.sparkSession.sparkContext.defaultParallelism, train.count() // _MIN_ROWS_PER_TASK)
+    return checkpointed(train.repartition(n_tasks)) if n_tasks > partition_count(train) else train

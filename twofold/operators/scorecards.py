@@ -19,13 +19,15 @@ from twofold.functions.columns import (
     text_sql,
 )
 from twofold.functions.metrics import sigmoid
-from twofold.operators.ordering import SortedGroups
 from twofold.operators.roles import ColumnRoles
 from twofold.operators.skew import Lookup
+from twofold.runtime import side_by_side
 
 # An effect up to this size is rounding, and no reason.
 MIN_EFFECT = 1e-9
 
+_MODELS_PER_BLOCK = 64
+
 
 @dataclass(frozen=True)
 class Scorecards:
@@ -35,12 +37,12 @@ class Scorecards:
     alone. Nothing is aggregated over rows, so this works on streams as on tables.
 
     Attributes:
-        models: a row per model with its number, name, intercept and the weights of the numbers.
+        models: a row per model with its intercept and the weights of the numbers, in one of ``n_blocks``.
         categories: for each categorical predictor, a row per model and value with its weight.
     """
 
     roles: ColumnRoles
-    n_models: int
+    n_blocks: int
     models: Lookup
     categories: Mapping[str, Lookup]
 
@@ -52,25 +54,25 @@ class Scorecards:
             return f"sum(double(weight)) FILTER (WHERE {condition})"
 
         slopes = array_sql((weight_where(f"column_name = {text_sql(name)}") for name in roles.continuous), "double")
-        models = table.groupBy(F.lit(0).alias("_all"), "model_name").agg(
-            F.expr(f"coalesce({weight_where('column_name IS NULL')}, 0D) AS _intercept"), F.expr(f"{slopes} AS _slopes")
+        n_blocks = table.select("model_name").distinct().count() // _MODELS_PER_BLOCK + 1
+        models = table.groupBy("model_name").agg(
+            F.pmod(F.hash("model_name"), F.lit(n_blocks)).alias("_block"),
+            F.expr(f"coalesce({weight_where('column_name IS NULL')}, 0D) AS _intercept"),
+            F.expr(f"{slopes} AS _slopes"),
         )
-        numbered = SortedGroups(models, ["_all"], [F.col("model_name")]).with_positions()
-        models = Lookup.of(numbered.select(F.col("position").alias("_model"), "model_name", "_intercept", "_slopes"))
-
         listed = table.where(F.col("category").isNotNull() & F.col("column_name").isin(*roles.categorical))
-        weights = models.joined_to(listed, ["model_name"], F.xxhash64("category"), "inner")
-        weights = Lookup.of(weights.groupBy("column_name", "_model", "category").agg(F.sum("weight")))
+        weights = listed.groupBy("column_name", "model_name", "category").agg(F.sum("weight"))
+        models, weights = side_by_side(table.sparkSession, Lookup.of, [models, weights])
         categories = {
             name: Lookup(
                 weights.table.where(F.col("column_name") == name)
                 .drop("column_name")
-                .toDF("_model", "_category", f"_weight_{position}"),
+                .toDF("model_name", "_category", f"_weight_{position}"),
                 weights.n_salts,
             )
             for position, name in enumerate(roles.categorical)
         }
-        return cls(roles, models.table.count(), models, categories)
+        return cls(roles, n_blocks, models, categories)
 
     def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns with ``model_name, probability, prediction`` per row and model.
@@ -89,7 +91,8 @@ class Scorecards:
         """
         names = self.roles.predictors
         means = array_sql((f"coalesce(avg(_parts[{at}]), 0D)" for at in range(len(names))), "double")
-        baselines = Lookup.of(self._with_parts(base, ()).groupBy("_model").agg(F.expr(f"{means} AS _baselines")))
+        per_model = self._with_parts(base, ()).groupBy("model_name")
+        baselines = Lookup.of(per_model.agg(F.expr(f"{means} AS _baselines")))
         flagged = self._with_parts(df, keep).where(F.col("prediction") == 1)
 
         shortfalls = records_sql(
@@ -97,7 +100,7 @@ class Scorecards:
             for at, name in enumerate(names)
         )
         raising = F.filter(F.expr(shortfalls), lambda entry: entry["shortfall"] < -MIN_EFFECT)
-        explained = baselines.joined_to(flagged, ["_model"], F.col("_scatter")).select(
+        explained = baselines.joined_to(flagged, ["model_name"], F.col("_scatter")).select(
             "*", F.posexplode(F.slice(F.sort_array(raising), 1, n_reasons)).alias("_offset", "_reason")
         )
         return explained.select(
@@ -115,12 +118,12 @@ class Scorecards:
         rows = df.select(
             *columns(dict.fromkeys([*keep, *roles.predictors])),
             F.xxhash64(F.lit(0), *columns(roles.predictors)).alias("_scatter"),
-            F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(max(self.n_models, 1)))).alias("_model"),
+            F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1))).alias("_block"),
         )
+        rows = self.models.joined_to(rows, ["_block"], scatter, "inner")
         for name, weights in self.categories.items():
             keyed = rows.withColumn("_category", column(name).cast("string"))
-            rows = weights.joined_to(keyed, ["_model", "_category"], scatter)
-        rows = self.models.joined_to(rows, ["_model"], scatter, "inner")
+            rows = weights.joined_to(keyed, ["model_name", "_category"], scatter)
 
         parts = [f"coalesce(_weight_{at}, 0D)" for at in range(len(roles.categorical))] + [
             f"if(_slopes[{at}] IS NULL, 0D, _slopes[{at}] * {number_sql(name)})"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from twofold.functions.columns import column
 from twofold.runtime import broadcast_if_small, checkpointed, fits_broadcast
 
-ROWS_PER_SALT = 250_000
+MIN_ROWS_PER_SALT = 500
 LOOKUP_SALTS = 64
 
 
@@ -21,16 +21,22 @@ def join_per_key(
     key: str,
     n_rows: str,
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
     scatter: Column | None = None,
 ) -> DataFrame:
     """An inner or left join with a table that has one row per key, and in it the key's ``n_rows``.
 
     A key is spread over one task for each ``rows_per_salt`` of its rows, and its facts are copied
-    as often, so ordinary keys pay nothing for the hot ones. Null keys match nothing and are spread
-    too. Rows are dealt out by the number ``scatter``, by default that of their partition.
-    ``facts`` is read twice, so it should be checkpointed.
+    as often, so ordinary keys pay nothing for the hot ones. By default that is half a task's share
+    of all rows, so at most two keys per shuffle partition are hot.
+
+    Null keys match nothing and are spread too. Rows are dealt out by the number ``scatter``, by
+    default that of their partition. ``facts`` is read several times, so it should be stored.
     """
+    if rows_per_salt is None:
+        n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        all_rows = facts.agg(F.sum(column(n_rows))).first()[0] or 0
+        rows_per_salt = max(all_rows // (2 * n_tasks), MIN_ROWS_PER_SALT)
     n_salts = F.greatest(F.ceil(column(n_rows) / rows_per_salt), F.lit(1))
     hot_keys = facts.where(n_salts > 1).select(column(key), n_salts.alias("_n_salts"))
     origin = F.col("_origin")
