@@ -46,7 +46,12 @@ _LONGEST_MEMO_KEY = 64
 
 @dataclass(frozen=True)
 class BytePairTokenizer:
-    """A broadcast vocabulary, in which a token's id is its merge rank, and the pattern that cuts texts into pieces."""
+    """A vocabulary, and how texts are cut into the pieces that are encoded apart.
+
+    Attributes:
+        ranks: each token's merge rank, which is also its id.
+        pattern: matches each piece, and has no capturing groups.
+    """
 
     ranks: Broadcast[dict[str, int]]
     pattern: str = SPLIT_PATTERN
@@ -71,6 +76,7 @@ class BytePairTokenizer:
         """The ids of each whole text: an array of int, or if ``packed`` a binary of ``PACKED_ID``.
 
         Null and empty texts have no ids. There are no special tokens; their names are ordinary text.
+        Each row is encoded by itself, and no other column is read.
         """
         codec = _TaskCodec(self.ranks, self.pattern)
         if packed:

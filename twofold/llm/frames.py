@@ -54,8 +54,8 @@ def with_derived(df: DataFrame, value: Column, derive: Callable[[Column], Mappin
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """:func:`temporary_tables`, with each step's shuffle files freed as soon as the step is stored.
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, free each step's shuffle files as soon as the step is stored.
 
     Spark would keep them until it next collects garbage, so that an operator's disk use would be
     the sum of its steps and not the largest of them.
@@ -63,7 +63,13 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFr
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with temporary_tables(spark) as keep:
-            yield keep
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """:func:`temporary_tables` and :func:`freeing_shuffles` in one."""
+    with freeing_shuffles(spark), temporary_tables(spark) as keep:
+        yield keep

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import column, columns
-from twofold.llm.frames import word_count, working_tables
-from twofold.operators.reshaping import join_on_groups
-from twofold.runtime import broadcast_if_small, stored
+from twofold.llm.frames import freeing_shuffles, word_count
+from twofold.operators.ordering import running_totals
+from twofold.operators.skew import Lookup
+from twofold.runtime import stored
 
 MIX_COLUMNS = ("size", "source_size", "target", "turn", "epoch", "position")
 
@@ -67,49 +68,39 @@ def mix_sources(
     n_slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     measured = docs.select(
         F.struct(*columns(carried)).alias("row"),
-        column(source_column).alias("source"),
+        _source_key(source_column),
         word_count(text_column).alias("size"),
         F.xxhash64(F.lit(seed), column(id_column), column(text_column)).alias("draw"),
+        F.lit(1).alias("n_rows"),
     )
 
     # A slice is a range of draws, so a source of any size is spread evenly over the tasks.
-    in_slice = Window.partitionBy("source", "slice").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
     sliced = measured.withColumn("slice", F.shiftright("draw", 64 - n_slices.bit_length()))
-    with working_tables(spark) as keep:
-        lined_up = keep(
-            sliced.withColumns({"words_through": F.sum("size").over(in_slice), "turn": F.row_number().over(in_slice)})
-        )
-        slices = stored(_slice_offsets(lined_up))
-        sources = slices.groupBy("source").agg(F.sum("n_words").alias("source_size"))
-        sources = stored(join_on_groups(sources, _integrated(schedules, source_column), ["source"], "left"))
-        plan = keep(join_on_groups(slices, _with_targets(sources, budget_share, max_epochs), ["source"]))
-
-    planned = join_on_groups(lined_up, broadcast_if_small(plan), ["source", "slice"])
-    middle = F.col("words_before") + F.col("words_through") - F.col("size") / 2
+    with freeing_shuffles(spark):
+        lined_up = running_totals(sliced, ["source"], "slice", [F.col("draw")], ["size", "n_rows"])
+    sources = lined_up.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = stored(sources.join(_integrated(schedules, source_column), "source", "left"))
+    targets = Lookup.of(_with_targets(sources, budget_share, max_epochs))
+
+    planned = targets.joined_to(lined_up, ["source"], F.col("draw"))
+    middle = F.col("size_through") - F.col("size") / 2
     n_uses = F.when(F.col("size") > 0, F.floor((F.col("target") - middle) / F.col("source_size")) + 1)
     epochs = F.when(n_uses > 0, F.sequence(F.lit(0), F.least(n_uses, F.lit(max_epochs)).cast("int") - 1))
     uses = planned.withColumn("epoch", F.explode_outer(epochs) if keep_unused else F.explode(epochs))
     demand = F.try_divide(F.col("epoch") * F.col("source_size") + middle, F.col("target"))
-    timed = _with_position(uses, demand).withColumn("turn", F.col("rows_before") + F.col("turn") - 1)
+    timed = _with_position(uses, demand).withColumn("turn", F.col("n_rows_through") - 1)
     ordered = timed.orderBy(F.col("position").asc_nulls_last(), "source", "turn")
     return ordered.select("row.*", *MIX_COLUMNS)
 
 
-def _slice_offsets(lined_up: DataFrame) -> DataFrame:
-    """Each slice's ``n_words``, and the words and rows of its source's earlier slices."""
-    earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = lined_up.groupBy("source", "slice").agg(F.sum("size").alias("n_words"), F.count("*").alias("n_rows"))
-    return totals.withColumns(
-        {
-            "words_before": F.coalesce(F.sum("n_words").over(earlier), F.lit(0)),
-            "rows_before": F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)),
-        }
-    )
+def _source_key(source_column: str) -> Column:
+    """The source in a struct, in which null joins like any other value."""
+    return F.struct(column(source_column).alias("name")).alias("source")
 
 
 def _integrated(schedules: DataFrame, source_column: str) -> DataFrame:
     """Each source's ``weights`` at two or more moments, their integrals ``areas``, and its overall ``weight``."""
-    given = schedules.groupBy(column(source_column).alias("source")).agg(
+    given = schedules.groupBy(_source_key(source_column)).agg(
         F.max(F.col("schedule").cast("array<double>")).alias("weights")
     )
     usable = F.transform("weights", lambda weight: F.when((weight > 0) & (weight < math.inf), weight).otherwise(0.0))
