@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of the
 tables. All but the last return the columns that they were given. What the operators do with
 nulls, empty texts and repeated rows holds for the stages too.
+
+As a script it takes the folder of the tables, and a new folder for the tokens.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from twofold.llm.mixing import mix_sources
 from twofold.llm.queries import quality_model, ramp_schedules, with_tokens
 from twofold.llm.simhash import drop_near_duplicates
 from twofold.plans.tables import read_table
+from twofold.session import build_session
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -68,10 +73,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        with working_tables(spark) as keep:
-            docs = keep(stage(spark, docs, sf_dir))
-    return docs
+    *earlier_stages, last_stage = (stage for _, stage in STAGES)
+    with working_tables(spark) as keep:
+        for stage in earlier_stages:
+            with working_tables(spark) as hand_on:
+                docs = hand_on(stage(spark, docs, sf_dir))
+        return keep(last_stage(spark, docs, sf_dir))
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
@@ -81,3 +88,8 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 def _unwrapped(result: DataFrame, docs: DataFrame) -> DataFrame:
     return result.select("text", "rest.*").select(columns(docs.columns))
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(build_session("corpus pipeline"), tables).write.parquet(output)
