@@ -78,6 +78,13 @@ def test_positions_invert_the_integral_of_each_schedule(spark):
         assert mix_sources(docs.repartition(5), schedules(spark, plans.items()), budget_share=2).collect() == sequence
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_a_long_document_at_the_end_of_the_line_gives_way_to_a_fitting_one(spark, seed):
+    docs = documents(spark, [(at, "word " * size, "only") for at, size in enumerate([10, *[330] * 3])], SOURCED_SCHEMA)
+    mix = mix_sources(docs, schedules(spark, [("only", [1.0])]), budget_share=0.01, seed=seed)
+    assert_same_rows(mix.select("size", "position"), [(10, 0.5)])
+
+
 def test_unusable_schedules_weigh_nothing_and_clashing_columns_are_replaced(spark):
     plans = [("good", [1.0, None]), ("bad", [-1.0, math.nan, math.inf]), ("none", None), ("empty", []), ("gone", [9.0])]
     rows = [(1, "a b", source, "old", "mine") for source in ("good", "bad", "none", "empty", "unlisted")]

@@ -2,9 +2,10 @@
 
 Each source has a *schedule*: its weights at evenly spaced moments from the start of training to
 the end, joined by straight lines. The integral of the schedule is the source's overall weight and
-sets its target in words. Its documents are lined up in a seeded order, pass after pass, until the
-target is met. Each then gets the moment at which the source's cumulative demand reaches the middle
-of that document, and a range sort by that moment interleaves all sources.
+sets its target in words. Its documents are lined up in a seeded order, pass after pass, as far as
+they fit the target, and the one that best fills the rest comes last. Each then gets the moment at
+which the source's cumulative demand reaches its middle, and a range sort by that moment
+interleaves all sources.
 """
 
 from __future__ import annotations
@@ -80,14 +81,14 @@ def mix_sources(
         lined_up = running_totals(sliced, ["source"], "slice", [F.col("draw")], ["size", "n_rows"])
     sources = lined_up.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = stored(sources.join(_integrated(schedules, source_column), "source", "left"))
-    targets = Lookup.of(_with_targets(sources, budget_share, max_epochs))
-
-    planned = targets.joined_to(lined_up, ["source"], F.col("draw"))
-    middle = F.col("size_through") - F.col("size") / 2
-    n_uses = F.when(F.col("size") > 0, F.floor((F.col("target") - middle) / F.col("source_size")) + 1)
-    epochs = F.when(n_uses > 0, F.sequence(F.lit(0), F.least(n_uses, F.lit(max_epochs)).cast("int") - 1))
-    uses = planned.withColumn("epoch", F.explode_outer(epochs) if keep_unused else F.explode(epochs))
-    demand = F.try_divide(F.col("epoch") * F.col("source_size") + middle, F.col("target"))
+    targets = _with_closing_documents(_with_targets(sources, budget_share, max_epochs), lined_up)
+
+    n_uses = _n_uses_in_line() + F.col("n_rows_through").eqNullSafe(F.col("closing")).cast("int")
+    epochs = F.when(n_uses > 0, F.sequence(F.lit(0), n_uses - 1))
+    uses = _planned(lined_up, targets).withColumn("epoch", (F.explode_outer if keep_unused else F.explode)(epochs))
+    in_line = F.col("epoch") * F.col("source_size") + F.col("size_through") - F.col("size")
+    words_before = F.when(F.col("epoch") == _n_uses_in_line(), F.col("target") - F.col("gap")).otherwise(in_line)
+    demand = F.try_divide(words_before + F.col("size") / 2, F.col("target"))
     timed = _with_position(uses, demand).withColumn("turn", F.col("n_rows_through") - 1)
     ordered = timed.orderBy(F.col("position").asc_nulls_last(), "source", "turn")
     return ordered.select("row.*", *MIX_COLUMNS)
@@ -132,6 +133,27 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
         level = raised
 
 
+def _planned(lined_up: DataFrame, targets: DataFrame) -> DataFrame:
+    return Lookup.of(targets).joined_to(lined_up, ["source"], F.col("draw"))
+
+
+def _n_uses_in_line() -> Column:
+    """In how many passes a document ends within its source's target."""
+    n_passes = F.floor(F.try_divide(F.col("target") - F.col("size_through"), "source_size")) + 1
+    return F.when(F.col("size") > 0, n_passes).otherwise(0).cast("int")
+
+
+def _with_closing_documents(targets: DataFrame, lined_up: DataFrame) -> DataFrame:
+    """Add the ``gap`` that the line leaves, and the ``closing`` document of its last pass that fills it best."""
+    size, gap = F.col("size"), F.col("gap")
+    left_over = (F.max("target") - F.sum(size * _n_uses_in_line())).alias("gap")
+    targets = stored(targets.join(_planned(lined_up, targets).groupBy("source").agg(left_over), "source"))
+    is_waiting = _n_uses_in_line() * F.col("source_size") < F.col("target")
+    fitting = _planned(lined_up, targets).where(is_waiting & (size > 0) & (size < 2 * gap))
+    closing = F.min_by("n_rows_through", F.struct(F.abs(size - gap), "n_rows_through")).alias("closing")
+    return targets.join(fitting.groupBy("source").agg(closing), "source", "left")
+
+
 def _with_position(uses: DataFrame, demand: Column) -> DataFrame:
     """Add the moment by which the schedule's integral has reached the share ``demand`` of its whole."""
     weights, areas, stretch = F.col("weights"), F.col("areas"), F.col("stretch")
