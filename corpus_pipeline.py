@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import columns
-from twofold.llm.frames import WORD, working_tables
+from twofold.llm.frames import working_tables
 from twofold.llm.line_dedup import dedup_lines
 from twofold.llm.mixing import mix_sources
 from twofold.llm.queries import quality_model, ramp_schedules, with_tokens
@@ -33,9 +33,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that nearly repeat an earlier one, and the documents that thereby lose their last word."""
-    is_whole = F.size("removed_lines") == 0
-    cleaned = dedup_lines(_wrapped(docs)).where(is_whole | F.col("text").rlike(WORD))
+    """Remove the lines that nearly repeat an earlier one. Documents that lose all theirs stay, for the next stage."""
+    cleaned, is_whole = dedup_lines(_wrapped(docs)), F.size("removed_lines") == 0
     if "n_chars" in docs.columns:
         n_chars = F.when(is_whole, F.col("rest.n_chars")).otherwise(F.length("text"))
         cleaned = cleaned.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
