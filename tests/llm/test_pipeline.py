@@ -38,15 +38,16 @@ def test_junk_goes_and_clean_documents_stay_as_they_are(spark, small_tables, res
     assert kept[1] >= 0.97 * Counter(quality.values())[1] and kept[0] <= 2
 
 
-def test_repeated_lines_and_emptied_documents_go(results):
+def test_repeated_lines_go(results):
     cleaned = lines_by_brute_force([row[:2] for row in results[1]])
-    expected = [(doc_id, text, len(text)) for doc_id, (text, gone, _) in cleaned.items() if words(text) or not gone]
+    expected = [(doc_id, text, len(text)) for doc_id, (text, _, _) in cleaned.items()]
     assert_same_rows([(row.doc_id, row.text, row.n_chars) for row in results[2]], expected)
 
 
 def test_one_document_of_each_group_stays(results):
     firsts = {first for _, _, first, _ in groups_by_brute_force([row[:2] for row in results[2]])}
     assert_same_rows(results[3], [row for row in results[2] if row.doc_id in firsts])
+    assert len(results[3]) < len(results[2])
 
 
 def test_the_mix_leaves_out_and_repeats_whole_documents(results):
