@@ -82,6 +82,13 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def binary_array(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.BinaryArray:
+    """The bytes of consecutive values, so many to an entry as ``lengths`` says, or else one."""
+    ends = np.arange(1, len(values) + 1) if lengths is None else np.cumsum(lengths)
+    offsets = (np.append(0, ends) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
 def struct_array(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.StructArray:
     """Named arrays of one length as an array of structs."""
     return pa.record_batch(dict(fields)).to_struct_array()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from twofold.functions.columns import column, columns
 from twofold.llm.batches import sliced
-from twofold.llm.frames import document_key, spare_name, text_of, with_derived, working_tables
+from twofold.llm.frames import document_key, spare_name, text_of, working_tables
 from twofold.llm.set_join import Jaccard, filtered_postings, verified_matches
 from twofold.llm.word_sets import SET_SCHEMA, SLICE_BYTES, describe_sets, word_frequencies
 from twofold.operators.skew import join_per_key
@@ -61,8 +61,12 @@ def dedup_lines(
     texts = docs.select(document_key(id_column, text_column).alias("document"), text_of(text_column).alias("text"))
     with working_tables(docs.sparkSession) as keep:
         occurrences = stored(_line_sets(texts, jaccard, counter_bits, block_size))
-        sets = stored(_first_occurrences(occurrences))
-        repeats = _equal_lines(occurrences, sets).unionByName(_similar_lines(texts, sets, jaccard, block_size))
+        postings = filtered_postings(occurrences, jaccard, block_size)
+        suspects = stored(_suspect_lines(occurrences, postings))
+        sets = stored(
+            suspects.groupBy("summary").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n_lines"))
+        )
+        repeats = _equal_lines(suspects, sets).unionByName(_similar_lines(texts, sets, postings, jaccard, block_size))
         removals = keep(
             repeats.groupBy("document").agg(
                 F.sort_array(F.collect_set("line_no")).alias("lines"),
@@ -84,27 +88,28 @@ def _line_sets(texts: DataFrame, jaccard: Jaccard, counter_bits: int, block_size
     return texts.mapInArrow(describe, f"document {texts.schema['document'].dataType.simpleString()}, {SET_SCHEMA}")
 
 
-def _first_occurrences(occurrences: DataFrame) -> DataFrame:
-    """Each distinct set with its ``first`` place and its ``n_lines``."""
-    return occurrences.groupBy("summary").agg(
-        F.min(F.struct(*_PLACE)).alias("first"),
-        F.count("*").alias("n_lines"),
-        F.first("n_rare").alias("n_rare"),
-        F.first("prefix").alias("prefix"),
-    )
+def _suspect_lines(occurrences: DataFrame, postings: DataFrame) -> DataFrame:
+    """The places of the sets that occur twice, or once and in a posting that passed the filters."""
+    mentions = occurrences.select("summary").unionByName(postings.select("summary")).groupBy("summary").count()
+    suspected = stored(mentions.where(F.col("count") > 1))
+    return _join_by_set(occurrences.select("summary", *_PLACE), suspected, "count").drop("count")
+
 
+def _join_by_set(lines: DataFrame, sets: DataFrame, n_lines: str) -> DataFrame:
+    return join_per_key(lines, sets, "summary", n_lines, scatter=F.xxhash64(*_PLACE, F.spark_partition_id()))
 
-def _equal_lines(occurrences: DataFrame, sets: DataFrame) -> DataFrame:
+
+def _equal_lines(suspects: DataFrame, sets: DataFrame) -> DataFrame:
     """The places of all but the first line of each set."""
-    firsts = sets.where(F.col("n_lines") > 1).select("summary", "n_lines", "first")
-    repeated = join_per_key(occurrences.select("summary", *_PLACE), firsts, "summary", "n_lines")
+    repeated = _join_by_set(suspects, sets.where(F.col("n_lines") > 1), "n_lines")
     later = repeated.where(F.struct(*_PLACE) != F.col("first"))
     return later.select(*_PLACE, F.col("first.document.id").alias("matched_id"))
 
 
-def _similar_lines(texts: DataFrame, sets: DataFrame, jaccard: Jaccard, block_size: int) -> DataFrame:
+def _similar_lines(
+    texts: DataFrame, sets: DataFrame, postings: DataFrame, jaccard: Jaccard, block_size: int
+) -> DataFrame:
     """The first places of the sets that are similar to an earlier set."""
-    postings = filtered_postings(sets, jaccard, block_size)
     per_set = postings.groupBy("summary").agg(F.collect_set(F.struct("word", "position")).alias("postings"))
     in_order = stored(sets.join(per_set, "summary").select("first.*", "summary", "postings")).orderBy(*_PLACE)
     candidates = stored(in_order.withColumn("line", F.monotonically_increasing_id()))
@@ -127,13 +132,15 @@ def _without_lines(docs: DataFrame, removals: DataFrame, id_column: str, text_co
     packed = removals.select(F.struct(*columns(removals.columns)).alias(name))
     joined = docs.join(packed, document_key(id_column, text_column) == removal["document"], "left")
 
-    def results(lines: Column) -> dict[str, Column]:
+    def shortened(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal["lines"])
-        shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-        return {
-            text_column: F.when(removal.isNull(), column(text_column)).otherwise(shortened),
-            "removed_lines": F.coalesce(removal["lines"], F.array()),
-            "matched_ids": F.coalesce(removal["ids"], F.array()),
-        }
-
-    return with_derived(joined, F.when(removal.isNotNull(), F.split(text_of(text_column), "\n")), results).drop(name)
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    # As the argument of a function, the text is split once and not again for every line.
+    text = F.transform(F.array(F.split(text_of(text_column), "\n")), shortened)[0]
+    results = {
+        text_column: F.when(removal.isNull(), column(text_column)).otherwise(text),
+        "removed_lines": F.coalesce(removal["lines"], F.array()),
+        "matched_ids": F.coalesce(removal["ids"], F.array()),
+    }
+    return joined.withColumns(results).drop(name)

@@ -18,6 +18,7 @@ al., "Bitmap filter: speeding up exact set similarity joins with bitwise operati
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -29,13 +30,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.llm.batches import ranges, run_starts, whole_groups
+from twofold.llm.batches import binary_array, ranges, run_starts, whole_groups
 from twofold.llm.texts import joined_bytes
 from twofold.runtime import broadcast_if_small, stored
 
 # What stands for a set: the sum of its words' hashes, its parity sketch and its number of words.
 SUMMARY = np.dtype([("digest", "<u8"), ("sketch_low", "<u8"), ("sketch_high", "<u8"), ("size", "<i4")])
 
+_POSTING = np.dtype([("word", "<i4"), ("summary", f"V{SUMMARY.itemsize}"), ("position", "<i4"), ("previous", "<i4")])
+_POSTINGS_PER_BUCKET = 100_000
+_BUCKETS_PER_TASK = 4
+
 _PAIRS_AT_ONCE = 1 << 17
 _MIN_BLOCK_SIZE = 256
 _TEXT_BYTES_PER_POSTING = 512
@@ -83,21 +88,18 @@ class Jaccard:
 def filtered_postings(sets: DataFrame, jaccard: Jaccard, block_size: int) -> DataFrame:
     """``word, summary, position`` of the postings that pass the filters with another, found without any text.
 
-    ``sets`` holds each set of :func:`twofold.llm.word_sets.describe_sets` once. Of every similar
-    pair, both postings under the first word that it shares are returned, perhaps more than once.
+    ``sets`` is a stored result of :func:`twofold.llm.word_sets.describe_sets`, copies and all. Of every
+    similar pair, both postings under the first word that it shares are returned, perhaps more than once.
     """
-
-    def postings(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode("prefix").alias("position", "word"))
-
-    common = postings(sets.where(F.size("prefix") > F.col("n_rare"))).where(F.col("position") >= F.col("n_rare"))
-    previous = F.coalesce(F.get("prefix", F.col("position") - 1), F.lit(-1)).alias("previous")
-    return _search(
-        postings(sets).select("word", "summary", "position", previous),
-        _long_lists(common, F.lit(1), F.min("summary"), block_size),
-        partial(_screen, jaccard=jaccard),
-        "position int",
+    distinct = sets.where(F.size("common") > 0).selectExpr("summary", "common", "int(length(rare) / 4) AS n_rare")
+    common = stored(
+        distinct.distinct()
+        .select("*", F.posexplode("common").alias("offset", "word"))
+        .selectExpr("word", "summary", "n_rare + offset AS position", "ifnull(get(common, offset - 1), -1) AS previous")
     )
+    long_lists = _long_lists(common, F.lit(1), F.min("summary"), block_size)
+    found = _search(common, long_lists, partial(_screen, jaccard=jaccard), "position int")
+    return found.unionByName(_search_rare_lists(sets, jaccard))
 
 
 def verified_matches(postings: DataFrame, jaccard: Jaccard, block_size: int) -> DataFrame:
@@ -118,6 +120,43 @@ def verified_matches(postings: DataFrame, jaccard: Jaccard, block_size: int) ->
     return found.groupBy("line").agg(F.min("partner").alias("partner"))
 
 
+def _search_rare_lists(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Screen the lists of rare words. None is longer than a block, so they are dealt to buckets uncut.
+
+    A posting is smaller than the overhead of a row, so those for one bucket travel in bundles.
+    """
+    n_postings = (sets.agg(F.sum(F.length("rare"))).first()[0] or 0) // 4
+    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(math.ceil(n_postings / _POSTINGS_PER_BUCKET), _BUCKETS_PER_TASK * n_tasks)
+
+    def bundle(lines: pa.RecordBatch) -> pa.RecordBatch:
+        lines = lines.take(pc.index_in(pc.unique(lines["summary"]), lines["summary"]))
+        words = np.frombuffer(joined_bytes(lines["rare"]), "<i4")
+        lengths = pc.binary_length(lines["rare"]).to_numpy() // 4
+        owners, positions = np.repeat(np.arange(len(lines)), lengths), ranges(np.zeros_like(lengths), lengths)
+        order = np.argsort(words % n_buckets)
+        postings = np.empty(len(words), _POSTING)
+        postings["word"], postings["position"] = words[order], positions[order]
+        postings["summary"] = np.frombuffer(joined_bytes(lines["summary"]), _POSTING["summary"]).take(owners[order])
+        postings["previous"] = np.where(positions > 0, np.roll(words, 1), -1)[order]
+        buckets, sizes = np.unique(postings["word"] % n_buckets, return_counts=True)
+        return pa.record_batch({"bucket": buckets, "postings": binary_array(postings, sizes)})
+
+    def screen(bundles: pa.Table) -> pa.Table:
+        postings = np.frombuffer(joined_bytes(bundles["postings"].combine_chunks()), _POSTING)
+        digests = postings["summary"].view(SUMMARY)["digest"]
+        postings = postings.take(np.argsort(postings["word"].astype(np.uint64) << 33 | digests >> 31))
+        postings = postings.compress(run_starts(postings.view(f"S{_POSTING.itemsize}")))
+        numbers = {name: postings[name] for name in ("position", "previous")}
+        cells = pa.record_batch({"cell": postings["word"], "summary": binary_array(postings["summary"]), **numbers})
+        return pa.table(_screen(cells, jaccard)).rename_columns({"cell": "word"})
+
+    bundles = sets.select("summary", "rare").mapInArrow(
+        lambda batches: map(bundle, batches), "bucket int, postings binary"
+    )
+    return stored(bundles.groupBy("bucket").applyInArrow(screen, "word int, summary binary, position int"))
+
+
 def _long_lists(postings: DataFrame, weight: Column, first: Column, block_size: float) -> DataFrame:
     """The lists that must be cut into ``n_blocks``, with their ``length`` and their ``first`` set."""
     lists = postings.groupBy("word").agg(

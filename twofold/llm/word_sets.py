@@ -12,11 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from twofold.llm.batches import list_array, ranges, run_starts, sliced
+from twofold.llm.batches import binary_array, list_array, ranges, run_starts, sliced
 from twofold.llm.set_join import SUMMARY, Jaccard
 from twofold.llm.texts import joined_bytes
 
-SET_SCHEMA = "line_no int, summary binary, n_rare int, prefix array<int>"
+SET_SCHEMA = "line_no int, summary binary, rare binary, common array<int>"
 
 # Slices of text whose working arrays stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -50,19 +50,21 @@ def word_frequencies(texts: DataFrame, counter_bits: int) -> np.ndarray:
         for batch in sliced(batches, "text", SLICE_BYTES):
             _, hashes = _hashed_words(_as_lines(batch["text"])[0])
             np.add.at(counts, hashes.view(np.int64) & (n_counters - 1), 1)
-        return as_pages(counts)
+        return as_pages(np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32))
 
-    def added_up(batches: Iterator[pa.RecordBatch], kind: type) -> np.ndarray:
-        pages = np.zeros((n_counters >> _PAGE_BITS, 1 << _PAGE_BITS), kind)
+    def added_up(batches: Iterator[pa.RecordBatch], kind: type, sum_kind: type) -> np.ndarray:
+        pages = np.zeros((n_counters >> _PAGE_BITS, 1 << _PAGE_BITS), sum_kind)
         for batch in filter(len, batches):
             received = np.frombuffer(joined_bytes(batch["counts"]), kind).reshape(len(batch), -1)
             for number, page in zip(batch["page"].to_pylist(), received):
                 pages[number] += page
         return pages.ravel()
 
-    counted = texts.mapInArrow(count, _PAGE_SCHEMA).repartition("page")
-    levels = counted.mapInArrow(lambda batches: as_pages(frequency_level(added_up(batches, np.int64))), _PAGE_SCHEMA)
-    return added_up(levels.toArrow().to_batches(), np.uint8)
+    def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return as_pages(frequency_level(added_up(batches, np.uint32, np.int64)))
+
+    levels = texts.mapInArrow(count, _PAGE_SCHEMA).repartition("page").mapInArrow(level, _PAGE_SCHEMA)
+    return added_up(levels.toArrow().to_batches(), np.uint8, np.uint8)
 
 
 def frequency_level(counts: np.ndarray) -> np.ndarray:
@@ -75,9 +77,9 @@ def describe_sets(
 ) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
     """For each line that has a word: the index of its text, and the columns of ``SET_SCHEMA``.
 
-    ``summary`` is a :data:`twofold.llm.set_join.SUMMARY`. ``prefix`` holds 31 hash bits of each of
-    the rarest words, rarest first, and the first ``n_rare`` of these are known to occur fewer than
-    ``rare_below`` times in the corpus.
+    ``summary`` is a :data:`twofold.llm.set_join.SUMMARY`. The prefix holds 31 hash bits of each of the
+    rarest words, rarest first. Those known to occur fewer than ``rare_below`` times in the corpus
+    are packed into ``rare``, and the others follow in ``common``.
     """
     data, text_starts = _as_lines(texts)
     word_starts, hashes = _hashed_words(data)
@@ -98,16 +100,17 @@ def describe_sets(
     summaries["digest"], summaries["size"] = np.add.reduceat(hashes, starts), sizes
     summaries["sketch_high"] = np.bitwise_xor.reduceat(bits * (hashes >> 57 & 1), starts)
     summaries["sketch_low"] = np.bitwise_xor.reduceat(bits, starts) ^ summaries["sketch_high"]
-    packed = pa.Array.from_buffers(pa.binary(SUMMARY.itemsize), len(lines), [None, pa.py_buffer(summaries.tobytes())])
 
     lengths = jaccard.prefix_length(sizes)
     prefixes = keys[ranges(starts, lengths)]
     is_rare = (prefixes >> 31 & 0xFF) < frequency_level(np.array(rare_below))
+    n_rare = np.add.reduceat(is_rare, np.cumsum(lengths) - lengths, dtype=np.int64)
+    words = (prefixes & _SHORT_HASH).astype("<i4")
     return owners, {
         "line_no": (lines - np.searchsorted(line_starts, text_starts)[owners]).astype(np.int32),
-        "summary": packed.cast(pa.binary()),
-        "n_rare": np.add.reduceat(is_rare, np.cumsum(lengths) - lengths, dtype=np.int32),
-        "prefix": list_array((prefixes & _SHORT_HASH).astype(np.int32), lengths),
+        "summary": binary_array(summaries),
+        "rare": binary_array(words[is_rare], n_rare),
+        "common": list_array(words[~is_rare], lengths - n_rare),
     }
 
 
