@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column
-from twofold.runtime import broadcast_if_small, checkpointed, fits_broadcast
+from twofold.functions.columns import column, quoted
+from twofold.runtime import checkpointed, fits_broadcast
 
 MIN_ROWS_PER_SALT = 500
 LOOKUP_SALTS = 64
@@ -28,7 +30,7 @@ def join_per_key(
 
     A key is spread over one task for each ``rows_per_salt`` of its rows, and its facts are copied
     as often, so ordinary keys pay nothing for the hot ones. By default that is half a task's share
-    of all rows, so at most two keys per shuffle partition are hot.
+    of all rows, so at most two keys per shuffle partition are hot. Their hashes go into the plan.
 
     Null keys match nothing and are spread too. Rows are dealt out by the number ``scatter``, by
     default that of their partition. ``facts`` is read several times, so it should be stored.
@@ -37,17 +39,23 @@ def join_per_key(
         n_tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         all_rows = facts.agg(F.sum(column(n_rows))).first()[0] or 0
         rows_per_salt = max(all_rows // (2 * n_tasks), MIN_ROWS_PER_SALT)
-    n_salts = F.greatest(F.ceil(column(n_rows) / rows_per_salt), F.lit(1))
-    hot_keys = facts.where(n_salts > 1).select(column(key), n_salts.alias("_n_salts"))
+    n_salts = _salts_per_key(facts, key, column(n_rows) / rows_per_salt)
     origin = F.col("_origin")
-    salt = F.when(column(key).isNull(), origin).otherwise(F.pmod(origin, F.coalesce("_n_salts", F.lit(1))))
-    salted_rows = (
-        rows.withColumn("_origin", F.spark_partition_id() if scatter is None else scatter)
-        .join(broadcast_if_small(hot_keys), [key], "left")
-        .withColumn("_salt", salt)
-    )
+    salt = F.when(column(key).isNull(), origin).otherwise(F.pmod(origin, n_salts))
+    salted_rows = rows.withColumn("_origin", F.spark_partition_id() if scatter is None else scatter)
     salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_facts, [key, "_salt"], how).drop("_origin", "_n_salts", "_salt")
+    return salted_rows.withColumn("_salt", salt).join(salted_facts, [key, "_salt"], how).drop("_origin", "_salt")
+
+
+def _salts_per_key(facts: DataFrame, key: str, needed: Column) -> Column:
+    """An expression on the key for the salts it needs, rounded up to a power of two so that few sets are probed."""
+    digest = f"xxhash64(CAST({quoted(key)} AS {facts.schema[key].dataType.simpleString()}))"
+    hot = facts.where(needed > 1).select(F.ceil(F.log2(needed)), F.expr(digest)).collect()
+    cases = [
+        f"WHEN {digest} IN ({', '.join(f'{hashed}L' for _, hashed in members)}) THEN {2**power}"
+        for power, members in groupby(sorted(hot), key=itemgetter(0))
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 @dataclass(frozen=True)
