@@ -1,9 +1,9 @@
 """Turning messages that quote each other, as on mailing lists and forums, into clean conversations.
 
-A line's quote level is the number of ``>`` marks before it. Each level's text is cut into passages,
-which are normalised and hashed, so that new line breaks, case and punctuation do not matter. Quoted
-passages are joined to the message that first wrote them, and a message answers the original that
-its shallowest recognised level quotes most.
+A line's quote level is the number of ``>`` marks before it. Each level's sentences and lines
+are its passages. They are normalised and hashed, so that new line breaks, case and punctuation do
+not matter. Quoted passages are joined to the message that first wrote them, and a message answers
+the original that its shallowest recognised level quotes most.
 
 Replies form trees, but a conversation is a chain. So the first reply to a message carries on its
 conversation, and each later reply opens a new one. Places in a chain are found by pointer
@@ -12,7 +12,7 @@ doubling. Everything is a built-in Spark function, and no thread is ever gathere
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +27,10 @@ TURN_TEMPLATE = "<|%s|>\n%s\n"
 UNKNOWN_ROLE = "unknown"
 
 _QUOTE_MARKS = r"^[ \t>]*"
-_SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\s*\n"
-_NOT_A_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
+_IGNORED_IN_PASSAGES = r"[^a-z.\n\p{L}\p{N}]+"
 
 # A line such as "On Monday, Sam wrote:" directly above a quote, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^.*(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]*\n(?=\s*>)"
+_ATTRIBUTION = r"(?md)^.*+(?<=(?:wrote|writes|schrieb|a écrit|escribió) ?:[ \t]{0,8})\n(?=\s*>)"
 
 
 def link_quotations(
@@ -123,41 +122,46 @@ def _parsed(named: DataFrame) -> DataFrame:
     def lines_at(level: Column) -> Column:
         return F.filter("lines", lambda entry: entry["level"] == level)["line"]
 
-    def passages_at(level: Column) -> Column:
-        lines = F.transform(lines_at(level), lambda line: F.ltrim(line, F.lit(" \t>")))
-        spellings = F.transform(
-            F.concat(F.split(F.array_join(lines, "\n"), _SENTENCE_BREAK), lines),
-            lambda passage: F.regexp_replace(F.lower(passage), _NOT_A_LETTER_OR_DIGIT, ""),
-        )
-        return F.transform(
-            F.array_remove(F.array_distinct(spellings), ""),
-            lambda spelling: F.struct(
-                level.alias("level"), F.xxhash64("scope", spelling).alias("passage"), F.length(spelling).alias("length")
-            ),
-        )
+    def normalised(level: Column) -> Column:
+        """A level's letters and digits in lower case, with its line feeds and a full stop after each sentence."""
+        joined = _replaced(F.array_join(lines_at(level), "\n"), {" ": "", "!": ".", "?": "."})
+        return F.struct(level.alias("level"), F.regexp_replace(F.lower(joined), _IGNORED_IN_PASSAGES, "").alias("body"))
+
+    def passages_of(quoted: Column) -> Column:
+        def hashed(spelling: Column) -> Column:
+            digest = F.xxhash64("scope", spelling).alias("passage")
+            return F.struct(quoted["level"].alias("level"), digest, F.length(spelling).alias("length"))
+
+        sentences = F.split(_replaced(quoted["body"], {"\n\n": ".", "\n": ""}), r"\.")
+        lines = F.split(_replaced(quoted["body"], {".": ""}), "\n")
+        return F.transform(F.array_remove(F.array_union(sentences, lines), ""), hashed)
 
-    text = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _ATTRIBUTION, "")
+    text = F.regexp_replace(_replaced(F.col("text"), {"\r\n": "\n"}), _ATTRIBUTION, "")
     split = named.withColumn("lines", F.transform(F.split(text, "\n"), marked))
     return split.select(
-        F.unhex(F.md5(F.to_json(F.struct("message", F.xxhash64("message"), "role", "text")))).alias("key"),
+        F.unhex(F.md5(F.to_json(F.struct("message", "role", F.xxhash64("message", "text"))))).alias("key"),
         "message",
         "role",
         F.btrim(F.array_join(lines_at(F.lit(0)), "\n"), F.lit("\n")).alias("text"),
         F.array_max("lines.level").alias("quote_depth"),
-        F.flatten(F.transform(F.array_distinct("lines.level"), passages_at)).alias("passages"),
+        F.flatten(F.transform(F.transform(F.array_distinct("lines.level"), normalised), passages_of)).alias("passages"),
     )
 
 
+def _replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _replies(parsed: DataFrame) -> DataFrame:
     """The ``key`` and ``message`` of each reply, and the key of its ``parent``."""
     passages = parsed.select("key", "message", F.inline("passages"))
     is_own = F.col("level") == 0
-    origins = passages.groupBy("passage").agg(
-        F.min(F.when(is_own, F.struct("message", "key"))).alias("origin"),
-        F.count_if(is_own).alias("n_writers"),
-        F.count_if(~is_own).alias("n_quotes"),
-    )
-    origins = stored(origins.where((F.col("n_writers") > 0) & (F.col("n_quotes") > 0)))
+    first_writer = F.min(F.struct("message", "key")).alias("origin")
+    written = passages.where(is_own).groupBy("passage").agg(first_writer, F.count("*").alias("n_writers"))
+    quoted = passages.where(~is_own).groupBy("passage").agg(F.count("*").alias("n_quotes"))
+    origins = stored(written.join(quoted, "passage"))
     quotes = join_per_key(passages.where(~is_own), origins, "passage", "n_quotes")
     support = (
         quotes.where(F.col("origin.message") < F.col("message"))
