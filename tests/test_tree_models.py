@@ -6,12 +6,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import QUICK, assert_same_rows
 from twofold import RANDOM_FOREST, ColumnRoles, ModelSettings, prepare
 from twofold.models.boosting import fit_boosted_trees, stage_curve
-from twofold.models.forest import fit_forest
+from twofold.models.forest import fit_forest, grove_sizes
 from twofold.models.trees import column_importances, node_table
 from twofold.operators.evaluation import model_stats
 from twofold.plans import inspection, training
@@ -61,6 +62,27 @@ def test_all_trees_share_the_borders_of_their_bins(spark):
     assert node_table(spark, model, data.encoding).select("threshold").dropna().distinct().count() <= 5
 
 
+@pytest.mark.parametrize("n_trees", [1, 2, 125, 126, 251, 1000, 100_000])
+def test_groves_differ_in_size_and_hold_all_trees(n_trees):
+    sizes = grove_sizes(n_trees)
+    assert sum(sizes) == n_trees and len(set(sizes)) == len(sizes) and min(sizes) >= min(n_trees, 60)
+
+
+def test_groves_draw_their_own_rows_and_are_saved_as_one_forest(spark, churn_data, tmp_path):
+    split = churn_data.split
+    model = fit_forest(split.train, ModelSettings(n_trees=300, max_depth=2), seed=1)
+    roots = node_table(spark, model, churn_data.encoding).where("node_id = 0").orderBy("tree_id").collect()
+    sizes = grove_sizes(300)
+    drawn = [grove[: min(sizes)] for grove in np.split([root.n_rows for root in roots], np.cumsum(sizes)[:-1])]
+    assert [root.tree_id for root in roots] == list(range(300))
+    assert np.abs(np.triu(np.corrcoef(drawn), 1)).max() < 0.4
+
+    PipelineModel([model]).save(str(tmp_path / "model"))
+    loaded = PipelineModel.load(str(tmp_path / "model")).stages[0]
+    assert loaded.getNumTrees == model.getNumTrees == 300
+    assert loaded.transform(split.test).collect() == model.transform(split.test).collect()
+
+
 def test_the_forest_at_its_full_size(spark, small_tables):
     result = training.train_churn_model(spark, small_tables, RANDOM_FOREST, ModelSettings())
     assert result.model.getNumTrees == 1000 and result.stats.first().auc > 55

@@ -1,17 +1,32 @@
-"""A random forest."""
+"""A random forest, grown by MLlib in groves that share the borders of their bins.
+
+While MLlib grows trees, it keeps some 8 bytes per row and tree on the executors, and sends all
+the growing trees to every task. Growing them a grove at a time, each on all the rows, bounds both,
+and lets groves grow side by side where one would leave cores idle.
+
+MLlib takes the borders from a sample that depends on the seed and the order of the rows, so all
+groves get the same seed and the same checkpoint. It deals bootstrap counts from one sequence, row by
+row and within a row tree by tree, so groves of different sizes still draw different rows. All that
+trees of different groves can have in common is the choice of features that their roots try.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from twofold.runtime import checkpointed, partition_count, shared_folder
+from twofold.runtime import checkpointed, fits_at_once, partition_count, side_by_side
 from twofold.settings import ModelSettings
 
+TREES_PER_GROVE = 125
+
 # Every task holds statistics for all open nodes, which pays only if it has rows enough to fill them.
 _MIN_ROWS_PER_TASK = 2_000
 
@@ -23,6 +38,15 @@ class _Forest(RandomForestClassificationModel):
     def trees(self) -> list[DecisionTreeClassificationModel]:
         return super().trees
 
+    @classmethod
+    def of_groves(cls, spark: SparkSession, groves: Sequence[_Forest]) -> _Forest:
+        """One ordinary MLlib model with the trees of all groves. Its constructor exists only in the JVM."""
+        first, package = groves[0], spark._jvm.org.apache.spark.ml.classification
+        trees = [tree for grove in groves for tree in grove._java_obj.trees()]
+        array = cls._new_java_array(trees, package.DecisionTreeClassificationModel)
+        forest = cls(package.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses))
+        return first._copyValues(forest, {first.numTrees: len(trees)})
+
 
 class _ForestClassifier(RandomForestClassifier):
     def _create_model(self, java_model: object) -> _Forest:
@@ -30,25 +54,34 @@ class _ForestClassifier(RandomForestClassifier):
 
 
 def fit_forest(train: DataFrame, settings: ModelSettings, seed: int) -> RandomForestClassificationModel:
-    """Fit Gini trees on bootstrapped rows, trying the square root of the features at each node.
-
-    Each row remembers its node in every tree, so the growing forest is never sent to the tasks.
-    That takes some 8 bytes per row and tree on the executors, in memory or else on disk.
-    """
-    shared_folder(train.sparkSession)
-    return _ForestClassifier(
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        impurity="gini",
-        bootstrap=True,
-        featureSubsetStrategy="auto",
-        cacheNodeIds=True,
-        seed=seed,
-    ).fit(_on_enough_cores(train))
-
-
-def _on_enough_cores(train: DataFrame) -> DataFrame:
-    """Partitions are sized by bytes, but a row costs a thousand trees' work, so a small table needs more."""
-    n_tasks = min(train.sparkSession.sparkContext.defaultParallelism, train.count() // _MIN_ROWS_PER_TASK)
-    return checkpointed(train.repartition(n_tasks)) if n_tasks > partition_count(train) else train
+    """Fit Gini trees on bootstrapped rows, trying the square root of the features at each node."""
+    spark, sizes = train.sparkSession, grove_sizes(settings.n_trees)
+    rows = checkpointed(_on_enough_cores(train.select("label", "features"), len(sizes)))
+
+    def grow(n_trees: int) -> _Forest:
+        return _ForestClassifier(
+            numTrees=n_trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            impurity="gini",
+            bootstrap=True,
+            featureSubsetStrategy="auto",
+            cacheNodeIds=True,
+            seed=seed,
+        ).fit(rows)
+
+    return _Forest.of_groves(spark, side_by_side(spark, grow, sizes, fits_at_once(rows)))
+
+
+def grove_sizes(n_trees: int) -> list[int]:
+    """Numbers of trees that add up to ``n_trees``, as close together as they can be with no two equal."""
+    n_groves = min(math.ceil(n_trees / TREES_PER_GROVE), math.isqrt(n_trees))
+    least, left_over = divmod(n_trees - sum(range(n_groves)), n_groves)
+    return [least + grove + (grove >= n_groves - left_over) for grove in range(n_groves)]
+
+
+def _on_enough_cores(train: DataFrame, n_groves: int) -> DataFrame:
+    """Partitions are sized by bytes, but a row costs a whole grove's work, so a small table needs more."""
+    cores_per_grove = math.ceil(train.sparkSession.sparkContext.defaultParallelism / n_groves)
+    n_tasks = min(cores_per_grove, train.count() // _MIN_ROWS_PER_TASK)
+    return train.repartition(n_tasks) if n_tasks > partition_count(train) else train
