@@ -73,6 +73,15 @@ def test_the_job_on_typical_documents(spark, small_tables):
     assert "Exchange" not in physical_plan(digests)
 
 
+def test_a_round_trip_is_encoding_and_decoding_in_one_python_step(spark, tokenizer):
+    docs = documents(spark, list(enumerate(ODD_TEXTS)))
+    in_one = docs.select("doc_id", tokenizer.round_trip("text").alias("trip")).select("doc_id", "trip.*")
+    encoded = docs.select("doc_id", tokenizer.encode("text", packed=True).alias("ids"))
+    assert sorted(in_one.collect()) == sorted(encoded.withColumn("decoded", tokenizer.decode("ids")).collect())
+    assert physical_plan(queries.with_tokens(spark, docs)).count("ArrowEvalPython") == 1
+    assert queries.with_tokens(spark, documents(spark, [])).collect() == []
+
+
 def test_ids_that_mean_nothing_decode_to_null(spark, tokenizer):
     lists = small_frame(spark, zip([None, [], [64], [64, None], [-1], [50_256]]), "ids array<int>")
     assert [row[0] for row in lists.select(tokenizer.decode("ids")).collect()] == [None, b"", b"a", None, None, None]

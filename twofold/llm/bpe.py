@@ -30,7 +30,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from twofold.functions.columns import column
-from twofold.llm.batches import batch_function, list_array
+from twofold.llm.batches import batch_function, list_array, struct_array
 from twofold.llm.frames import text_of
 from twofold.llm.texts import joined_bytes
 
@@ -90,6 +90,14 @@ class BytePairTokenizer:
         """
         return batch_function(_TaskCodec(self.ranks, self.pattern).decode, "binary")(column(ids_column))
 
+    def round_trip(self, text_column: str) -> Column:
+        """A struct of each text's packed ``ids`` and of the bytes ``decoded`` from them; both empty for null.
+
+        Decoding the column that :meth:`encode` gives would take a second Python worker per task.
+        """
+        codec = _TaskCodec(self.ranks, self.pattern)
+        return batch_function(codec.round_trip, "struct<ids: binary, decoded: binary>")(text_of(text_column))
+
 
 class BacktrackingEncoder:
     """Encodes one piece at a time. Pieces and tokens are bytes written as Latin-1."""
@@ -205,6 +213,10 @@ class _TaskCodec:
         joined = pc.binary_join(list_array(tokens, pc.list_value_length(ids).fill_null(0).to_numpy()), b"")
         return pc.if_else(ids.is_valid(), joined, None)
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return struct_array({"ids": ids, "decoded": self.decode(ids)})
+
 
 def _pack(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)

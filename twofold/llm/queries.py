@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.llm.bpe import PACKED_ID, BytePairTokenizer
+from twofold.llm.frames import with_derived
 from twofold.llm.language_id import TrigramModel, identify_languages
 from twofold.llm.line_dedup import dedup_lines
 from twofold.llm.mixing import mix_sources
@@ -166,13 +167,16 @@ def with_tokens(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None
     The vocabulary is read from ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
     tokenizer = BytePairTokenizer.load(spark, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    return docs.withColumn("token_ids", tokenizer.encode("text", packed=True)).withColumns(
-        {
-            "n_tokens": (F.length("token_ids") / PACKED_ID.itemsize).cast("bigint"),
-            "ids_sha256": F.sha2("token_ids", 256),
-            "decoded_sha256": F.sha2(tokenizer.decode("token_ids"), 256),
+
+    def results(trip: Column) -> dict[str, Column]:
+        return {
+            "token_ids": trip["ids"],
+            "n_tokens": (F.length(trip["ids"]) / PACKED_ID.itemsize).cast("bigint"),
+            "ids_sha256": F.sha2(trip["ids"], 256),
+            "decoded_sha256": F.sha2(trip["decoded"], 256),
         }
-    )
+
+    return with_derived(docs, tokenizer.round_trip("text"), results)
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
