@@ -1,4 +1,7 @@
-"""A random forest, grown by MLlib in groves that share the borders of their bins.
+"""A random forest, grown in groves that share the borders of their bins.
+
+On a large table the groves grow by the aggregations of :mod:`twofold.models.tree_levels`, and else
+in MLlib. The borders, the rules and the kind of model are the same; the random draws are not.
 
 While MLlib grows trees, it keeps some 8 bytes per row and tree on the executors, and sends all
 the growing trees to every task. Growing them a grove at a time, each on all the rows, bounds both,
@@ -14,14 +17,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from twofold.models.binned_rows import bin_borders, bin_count, binned
+from twofold.models.ensembles import save_ensemble
+from twofold.models.tree_levels import grow_bagged, grows_by_levels, trees_per_pass
+from twofold.models.tree_scoring import ScoredInBatches
 from twofold.runtime import checkpointed, fits_at_once, partition_count, side_by_side
 from twofold.settings import ModelSettings
 
@@ -31,7 +40,7 @@ TREES_PER_GROVE = 125
 _MIN_ROWS_PER_TASK = 2_000
 
 
-class _Forest(RandomForestClassificationModel):
+class _Forest(ScoredInBatches, RandomForestClassificationModel):
     """Wraps its trees for Python only on request. The base class does so at once, at 80 JVM calls each."""
 
     @property
@@ -47,6 +56,13 @@ class _Forest(RandomForestClassificationModel):
         forest = cls(package.RandomForestClassificationModel(first.uid, array, first.numFeatures, first.numClasses))
         return first._copyValues(forest, {first.numTrees: len(trees)})
 
+    def _shares(self) -> Column:
+        counts = [F.coalesce(F.get("impurityStats", label), F.lit(0.0)) for label in (0, 1)]
+        return F.array([F.coalesce(F.try_divide(count, sum(counts)), F.lit(0.0)) for count in counts])
+
+    def _probabilities(self, raw: Column) -> Column:
+        return F.array([raw[label] / (raw[0] + raw[1]) for label in (0, 1)])
+
 
 class _ForestClassifier(RandomForestClassifier):
     def _create_model(self, java_model: object) -> _Forest:
@@ -55,6 +71,32 @@ class _ForestClassifier(RandomForestClassifier):
 
 def fit_forest(train: DataFrame, settings: ModelSettings, seed: int) -> RandomForestClassificationModel:
     """Fit Gini trees on bootstrapped rows, trying the square root of the features at each node."""
+    fit = _fit_by_levels if grows_by_levels(train, settings) else _fit_in_mllib
+    return fit(train, settings, seed)
+
+
+def load_forest(spark: SparkSession, folder: str) -> RandomForestClassificationModel:
+    """A saved forest that scores rows in batches."""
+    in_jvm = spark._jvm.org.apache.spark.ml.classification.RandomForestClassificationModel.load(folder)
+    return _Forest(in_jvm).with_nodes(spark, folder)
+
+
+def _fit_by_levels(train: DataFrame, settings: ModelSettings, seed: int) -> _Forest:
+    spark, n_trees, depth = train.sparkSession, settings.n_trees, settings.max_depth
+    borders = bin_borders(train, settings.max_bins, seed)
+    width, n_bins = len(borders), bin_count(borders)
+    n_tried = math.ceil(math.sqrt(width)) if n_trees > 1 else width
+    params = {"numTrees": n_trees, "maxDepth": depth, "maxBins": settings.max_bins, "impurity": "gini", "seed": seed}
+    with binned(train, borders) as blocks:
+        groves = (
+            grow_bagged(blocks, tree_ids, width, n_tried, n_bins, depth, seed)
+            for tree_ids in batched(range(n_trees), trees_per_pass(n_tried, n_bins, depth))
+        )
+        folder = save_ensemble(spark, groves, [1.0] * n_trees, borders, params)
+    return load_forest(spark, folder)
+
+
+def _fit_in_mllib(train: DataFrame, settings: ModelSettings, seed: int) -> _Forest:
     spark, sizes = train.sparkSession, grove_sizes(settings.n_trees)
     rows = checkpointed(_on_enough_cores(train.select("label", "features"), len(sizes)))
 
