@@ -8,31 +8,66 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twofold.models.binned_rows import bin_borders, bin_count, binned
+from twofold.models.ensembles import save_ensemble
+from twofold.models.tree_levels import grow_boosted, grows_by_levels
+from twofold.models.tree_scoring import ScoredInBatches
 from twofold.operators.splitting import SIDE, TEST, TRAIN, Split
 from twofold.runtime import checkpointed, shared_folder
 from twofold.settings import ModelSettings
 
+_STEP = 0.1
+
 # Each tree's residuals depend on all earlier trees until they are checkpointed.
 _TREES_PER_CHECKPOINT = 2
 
 
+class _BoostedTrees(ScoredInBatches, GBTClassificationModel):
+    def _shares(self) -> Column:
+        margin = F.lit(self.treeWeights)[F.col("treeID")] * F.col("prediction")
+        return F.array(-margin, margin)
+
+    def _probabilities(self, raw: Column) -> Column:
+        of_0 = 1 / (1 + F.exp(-2 * raw[0]))
+        return F.array(of_0, 1 - of_0)
+
+
 def fit_boosted_trees(train: DataFrame, settings: ModelSettings, seed: int) -> GBTClassificationModel:
-    """Fit ``max_iter`` trees under logistic loss with step 0.1, each on all rows and features."""
-    shared_folder(train.sparkSession)
-    return GBTClassifier(
-        maxIter=settings.max_iter,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        lossType="logistic",
-        stepSize=0.1,
-        subsamplingRate=1.0,
-        featureSubsetStrategy="all",
-        checkpointInterval=_TREES_PER_CHECKPOINT,
-        seed=seed,
-    ).fit(train)
+    """Fit ``max_iter`` trees under logistic loss with step 0.1, each on all rows and features.
+
+    On a large table they grow by the aggregations of :mod:`twofold.models.tree_levels`. That gives
+    the trees that MLlib would, except in the choice between splits that are equally good.
+    """
+    spark = train.sparkSession
+    params = {
+        "maxIter": settings.max_iter,
+        "maxDepth": settings.max_depth,
+        "maxBins": settings.max_bins,
+        "lossType": "logistic",
+        "impurity": "variance",
+        "stepSize": _STEP,
+        "subsamplingRate": 1.0,
+        "featureSubsetStrategy": "all",
+        "checkpointInterval": _TREES_PER_CHECKPOINT,
+        "seed": seed,
+    }
+    if not grows_by_levels(train, settings):
+        shared_folder(spark)
+        return GBTClassifier(**params).fit(train)
+
+    borders, weights = bin_borders(train, settings.max_bins, seed), [1.0] + [_STEP] * (settings.max_iter - 1)
+    with binned(train, borders) as blocks:
+        trees = grow_boosted(blocks, weights, len(borders), bin_count(borders), settings.max_depth)
+    return load_boosted_trees(spark, save_ensemble(spark, [trees], weights, borders, params))
+
+
+def load_boosted_trees(spark: SparkSession, folder: str) -> GBTClassificationModel:
+    """Saved boosted trees that score rows in batches."""
+    in_jvm = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel.load(folder)
+    return _BoostedTrees(in_jvm).with_nodes(spark, folder)
 
 
 def stage_curve(model: GBTClassificationModel, split: Split) -> DataFrame:
