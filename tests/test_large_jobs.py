@@ -28,3 +28,7 @@ def assert_four_models_on_one_split(comparison):
 
 def test_the_comparison_of_a_catalog_table(spark, medium_tables, by_levels):
     assert_four_models_on_one_split(training.catalog_table_comparison(spark, medium_tables, LIGHT))
+
+
+def test_the_comparison_of_csv_files(spark, medium_tables, by_levels):
+    assert_four_models_on_one_split(training.classifier_comparison(spark, medium_tables, LIGHT))
