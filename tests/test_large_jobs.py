@@ -1,10 +1,11 @@
 """The jobs that fit trees, run the way they run on large tables."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.long_tables import refuse
-from twofold import ModelSettings
+from twofold import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings, ReleasedModel
 from twofold.models import tree_levels
 from twofold.plans import training
 
@@ -32,3 +33,16 @@ def test_the_comparison_of_a_catalog_table(spark, medium_tables, by_levels):
 
 def test_the_comparison_of_csv_files(spark, medium_tables, by_levels):
     assert_four_models_on_one_split(training.classifier_comparison(spark, medium_tables, LIGHT))
+
+
+@pytest.mark.parametrize("classifier", [RANDOM_FOREST, GRADIENT_BOOSTING], ids=["forest", "boosted"])
+@pytest.mark.parametrize("min_rows", [1, 10**9])
+def test_released_trees_score_in_batches_as_mllib_does(spark, churn_data, tmp_path, monkeypatch, classifier, min_rows):
+    monkeypatch.setattr(tree_levels, "MIN_ROWS", min_rows)
+    split, folder = churn_data.split, str(tmp_path / "release")
+    ReleasedModel(churn_data.encoding, classifier.fit(split.train, LIGHT, 1)).save(spark, folder)
+    model = ReleasedModel.load(spark, folder).model
+    assert len(model.nodes.roots) == model.getNumTrees
+    scored, expected = (some.transform(split.test).collect() for some in (model, PipelineModel.load(f"{folder}/model")))
+    assert [row.prediction for row in scored] == [row.prediction for row in expected]
+    assert [row.probability[1] for row in scored] == pytest.approx([row.probability[1] for row in expected], abs=1e-12)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import columns
+from twofold.models.boosting import load_boosted_trees
 from twofold.models.classifiers import LOGISTIC_REGRESSION, Classifier
+from twofold.models.forest import load_forest
 from twofold.operators.encoding import STATUS, Encoding
 from twofold.operators.roles import ColumnRoles
 from twofold.runtime import checkpointed
 from twofold.settings import DEFAULT_SEED, ModelSettings
+from twofold.sources import filesystem
 from twofold.sources.files import publish
 
+_TREE_LOADERS = {"RandomForestClassificationModel": load_forest, "GBTClassificationModel": load_boosted_trees}
+
 
 @dataclass(frozen=True)
 class ReleasedModel:
@@ -48,6 +54,11 @@ class ReleasedModel:
     def load(cls, spark: SparkSession, folder: str) -> ReleasedModel:
         """Read what :meth:`save` wrote."""
         encoding = Encoding.load(spark, f"{folder}/encoding")
+        (stage,) = filesystem.find(spark, f"{folder}/model/stages", "0_*")
+        (metadata,) = filesystem.find(spark, f"{stage}/metadata", "part-*")
+        kind = json.loads(spark.read.text(filesystem.escape_glob(metadata)).first().value)["class"].rpartition(".")[2]
+        if kind in _TREE_LOADERS:
+            return cls(encoding, _TREE_LOADERS[kind](spark, stage))
         return cls(encoding, PipelineModel.load(f"{folder}/model").stages[0])
 
     def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
