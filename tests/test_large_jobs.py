@@ -46,3 +46,10 @@ def test_released_trees_score_in_batches_as_mllib_does(spark, churn_data, tmp_pa
     scored, expected = (some.transform(split.test).collect() for some in (model, PipelineModel.load(f"{folder}/model")))
     assert [row.prediction for row in scored] == [row.prediction for row in expected]
     assert [row.probability[1] for row in scored] == pytest.approx([row.probability[1] for row in expected], abs=1e-12)
+
+
+def test_all_four_models_predict_the_test_side(spark, small_tables, by_levels):
+    rows = training.holdout_predictions(spark, small_tables, LIGHT).collect()
+    for name in ("rf_prediction", "gbm_prediction"):
+        assert {(row.split, row[name]) for row in rows} == {("train", None), ("test", 0), ("test", 1)}
+    assert all(None not in (row.lr_prediction, row.svm_prediction) for row in rows if row.split == "test")
