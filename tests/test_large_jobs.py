@@ -7,7 +7,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from tests.long_tables import refuse
 from twofold import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings, ReleasedModel
 from twofold.models import tree_levels
-from twofold.plans import training
+from twofold.plans import inspection, training
 
 LIGHT = ModelSettings(max_iter=3, max_depth=3, n_trees=12)
 
@@ -53,3 +53,11 @@ def test_all_four_models_predict_the_test_side(spark, small_tables, by_levels):
     for name in ("rf_prediction", "gbm_prediction"):
         assert {(row.split, row[name]) for row in rows} == {("train", None), ("test", 0), ("test", 1)}
     assert all(None not in (row.lr_prediction, row.svm_prediction) for row in rows if row.split == "test")
+
+
+def test_importances_come_from_the_gains_of_the_levels(spark, medium_tables, by_levels):
+    table = inspection.tree_importances(spark, medium_tables, LIGHT).collect()
+    for name in ("Random Forest", "Gradient Boosting Machine"):
+        shares = {row.column_name: row.importance for row in table if row.model_name == name}
+        assert len(shares) == 13 and min(shares.values()) >= 0 and sum(shares.values()) == pytest.approx(1)
+        assert min(shares["tenure_months"], shares["day_minutes"]) > shares["night_minutes"]
