@@ -61,3 +61,14 @@ def test_importances_come_from_the_gains_of_the_levels(spark, medium_tables, by_
         shares = {row.column_name: row.importance for row in table if row.model_name == name}
         assert len(shares) == 13 and min(shares.values()) >= 0 and sum(shares.values()) == pytest.approx(1)
         assert min(shares["tenure_months"], shares["day_minutes"]) > shares["night_minutes"]
+
+
+def test_exported_splits_agree_with_their_children(spark, small_tables, by_levels):
+    exported = inspection.tree_model_export(spark, small_tables, LIGHT).collect()
+    nodes = {(node.model_name, node.tree_id, node.node_id): node for node in exported}
+    assert sum(node.node_id == 0 for node in exported) == LIGHT.n_trees + LIGHT.max_iter < len(exported)
+    for node in (node for node in exported if not node.is_leaf):
+        children = [nodes[node.model_name, node.tree_id, child] for child in (node.left_child, node.right_child)]
+        assert sum(child.n_rows for child in children) == node.n_rows
+        left_over = sum(child.n_rows * child.impurity for child in children) / node.n_rows
+        assert node.gain == pytest.approx(node.impurity - left_over)
