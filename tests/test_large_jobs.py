@@ -72,3 +72,7 @@ def test_exported_splits_agree_with_their_children(spark, small_tables, by_level
         assert sum(child.n_rows for child in children) == node.n_rows
         left_over = sum(child.n_rows * child.impurity for child in children) / node.n_rows
         assert node.gain == pytest.approx(node.impurity - left_over)
+
+
+def test_the_comparison_of_a_wide_table(spark, medium_tables, by_levels):
+    assert_four_models_on_one_split(training.numeric_only_comparison(spark, medium_tables, LIGHT))
