@@ -5,6 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.long_tables import refuse
+from tests.support import assert_same_rows
 from twofold import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings, ReleasedModel
 from twofold.models import tree_levels
 from twofold.plans import inspection, training
@@ -76,3 +77,9 @@ def test_exported_splits_agree_with_their_children(spark, small_tables, by_level
 
 def test_the_comparison_of_a_wide_table(spark, medium_tables, by_levels):
     assert_four_models_on_one_split(training.numeric_only_comparison(spark, medium_tables, LIGHT))
+
+
+def test_the_stage_curve_is_that_of_mllibs_trees(request, spark, medium_tables):
+    expected = inspection.boosting_stage_curve(spark, medium_tables, LIGHT).collect()
+    request.getfixturevalue("by_levels")
+    assert_same_rows(inspection.boosting_stage_curve(spark, medium_tables, LIGHT), expected)

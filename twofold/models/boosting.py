@@ -8,6 +8,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,16 +98,24 @@ def _mean_on(side: str, total: str) -> Column:
 def _stage_sums(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     """Partial sums per side and number of trees, from one pass in which each tree scores each row once."""
     outputs = [f"tree_{index}" for index in range(model.getNumTrees)]
-    weights = np.array(model.treeWeights)
+    weights, nodes = np.array(model.treeWeights), getattr(model, "nodes", None)
     scored = rows.select(SIDE, "label", "features")
-    for tree, output in zip(model.trees, outputs):
-        scored = tree.transform(scored).withColumnRenamed("prediction", output)
+    if nodes is None:
+        for tree, output in zip(model.trees, outputs):
+            scored = tree.transform(scored).withColumnRenamed("prediction", output)
+    else:
+        scored = scored.withColumn("values", vector_to_array(F.col("features")))
+
+    def steps(block: pd.DataFrame) -> np.ndarray:
+        if nodes is None:
+            return block[outputs].to_numpy() * weights
+        return np.column_stack([shares[:, 1] for shares in nodes.shares_per_tree(np.stack(block["values"]))])
 
     def add_up(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for side, block in chain.from_iterable(block.groupby(SIDE) for block in blocks):
             is_1 = block[["label"]].to_numpy() == 1
             # Spark's boosted trees add up to half the log odds.
-            log_odds = 2 * np.cumsum(block[outputs].to_numpy() * weights, axis=1)
+            log_odds = 2 * np.cumsum(steps(block), axis=1)
             yield pd.DataFrame(
                 {
                     SIDE: side,
