@@ -3,12 +3,14 @@
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.sql import functions as F
 
-from tests.long_tables import refuse
-from tests.support import assert_same_rows
-from twofold import GRADIENT_BOOSTING, RANDOM_FOREST, ModelSettings, ReleasedModel
+from tests.long_tables import ROLES, long_table, refuse
+from tests.support import assert_same_rows, session_settings
+from twofold import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelSettings, ReleasedModel
 from twofold.models import tree_levels
 from twofold.plans import inspection, training
+from twofold.workflows import sweep
 
 LIGHT = ModelSettings(max_iter=3, max_depth=3, n_trees=12)
 
@@ -83,3 +85,21 @@ def test_the_stage_curve_is_that_of_mllibs_trees(request, spark, medium_tables):
     expected = inspection.boosting_stage_curve(spark, medium_tables, LIGHT).collect()
     request.getfixturevalue("by_levels")
     assert_same_rows(inspection.boosting_stage_curve(spark, medium_tables, LIGHT), expected)
+
+
+def test_a_sweep_cuts_long_partitions_and_keeps_each_rows_side(spark, tmp_path, monkeypatch):
+    splits, fit = [], sweep.train_and_test
+
+    def noting_the_split(classifier, split, *settings):
+        splits.append(split.rows)
+        return fit(classifier, split, *settings)
+
+    monkeypatch.setattr(sweep, "train_and_test", noting_the_split)
+    requests = spark.sql("SELECT 1L AS run_id, 0.8D AS train_split, 7 AS random_state, 1 AS max_iter")
+    for limit in ("1g", "512k"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": limit}):
+            sweep.sweep_settings(long_table(spark), ROLES, requests, str(tmp_path / limit), [LOGISTIC_REGRESSION])
+    whole, cut = splits
+    longest = max(row["count"] for row in cut.groupBy(F.spark_partition_id()).count().collect())
+    assert longest * 8 * cut.first().features.size < 512 * 1024
+    assert sorted(cut.select("id", "split").collect()) == sorted(whole.select("id", "split").collect())

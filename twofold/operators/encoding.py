@@ -32,6 +32,9 @@ STATUS = "_status"
 # Vectors with more indicators than this are stored sparsely.
 MAX_DENSE_INDICATORS = 64
 
+# Bytes of a model frame's row besides its features: the id, the label, the side and the headers.
+_ROW_OVERHEAD = 150
+
 _SPECIFICATION = "encoding.json"
 
 
@@ -77,6 +80,14 @@ class Encoding:
         borders = accumulate(widths + [1] * len(self.roles.continuous), initial=0)
         return {name: range(*ends) for name, ends in zip(self.roles.predictors, pairwise(borders))}
 
+    @property
+    def row_bytes(self) -> int:
+        """About how much room a row of the model frame takes in memory or in a checkpoint."""
+        n_indicators = sum(self.vocabularies[name].n_slots for name in self.roles.categorical)
+        if n_indicators > MAX_DENSE_INDICATORS:
+            return _ROW_OVERHEAD + 12 * len(self.roles.predictors)
+        return _ROW_OVERHEAD + 8 * (n_indicators + len(self.roles.continuous))
+
     def binary_classes(self) -> tuple[str, str]:
         """The target's values, as text, for labels 0 and 1. Fails unless there are exactly two."""
         classes = self.vocabularies[self.roles.target]

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twofold.functions.columns import columns
 from twofold.operators.classes import categorical_profile, class_means_report, target_rate
@@ -14,7 +15,7 @@ from twofold.operators.encoding import Encoding
 from twofold.operators.profiling import numeric_profile
 from twofold.operators.roles import ColumnRoles, assign_roles
 from twofold.operators.splitting import SIDE, Split, split_rows
-from twofold.runtime import checkpointed, side_by_side
+from twofold.runtime import checkpointed, side_by_side, task_count
 from twofold.settings import DEFAULT_MAX_CATEGORIES, SplitSettings
 from twofold.sources.filesystem import read_parquet
 from twofold.sources.stages import StageFolder
@@ -32,9 +33,26 @@ def split_model_frame(
     rows: DataFrame, encoding: Encoding, settings: SplitSettings, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The model frame with each row's side. The side depends on raw values, not on the encoding."""
-    roles = encoding.roles
+    return encoding.model_frame(_with_sides(rows, encoding.roles, settings, keep), [*keep, SIDE])
+
+
+def checkpointed_split(rows: DataFrame, encoding: Encoding, settings: SplitSettings, keep: Sequence[str] = ()) -> Split:
+    """:func:`split_model_frame`, computed once, in parts no larger than Spark would read from a file.
+
+    A vector takes many times the room of its compressed row, so a scan's partitions can be far too long.
+    """
+    spark, sided = rows.sparkSession, _with_sides(rows, encoding.roles, settings, keep)
+    most_rows = max(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() // encoding.row_bytes, 1)
+    lengths = rows.groupBy(F.spark_partition_id()).count()
+    n_rows, longest = lengths.agg(F.sum("count"), F.max("count")).first()
+    if n_rows and longest > most_rows:
+        sided = sided.repartition(task_count(spark, n_rows, most_rows))
+    return Split(checkpointed(encoding.model_frame(sided, [*keep, SIDE])))
+
+
+def _with_sides(rows: DataFrame, roles: ColumnRoles, settings: SplitSettings, keep: Sequence[str]) -> DataFrame:
     used = rows.select(columns(name for name in rows.columns if name in (roles.id, *roles.required, *keep)))
-    return encoding.model_frame(split_rows(used, settings, roles.id).rows, [*keep, SIDE])
+    return split_rows(used, settings, roles.id).rows
 
 
 def prepare(
@@ -46,10 +64,10 @@ def prepare(
 ) -> TrainingData:
     """Encode and split usable rows. Stops unless the target has exactly two classes.
 
-    The encoding is fitted on both sides. ``rows`` is read twice, so it should be a stored table.
+    The encoding is fitted on both sides. ``rows`` is read more than once, so it should be a stored table.
     """
     encoding = Encoding.fit_binary(rows, roles, max_categories)
-    return TrainingData(encoding, Split(checkpointed(split_model_frame(rows, encoding, settings, keep))))
+    return TrainingData(encoding, checkpointed_split(rows, encoding, settings, keep))
 
 
 def prepare_in_stages(

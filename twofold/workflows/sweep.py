@@ -14,11 +14,10 @@ from twofold.functions.columns import columns
 from twofold.models.classifiers import CLASSIFIERS, Classifier, train_and_test
 from twofold.operators.encoding import Encoding
 from twofold.operators.roles import ColumnRoles
-from twofold.operators.splitting import Split
-from twofold.runtime import checkpointed, fits_at_once, side_by_side, small_frame
+from twofold.runtime import fits_at_once, side_by_side, small_frame
 from twofold.settings import DEFAULT_MAX_CATEGORIES, InvalidSettingsError, ModelSettings, SplitSettings
 from twofold.sources.keyed_table import KeyedTable
-from twofold.workflows.preparation import split_model_frame
+from twofold.workflows.preparation import checkpointed_split
 
 _RUNS_AT_A_TIME = 64
 
@@ -70,7 +69,7 @@ def sweep_settings(
             record(small_frame(spark, refusals, "model_name string, problem string"), "invalid")
             return
 
-        split = Split(checkpointed(split_model_frame(rows, encoding, split_settings)))
+        split = checkpointed_split(rows, encoding, split_settings)
 
         def fit(classifier: Classifier) -> None:
             record(train_and_test(classifier, split, settings, split_settings.seed).stats, "done")
