@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 
 from tests.long_tables import long_training_data, refuse
-from twofold import ModelSettings
+from twofold import ColumnRoles, ModelSettings, prepare
 from twofold.models import tree_levels
 from twofold.models.boosting import fit_boosted_trees
 
@@ -30,3 +30,12 @@ def test_a_long_table_gets_mllibs_trees_without_its_row_by_row_passes(spark, spl
 
     np.testing.assert_allclose(scores(model), scores(by_mllib), atol=1e-9)
     np.testing.assert_allclose(model.featureImportances.toArray(), by_mllib.featureImportances.toArray(), atol=1e-9)
+
+
+def test_a_leaf_near_the_root_keeps_its_rows_and_its_prediction(spark):
+    rows = spark.range(70_000).selectExpr("id", "id % 2 AS a", "id % 3 AS b", "id % 5 AS c")
+    rows = rows.selectExpr("*", "a = 1 OR (b = 2 AND c = 4) AS y")
+    split = prepare(rows, ColumnRoles("id", "y", continuous=["a", "b", "c"])).split
+    model = fit_boosted_trees(split.train, ModelSettings(max_iter=1, max_depth=4), seed=1)
+    scored = model.transform(split.test).select("label", "rawPrediction").collect()
+    assert {(label, raw[1]) for label, raw in scored} == {(0, -1), (1, 1)}

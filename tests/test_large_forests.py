@@ -6,8 +6,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.long_tables import long_training_data, refuse
-from twofold import ModelSettings
+from twofold import ColumnRoles, ModelSettings, prepare
 from twofold.models import tree_levels
+from twofold.models.binned_rows import binned
 from twofold.models.forest import fit_forest
 from twofold.models.trees import node_table
 from twofold.operators.evaluation import model_stats
@@ -52,3 +53,28 @@ def test_scoring_in_batches_gives_mllibs_scores(data, tmp_path, max_depth):
     scored, expected = (some.transform(data.split.test) for some in (model, PipelineModel.load(f"{tmp_path}/model")))
     assert len(model.nodes.roots) == 5 and max(tree.depth for tree in model.trees) == max_depth
     assert scored.dtypes == expected.dtypes and scored.collect() == expected.collect()
+
+
+def test_rows_with_equal_bins_are_kept_once_but_drawn_one_by_one(spark):
+    rows = spark.range(70_000).selectExpr("id", "string(id % 13) AS plan", "id % 3 AS calls", "id % 7 < id % 3 AS y")
+    train = prepare(rows, ColumnRoles("id", "y", ["plan"], ["calls"])).split.train
+    with binned(train, max_bins=5, seed=1) as packed:
+        blocks = packed.blocks.collect()
+        trees = tree_levels.grow_bagged(packed, range(200), n_tried=4, max_depth=1, seed=1)
+    assert sum(len(block.labels) for block in blocks) == train.select("features", "label").distinct().count() == 65
+    assert sum(int(block.copies.sum()) for block in blocks) == train.count()
+    assert {len(block.codes) for block in blocks} == {1}
+    drawn = np.array([tree.levels[0].sums[0].sum() for tree in trees])
+    assert drawn.mean() == pytest.approx(train.count(), rel=0.001)
+    assert drawn.std() == pytest.approx(train.count() ** 0.5, rel=0.2)
+
+
+def test_skipping_larger_children_and_routing_by_bits_change_no_tree(data, monkeypatch):
+    with binned(data.split.train, max_bins=5, seed=1) as packed:
+        assert tree_levels._counts_all_features(packed.packing, n_tried=3)
+        trees = tree_levels.grow_bagged(packed, range(6), n_tried=3, max_depth=10, seed=1)
+        monkeypatch.setattr(tree_levels, "_counts_all_features", lambda *_: False)
+        monkeypatch.setattr(tree_levels, "_MAX_SPLITS_AS_BITS", 0)
+        expected = tree_levels.grow_bagged(packed, range(6), n_tried=3, max_depth=10, seed=1)
+    assert max(len(tree.levels) for tree in trees) == 10
+    np.testing.assert_equal(trees, expected)

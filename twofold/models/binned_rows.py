@@ -1,11 +1,14 @@
-"""Training rows as bin numbers, a byte a value, for the many passes that grow trees on a large table."""
+"""Training rows as packed bin numbers, for the many passes that grow trees on a large table.
+
+No tree can tell apart rows with the same bins and label, so they are kept once, with their number.
+"""
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from twofold.models.packing import Packing, last_overlaps, plan_packing
 from twofold.runtime import shared_folder, task_count
 
 # Task code travels with each job, so executors need NumPy and PyArrow, but not Twofold.
@@ -23,17 +27,26 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTES_PER_TASK = 96 * 1024 * 1024
 
-# Rows are dealt to tasks in small pieces, and worked on in blocks that fit a processor's cache.
-_ROWS_PER_PIECE = 512
-_PIECES_PER_BLOCK = 32
+# Rows are worked on in blocks that fit a processor's cache.
+_ROWS_PER_BLOCK = 65_536
+_BYTES_PER_BLOCK = 2 * 1024 * 1024
 
 
 class Block(NamedTuple):
-    """Some rows' ``bins``, with a column per feature, and their labels. No two blocks share a ``key``."""
+    """Distinct rows by rising number of ``copies``, with ``codes`` by column and row. No two blocks share a ``key``."""
 
-    key: int
-    bins: np.ndarray
+    key: tuple[int, int]
+    codes: np.ndarray
     labels: np.ndarray
+    copies: np.ndarray
+
+
+class BinnedRows(NamedTuple):
+    """A table's checkpointed blocks, and what their codes mean."""
+
+    blocks: RDD[Block]
+    packing: Packing
+    borders: Sequence[np.ndarray]
 
 
 def feature_kinds(train: DataFrame) -> dict[str, list[dict]]:
@@ -66,40 +79,59 @@ def bin_count(borders: Sequence[np.ndarray]) -> int:
 
 
 @contextmanager
-def binned(train: DataFrame, borders: Sequence[np.ndarray]) -> Iterator[RDD[Block]]:
+def binned(train: DataFrame, max_bins: int, seed: int) -> Iterator[BinnedRows]:
     """All rows, dealt evenly to all cores, checkpointed, and cached until the end of the ``with``."""
     shared_folder(train.sparkSession)
+    borders = bin_borders(train, max_bins, seed)
+    unpacked = _distinct_rows(train, borders)
+    overlaps = unpacked.map(lambda block: last_overlaps(block.codes.T)).reduce(np.maximum)
+    packing = plan_packing(np.array([len(some) for some in borders]), overlaps)
+    blocks = unpacked.map(lambda block: block._replace(codes=packing.pack(block.codes.T)))
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        blocks.checkpoint()
+        blocks.count()
+        yield BinnedRows(blocks, packing, borders)
+    finally:
+        blocks.unpersist()
+
+
+def _distinct_rows(train: DataFrame, borders: Sequence[np.ndarray]) -> RDD[Block]:
+    """Blocks in which each feature still has a column to itself."""
     width, kind = len(borders), np.min_scalar_type(bin_count(borders))
+    row_bytes = width * kind.itemsize
+    rows_per_block = min(_ROWS_PER_BLOCK, max(_BYTES_PER_BLOCK // row_bytes, _ROWS_PER_BLOCK // 4))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             values = batch["features"].flatten().to_numpy().reshape(-1, width)
             bins = np.column_stack([np.searchsorted(*pair).astype(kind) for pair in zip(borders, values.T)])
-            labels, starts = batch["label"].to_numpy().astype(np.uint8), np.arange(0, len(batch), _ROWS_PER_PIECE)
-            packed = [[piece.tobytes() for piece in np.split(whole, starts[1:])] for whole in (bins, labels)]
-            yield pa.record_batch([batch["key"].take(starts), *packed], names=Block._fields)
-
-    def join(pieces: Iterator[Row]) -> Iterator[Block]:
-        for group in batched(pieces, _PIECES_PER_BLOCK):
-            keys, bins, labels = zip(*group)
-            bins = np.frombuffer(b"".join(bins), kind).reshape(-1, width)
-            yield Block(keys[0], bins, np.frombuffer(b"".join(labels), np.uint8))
-
-    blocks = (
-        train.select(F.monotonically_increasing_id().alias("key"), "label", "features")
-        .withColumn("features", vector_to_array("features"))
-        .mapInArrow(cut, "key bigint, bins binary, labels binary")
-        .repartition(task_count(train.sparkSession, train.count() * width * kind.itemsize, _BYTES_PER_TASK))
-        .sortWithinPartitions("key")
-        .rdd.mapPartitions(join)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+            rows = pa.Array.from_buffers(pa.binary(row_bytes), len(bins), [None, pa.py_buffer(bins.tobytes())])
+            yield pa.record_batch([rows.cast(pa.binary()), batch["label"]], names=["bins", "label"])
+
+    def as_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bins, labels, copies = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            yield pa.record_batch([[b"".join(bins)], [labels.tobytes()], [copies.tobytes()]], names=batch.schema.names)
+
+    def as_blocks(partition: int, pieces: Iterator[Row]) -> Iterator[Block]:
+        if joined := [b"".join(column) for column in zip(*pieces)]:
+            bins, labels, copies = map(np.frombuffer, joined, (kind, np.uint8, np.int64))
+            n_blocks = math.ceil(len(labels) / rows_per_block)
+            parts = [np.array_split(whole, n_blocks) for whole in (bins.reshape(-1, width), labels, copies)]
+            for index, (bins, labels, copies) in enumerate(zip(*parts)):
+                yield Block((partition, index), bins.T, labels, copies.astype(np.min_scalar_type(copies.max())))
+
+    return (
+        train.select(F.col("label").cast("tinyint"), vector_to_array("features").alias("features"))
+        .mapInArrow(cut, "bins binary, label tinyint")
+        .groupBy("bins", "label")
+        .agg(F.count("*").alias("copies"))
+        .repartition(task_count(train.sparkSession, train.count() * row_bytes, _BYTES_PER_TASK), "bins")
+        .sortWithinPartitions("copies", "bins", "label")
+        .mapInArrow(as_pieces, "bins binary, label binary, copies binary")
+        .rdd.mapPartitionsWithIndex(as_blocks)
     )
-    try:
-        blocks.checkpoint()
-        blocks.count()
-        yield blocks
-    finally:
-        blocks.unpersist()
 
 
 def _scala_object(package: object, name: str):

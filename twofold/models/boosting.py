@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.models.binned_rows import bin_borders, bin_count, binned
+from twofold.models.binned_rows import binned
 from twofold.models.ensembles import save_ensemble
 from twofold.models.tree_levels import grow_boosted, grows_by_levels
 from twofold.models.tree_scoring import ScoredInBatches
@@ -59,10 +59,10 @@ def fit_boosted_trees(train: DataFrame, settings: ModelSettings, seed: int) -> G
         shared_folder(spark)
         return GBTClassifier(**params).fit(train)
 
-    borders, weights = bin_borders(train, settings.max_bins, seed), [1.0] + [_STEP] * (settings.max_iter - 1)
-    with binned(train, borders) as blocks:
-        trees = grow_boosted(blocks, weights, len(borders), bin_count(borders), settings.max_depth)
-    return load_boosted_trees(spark, save_ensemble(spark, [trees], weights, borders, params))
+    weights = [1.0] + [_STEP] * (settings.max_iter - 1)
+    with binned(train, settings.max_bins, seed) as rows:
+        trees = grow_boosted(rows, weights, settings.max_depth)
+    return load_boosted_trees(spark, save_ensemble(spark, [trees], weights, rows.borders, params))
 
 
 def load_boosted_trees(spark: SparkSession, folder: str) -> GBTClassificationModel:

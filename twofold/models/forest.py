@@ -27,7 +27,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.models.binned_rows import bin_borders, bin_count, binned
+from twofold.models.binned_rows import binned
 from twofold.models.ensembles import save_ensemble
 from twofold.models.tree_levels import grow_bagged, grows_by_levels, trees_per_pass
 from twofold.models.tree_scoring import ScoredInBatches
@@ -83,16 +83,15 @@ def load_forest(spark: SparkSession, folder: str) -> RandomForestClassificationM
 
 def _fit_by_levels(train: DataFrame, settings: ModelSettings, seed: int) -> _Forest:
     spark, n_trees, depth = train.sparkSession, settings.n_trees, settings.max_depth
-    borders = bin_borders(train, settings.max_bins, seed)
-    width, n_bins = len(borders), bin_count(borders)
-    n_tried = math.ceil(math.sqrt(width)) if n_trees > 1 else width
     params = {"numTrees": n_trees, "maxDepth": depth, "maxBins": settings.max_bins, "impurity": "gini", "seed": seed}
-    with binned(train, borders) as blocks:
+    with binned(train, settings.max_bins, seed) as rows:
+        width = len(rows.borders)
+        n_tried = math.ceil(math.sqrt(width)) if n_trees > 1 else width
         groves = (
-            grow_bagged(blocks, tree_ids, width, n_tried, n_bins, depth, seed)
-            for tree_ids in batched(range(n_trees), trees_per_pass(n_tried, n_bins, depth))
+            grow_bagged(rows, tree_ids, n_tried, depth, seed)
+            for tree_ids in batched(range(n_trees), trees_per_pass(rows.packing, n_tried, depth))
         )
-        folder = save_ensemble(spark, groves, [1.0] * n_trees, borders, params)
+        folder = save_ensemble(spark, groves, [1.0] * n_trees, rows.borders, params)
     return load_forest(spark, folder)
 
 

@@ -1,9 +1,10 @@
 """Growing trees on a large table by one Spark aggregation per level.
 
-Tasks add up the count and the target of their rows per node, feature and bin, and Spark merges
-these sums. A node takes the split that lowers the target's variance most; for a 0/1 target that
-is half its Gini impurity. A forest's passes skip the rows that a tree did not draw. Those of
-boosting skip the larger child of each split, whose sums are its parent's less its sibling's.
+Tasks add up the count and the target of the rows that each candidate split of a node sends left, and
+Spark merges these sums. A node takes the split that lowers the target's variance most; for a 0/1
+target that is half its Gini impurity. Passes skip the larger child of each split, whose sums are its
+parent's less its sibling's. Only a forest on many features does better to count both children, for
+just the features that they try.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
-from twofold.models.binned_rows import Block, feature_kinds
+from twofold.models.binned_rows import BinnedRows, Block, feature_kinds
+from twofold.models.packing import Packing
 from twofold.settings import ModelSettings
 
 # Task code travels with each job, so executors need NumPy and PyArrow, but not Twofold.
@@ -31,15 +34,21 @@ MIN_ROWS = 50_000
 MAX_FEATURES = 1_024
 MAX_CELLS = 4_000_000
 
+# A forest prepares this many blocks at a time for all trees of a pass.
+_BLOCKS_AT_ONCE = 8
+
 # The most partial sums that one process should have to add up.
 _FAN_IN = 64
 
 # Margins depend on all earlier trees until they are checkpointed.
 _TREES_PER_CHECKPOINT = 20
 
-# How often a row is drawn, for each of 65,536 equally likely numbers: Poisson with mean 1.
-_DRAW_LIMITS = np.round(2**16 * np.cumsum([1 / (math.e * math.factorial(times)) for times in range(10)]))
-_NOT_DRAWN = int(_DRAW_LIMITS[0])
+# Up to this many copies of a row, how often they are drawn is looked up by a 16-bit random number.
+_TABLED_COPIES = 16
+
+# Near the root, where nodes are few, a forest routes 64 rows at a time, by a bit per row and split.
+_LEVELS_BY_BITS = 7
+_MAX_SPLITS_AS_BITS = 4_096
 
 
 class Level(NamedTuple):
@@ -75,6 +84,66 @@ class _Boosted(NamedTuple):
         return signs if self.margins is None else 4 * signs / (1 + np.exp(2 * signs * self.margins[rows]))
 
 
+class _Bagged:
+    """A block, with what all trees of a pass need to draw and route its rows."""
+
+    def __init__(self, block: Block, packing: Packing, times_drawn: np.ndarray):
+        self.block, self.packing, self.times_drawn = block, packing, times_drawn
+        self.n_tabled = np.count_nonzero(block.copies <= _TABLED_COPIES)
+        in_table = np.minimum(block.copies, _TABLED_COPIES).astype(np.intp) - 1
+        self.table_starts = in_table * times_drawn.shape[1]
+        self.least_drawn = np.array([times.searchsorted(np.uint8(1)) for times in times_drawn], np.uint16)[in_table]
+        bins, self.sides = packing.unpack(block.codes), None
+        if packing.n_splits <= _MAX_SPLITS_AS_BITS:
+            sides = np.zeros((packing.n_splits, 8 * math.ceil(len(block.labels) / 64)), np.uint8)
+            for feature, border in np.argwhere(packing.splits < packing.n_splits - 1).tolist():
+                bits = np.packbits(bins[feature] > border)
+                sides[packing.splits[feature, border], : len(bits)] = bits
+            self.sides = sides.view(np.uint64)
+
+    @cached_property
+    def bins(self) -> np.ndarray:
+        """Bins by row and feature."""
+        return self.packing.unpack(self.block.codes).T.copy()
+
+    def draw(self, seed: Sequence[int], levels: Sequence[Level], wanted: np.ndarray | None) -> tuple[np.ndarray, ...]:
+        """The rows that a tree drew in the wanted nodes, if any are named; each one's node; and how often."""
+        codes, copies, generator = self.block.codes, self.block.copies, np.random.PCG64([*seed, *self.block.key])
+        numbers = generator.random_raw(len(copies) // 4 + 1).view("<u2")[: len(copies)]
+        upper = [] if self.sides is None else levels[:_LEVELS_BY_BITS]
+        lower, is_picked = levels[len(upper) :], numbers >= self.least_drawn
+        nodes, members = self._descend_by_bits(upper)
+        if wanted is not None and not lower:
+            is_picked &= self._in_any(members[wanted]).view(bool)
+        rows = np.flatnonzero(is_picked)
+        nodes = _descend(self.packing, codes, rows, _take(nodes, rows).astype(np.intp), lower)
+        if wanted is not None and lower:
+            kept = np.flatnonzero(_take(_places(wanted, levels) >= 0, nodes))
+            rows, nodes = _take(rows, kept), _take(nodes, kept)
+        times = _take(self.times_drawn, _take(self.table_starts, rows) + _take(numbers, rows)).astype(float)
+        first = rows.searchsorted(self.n_tabled)
+        if first < len(rows):
+            of_frequent = np.random.Generator(generator).poisson(copies[self.n_tabled :])
+            times[first:] = of_frequent[rows[first:] - self.n_tabled]
+        return rows, nodes, times
+
+    def _descend_by_bits(self, levels: Sequence[Level]) -> tuple[np.ndarray, np.ndarray]:
+        """The child of the last level that each row reaches, and each child's rows as bits."""
+        nodes = np.zeros(len(self.block.labels), np.uint8)
+        members = ~np.zeros((1, math.ceil(len(nodes) / 64)), np.uint64)
+        for level in levels:
+            children = np.empty((2 * len(members), members.shape[1]), np.uint64)
+            np.bitwise_and(members, self.sides[self.packing.splits[level.feature, level.border]], out=children[1::2])
+            np.bitwise_xor(members, children[1::2], out=children[::2])
+            nodes += nodes
+            nodes += self._in_any(children[1::2])
+            members = children
+        return nodes, members
+
+    def _in_any(self, members: np.ndarray) -> np.ndarray:
+        return np.unpackbits(np.bitwise_or.reduce(members).view(np.uint8), count=len(self.block.labels))
+
+
 def grows_by_levels(train: DataFrame, settings: ModelSettings) -> bool:
     """Whether the table is long enough to gain by it, its features have an order, and the sums of a whole level fit a task."""
     if "nominal" in feature_kinds(train) or train.count() < MIN_ROWS:
@@ -83,64 +152,114 @@ def grows_by_levels(train: DataFrame, settings: ModelSettings) -> bool:
     return 0 < width <= MAX_FEATURES and _cells(width, settings.max_bins, settings.max_depth) <= MAX_CELLS
 
 
-def trees_per_pass(n_tried: int, n_bins: int, max_depth: int) -> int:
+def trees_per_pass(packing: Packing, n_tried: int, max_depth: int) -> int:
     """How many of a forest's trees can grow together."""
-    return max(MAX_CELLS // _cells(n_tried, n_bins, max_depth), 1)
+    if _counts_all_features(packing, n_tried):
+        return max(MAX_CELLS // _cells(packing.n_splits, 1, max_depth - 1), 1)
+    return max(MAX_CELLS // _cells(n_tried, packing.splits.shape[1], max_depth), 1)
 
 
-def grow_bagged(
-    blocks: RDD[Block], tree_ids: Sequence[int], width: int, n_tried: int, n_bins: int, max_depth: int, seed: int
-) -> list[Tree]:
-    """Trees on bootstrapped rows, whose nodes each try ``n_tried`` of the ``width`` features.
+def grow_bagged(rows: BinnedRows, tree_ids: Sequence[int], n_tried: int, max_depth: int, seed: int) -> list[Tree]:
+    """Trees on bootstrapped rows, whose nodes each try ``n_tried`` of the features.
 
-    Draws are a function of the seed, the tree and the block or level, so no pass stores them.
+    Each copy of a row is drawn a Poisson number of times with mean 1, so its copies together need only
+    one such draw. Draws are a function of the seed, the tree and the block or level, so no pass stores them.
     """
-    seed %= 2**64
+    seed, packing = seed % 2**64, rows.packing
+    counts_all, (width, n_bins) = _counts_all_features(packing, n_tried), packing.splits.shape
 
     def tried(tree_id: int, depth: int) -> np.ndarray:
         features = np.tile(np.arange(width), (2**depth, 1))
         return np.random.default_rng([seed, 0, tree_id, depth]).permuted(features, axis=1)[:, :n_tried]
 
-    def count(growing: dict[int, list[Level]], part: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        part, times_drawn = list(part), np.searchsorted(_DRAW_LIMITS, np.arange(2**16), "right").astype(np.uint32)
-        for tree_id, levels in growing.items():
-            features = tried(tree_id, len(levels)).T.copy()
-            counts = np.zeros((n_tried, 2 ** len(levels) * 2 * n_bins), np.uint32)
-            for key, bins, labels in part:
-                draws = np.random.PCG64([seed, 1, tree_id, key]).random_raw(len(labels) // 4 + 1).view("<u2")
-                rows = np.flatnonzero(draws[: len(labels)] >= _NOT_DRAWN)
-                weights, starts = _take(times_drawn, _take(draws, rows)), rows * width
-                nodes = _descend(bins, starts, levels)
-                cells = (2 * nodes + _take(labels, rows)) * n_bins
-                for feature, total in zip(features, counts):
-                    np.add.at(total, cells + _bins_at(bins, starts, feature, nodes), weights)
-            yield tree_id, counts.astype(np.min_scalar_type(counts.max()))
-
-    def choose(growing: dict[int, list[Level]], counted: tuple[int, np.ndarray]) -> tuple[int, Level]:
+    def count_all(
+        blocks: list[_Bagged], tree_id: int, levels: list[Level], wanted: np.ndarray, counts: np.ndarray
+    ) -> None:
+        place_of, picked = 2 * _places(wanted, levels), []
+        for bagged in blocks:
+            drawn, nodes, times = bagged.draw([seed, 1, tree_id], levels, wanted)
+            places = _take(place_of, nodes) + _take(bagged.block.labels, drawn)
+            picked.append((bagged.block.codes.take(drawn, axis=1, mode="wrap"), places, times))
+        codes, places, times = (np.concatenate(arrays, axis=-1) for arrays in zip(*picked))
+        counts += _left_sums(packing, codes, places, 2 * len(wanted), [times]).reshape(counts.shape)
+
+    def count_tried(
+        blocks: list[_Bagged], tree_id: int, levels: list[Level], features: np.ndarray, counts: np.ndarray
+    ) -> None:
+        for bagged in blocks:
+            drawn, nodes, times = bagged.draw([seed, 1, tree_id], levels, None)
+            starts, cells = drawn * width, (2 * nodes + _take(bagged.block.labels, drawn)) * n_bins
+            for feature, total in zip(features, counts):
+                places = _take(feature, nodes)
+                places += starts
+                np.add.at(total, cells + _take(bagged.bins, places), times)
+
+    def count(growing: dict[int, tuple], part: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        times_drawn, jobs = _times_drawn(), {}
+        for tree_id, (levels, wanted) in growing.items():
+            if counts_all:
+                jobs[tree_id] = levels, wanted, np.zeros((len(wanted), 2, packing.n_splits))
+            else:
+                features = tried(tree_id, len(levels)).T.copy()
+                jobs[tree_id] = levels, features, np.zeros((n_tried, 2 ** len(levels) * 2 * n_bins))
+        for blocks in batched(part, _BLOCKS_AT_ONCE):
+            prepared = [_Bagged(block, packing, times_drawn) for block in blocks]
+            for tree_id, job in jobs.items():
+                (count_all if counts_all else count_tried)(prepared, tree_id, *job)
+        for tree_id, (_, _, counts) in jobs.items():
+            yield tree_id, _narrowed(counts)
+
+    def choose_among_tried(growing: dict[int, tuple], counted: tuple[int, np.ndarray]) -> tuple[int, Level]:
         tree_id, counts = counted
-        levels = growing[tree_id]
-        zeros, ones = counts.astype(float).reshape(n_tried, -1, 2, n_bins).transpose(2, 1, 0, 3)
+        levels, _ = growing[tree_id]
+        zeros, ones = counts.astype(float).reshape(n_tried, -1, 2, n_bins).cumsum(axis=-1).transpose(2, 1, 0, 3)
         return tree_id, _best_splits(np.stack([zeros + ones, ones]), tried(tree_id, len(levels)), levels, max_depth)
 
-    trees = {tree_id: [] for tree_id in tree_ids}
-    while growing := {tree_id: _routes(levels) for tree_id, levels in trees.items() if _is_open(levels, max_depth)}:
-        totals = blocks.mapPartitions(partial(count, growing)).reduceByKey(partial(np.add, dtype=np.int64))
-        for tree_id, level in totals.map(partial(choose, growing)).collect():
+    def choose_among_all(counted: tuple[int, np.ndarray]) -> tuple[int, Level]:
+        tree_id, counts = counted
+        levels, (zeros, ones) = trees[tree_id], counts.astype(float).transpose(1, 0, 2)
+        sums = _with_siblings(np.stack([zeros + ones, ones]), parents.pop(tree_id, None), levels)
+        if len(levels) + 1 < max_depth:
+            parents[tree_id] = sums
+        features = tried(tree_id, len(levels))
+        places = packing.splits[features] + packing.n_splits * np.arange(len(features))[:, None, None]
+        return tree_id, _best_splits(sums.reshape(2, -1).take(places, axis=1), features, levels, max_depth)
+
+    trees, parents = {tree_id: [] for tree_id in tree_ids}, {}
+    while growing := {
+        tree_id: (_routes(levels), _smaller_children(levels))
+        for tree_id, levels in trees.items()
+        if _is_open(levels, max_depth)
+    }:
+        totals = rows.blocks.mapPartitions(partial(count, growing)).reduceByKey(partial(np.add, dtype=np.int64))
+        if counts_all:
+            chosen = map(choose_among_all, totals.mapValues(_narrowed).collect())
+        else:
+            chosen = totals.map(partial(choose_among_tried, growing)).collect()
+        for tree_id, level in chosen:
             trees[tree_id].append(level)
     return [Tree(levels, levels[-1].sums[1]) for levels in trees.values()]
 
 
-def grow_boosted(blocks: RDD[Block], weights: Sequence[float], width: int, n_bins: int, max_depth: int) -> list[Tree]:
+def grow_boosted(binned: BinnedRows, weights: Sequence[float], max_depth: int) -> list[Tree]:
     """One tree per weight, each on all rows and features, fitted to what the earlier ones left."""
-    rows, trees = blocks, []
+    rows, packing, trees = binned.blocks.map(_Boosted), binned.packing, []
+    root_sums = partial(_node_sums, packing, [], _smaller_children([]))
+
+    def squares_and_next_root(part: Sequence[_Boosted]) -> np.ndarray:
+        return np.append(sum(boosted.squares for boosted in part), root_sums(part))
+
     try:
+        root = _total(rows, root_sums)
         for weight in weights:
-            levels = _grow_on_all_rows(rows, width, n_bins, max_depth)
-            earlier, rows = rows, rows.map(partial(_add_tree, levels, weight)).persist(StorageLevel.MEMORY_AND_DISK)
+            levels = _grow_on_all_rows(rows, packing, root.reshape(2, 1, -1), max_depth)
+            earlier, rows = rows, rows.map(partial(_add_tree, packing, levels, weight))
+            rows.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 if trees and len(trees) % _TREES_PER_CHECKPOINT == 0:
                     rows.checkpoint()
-                trees.append(Tree(levels, _total(rows, lambda part: sum(boosted.squares for boosted in part))))
+                squares, root = np.split(_total(rows, squares_and_next_root), [2 ** len(levels)])
+                trees.append(Tree(levels, squares))
             finally:
                 earlier.unpersist()
     finally:
@@ -148,75 +267,107 @@ def grow_boosted(blocks: RDD[Block], weights: Sequence[float], width: int, n_bin
     return trees
 
 
-def _grow_on_all_rows(rows: RDD, width: int, n_bins: int, max_depth: int) -> list[Level]:
-    levels, features = [], np.arange(width)
-    sums = _total(rows, partial(_node_sums, [], np.array([0]), n_bins))
+def _counts_all_features(packing: Packing, n_tried: int) -> bool:
+    """Whether all features of a forest's smaller children are less work than the tried features of both."""
+    return len(packing.codes_per_column) <= 2 * n_tried and packing.n_splits <= 4 * n_tried * packing.splits.shape[1]
+
+
+def _times_drawn() -> np.ndarray:
+    """By number of copies from 1, the Poisson count for each of 65,536 equally likely numbers."""
+    means, times = np.arange(1.0, _TABLED_COPIES + 1)[:, None], np.arange(4 * _TABLED_COPIES, dtype=np.uint8)
+    chances = np.exp(-means) * means**times / np.cumprod(np.maximum(times, 1), dtype=float)
+    shares = np.diff(np.round(2**16 * chances.cumsum(axis=1)).astype(int), prepend=0)
+    return np.stack([np.repeat(times, some) for some in shares])
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    most = int(counts.max())
+    return counts.astype(np.min_scalar_type(most) if most < 2**32 else np.int64)
+
+
+def _grow_on_all_rows(rows: RDD, packing: Packing, sums: np.ndarray, max_depth: int) -> list[Level]:
+    levels, features = [], np.arange(len(packing.splits))
     while True:
-        level = _best_splits(sums, np.broadcast_to(features, sums.shape[1:3]), levels, max_depth)
-        levels.append(level)
+        left = sums.take(packing.splits, axis=-1)
+        levels.append(_best_splits(left, np.broadcast_to(features, left.shape[1:3]), levels, max_depth))
         if not _is_open(levels, max_depth):
             return levels
-        split = np.flatnonzero(level.gain)
-        smaller = 2 * split + level.sums[0].reshape(-1, 2)[split].argmin(axis=1)
-        parents, sums = sums[:, split], np.zeros((2, 2 ** len(levels), width, n_bins))
-        sums[:, smaller] = _total(rows, partial(_node_sums, _routes(levels), smaller, n_bins))
-        sums[:, smaller ^ 1] = parents - sums[:, smaller]
+        of_smaller = _total(rows, partial(_node_sums, packing, _routes(levels), _smaller_children(levels)))
+        sums = _with_siblings(of_smaller, sums, levels)
+
+
+def _smaller_children(levels: Sequence[Level]) -> np.ndarray:
+    """The nodes that the next pass must count: the root, or the child of each last split with fewer rows."""
+    if not levels:
+        return np.array([0])
+    split = np.flatnonzero(levels[-1].gain)
+    return 2 * split + levels[-1].sums[0].reshape(-1, 2)[split].argmin(axis=1)
+
+
+def _with_siblings(of_smaller: np.ndarray, of_parents: np.ndarray | None, levels: Sequence[Level]) -> np.ndarray:
+    """The sums of all children of the last level. A node that is not split hands its own to the left one."""
+    if not levels:
+        return of_smaller
+    smaller, sums = _smaller_children(levels), np.zeros((2, 2 ** len(levels), of_smaller.shape[-1]))
+    sums[:, ::2] = of_parents
+    sums[:, smaller], sums[:, smaller ^ 1] = of_smaller, of_parents[:, smaller // 2] - of_smaller
+    return sums
+
+
+def _places(wanted: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
+    """For each child of the last level, its place among the wanted ones, or -1."""
+    places = np.full(2 ** len(levels), -1)
+    places[wanted] = np.arange(len(wanted))
+    return places
 
 
 def _total(rows: RDD, add_up: Callable[[list[_Boosted]], np.ndarray]) -> np.ndarray:
-    def per_task(part: Iterable[Block | _Boosted]) -> list[np.ndarray]:
-        part = list(map(_as_boosted, part))
+    def per_task(part: Iterable[_Boosted]) -> list[np.ndarray]:
+        part = list(part)
         return [add_up(part)] if part else []
 
     depth = max(math.ceil(math.log(rows.getNumPartitions(), _FAN_IN)), 1)
     return rows.mapPartitions(per_task).treeReduce(np.add, depth)
 
 
-def _as_boosted(rows: Block | _Boosted) -> _Boosted:
-    return rows if hasattr(rows, "margins") else _Boosted(rows)
-
-
-def _node_sums(levels: Sequence[Level], wanted: np.ndarray, n_bins: int, part: Sequence[_Boosted]) -> np.ndarray:
-    """Counts and sums of targets by wanted node, feature and bin."""
-    place_of = np.full(2 ** len(levels), -1)
-    place_of[wanted] = np.arange(len(wanted))
-    picked = []
+def _node_sums(packing: Packing, levels: Sequence[Level], wanted: np.ndarray, part: Sequence[_Boosted]) -> np.ndarray:
+    """The counts and the sums of targets that go left, by wanted node and split."""
+    place_of, picked = _places(wanted, levels), []
     for boosted in part:
-        bins = boosted.block.bins
-        places = _take(place_of, _descend(bins, np.arange(0, bins.size, bins.shape[1]), levels))
-        rows = np.flatnonzero(places >= 0)
-        picked.append((_take(places, rows), bins.take(rows, axis=0).T.copy(), boosted.targets(rows)))
-    places, columns, targets = (np.concatenate(arrays, axis=-1) for arrays in zip(*picked))
-
-    # As many features as fit a byte are counted together, and told apart afterwards.
-    at_once = max(int(8 / math.log2(n_bins + 0.01)), 1) if n_bins > 1 else 1
-    sums = np.empty((2, len(wanted), len(columns), n_bins))
-    n_codes = n_bins**at_once
-    apart = np.eye(n_bins)[np.indices([n_bins] * at_once).reshape(at_once, -1).T].reshape(n_codes, -1)
-    places *= n_codes
-    for first in range(0, len(columns), at_once):
-        group = columns[first : first + at_once]
-        cells = places + reduce(lambda code, column: code * n_bins + column, group)
-        for total, values in zip(sums, (None, targets)):
-            joint = np.bincount(cells, values, len(wanted) * n_codes).reshape(-1, n_codes)
-            total[:, first : first + at_once] = (joint @ apart).reshape(-1, at_once, n_bins)[:, -len(group) :]
+        nodes = _from_the_root(packing, boosted.block, levels)
+        rows = np.flatnonzero(_take(place_of >= 0, nodes))
+        places, copies = _take(place_of, _take(nodes, rows)), _take(boosted.block.copies, rows).astype(float)
+        picked.append((boosted.block.codes.take(rows, axis=1), places, copies, copies * boosted.targets(rows)))
+    codes, places, *values = (np.concatenate(arrays, axis=-1) for arrays in zip(*picked))
+    return _left_sums(packing, codes, places, len(wanted), values)
+
+
+def _left_sums(
+    packing: Packing, codes: Sequence[np.ndarray], places: np.ndarray, n_places: int, values: Sequence[np.ndarray]
+) -> np.ndarray:
+    """For each kind of value, its sum by place and split over the rows that go left."""
+    sums, cells = np.empty((len(values), n_places, packing.n_splits)), np.empty_like(places)
+    for column, n_codes in enumerate(packing.codes_per_column):
+        np.multiply(places, n_codes, out=cells)
+        cells += codes[column]
+        for some, total in zip(values, sums):
+            packing.left_sums(np.bincount(cells, some, n_places * n_codes).reshape(-1, n_codes), column, total)
     return sums
 
 
-def _add_tree(levels: Sequence[Level], weight: float, rows: Block | _Boosted) -> _Boosted:
-    block, margins, _ = boosted = _as_boosted(rows)
-    leaves = _descend(block.bins, np.arange(0, block.bins.size, block.bins.shape[1]), levels)
+def _add_tree(packing: Packing, levels: Sequence[Level], weight: float, boosted: _Boosted) -> _Boosted:
+    block, margins, _ = boosted
+    leaves = _from_the_root(packing, block, levels)
     counts, totals = levels[-1].sums
     steps = _take(weight * (totals / np.maximum(counts, 1)), leaves)
-    squares = np.bincount(leaves, boosted.targets(slice(None)) ** 2, len(counts))
+    squares = np.bincount(leaves, block.copies * boosted.targets(slice(None)) ** 2, len(counts))
     return _Boosted(block, steps if margins is None else margins + steps, squares)
 
 
-def _best_splits(sums: np.ndarray, tried: np.ndarray, above: Sequence[Level], max_depth: int) -> Level:
-    """The next level, from counts and sums of targets by node, tried feature and bin."""
-    left = sums.cumsum(axis=-1)
+def _best_splits(left: np.ndarray, tried: np.ndarray, above: Sequence[Level], max_depth: int) -> Level:
+    """The next level, from the counts and the sums of targets that go left, by node, tried feature and border."""
     right = left[..., -1:] - left
-    n_nodes, n_bins = len(tried), sums.shape[-1]
+    n_nodes, n_bins = len(tried), left.shape[-1]
     left, right = left.reshape(2, n_nodes, -1), right.reshape(2, n_nodes, -1)
     gains = (left[1] * right[0] - right[1] * left[0]) ** 2
     sizes = left[0] * right[0] * (left[0] + right[0]) ** 2
@@ -232,23 +383,27 @@ def _best_splits(sums: np.ndarray, tried: np.ndarray, above: Sequence[Level], ma
     return Level(tried[nodes, best // n_bins], borders, gains[nodes, best], children)
 
 
-def _descend(bins: np.ndarray, starts: np.ndarray, levels: Sequence[Level]) -> np.ndarray:
-    """The child of the last level that each row reaches. Rows are given by where they start in ``bins``."""
-    nodes = np.zeros(len(starts), np.intp)
+def _from_the_root(packing: Packing, block: Block, levels: Sequence[Level]) -> np.ndarray:
+    rows = np.arange(len(block.labels))
+    return _descend(packing, block.codes, rows, np.zeros_like(rows), levels)
+
+
+def _descend(
+    packing: Packing, codes: np.ndarray, rows: np.ndarray, nodes: np.ndarray, levels: Sequence[Level]
+) -> np.ndarray:
+    """Move the rows' ``nodes`` from the first of the levels down to the children of the last."""
+    places = np.empty_like(nodes)
     for level in levels:
-        goes_right = _bins_at(bins, starts, level.feature, nodes) > _take(level.border, nodes)
+        (packing.column[level.feature] * codes.shape[1]).take(nodes, out=places, mode="wrap")
+        places += rows
+        tested = _take(codes, places)
+        np.multiply(nodes, packing.bins.shape[1], out=places)
+        places += tested
         nodes += nodes
-        nodes += goes_right
+        nodes += _take(packing.bins[level.feature] > level.border[:, None], places)
     return nodes
 
 
-def _bins_at(bins: np.ndarray, starts: np.ndarray, feature: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """Each row's bin of its own node's feature."""
-    places = _take(feature, nodes)
-    places += starts
-    return _take(bins, places)
-
-
 def _take(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A lookup of places that are known to be in range."""
     return values.take(places, mode="wrap")
