@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.long_tables import ROLES, long_table, refuse
 from tests.support import assert_same_rows, session_settings
 from twofold import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelSettings, ReleasedModel
-from twofold.models import tree_levels
+from twofold.models import binned_rows, tree_levels
 from twofold.plans import inspection, training
 from twofold.workflows import sweep
 
@@ -22,6 +22,13 @@ def by_levels(monkeypatch):
         monkeypatch.setattr(estimator, "_fit", refuse)
 
 
+@pytest.fixture
+def binnings(monkeypatch):
+    calls, find_borders = [], binned_rows.bin_borders
+    monkeypatch.setattr(binned_rows, "bin_borders", lambda *given: calls.append(given) or find_borders(*given))
+    return calls
+
+
 def assert_four_models_on_one_split(comparison):
     rows = comparison.collect()
     assert [row.position for row in rows] == [1, 2, 3, 4]
@@ -103,3 +110,8 @@ def test_a_sweep_cuts_long_partitions_and_keeps_each_rows_side(spark, tmp_path,
     longest = max(row["count"] for row in cut.groupBy(F.spark_partition_id()).count().collect())
     assert longest * 8 * cut.first().features.size < 512 * 1024
     assert sorted(cut.select("id", "split").collect()) == sorted(whole.select("id", "split").collect())
+
+
+def test_a_comparison_bins_its_rows_once_for_both_tree_models(spark, small_tables, by_levels, binnings):
+    assert training.classifier_comparison(spark, small_tables, LIGHT).count() == 4
+    assert len(binnings) == 1 and not binned_rows._sharing

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +50,10 @@ class BinnedRows(NamedTuple):
     borders: Sequence[np.ndarray]
 
 
+# By the identity of a frame, what bins it while sharing_bins is in force.
+_sharing: dict[int, Callable[[int, int], BinnedRows]] = {}
+
+
 def feature_kinds(train: DataFrame) -> dict[str, list[dict]]:
     """The slots that the vectors' metadata lists as ``numeric``, ``binary`` or ``nominal``."""
     return train.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
@@ -78,9 +83,31 @@ def bin_count(borders: Sequence[np.ndarray]) -> int:
     return max(map(len, borders)) + 1
 
 
-@contextmanager
-def binned(train: DataFrame, max_bins: int, seed: int) -> Iterator[BinnedRows]:
+def binned(train: DataFrame, max_bins: int, seed: int) -> AbstractContextManager[BinnedRows]:
     """All rows, dealt evenly to all cores, checkpointed, and cached until the end of the ``with``."""
+    shared = _sharing.get(id(train))
+    return nullcontext(shared(max_bins, seed)) if shared else _binned_anew(train, max_bins, seed)
+
+
+@contextmanager
+def sharing_bins(train: DataFrame) -> Iterator[None]:
+    """Until the end of the block, fits on this very frame with equal bins and seed bin it only once."""
+    lock, made = threading.Lock(), {}
+
+    def once(max_bins: int, seed: int) -> BinnedRows:
+        with lock:
+            if (max_bins, seed) not in made:
+                made[max_bins, seed] = at_exit.enter_context(_binned_anew(train, max_bins, seed))
+            return made[max_bins, seed]
+
+    with ExitStack() as at_exit:
+        if _sharing.setdefault(id(train), once) is once:
+            at_exit.callback(_sharing.pop, id(train))
+        yield
+
+
+@contextmanager
+def _binned_anew(train: DataFrame, max_bins: int, seed: int) -> Iterator[BinnedRows]:
     shared_folder(train.sparkSession)
     borders = bin_borders(train, max_bins, seed)
     unpacked = _distinct_rows(train, borders)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Model
@@ -12,12 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.metrics import CELLS
+from twofold.models.binned_rows import sharing_bins
 from twofold.models.boosting import fit_boosted_trees
 from twofold.models.forest import fit_forest
 from twofold.models.linear import fit_logistic, fit_svm
+from twofold.models.tree_levels import grows_by_levels
 from twofold.operators.evaluation import cells_as_matrix, confusion_cells, with_metrics
 from twofold.operators.splitting import SIDE, TEST, Split
-from twofold.runtime import fits_at_once, side_by_side, small_frame, union_all
+from twofold.runtime import Result, fits_at_once, side_by_side, small_frame, union_all
 from twofold.settings import DEFAULT_SEED, ModelSettings
 
 log = logging.getLogger(__name__)
@@ -91,6 +95,24 @@ def train_and_test(
     return ModelResult(classifier, model, stats.withColumn("minutes", F.lit(minutes)))
 
 
+def for_each_classifier(
+    job: Callable[[Classifier], Result], classifiers: Sequence[Classifier], train: DataFrame, settings: ModelSettings
+) -> list[Result]:
+    """Run jobs that each fit a classifier on ``train``, side by side.
+
+    MLlib's fits take turns on a large table, as each caches its own copy of it. Trees that grow by
+    levels share one small cache, so they start at once and use the time between the others' passes.
+    """
+    turns = threading.Semaphore(fits_at_once(train))
+
+    def in_turn(classifier: Classifier) -> Result:
+        with nullcontext() if classifier in TREE_CLASSIFIERS and grows_by_levels(train, settings) else turns:
+            return job(classifier)
+
+    with sharing_bins(train):
+        return side_by_side(train.sparkSession, in_turn, classifiers)
+
+
 def fit_each(
     classifiers: Sequence[Classifier],
     train: DataFrame,
@@ -98,9 +120,7 @@ def fit_each(
     seed: int = DEFAULT_SEED,
 ) -> dict[Classifier, Model]:
     """Fit several classifiers on the same rows, side by side."""
-    models = side_by_side(
-        train.sparkSession, lambda classifier: classifier.fit(train, settings, seed), classifiers, fits_at_once(train)
-    )
+    models = for_each_classifier(lambda classifier: classifier.fit(train, settings, seed), classifiers, train, settings)
     return dict(zip(classifiers, models))
 
 

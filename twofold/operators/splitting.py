@@ -7,6 +7,7 @@ that is run again after a failure puts every row where it was before.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class Split:
 
     rows: DataFrame
 
-    @property
+    @cached_property
     def train(self) -> DataFrame:
         return self.rows.where(F.col(SIDE) == TRAIN).drop(SIDE)
 

@@ -9,13 +9,19 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twofold.models.classifiers import CLASSIFIERS, Classifier, ModelResult, comparison_table, train_and_test
+from twofold.models.classifiers import (
+    CLASSIFIERS,
+    Classifier,
+    ModelResult,
+    comparison_table,
+    for_each_classifier,
+    train_and_test,
+)
 from twofold.models.release import ReleasedModel
 from twofold.operators.cleaning import complete_rows
 from twofold.operators.evaluation import cells_as_matrix
 from twofold.operators.imputation import FillValues
 from twofold.operators.roles import schema_report
-from twofold.runtime import fits_at_once, side_by_side
 from twofold.settings import ModelSettings, SplitSettings
 from twofold.sources.files import load, publish, publish_each
 from twofold.workflows.exploration import Exploration, explore
@@ -110,4 +116,4 @@ def compare_classifiers(
     def run(classifier: Classifier) -> ModelResult:
         return train_and_test(classifier, data.split, settings, split.seed, positive_label)
 
-    return Comparison(exploration, data, side_by_side(spark, run, classifiers, fits_at_once(data.split.train)))
+    return Comparison(exploration, data, for_each_classifier(run, classifiers, data.split.train, settings))
