@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 
 from tests.long_tables import long_training_data, refuse
 from twofold import ColumnRoles, ModelSettings, prepare
-from twofold.models import tree_levels
+from twofold.models import tree_levels, tree_scoring
 from twofold.models.binned_rows import binned
 from twofold.models.forest import fit_forest
 from twofold.models.trees import node_table
@@ -78,3 +78,14 @@ def test_skipping_larger_children_and_routing_by_bits_change_no_tree(data, monke
         expected = tree_levels.grow_bagged(packed, range(6), n_tried=3, max_depth=10, seed=1)
     assert max(len(tree.levels) for tree in trees) == 10
     np.testing.assert_equal(trees, expected)
+
+
+def test_scoring_decides_each_distinct_split_once(data, monkeypatch):
+    model = fit_forest(data.split.train, ModelSettings(n_trees=8, max_depth=6), seed=1)
+    assert len(model.nodes.threshold) <= 4 * model.numFeatures < len(model.nodes.shares)
+    vectors = [row.features for row in data.split.test.take(40)]
+    expected = [model.predictRaw(vector).toArray() for vector in vectors]
+    for most_outcomes in (10**6, 0):
+        monkeypatch.setattr(tree_scoring, "_MAX_OUTCOMES", most_outcomes)
+        shares = model.nodes.shares_per_tree(np.array([vector.toArray() for vector in vectors]))
+        np.testing.assert_array_equal(sum(shares), expected)

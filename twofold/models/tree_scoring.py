@@ -23,15 +23,19 @@ from twofold.sources.filesystem import read_parquet
 # Task code travels with each job, so executors need NumPy and PyArrow, but not Twofold.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Up to this many rows times distinct splits, each split is decided once per row and not once per tree.
+_MAX_OUTCOMES = 8_000_000
+
 
 class Nodes(NamedTuple):
     """The nodes of all trees: each one's split, right and left child, and share of the two raw predictions.
 
-    A leaf is its own child.
+    Trees have most splits in common, so ``feature`` and ``threshold`` list each once. A leaf is its own child.
     """
 
     roots: np.ndarray
     depth: int
+    split: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
@@ -39,12 +43,20 @@ class Nodes(NamedTuple):
 
     def shares_per_tree(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the shares of the leaves that these rows reach."""
-        by_feature, rows = values.T.ravel(), np.arange(len(values))
+        is_decided = len(values) * len(self.feature) <= _MAX_OUTCOMES
+        by_row = values.take(self.feature, axis=1) <= self.threshold if is_decided else values
+        cells, starts = by_row.ravel(), np.arange(len(values)) * by_row.shape[1]
         for root in self.roots:
-            nodes = np.full(len(rows), root)
+            nodes = np.full(len(values), root)
             for _ in range(self.depth):
-                tested = by_feature.take(self.feature.take(nodes) * len(rows) + rows)
-                nodes = self.children.take(nodes + nodes + (tested <= self.threshold.take(nodes)))
+                splits = self.split.take(nodes, mode="wrap")
+                nodes += nodes
+                if is_decided:
+                    splits += starts
+                    nodes += cells.take(splits, mode="wrap")
+                else:
+                    nodes += cells.take(self.feature.take(splits) + starts) <= self.threshold.take(splits)
+                nodes = self.children.take(nodes, mode="wrap")
             yield self.shares.take(nodes, axis=0)
 
 
@@ -78,7 +90,10 @@ class ScoredInBatches:
         ids, feature, threshold = (table[name].to_numpy() for name in ("id", "feature", "threshold"))
         children, shares = (_matrix(table[name].combine_chunks(), 2) for name in ("children", "shares"))
         children = children + (np.arange(len(ids)) - ids)[:, None]
-        self.nodes = Nodes(np.flatnonzero(ids == 0), self.getMaxDepth(), feature, threshold, children, shares)
+        keys = np.unique(threshold, return_inverse=True)[1] * self.numFeatures + feature
+        _, firsts, split = np.unique(keys, return_index=True, return_inverse=True)
+        roots = np.flatnonzero(ids == 0)
+        self.nodes = Nodes(roots, self.getMaxDepth(), split, feature[firsts], threshold[firsts], children, shares)
         return self
 
     def _shares(self) -> Column:
