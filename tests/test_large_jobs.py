@@ -115,3 +115,9 @@ def test_a_sweep_cuts_long_partitions_and_keeps_each_rows_side(spark, tmp_path,
 def test_a_comparison_bins_its_rows_once_for_both_tree_models(spark, small_tables, by_levels, binnings):
     assert training.classifier_comparison(spark, small_tables, LIGHT).count() == 4
     assert len(binnings) == 1 and not binned_rows._sharing
+
+
+def test_importances_bin_their_rows_once_for_both_tree_models(spark, small_tables, by_levels, binnings):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert inspection.tree_importances(spark, small_tables, LIGHT).count() == 26
+    assert len(binnings) == 1 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before

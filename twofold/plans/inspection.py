@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twofold.models import linear, trees
+from twofold.models.binned_rows import sharing_bins
 from twofold.models.boosting import fit_boosted_trees, stage_curve
 from twofold.models.classifiers import TREE_CLASSIFIERS, Classifier
 from twofold.operators.encoding import Encoding
@@ -67,4 +68,5 @@ def _describe_tree_models(
         model = classifier.fit(data.split.train, settings, DEFAULT_SEED)
         return describe(spark, model, data.encoding).select(F.lit(classifier.name).alias("model_name"), "*")
 
-    return union_all(side_by_side(spark, fit_and_describe, TREE_CLASSIFIERS))
+    with sharing_bins(data.split.train):
+        return union_all(side_by_side(spark, fit_and_describe, TREE_CLASSIFIERS))
