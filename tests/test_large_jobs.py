@@ -9,7 +9,9 @@ from tests.long_tables import ROLES, long_table, refuse
 from tests.support import assert_same_rows, session_settings
 from twofold import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST, ModelSettings, ReleasedModel
 from twofold.models import binned_rows, tree_levels
+from twofold.models.trees import node_table
 from twofold.plans import inspection, training
+from twofold.runtime import temporary_tables
 from twofold.workflows import sweep
 
 LIGHT = ModelSettings(max_iter=3, max_depth=3, n_trees=12)
@@ -121,3 +123,13 @@ def test_importances_bin_their_rows_once_for_both_tree_models(spark, small_table
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     assert inspection.tree_importances(spark, small_tables, LIGHT).count() == 26
     assert len(binnings) == 1 and set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("classifier", [RANDOM_FOREST, GRADIENT_BOOSTING], ids=["forest", "boosted"])
+def test_the_export_reads_the_nodes_that_the_fit_wrote(spark, churn_data, by_levels, monkeypatch, classifier):
+    with temporary_tables(spark), monkeypatch.context() as patch:
+        model = classifier.fit(churn_data.split.train, ModelSettings(max_iter=2, max_depth=8, n_trees=3), 1)
+        patch.setattr(model, "save", lambda _: pytest.fail("The model was saved a second time."))
+        as_fitted = node_table(spark, model, churn_data.encoding).collect()
+    as_saved_by_mllib = node_table(spark, model, churn_data.encoding).collect()
+    assert sorted(as_fitted) == sorted(as_saved_by_mllib) and min(node.n_rows for node in as_fitted) > 0

@@ -62,7 +62,10 @@ def fit_boosted_trees(train: DataFrame, settings: ModelSettings, seed: int) -> G
     weights = [1.0] + [_STEP] * (settings.max_iter - 1)
     with binned(train, settings.max_bins, seed) as rows:
         trees = grow_boosted(rows, weights, settings.max_depth)
-    return load_boosted_trees(spark, save_ensemble(spark, [trees], weights, rows.borders, params))
+    folder = save_ensemble(spark, [trees], weights, rows.borders, params)
+    model = load_boosted_trees(spark, folder)
+    model.work_folder = folder
+    return model
 
 
 def load_boosted_trees(spark: SparkSession, folder: str) -> GBTClassificationModel:

@@ -44,7 +44,7 @@ def save_ensemble(
         int(id) AS id, prediction, impurity,
         array({"count - total, total" if is_forest else "count, total, squares"}) AS impurityStats,
         bigint(count) AS rawCount, if(child < 0, -1D, gain) AS gain,
-        int(child) AS leftChild, int(if(child < 0, -1, child + 1)) AS rightChild,
+        int(child) AS leftChild, int(right_child) AS rightChild,
         struct(
             int(if(child < 0, -1, feature)) AS featureIndex,
             if(child < 0, array(), array(threshold)) AS leftCategoriesOrThreshold,
@@ -74,7 +74,7 @@ def save_ensemble(
 
 
 def _nodes(tree: Tree, thresholds: np.ndarray, is_forest: bool) -> dict[str, np.ndarray]:
-    """A tree's nodes, parents first. As in MLlib, two leaves that predict the same become one."""
+    """A tree's nodes. As in MLlib, they are numbered depth first, and two leaves that predict the same become one."""
     rows = [np.vstack([tree.levels[-1].sums, tree.squares])]
     for _ in tree.levels:
         rows.insert(0, rows[0][:, ::2] + rows[0][:, 1::2])
@@ -86,17 +86,24 @@ def _nodes(tree: Tree, thresholds: np.ndarray, is_forest: bool) -> dict[str, np.
         for name in ("feature", "border", "gain")
     )
 
-    is_split = gain > 0
+    is_split, n_below = gain > 0, np.zeros(len(gain), int)
     for depth in reversed(range(len(tree.levels))):
         nodes = np.arange(2**depth - 1, 2 ** (depth + 1) - 1)
         left, right = 2 * nodes + 1, 2 * nodes + 2
         is_split[nodes] &= is_split[left] | is_split[right] | (prediction[left] != prediction[right])
+        n_below[nodes] = is_split[nodes] * (2 + n_below[left] + n_below[right])
+    ids, right_child = np.zeros_like(n_below), np.full_like(n_below, -1)
+    for depth in range(len(tree.levels)):
+        nodes = 2**depth - 1 + np.flatnonzero(is_split[2**depth - 1 : 2 ** (depth + 1) - 1])
+        ids[2 * nodes + 1] = ids[nodes] + 1
+        ids[2 * nodes + 2] = right_child[nodes] = ids[nodes] + 2 + n_below[2 * nodes + 1]
     kept = np.flatnonzero(np.append(True, np.repeat(is_split, 2)))
 
     scale = 2 if is_forest else 1
     return {
-        "id": np.arange(len(kept)),
-        "child": np.where(is_split[kept], np.searchsorted(kept, 2 * kept + 1), -1),
+        "id": ids[kept],
+        "child": np.where(is_split, ids + 1, -1)[kept],
+        "right_child": right_child[kept],
         "feature": feature[kept],
         "threshold": thresholds[feature[kept], border[kept]],
         "prediction": prediction[kept],

@@ -92,7 +92,9 @@ def _fit_by_levels(train: DataFrame, settings: ModelSettings, seed: int) -> _For
             for tree_ids in batched(range(n_trees), trees_per_pass(rows.packing, n_tried, depth))
         )
         folder = save_ensemble(spark, groves, [1.0] * n_trees, rows.borders, params)
-    return load_forest(spark, folder)
+    model = load_forest(spark, folder)
+    model.work_folder = folder
+    return model
 
 
 def _fit_in_mllib(train: DataFrame, settings: ModelSettings, seed: int) -> _Forest:

@@ -65,6 +65,9 @@ class ScoredInBatches:
 
     nodes: Nodes | None = None
 
+    # Where the fit wrote this model, if it did. The folder goes with the temporary tables of that time.
+    work_folder: str | None = None
+
     def with_nodes(self, spark: SparkSession, folder: str):
         """Take the nodes from the folder that this model was loaded from."""
         self._transfer_params_from_java()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from twofold.operators.encoding import Encoding
 from twofold.runtime import broadcast_if_small, new_work_folder, small_frame
+from twofold.sources.filesystem import is_file
 
 TreeModel = GBTClassificationModel | RandomForestClassificationModel
 
@@ -36,8 +37,10 @@ def node_table(spark: SparkSession, model: TreeModel, encoding: Encoding) -> Dat
 
     The nodes are read from the model's saved Parquet form, so they are never walked in Python.
     """
-    folder = new_work_folder(spark, "trees")
-    model.save(folder)
+    folder = getattr(model, "work_folder", None)
+    if folder is None or not is_file(spark, f"{folder}/metadata/part-00000"):
+        folder = new_work_folder(spark, "trees")
+        model.save(folder)
     counts = F.col("impurityStats")
     if isinstance(model, GBTClassificationModel):
         weight = 2 * F.lit(model.treeWeights)[F.col("tree_id")]
