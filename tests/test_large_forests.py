@@ -89,3 +89,16 @@ def test_scoring_decides_each_distinct_split_once(data, monkeypatch):
         monkeypatch.setattr(tree_scoring, "_MAX_OUTCOMES", most_outcomes)
         shares = model.nodes.shares_per_tree(np.array([vector.toArray() for vector in vectors]))
         np.testing.assert_array_equal(sum(shares), expected)
+
+
+def test_a_wide_numeric_row_takes_a_byte_per_three_features_and_loses_no_bin(spark):
+    names = [f"x{index}" for index in range(120)]
+    numbers = [f"pmod(xxhash64(id, '{name}'), 1000) AS {name}" for name in names]
+    rows = spark.range(600).selectExpr("id", "id % 3 = 0 AS y", *numbers)
+    train = prepare(rows, ColumnRoles("id", "y", continuous=names)).split.train
+    with binned(train, max_bins=5, seed=1) as packed:
+        codes = np.hstack([block.codes for block in packed.blocks.collect()])
+    values = np.array([row.features.toArray() for row in train.collect()])
+    expected = np.column_stack([np.searchsorted(*pair) for pair in zip(packed.borders, values.T)])
+    assert len(codes) == 40 and codes.dtype == np.uint8
+    assert sorted(packed.packing.unpack(codes).T.tolist()) == sorted(expected.tolist())

@@ -1,6 +1,6 @@
 """Training rows as packed bin numbers, for the many passes that grow trees on a large table.
 
-No tree can tell apart rows with the same bins and label, so they are kept once, with their number.
+No tree can tell apart rows with the same bins and label, so where they are likely they are kept once.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import sys
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager, nullcontext
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +33,16 @@ _BYTES_PER_TASK = 96 * 1024 * 1024
 _ROWS_PER_BLOCK = 65_536
 _BYTES_PER_BLOCK = 2 * 1024 * 1024
 
+# With more features of over two bins, rows hardly ever repeat. They are dealt in pieces and not grouped.
+_MAX_GROUPED_NUMBERS = 32
+_ROWS_PER_PIECE = 512
+_PIECES_PER_BLOCK = 32
+
 
 class Block(NamedTuple):
-    """Distinct rows by rising number of ``copies``, with ``codes`` by column and row. No two blocks share a ``key``."""
+    """Rows by rising number of ``copies``, with ``codes`` by column and row. No two blocks share a ``key``."""
 
-    key: tuple[int, int]
+    key: tuple[int, ...]
     codes: np.ndarray
     labels: np.ndarray
     copies: np.ndarray
@@ -110,7 +116,8 @@ def sharing_bins(train: DataFrame) -> Iterator[None]:
 def _binned_anew(train: DataFrame, max_bins: int, seed: int) -> Iterator[BinnedRows]:
     shared_folder(train.sparkSession)
     borders = bin_borders(train, max_bins, seed)
-    unpacked = _distinct_rows(train, borders)
+    is_wide = sum(len(some) > 1 for some in borders) > _MAX_GROUPED_NUMBERS
+    unpacked = (_all_rows if is_wide else _distinct_rows)(train, borders)
     overlaps = unpacked.map(lambda block: last_overlaps(block.codes.T)).reduce(np.maximum)
     packing = plan_packing(np.array([len(some) for some in borders]), overlaps)
     blocks = unpacked.map(lambda block: block._replace(codes=packing.pack(block.codes.T)))
@@ -123,6 +130,38 @@ def _binned_anew(train: DataFrame, max_bins: int, seed: int) -> Iterator[BinnedR
         blocks.unpersist()
 
 
+def _bins(batch: pa.RecordBatch, borders: Sequence[np.ndarray], kind: np.dtype) -> np.ndarray:
+    values = batch["features"].flatten().to_numpy().reshape(-1, len(borders))
+    return np.column_stack([np.searchsorted(*pair).astype(kind) for pair in zip(borders, values.T)])
+
+
+def _all_rows(train: DataFrame, borders: Sequence[np.ndarray]) -> RDD[Block]:
+    """Blocks in which each row stands for itself, and each feature still has its own column."""
+    width, kind = len(borders), np.min_scalar_type(bin_count(borders))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            wholes = _bins(batch, borders, kind), batch["label"].to_numpy().astype(np.uint8)
+            starts = np.arange(0, len(batch), _ROWS_PER_PIECE)
+            pieces = [[piece.tobytes() for piece in np.split(whole, starts[1:])] for whole in wholes]
+            yield pa.record_batch([batch["key"].take(starts), *pieces], names=["key", "bins", "labels"])
+
+    def join(pieces: Iterator[Row]) -> Iterator[Block]:
+        for group in batched(pieces, _PIECES_PER_BLOCK):
+            keys, bins, labels = zip(*group)
+            labels = np.frombuffer(b"".join(labels), np.uint8)
+            yield Block(keys[:1], np.frombuffer(b"".join(bins), kind).reshape(-1, width).T, labels, np.ones_like(labels))
+
+    return (
+        train.select(F.monotonically_increasing_id().alias("key"), "label", "features")
+        .withColumn("features", vector_to_array("features"))
+        .mapInArrow(cut, "key bigint, bins binary, labels binary")
+        .repartition(task_count(train.sparkSession, train.count() * width * kind.itemsize, _BYTES_PER_TASK))
+        .sortWithinPartitions("key")
+        .rdd.mapPartitions(join)
+    )
+
+
 def _distinct_rows(train: DataFrame, borders: Sequence[np.ndarray]) -> RDD[Block]:
     """Blocks in which each feature still has a column to itself."""
     width, kind = len(borders), np.min_scalar_type(bin_count(borders))
@@ -131,8 +170,7 @@ def _distinct_rows(train: DataFrame, borders: Sequence[np.ndarray]) -> RDD[Block
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            values = batch["features"].flatten().to_numpy().reshape(-1, width)
-            bins = np.column_stack([np.searchsorted(*pair).astype(kind) for pair in zip(borders, values.T)])
+            bins = _bins(batch, borders, kind)
             rows = pa.Array.from_buffers(pa.binary(row_bytes), len(bins), [None, pa.py_buffer(bins.tobytes())])
             yield pa.record_batch([rows.cast(pa.binary()), batch["label"]], names=["bins", "label"])
 

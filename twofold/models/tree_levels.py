@@ -34,7 +34,7 @@ MIN_ROWS = 50_000
 MAX_FEATURES = 1_024
 MAX_CELLS = 4_000_000
 
-# A forest prepares this many blocks at a time for all trees of a pass.
+# A forest counts this many packed blocks together. Blocks that it must unpack are taken one at a time.
 _BLOCKS_AT_ONCE = 8
 
 # The most partial sums that one process should have to add up.
@@ -202,7 +202,7 @@ def grow_bagged(rows: BinnedRows, tree_ids: Sequence[int], n_tried: int, max_dep
             else:
                 features = tried(tree_id, len(levels)).T.copy()
                 jobs[tree_id] = levels, features, np.zeros((n_tried, 2 ** len(levels) * 2 * n_bins))
-        for blocks in batched(part, _BLOCKS_AT_ONCE):
+        for blocks in batched(part, _BLOCKS_AT_ONCE if counts_all else 1):
             prepared = [_Bagged(block, packing, times_drawn) for block in blocks]
             for tree_id, job in jobs.items():
                 (count_all if counts_all else count_tried)(prepared, tree_id, *job)
