@@ -2,9 +2,11 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan
+from tests.support import AS_ON_A_CLUSTER, assert_same_rows, physical_plan, session_settings
+from twofold.operators.roles import ColumnRoles
 from twofold.operators.scorecards import Scorecards
 from twofold.operators.skew import Lookup
 from twofold.runtime import small_frame
@@ -58,3 +60,75 @@ def test_reasons_by_hand_with_and_without_a_base(spark, accounts, account_roles)
 
     assert_same_rows(reasons(accounts.where("id IN ('a1', 'a3')")), [("a4", 1, "calls", 3.5), ("a4", 2, "plan", 2.5)])
     assert_same_rows(reasons(accounts.where("false")), [("a4", 1, "calls", 5.0), ("a4", 2, "plan", 5.0)])
+
+
+def test_rows_that_no_model_flags_are_dropped_before_they_are_shuffled(spark, accounts, account_roles):
+    terms = [("p", None, None, -1.0), ("p", "plan", "pro", 2.0), ("c", None, None, -4.0), ("c", "calls", None, 1.0)]
+    scorecards = Scorecards.from_table(small_frame(spark, terms, TERM_SCHEMA), account_roles)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        reasons = scorecards.reasons(accounts.distinct(), accounts, keep=["id"]).select("id", "column_name")
+        assert_same_rows(reasons, [("a4", "calls"), ("a5", "plan")])
+    step = reasons._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert step.metrics().apply("shuffleRecordsWritten").value() == 2
+
+
+@pytest.mark.parametrize(
+    ("unused", "settings", "is_filtered_early"),
+    [
+        ([], {}, True),
+        ([], AS_ON_A_CLUSTER, False),
+        ([("by plan", "plan", f"plan {number}", 9.0) for number in range(300)], {}, False),
+        ([(f"model {number}", None, None, -1.0) for number in range(70)], {}, False),
+    ],
+    ids=["short models", "no broadcast", "long models", "many models"],
+)
+def test_reasons_for_copies_and_gaps_do_not_depend_on_the_early_filter(
+    spark, accounts, account_roles, unused, settings, is_filtered_early
+):
+    terms = [
+        ("by plan", None, None, -1.0),
+        ("by plan", "plan", "basic", 1.0),
+        ("by plan", "plan", "basic", 1.0),
+        ("by plan", "plan", "plus", 1.0),
+        ("by plan", "plan", "pro", 3.0),
+        ("by plan", "plan", None, 9.0),
+        ("by mins", None, None, -35.0),
+        ("by mins", "mins", None, 1.0),
+        ("by calls", None, None, 0.5),
+        ("by calls", "calls", None, -1.0),
+    ]
+    with session_settings(spark, settings):
+        scorecards = Scorecards.from_table(small_frame(spark, terms + unused, TERM_SCHEMA), account_roles)
+        reasons = scorecards.reasons(accounts, accounts.where("id = 'a3'"), keep=["id"]).drop("position", "probability")
+        assert_same_rows(
+            reasons,
+            [
+                *[(account, "by plan", "plan", 1.0) for account in ("a1", "a2", "a2", None)],
+                ("a5", "by plan", "plan", 2.0),
+                ("a4", "by mins", "mins", 10.0),
+                (None, "by mins", "mins", 20.0),
+                ("a6", "by calls", "calls", 2.0),
+            ],
+        )
+    assert ("LeftSemi" in physical_plan(reasons)) == is_filtered_early
+
+
+def test_no_rows_or_no_models_give_no_reasons(spark, accounts, account_roles):
+    terms = small_frame(spark, [("m", "calls", None, 1.0)], TERM_SCHEMA)
+    assert Scorecards.from_table(terms, account_roles).reasons(accounts.where("false"), accounts).isEmpty()
+    assert Scorecards.from_table(terms.where("false"), account_roles).reasons(accounts, accounts).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("roles", "expected"),
+    [
+        (ColumnRoles("id", "churn", categorical=["plan"]), ("a5", "plan")),
+        (ColumnRoles("id", "churn", continuous=["calls"]), ("a4", "calls")),
+    ],
+)
+def test_reasons_with_one_kind_of_predictor(spark, accounts, roles, expected):
+    terms = [("m", None, None, -4.0), ("m", "plan", "pro", 5.0), ("m", "calls", None, 1.0)]
+    scorecards = Scorecards.from_table(small_frame(spark, terms, TERM_SCHEMA), roles)
+    assert_same_rows(scorecards.reasons(accounts, accounts, keep=["id"]).select("id", "column_name"), [expected])

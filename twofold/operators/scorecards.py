Drop unflagged records before the shuffle in reason_codes

Symptom: reason_codes wrote and read 150 MB of shuffle for 0.06 GB of input.
Evidence: 106 MB were the 1,250,773 feed rows on their way to losing their copies. No model flags 52% of them, but that filter sat above six joins, where Spark cannot move it.
Fix: Scorecards.reasons first keeps the rows that some model flags, with one semi join that Spark runs at the scan. Its broadcast is bounded: it is left out from 64 models on, or above 128 category weights. Results are unchanged.
Effect: at 1 GB of input CPU 622 -> 628 s, shuffle 1.50 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 403 -> 319 MB; at 6 GB of input CPU 2066 -> 1683 s, shuffle 9.00 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 2.58 -> 2.58 GB, longest task 16 -> 29 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 675 -> 608 s, shuffle 1.50 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 403 -> 319 MB.

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from twofold.functions.columns import (
@@ -14,6 +14,7 @@ from twofold.functions.columns import (
     columns,
     nan_to_null,
     number_sql,
+    quoted,
     records_sql,
     sum_sql,
     text_sql,
@@ -28,6 +29,9 @@ MIN_EFFECT = 1e-9
 
 _MODELS_PER_BLOCK = 64
 
+# Spark searches a map entry by entry, so longer lists of category weights are only ever joined.
+_MAX_MAPPED_WEIGHTS = 128
+
 
 @dataclass(frozen=True)
 class Scorecards:
@@ -39,12 +43,14 @@ class Scorecards:
     Attributes:
         models: a row per model with its intercept and the weights of the numbers, in one of ``n_blocks``.
         categories: for each categorical predictor, a row per model and value with its weight.
+        category_weights: the same weights in one table, with the predictor's ``column_name``.
     """
 
     roles: ColumnRoles
     n_blocks: int
     models: Lookup
     categories: Mapping[str, Lookup]
+    category_weights: DataFrame
 
     @classmethod
     def from_table(cls, table: DataFrame, roles: ColumnRoles) -> Scorecards:
@@ -61,7 +67,7 @@ class Scorecards:
             F.expr(f"{slopes} AS _slopes"),
         )
         listed = table.where(F.col("category").isNotNull() & F.col("column_name").isin(*roles.categorical))
-        weights = listed.groupBy("column_name", "model_name", "category").agg(F.sum("weight"))
+        weights = listed.groupBy("column_name", "model_name", "category").agg(F.sum("weight").alias("weight"))
         models, weights = side_by_side(table.sparkSession, Lookup.of, [models, weights])
         categories = {
             name: Lookup(
@@ -72,7 +78,7 @@ class Scorecards:
             )
             for position, name in enumerate(roles.categorical)
         }
-        return cls(roles, n_blocks, models, categories)
+        return cls(roles, n_blocks, models, categories, weights.table)
 
     def score(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The ``keep`` columns with ``model_name, probability, prediction`` per row and model.
@@ -93,7 +99,7 @@ class Scorecards:
         means = array_sql((f"coalesce(avg(_parts[{at}]), 0D)" for at in range(len(names))), "double")
         per_model = self._with_parts(base, ()).groupBy("model_name")
         baselines = Lookup.of(per_model.agg(F.expr(f"{means} AS _baselines")))
-        flagged = self._with_parts(df, keep).where(F.col("prediction") == 1)
+        flagged = self._with_parts(self._candidates(df), keep).where(F.col("prediction") == 1)
 
         shortfalls = records_sql(
             {"shortfall": f"coalesce(_baselines[{at}], 0D) - _parts[{at}]", "name": text_sql(name)}
@@ -112,6 +118,26 @@ class Scorecards:
             (-F.col("_reason.shortfall")).alias("effect"),
         )
 
+    def _candidates(self, df: DataFrame) -> DataFrame:
+        """The rows that some model flags, or all rows if the models are too many or too long to tell cheaply.
+
+        Unlike the chain of joins in :meth:`_with_parts`, one broadcast semi join sinks below a
+        pending clean-up of ``df``, so the rows that need no reasons are never shuffled.
+        """
+        if self.n_blocks > 1 or self.models.n_salts > 1 or self.category_weights.count() > _MAX_MAPPED_WEIGHTS:
+            return df
+        names = self.roles.categorical
+        entries = "collect_list(struct(category, weight))"
+        maps = (f"map_from_entries({entries} FILTER (WHERE column_name = {text_sql(name)}))" for name in names)
+        mapped = self.category_weights.groupBy("model_name").agg(
+            F.expr(f"{array_sql(maps, 'map<string, double>')} AS _weights")
+        )
+        models = self.models.table.join(F.broadcast(mapped), "model_name", "left")
+        parts = self._parts(f"_weights[{at}][string({quoted(name)})]" for at, name in enumerate(names))
+        # Spark only sinks a join that has a key. There is one block, so every row meets every model.
+        in_block = F.pmod(F.hash(*columns(self.roles.predictors)), F.lit(self.n_blocks)) == F.col("_block")
+        return df.join(F.broadcast(models), in_block & (_margin(parts) > 0), "left_semi")
+
     def _with_parts(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """A row per row and model, with each predictor's share of the margin in ``_parts``, and the scores."""
         roles, scatter = self.roles, F.col("_scatter")
@@ -125,11 +151,8 @@ class Scorecards:
             keyed = rows.withColumn("_category", column(name).cast("string"))
             rows = weights.joined_to(keyed, ["model_name", "_category"], scatter)
 
-        parts = [f"coalesce(_weight_{at}, 0D)" for at in range(len(roles.categorical))] + [
-            f"if(_slopes[{at}] IS NULL, 0D, _slopes[{at}] * {number_sql(name)})"
-            for at, name in enumerate(roles.continuous)
-        ]
-        margin = nan_to_null(F.expr(sum_sql(["_intercept", *parts])))
+        parts = self._parts(f"_weight_{at}" for at in range(len(roles.categorical)))
+        margin = _margin(parts)
         return rows.withColumns(
             {
                 "_parts": F.expr(array_sql(parts, "double")),
@@ -137,3 +160,14 @@ class Scorecards:
                 "prediction": (margin > 0).cast("double"),
             }
         )
+
+    def _parts(self, weights: Iterable[str]) -> list[str]:
+        """Each predictor's share of the margin in SQL, given the SQL for the weights of a row's categories."""
+        return [f"coalesce({weight}, 0D)" for weight in weights] + [
+            f"if(_slopes[{at}] IS NULL, 0D, _slopes[{at}] * {number_sql(name)})"
+            for at, name in enumerate(self.roles.continuous)
+        ]
+
+
+def _margin(parts: Sequence[str]) -> Column:
+    return nan_to_null(F.expr(sum_sql(["_intercept", *parts])))
