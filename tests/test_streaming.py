@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -9,11 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import TEXTS
 from tests.support import assert_matches_sql, assert_same_rows, elastic_net_minimum, elastic_net_objective
+from twofold.operators.roles import ColumnRoles
 from twofold.operators.scorecards import Scorecards
+from twofold.operators.vocabulary import MAX_COMMON_VALUES
 from twofold.plans import live
 from twofold.plans.tables import read_table, subscriber_roles
-from twofold.streaming import records
+from twofold.runtime import small_frame
+from twofold.streaming import monitors, records
 from twofold.streaming.refresh import RefreshedModel
 from twofold.streaming.sinks import STATE_DEFAULTS
 from twofold.streaming.sources import parquet_stream
@@ -117,6 +122,74 @@ def test_a_flood_of_copies_is_spread_over_tasks_without_python(spark, tmp_path):
     assert_same_rows(table.read(), spark.range(10))
 
 
+def bytes_shuffled_per_record(table) -> float:
+    """Run a job's only batch, and give the mean size of a row in its first shuffle, which must spread floods."""
+    query = table.start("0 seconds")
+    try:
+        query.processAllAvailable()
+        step = query._jsq.streamingQuery().lastExecution().executedPlan()
+    finally:
+        query.stop()
+    while step.children().nonEmpty():
+        if step.nodeName() == "Exchange":
+            first = step
+        step = step.children().head()
+    assert "_salt" in first.outputPartitioning().toString()
+    return first.metrics().apply("dataSize").value() / first.metrics().apply("shuffleRecordsWritten").value()
+
+
+def test_the_category_monitor_does_not_shuffle_common_texts(spark, account_roles, tmp_path):
+    stays, plan = "stays " * 20, "family " * 20
+    rows = [(number, number, plan, stays) for number in range(50)]
+    base = small_frame(spark, rows, "record bigint, sent bigint, plan string, churn string")
+    base.write.parquet(f"{tmp_path}/feed")
+    feed = parquet_stream(spark, f"{tmp_path}/feed")
+    table = monitors.category_monitor(feed, "record", account_roles, [stays], "sent", base, f"{tmp_path}/work")
+    assert bytes_shuffled_per_record(table) < min(len(stays), len(plan))
+    assert_same_rows(table.read(), [("plan", plan, 50, 0, 0, False)])
+
+
+def test_odd_and_rare_categories_are_counted_exactly_even_if_the_base_changes(spark, account_roles, tmp_path):
+    sent = datetime(2025, 1, 1)
+    plans = [None, *TEXTS, *(f"plan {number}" for number in range(MAX_COMMON_VALUES + 5))]
+    schema = "record bigint, sent timestamp_ntz, plan string, churn string"
+
+    def deliver(churns: list, known: list):
+        pairs = [(plan, churn) for churn in churns for plan in plans]
+        rows = [(number, sent, *pair) for number, pair in enumerate(pairs)]
+        small_frame(spark, rows * 2, schema).write.mode("append").parquet(f"{tmp_path}/feed")
+        feed, base = parquet_stream(spark, f"{tmp_path}/feed"), small_frame(spark, zip(known), "plan string")
+        return monitors.category_monitor(
+            feed, "record", account_roles, ["no", "yes"], "sent", base, f"{tmp_path}/work"
+        ).catch_up()
+
+    def expected(counts: tuple, known: list) -> list:
+        return [("plan", plan, *counts, sent, plan is not None and plan not in known) for plan in plans]
+
+    assert deliver([], plans).isEmpty()
+    assert_same_rows(deliver(["no"], []), expected((1, 0, 0), []))
+    assert_same_rows(deliver(["no", "yes"], plans[:-2]), expected((1, 1, 0), plans[:-2]))
+    lose_last_commit(tmp_path / "work")
+    assert_same_rows(deliver(["no", "yes", "Yes", None], plans[3::2]), expected((1, 1, 2), plans[3::2]))
+
+
+def test_the_category_monitor_takes_numeric_columns_and_a_record_id_that_is_a_category(spark, tmp_path):
+    rows = [("r1", 1, 7, 0), ("r1", 1, 7, 0), ("r2", 2, 7, 1), (None, 3, None, None)]
+    base = small_frame(spark, rows, "record string, sent int, area int, churn int")
+    base.write.parquet(f"{tmp_path}/feed")
+    feed, roles = parquet_stream(spark, f"{tmp_path}/feed"), ColumnRoles("id", "churn", ["record", "area"])
+    assert_same_rows(
+        monitors.category_monitor(feed, "record", roles, [0, 1], "sent", base, f"{tmp_path}/work").catch_up(),
+        [
+            ("record", "r1", 1, 0, 0, 1, False),
+            ("record", "r2", 0, 1, 0, 2, False),
+            ("record", None, 0, 0, 1, 3, False),
+            ("area", "7", 1, 1, 0, 1, False),
+            ("area", None, 0, 0, 1, 3, False),
+        ],
+    )
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/feed")
     table = records.deduplicated(parquet_stream(spark, f"{tmp_path}/feed"), "id", f"{tmp_path}/work")

Shuffle common texts as numbers in stream_category_monitor

Symptom: stream_category_monitor wrote and read 132 MB of shuffle for 0.06 GB of input.
Evidence: The two shuffles that drop repeated deliveries moved 67 and 65 MB, and both carried each record's five categories and its class as text.
Fix: The listed classes and each column's 128 commonest training values cross them as numbers and are restored before counting; other texts travel as they are. The training table is now read once, when the job is set up, instead of on every read. Results, checkpoints and the guard against floods of copies are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 661 -> 646 s, shuffle 1.32 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2308 -> 2157 s, shuffle 7.86 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 678 -> 589 s, shuffle 1.32 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,18 +7,21 @@ read, so a late record corrects all of them at once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from twofold.functions.columns import column, columns
+from twofold.functions.columns import array_sql, column, columns, text_sql
 from twofold.functions.metrics import CELLS
 from twofold.operators.classes import count_classes
 from twofold.operators.evaluation import confusion_cells, decided_rows, with_metrics
+from twofold.operators.ordering import top_per_group
 from twofold.operators.reshaping import aggregate_numbers, long_texts
 from twofold.operators.roles import ColumnRoles
+from twofold.operators.vocabulary import MAX_COMMON_VALUES
+from twofold.runtime import checkpointed
 from twofold.streaming.sinks import LiveTable, upserted_table
 from twofold.streaming.sources import first_deliveries
 
@@ -46,9 +49,12 @@ def category_monitor(
     """The crosstab of each categorical predictor, and when each value was first sent.
 
     ``is_unseen`` marks values that no row of ``base``, the training table, has in that column.
+    ``base`` is read once, when the job is set up.
     """
     keys = ["column_name", "value"]
-    records = _records(feed, record_id, [roles.target, sent_at, *roles.categorical])
+    known = checkpointed(long_texts(base, roles.categorical).groupBy(keys).agg(F.count("*").alias("_n_known")))
+    common = {roles.target: [str(value) for value in classes], **_common_texts(known)}
+    records = _records_with_texts(feed, record_id, [roles.target, sent_at, *roles.categorical], common)
     cells = long_texts(
         records, roles.categorical, [column(roles.target).alias("_class"), column(sent_at).alias("_sent")]
     )
@@ -57,9 +63,8 @@ def category_monitor(
     )
 
     def flag_unseen(counts: DataFrame) -> DataFrame:
-        known = long_texts(base, roles.categorical).distinct().withColumn("_known", F.lit(True))
-        is_unseen = F.col("value").isNotNull() & F.col("_known").isNull()
-        return counts.join(known, keys, "left").withColumn("is_unseen", is_unseen).drop("_known")
+        is_unseen = F.col("value").isNotNull() & F.col("_n_known").isNull()
+        return counts.join(known, keys, "left").withColumn("is_unseen", is_unseen).drop("_n_known")
 
     return upserted_table(running, folder, keys).view(flag_unseen)
 
@@ -109,3 +114,32 @@ def model_monitor(log: DataFrame, by: Sequence[str], scored_at: str, folder: str
 
 def _records(feed: DataFrame, record_id: str, needed: Sequence[str]) -> DataFrame:
     return first_deliveries(feed.select(columns(dict.fromkeys([record_id, *needed]))), record_id)
+
+
+def _records_with_texts(
+    feed: DataFrame, record_id: str, needed: Sequence[str], common: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """:func:`_records`, with each column's ``common`` texts shuffled as their positions in that list.
+
+    Any other text is shuffled as it is. No position is stored, so the lists may change between runs.
+    """
+    names = [name for name, kind in feed.dtypes if kind == "string" and name in common and name != record_id]
+    codes, uncommon, restored = {}, {}, {}
+    for at, name in enumerate(names):
+        texts = F.expr(array_sql(map(text_sql, common[name]), "string"))
+        code = F.array_position(texts, column(name)).cast("int") - 1
+        codes[f"_code_{at}"] = code
+        uncommon[name] = F.when(code < 0, column(name))
+        restored[name] = F.coalesce(column(name), F.get(texts, f"_code_{at}"))
+    records = _records(feed.withColumns(codes | uncommon), record_id, [*needed, *codes])
+    return records.withColumns(restored).drop(*codes)
+
+
+def _common_texts(known: DataFrame) -> dict[str, list[str]]:
+    """The commonest values of each column, by falling frequency."""
+    values = known.where(F.col("value").isNotNull())
+    top = top_per_group(values, ["column_name"], [F.desc("_n_known"), F.asc("value")], MAX_COMMON_VALUES)
+    common: dict[str, list[str]] = {}
+    for entry in sorted(top.collect(), key=lambda row: row.position):
+        common.setdefault(entry.column_name, []).append(entry.value)
+    return common
