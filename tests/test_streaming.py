@@ -2,7 +2,7 @@
 
 import random
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -190,6 +190,37 @@ def test_the_category_monitor_takes_numeric_columns_and_a_record_id_that_is_a_ca
     )
 
 
+def daily_rates_after(spark, rows: list, roles: ColumnRoles, folder: Path):
+    """Deliver the rows, and return the job that keeps the daily rates of all deliveries."""
+    schema = "record bigint, id string, churn string, observed timestamp_ntz, sent timestamp_ntz"
+    small_frame(spark, rows, schema).write.mode("append").parquet(f"{folder}/feed")
+    feed = parquet_stream(spark, f"{folder}/feed")
+    return monitors.daily_target_rate(feed, "record", roles, "observed", "sent", f"{folder}/work")
+
+
+def test_the_daily_rate_does_not_shuffle_the_ids_of_lines(spark, account_roles, tmp_path):
+    line, noon = "line " * 20, datetime(2025, 1, 1, 12)
+    rows = [(number, line, "no", noon, noon) for number in range(50)]
+    table = daily_rates_after(spark, rows, account_roles, tmp_path)
+    assert bytes_shuffled_per_record(table) < len(line)
+    assert_same_rows(table.read(), [(noon.date(), "no", 50, 0, 1.0)])
+
+
+def test_the_daily_rate_revises_past_days_and_counts_gaps_and_copies_once(spark, account_roles, tmp_path):
+    noon, next_noon = datetime(2025, 1, 1, 12), datetime(2025, 1, 2, 12)
+    first = [(1, "a1", "no", noon, next_noon), (2, None, "no", noon, noon), (3, None, None, None, noon)]
+    late = (4, "", "yes", noon, next_noon + timedelta(microseconds=1))
+    assert daily_rates_after(spark, [], account_roles, tmp_path).catch_up().isEmpty()
+    assert_same_rows(
+        daily_rates_after(spark, first * 2, account_roles, tmp_path).catch_up(),
+        [(noon.date(), "no", 2, 0, 2.0), (None, None, 1, 0, None)],
+    )
+    assert_same_rows(
+        daily_rates_after(spark, [*first, late], account_roles, tmp_path).catch_up(),
+        [(noon.date(), "no", 2, 0, 1.0), (noon.date(), "yes", 1, 1, 0.5), (None, None, 1, 0, None)],
+    )
+
+
 def test_a_running_job_follows_new_files(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/feed")
     table = records.deduplicated(parquet_stream(spark, f"{tmp_path}/feed"), "id", f"{tmp_path}/work")

Shuffle a day and two flags in stream_daily_target_rate

Symptom: stream_daily_target_rate wrote and read 91 MB of shuffle for 0.05 GB of input.
Evidence: The two shuffles that drop repeated deliveries moved 45 and 46 MB. Both carried the phone number and two timestamps, of which the counts need only the day, whether the record is late and whether it has a number.
Fix: Those three are worked out at the scan and shuffled in their place. Results, checkpoints and the guard against floods of copies are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 617 -> 656 s, shuffle 0.95 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2208 -> 2030 s, shuffle 5.62 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 672 -> 655 s, shuffle 0.95 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -82,11 +82,17 @@ def daily_target_rate(
 
     As in the target rate report, ``count_pct`` is a fraction of the day's records that have an id.
     """
-    records = _records(feed, record_id, [roles.id, roles.target, observed_at, sent_at])
-    running = records.groupBy(column(observed_at).cast("date").alias("observed_day"), column(roles.target)).agg(
+    # Worked out before repeats are dropped, so that a day and two flags are shuffled instead of the id and the times.
+    facts = {
+        "observed_day": column(observed_at).cast("date"),
+        "_is_late": column(sent_at) > column(observed_at) + F.lit(late_after),
+        "_has_id": column(roles.id).isNotNull(),
+    }
+    records = _records(feed.withColumns(facts), record_id, [roles.target, *facts])
+    running = records.groupBy("observed_day", column(roles.target)).agg(
         F.count("*").alias("count"),
-        F.count_if(column(sent_at) > column(observed_at) + F.lit(late_after)).alias("n_late"),
-        F.count(column(roles.id)).alias("n_with_id"),
+        F.count_if("_is_late").alias("n_late"),
+        F.count_if("_has_id").alias("n_with_id"),
     )
 
     def add_rates(counts: DataFrame) -> DataFrame:
